@@ -1,0 +1,12 @@
+"""Running totals that are kept in a table."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def add_up(totals: DataFrame, added: DataFrame, key: str, **mergers: Callable[[str], Column]) -> DataFrame:
+    """Merge a batch's figures into the totals, by key. Columns are summed unless ``mergers`` says otherwise."""
+    merged = [mergers.get(column, F.sum)(column).alias(column) for column in added.columns if column != key]
+    return totals.select(added.columns).unionByName(added).groupBy(key).agg(*merged)
