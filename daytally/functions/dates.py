@@ -11,6 +11,8 @@ SECONDS_PER_DAY = 86_400
 # A date's report runs, and its actuals are due, at 06:00 UTC on the next day.
 REPORT_DELAY = timedelta(days=1, hours=6)
 
+_CALENDAR_REFORM = 1582
+
 
 def date_literal(day: date) -> Column:
     """A date as a constant. Unlike ``lit`` it is exact for dates before 1582, which reset clocks produce."""
@@ -20,7 +22,10 @@ def date_literal(day: date) -> Column:
 def is_among(column: str, days: Collection[date | None]) -> Column:
     """Whether a date column holds one of ``days``, where None stands for null. Spark pushes it into scans."""
     constants = ", ".join(sorted(f"DATE'{day.isoformat()}'" for day in days if day))
-    is_listed = F.expr(f"`{column}` IN ({constants})") if constants else F.lit(False)
+    # A pushed filter loses the ten days that the calendar reform skipped, so for those it is kept in Spark.
+    is_pushable = not any(day and day.year == _CALENDAR_REFORM for day in days)
+    subject = f"`{column}`" if is_pushable else f"date_from_unix_date(unix_date(`{column}`))"
+    is_listed = F.expr(f"{subject} IN ({constants})") if constants else F.lit(False)
     return is_listed | F.isnull(column) if None in days else is_listed
 
 

@@ -31,11 +31,16 @@ def is_json_object(text: Column) -> Column:
     """Whether the text is exactly one well-formed JSON object.
 
     ``from_json`` stops after the first value and ignores what follows. So the text is parsed as the first
-    element of an array whose second element carries the text's own hash. The parser finds that hash in
-    second place only if the text was one whole value, and no text can forge it.
+    element of an array whose second element carries the text's own hash. The parser reaches that hash, in
+    second place and without a fault on the way, only if the text was one whole value.
     """
     seal = F.md5(text)
-    sealed = F.concat(F.lit("["), text, F.lit(', {"_seal": "'), seal, F.lit('"}]'))
-    elements = F.from_json(sealed, "array<struct<_seal: string>>", STRICT_JSON)
-    is_whole = F.get(elements, 1)["_seal"] == seal
-    return F.coalesce(text.rlike(r"\A\s*\{") & is_whole, F.lit(False))
+    sealed = F.concat(F.lit('{"elements": ['), text, F.lit(', {"_seal": "'), seal, F.lit('"}]}'))
+    options = {**STRICT_JSON, "columnNameOfCorruptRecord": "fault"}
+    parsed = F.from_json(sealed, "elements array<struct<_seal: string>>, fault string", options)
+
+    def is_whole(result: Column) -> Column:
+        return result["fault"].isNull() & (F.get(result["elements"], 1)["_seal"] == seal)
+
+    # ``exists`` names the result, so that it is parsed once although two of its fields are used.
+    return F.coalesce(text.rlike(r"\A\s*\{") & F.exists(F.array(parsed), is_whole), F.lit(False))

@@ -37,20 +37,7 @@ def weekly_profiles(actuals: DataFrame) -> DataFrame:
 
 def assign_segments(profiles: DataFrame, segments: int = 4) -> DataFrame:
     """Add a ``segment`` from 0 on to each profile. The profiles are read several times, so store them first."""
-    size = profiles.count()
-    if not size:
-        return profiles.withColumn("segment", F.lit(0))
-    # K-means seeds each partition's choices, so the layout must follow from the data alone.
-    points = (
-        profiles.groupBy(*WEEKDAYS)
-        .count()
-        .repartition(1 + size // _PROFILES_PER_TASK, *WEEKDAYS)
-        .sortWithinPartitions(*WEEKDAYS)
-        .select(array_to_vector(F.array(*WEEKDAYS)).alias("features"), "count")
-    )
-    fits = run_together(profiles.sparkSession, *(partial(_fit, points, segments, *start) for start in STARTS))
-    _, centers = min(fits)
-    distances = F.array(*(_squared_distance(center) for center in centers))
+    distances = F.array(*map(_squared_distance, _centers(profiles, segments))).cast("array<double>")
     return profiles.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
 
 
@@ -60,9 +47,25 @@ def segment_profiles(segmented: DataFrame) -> DataFrame:
     return segmented.groupBy("segment").agg(F.count("*").alias("locations"), *means)
 
 
+def _centers(profiles: DataFrame, segments: int) -> list[list[float]]:
+    """The segments' centers in a fixed order. With no more distinct profiles than segments, each is one."""
+    distinct = profiles.groupBy(*WEEKDAYS).count()
+    size = distinct.count()
+    if size <= segments:
+        return sorted(map(list, distinct.select(*WEEKDAYS).collect()))
+    # K-means seeds each partition's choices, so the layout must follow from the data alone.
+    points = (
+        distinct.repartition(1 + size // _PROFILES_PER_TASK, *WEEKDAYS)
+        .sortWithinPartitions(*WEEKDAYS)
+        .select(array_to_vector(F.array(*WEEKDAYS)).alias("features"), "count")
+    )
+    fits = run_together(profiles.sparkSession, *(partial(_fit, points, segments, *start) for start in STARTS))
+    return min(fits)[1]
+
+
 def _fit(points: DataFrame, segments: int, mode: str, seed: int) -> tuple[tuple[int, float], list[list[float]]]:
-    """A grouping's badness (unused segments, then squared distance) and its centers, in a fixed order."""
-    model = KMeans(k=segments, initMode=mode, seed=seed, weightCol="count").fit(points)
+    """A grouping's badness (unused segments, then squared distance) and its centers."""
+    model = KMeans(k=segments, initMode=mode, initSteps=segments, seed=seed, weightCol="count").fit(points)
     sizes = model.summary.clusterSizes
     centers = sorted(center.tolist() for center, size in zip(model.clusterCenters(), sizes) if size)
     return (segments - len(centers), model.summary.trainingCost), centers

@@ -56,9 +56,8 @@ def unusual_day_scores(pairs: DataFrame) -> DataFrame:
 
 def _own_residuals(pairs: DataFrame) -> DataFrame:
     """Each measure less its location's usual value for the weekday, and the location's spread in it."""
-    # The inverse hyperbolic sine is a logarithm that also takes zero and negative figures.
-    revenue = F.asinh("actual_revenue") - F.asinh("projected_revenue")
-    attendance = F.asinh("actual_attendance") - F.asinh("projected_attendance")
+    revenue = _signed_log("actual_revenue") - _signed_log("projected_revenue")
+    attendance = _signed_log("actual_attendance") - _signed_log("projected_attendance")
     misses = dict(zip(MEASURES, (revenue, attendance, revenue - attendance)))
 
     same_weekday = Window.partitionBy("location_id", "weekday")
@@ -76,6 +75,12 @@ def _own_residuals(pairs: DataFrame) -> DataFrame:
     )
 
 
+def _signed_log(figure: str) -> Column:
+    """A logarithm that also takes zero and negative figures."""
+    value = F.col(figure).cast("double")
+    return F.signum(value) * F.log1p(F.abs(value))
+
+
 def _city_share(measure: str) -> Column:
     """A location's capped contribution to its city's day, as a decimal so that sums don't depend on order."""
     return clamp(F.col(measure), CITY_CAP).cast("decimal(7,6)")

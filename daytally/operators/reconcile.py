@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.functions import variance
-from daytally.functions.dates import date_literal
+from daytally.functions.dates import is_among
 from daytally.functions.variance import THRESHOLD, Threshold, anomaly_type, is_anomaly
 from daytally.operators.keys import at_known_locations, location_ids
 from daytally.sources.tables import DAILY_ACTUALS, DAILY_FLASH, DAY_KEY, LOCATIONS, Source
@@ -100,7 +100,7 @@ def unmatched_rows(plan: DataFrame, actuals: DataFrame, locations: DataFrame) ->
 
 def for_date(rows: DataFrame, day: date) -> DataFrame:
     """The rows of one date."""
-    return rows.where(F.col("date") == date_literal(day))
+    return rows.where(is_among("date", [day]))
 
 
 def for_location(rows: DataFrame, name: str | None = None) -> DataFrame:

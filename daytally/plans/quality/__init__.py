@@ -16,18 +16,7 @@ from daytally.sources.folder import Folder
 from daytally.sources.tables import ACTUALS_FEED, DAILY_ACTUALS, DAILY_FLASH, FLASH_FEED, LOCATIONS, SIDES
 
 # Every table whose ``location_id`` must be a location's id.
-CHILD_TABLES = (
-    tables.MEMBERS,
-    DAILY_FLASH,
-    DAILY_ACTUALS,
-    FLASH_FEED,
-    ACTUALS_FEED,
-    tables.MEMBER_FEED,
-    tables.SHEET_LINES,
-    tables.PLAN_BASELINES,
-    tables.GROWTH_RATES,
-    tables.SCENARIO_RATES,
-)
+CHILD_TABLES = [table for table in tables.INPUT_TABLES if table not in (LOCATIONS, tables.LOCATION_FEED)]
 
 
 def daily_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -127,6 +127,10 @@ SCENARIO_RATES = declare(
     attendance_deviation="decimal(5,4)",
 )
 
+FEEDS = (FLASH_FEED, ACTUALS_FEED, LOCATION_FEED, MEMBER_FEED)
+PLANNING_INPUTS = (SHEET_LINES, PLAN_BASELINES, GROWTH_RATES, SCENARIO_RATES)
+INPUT_TABLES = (*STORED_TABLES, *FEEDS, *PLANNING_INPUTS)
+
 
 @dataclass(frozen=True)
 class Side:

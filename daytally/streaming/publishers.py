@@ -87,3 +87,6 @@ def publish_status(batch: Batch) -> None:
         .withColumn("completed_at", F.when(F.col("status") != COUNT_MISMATCH, F.col("last_arrival")))
     )
     batch.store.replace(LIVE_STATUS, batch.stamp(judged))
+
+
+ALL = (publish_variance, publish_alerts, publish_kpis, publish_status)

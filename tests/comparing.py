@@ -19,7 +19,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple]) -> None:
     """Compare rows in any order: floats closely, all else exactly."""
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
         assert len(got) == len(wanted) and all(map(_same_value, got, wanted)), f"{got} != {wanted}"
 
@@ -27,7 +27,7 @@ def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple]) -> None
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """Compare a result's column names, types and rows with those that DuckDB computes."""
     actual, expected = _comparable(result.toArrow()), _comparable(run_sql(sql, data_dir))
-    assert actual.column_names == expected.column_names
+    assert actual.column_names == expected.column_names, f"{actual.column_names} != {expected.column_names}"
     assert actual.schema.types == expected.schema.types, f"{actual.schema.types} != {expected.schema.types}"
     assert_same_rows(_tuples(actual), _tuples(expected))
 
