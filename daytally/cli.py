@@ -11,7 +11,8 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daytally.jobs import daily_close, dashboard, full_refresh, loading, restate, roll_forward, training
+from daytally import inventory
+from daytally.jobs import daily_close, dashboard, full_refresh, loading, restate, roll_forward, training, variance_table
 from daytally.operators import views
 from daytally.operators.reconcile import pairs_of
 from daytally.plans.catalog import all_queries
@@ -40,7 +41,7 @@ OPTIONS = {
     "--as-of": {"action": "store_true", "help": "grow only from projections before the date"},
     "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a named parameter"},
     "--output": {"help": "a new folder for the whole result as Parquet; otherwise its start is printed"},
-    "statement": {"help": "SQL over the two views and the stored tables, with :NAME markers"},
+    "statement": {"help": "SQL over the two views and the store's tables, with :NAME markers"},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
 }
 
@@ -90,8 +91,11 @@ def restate_actuals(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def onboard(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Add the register's new locations."""
-    loading.onboard_locations(_store(spark, args), Folder(spark, args.input).read(tables.LOCATION_FEED))
+    """Add the register's new locations, and the figures that they sent before they were known."""
+    store = _store(spark, args)
+    loading.onboard_locations(store, Folder(spark, args.input).read(tables.LOCATION_FEED))
+    for side in tables.SIDES:
+        loading.readmit_rejects(store, side)
 
 
 def load_members(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -104,6 +108,22 @@ def load_sheets(spark: SparkSession, args: argparse.Namespace) -> None:
     loading.load_sheet_lines(_store(spark, args), Folder(spark, args.input).read(tables.SHEET_LINES))
 
 
+def backfill_sheets(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the typed spreadsheet rows to the daily tables."""
+    loading.backfill_from_sheets(_store(spark, args))
+
+
+def rebuild_variance(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the variance table from the whole stored history."""
+    variance_table.rebuild(_store(spark, args))
+
+
+def update_variance(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load both daily feeds and add the pairs they complete to the variance table, labelled with the date."""
+    messages = {side: Folder(spark, args.input).read(side.feed) for side in tables.SIDES}
+    variance_table.apply_load(_store(spark, args), messages, args.date)
+
+
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the dashboard's tables."""
     store = _store(spark, args)
@@ -134,11 +154,16 @@ def stream_watch(spark: SparkSession, args: argparse.Namespace) -> None:
     )
 
 
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge each table's loads into one, and print the folders that may then be expired."""
+    for folder in inventory.compact(_store(spark, args)):
+        print(folder)
+
+
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run SQL over the store."""
     store = _store(spark, args)
-    for table in tables.STORED_TABLES:
-        store.read(table).createOrReplaceTempView(table.name)
+    inventory.register_tables(store)
     views.register_views(pairs_of(store))
     _emit(views.query(spark, args.statement, **_settings(args)), args)
 
@@ -167,10 +192,14 @@ COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], tuple[str, ..
     onboard: (*_STORE, "--input"),
     load_members: (*_STORE, "--input"),
     load_sheets: (*_STORE, "--input"),
+    backfill_sheets: _STORE,
+    rebuild_variance: _STORE,
+    update_variance: (*_STORE, "--input", "--date"),
     publish: _STORE,
     train: (*_STORE, "--date"),
     stream_load: (*_STORE, "--inbox", "--every"),
     stream_watch: (*_STORE, "--inbox", "--every"),
+    compact: _STORE,
     sql: ("statement", *_STORE, "--set", "--output"),
     query: ("name", "--input", "--set", "--output"),
 }

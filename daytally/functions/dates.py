@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
 # A date's report runs, and its actuals are due, at 06:00 UTC on the next day.
@@ -29,6 +30,11 @@ def is_among(column: str, days: Collection[date | None]) -> Column:
     return is_listed | F.isnull(column) if None in days else is_listed
 
 
+def is_between(column: str, first: date, last: date) -> Column:
+    """Whether a date column lies in a period, both ends included."""
+    return F.col(column).between(date_literal(first), date_literal(last))
+
+
 def month_start(day: Column | str) -> Column:
     """The first day of a date's month."""
     return F.trunc(day, "month")
@@ -49,6 +55,11 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
+def utc_hour(instant: Column | str) -> Column:
+    """The start of an instant's UTC clock hour."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(instant) / SECONDS_PER_HOUR) * SECONDS_PER_HOUR)
+
+
 def days_late(day: Column | str, received_at: Column | str) -> Column:
     """The calendar days between the date a message is about and the UTC date it arrived."""
     return F.datediff(utc_date(received_at), day).cast("bigint")

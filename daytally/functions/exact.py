@@ -8,7 +8,7 @@ scale instead. That digit alone decides the rounding, so the result is always th
 import json
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 MONEY = "decimal(10,2)"
@@ -31,6 +31,11 @@ def total(amount: Column | str) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0)).cast(TOTAL)
 
 
+def window_total(revenue: str, frame: WindowSpec) -> Column:
+    """The sum of one location's revenue over a window, added up in cents because windows add decimals slowly."""
+    return from_hundredths(F.sum(to_hundredths(F.col(revenue))).over(frame))
+
+
 def divide_cut(dividend: Column, divisor: Column) -> Column:
     """The quotient cut toward zero, as a bigint; null for a zero divisor."""
     return F.call_function("div", dividend, F.when(divisor != 0, divisor))

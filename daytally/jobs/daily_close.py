@@ -11,10 +11,10 @@ from functools import partial
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from daytally.jobs.loading import DailyLoad, load_daily_rows
+from daytally.jobs.loading import load_daily_rows
 from daytally.jobs.outputs import ANOMALY_REPORT, DATE_STATUS
 from daytally.operators.constraints import require_locations
-from daytally.operators.feeds import valid_keys
+from daytally.operators.feeds import valid_messages
 from daytally.operators.keys import distinct_dates, stack
 from daytally.operators.reconcile import flag, for_date, reconcile
 from daytally.operators.reports import anomaly_log
@@ -30,22 +30,21 @@ class ValidationFailed(ValueError):
     """A date is stored, but incomplete or with negative revenue."""
 
 
-def load_date(store: Store, feeds: Source, side: Side, run_date: date) -> DailyLoad:
+def load_date(store: Store, feeds: Source, side: Side, run_date: date) -> None:
     """Load one side's messages about ``run_date``, whenever they were received."""
-    return load_daily_rows(store, side, for_date(feeds.read(side.feed), run_date), [run_date])
+    load_daily_rows(store, side, for_date(feeds.read(side.feed), run_date), [run_date])
 
 
 def validate(store: Store, dates: list[date]) -> Mapping[date, Row]:
     """Validate stored dates, record the outcomes in ``date_status`` and return them, one row per date."""
     judged = validate_dates(*_stored(store, dates), calendar_of(store.spark, dates))
-    recorded = store.read_load(DATE_STATUS, store.replace_dates(DATE_STATUS, judged))
-    return {outcome.date: outcome for outcome in recorded.collect()}
+    return {outcome.date: outcome for outcome in store.replace_dates(DATE_STATUS, judged, arranged=True).collect()}
 
 
 def report_anomalies(store: Store, dates: list[date]) -> DataFrame:
     """Write the dates' lines to ``anomaly_report``, in place of any earlier ones, and return them."""
     lines = anomaly_log(flag(reconcile(*_stored(store, dates))), calendar_of(store.spark, dates))
-    return store.read_load(ANOMALY_REPORT, store.replace_dates(ANOMALY_REPORT, lines))
+    return store.replace_dates(ANOMALY_REPORT, lines, arranged=True)
 
 
 def close_date(store: Store, feeds: Source, run_date: date) -> DataFrame:
@@ -70,7 +69,7 @@ def catch_up(store: Store, feeds: Source) -> DataFrame:
     A date that fails is recorded and gets no report, and doesn't hold up the others.
     """
     locations = require_locations(store.read(LOCATIONS))
-    waiting = stack(valid_keys(feeds.read(side.feed), side, locations) for side in SIDES)
+    waiting = stack(valid_messages(feeds.read(side.feed), side, locations).select("date") for side in SIDES)
     dates, *loads = run_together(
         store.spark,
         partial(distinct_dates, waiting),
@@ -80,7 +79,7 @@ def catch_up(store: Store, feeds: Source) -> DataFrame:
     log.info("%d of %d dates passed validation.", len(passed), len(dates))
 
     anomalies = report_anomalies(store, passed).groupBy("date").agg(F.max("line_no").alias("anomalies"))
-    added = stack(store.read_load(side.table, load.number).select("date") for side, load in zip(SIDES, loads))
+    added = stack(store.read_load(side.table, load).select("date") for side, load in zip(SIDES, loads))
     return (
         store.read(DATE_STATUS, dates)
         .join(added.groupBy("date").agg(F.count("*").alias("inserted_rows")), "date", "left")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from daytally.functions.exact import DERIVED, MONEY, TOTAL
 from daytally.functions.variance import THRESHOLD, Threshold
 from daytally.operators import reports
+from daytally.operators.reconcile import flag
 from daytally.session import run_together
 from daytally.sources.scratch import materialize
 from daytally.sources.store import Store
@@ -36,30 +37,31 @@ ANOMALIES = declare(
     anomaly_type="string",
 )
 NOTICES = declare("dashboard_notices", message="string")
+TABLES = (HEADLINES, OPTIONS, TREND, MEAN_VARIANCE, ANOMALIES, NOTICES)
 
 
 def refresh_dashboard(store: Store, pairs: DataFrame, threshold: Threshold = THRESHOLD) -> DataFrame:
     """Replace the ``dashboard_*`` tables from one reconciliation, and return the headline figures."""
-    shown = "date", "location_id", "location_name", "projected_revenue", "actual_revenue", "revenue_variance_pct"
-    pairs = materialize(pairs.select(*shown), "dashboard")
+    shown = pairs.select("date", "location_name", "projected_revenue", "actual_revenue", "revenue_variance_pct")
+    pairs = materialize(shown, "dashboard")
+    return run_together(
+        store.spark,
+        lambda: _publish_summaries(store, reports.kpis_by_name(pairs, threshold)),
+        # Each file of the trend keeps to some of the locations, which is how the dashboard filters it.
+        lambda: store.replace(TREND, reports.revenue_trend(pairs, "location_name"), arranged=True),
+        lambda: store.replace(ANOMALIES, flag(pairs, threshold)),
+    )[0]
 
-    def publish_summaries() -> DataFrame:
-        by_name = materialize(reports.kpis_by_name(pairs, threshold), "dashboard-names")
-        headlines = reports.with_labels(reports.headline_figures(by_name))
-        is_quiet = F.col("is_all") & (F.col("anomaly_days") == 0)
-        notices = headlines.where(is_quiet).withColumn("message", F.lit(reports.NO_ANOMALIES))
-        return run_together(
-            store.spark,
-            lambda: store.replace(HEADLINES, headlines),
-            lambda: store.replace(NOTICES, notices),
-            lambda: store.replace(OPTIONS, reports.location_options(by_name), arranged=True),
-            lambda: store.replace(MEAN_VARIANCE, reports.variance_by_location(by_name), arranged=True),
-        )[0]
 
+def _publish_summaries(store: Store, by_name: DataFrame) -> DataFrame:
+    by_name = materialize(by_name, "dashboard-names")
+    headlines = reports.with_labels(reports.headline_figures(by_name))
+    is_quiet = F.col("is_all") & (F.col("anomaly_days") == 0)
+    notices = headlines.where(is_quiet).withColumn("message", F.lit(reports.NO_ANOMALIES))
     return run_together(
         store.spark,
-        publish_summaries,
-        # The trend stays clustered by location, which is how the dashboard filters it.
-        lambda: store.replace(TREND, reports.revenue_trend(pairs, "location_name"), arranged=True),
-        lambda: store.replace(ANOMALIES, reports.anomaly_table(pairs, threshold)),
+        lambda: store.replace(HEADLINES, headlines, arranged=True),
+        lambda: store.replace(NOTICES, notices, arranged=True),
+        lambda: store.replace(OPTIONS, reports.location_options(by_name), arranged=True),
+        lambda: store.replace(MEAN_VARIANCE, reports.variance_by_location(by_name), arranged=True),
     )[0]

@@ -6,8 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daytally.jobs.loading import SIGN_UPS
-from daytally.jobs.outputs import DERIVED_TABLES, rejects_of
+from daytally.jobs.outputs import DERIVED_TABLES, NEW_LOCATION_IDS, rejects_of
 from daytally.operators.constraints import apply_defaults, integrity_summary, rejected_rows, well_formed
 from daytally.operators.feeds import first_messages
 from daytally.operators.keys import first_per_key, stack
@@ -32,8 +31,9 @@ log = logging.getLogger(__name__)
 def full_refresh(store: Store, raw: Source) -> dict[str, int]:
     """Empty the store and reload it from the register, the member list and the two daily feeds.
 
-    Ids restart at 1 in every table, and children take their location's new id. Locations are written before
-    their children, so a run that stops midway leaves no orphans. Returns the rows loaded per table.
+    Ids restart at 1 in every table, and children take their location's new id, which ``new_location_ids``
+    records. Locations are written before their children, so a run that stops midway leaves no orphans.
+    Returns the rows loaded per table.
     """
     register = raw.read(LOCATION_FEED)
     entries = first_per_key(well_formed(register, LOCATIONS), ["location_id"], ARRIVAL_ORDER)
@@ -54,6 +54,7 @@ def full_refresh(store: Store, raw: Source) -> dict[str, int]:
 
     members = apply_defaults(raw.read(MEMBERS), MEMBER_DEFAULTS)
     steps = [
+        partial(store.append, NEW_LOCATION_IDS, new_ids, arranged=True),
         partial(load_children, MEMBERS, well_formed(members, MEMBERS).withColumnRenamed("id", "old"), ["old"]),
         partial(keep_rejects, MEMBERS, rejected_rows(members, MEMBERS, old_ids)),
         partial(keep_rejects, LOCATION_FEED, rejected_rows(register, LOCATIONS)),
@@ -88,7 +89,7 @@ def check_integrity(source: Source) -> DataFrame:
 
 
 def _clear(store: Store) -> None:
-    for table in (*DERIVED_TABLES, SIGN_UPS, *reversed(STORED_TABLES)):
+    for table in (*DERIVED_TABLES, *reversed(STORED_TABLES)):
         store.clear(table)
 
 

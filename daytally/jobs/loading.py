@@ -7,16 +7,16 @@ however late they come, and changes nothing when it is repeated.
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daytally.jobs.outputs import SHEET_ROWS, rejects_of
+from daytally.jobs.footprint import Footprint
+from daytally.jobs.outputs import SHEET_ROWS, SIGN_UPS, rejects_of
 from daytally.operators import sheets
 from daytally.operators.constraints import rejected_rows, well_formed
 from daytally.operators.feeds import unstored_messages
-from daytally.operators.keys import distinct_dates, first_per_key, new_rows
+from daytally.operators.keys import at_known_locations, first_per_key, new_rows
 from daytally.operators.members import LOADED, parse_sign_ups
 from daytally.operators.numbering import assign_unique_ids
 from daytally.session import run_together
@@ -30,21 +30,11 @@ from daytally.sources.tables import (
     MEMBER_FEED,
     MEMBERS,
     SHEET_LINES,
+    SIDES,
     Side,
     Table,
-    declare,
 )
 
-# Members have no natural key, so the message that each one came from is kept to recognize it again.
-SIGN_UPS = declare("sign_ups", feed_id="bigint", **MEMBERS.columns)
-
-
-class DailyLoad(NamedTuple):
-    """The number of a load into a daily table, and the dates that its messages were about."""
-
-    number: int
-    dates: list[date]
-
 
 def insert_if_absent(
     store: Store, table: Table, rows: DataFrame, keys: Sequence[str], dates: Dates | None = None
@@ -58,7 +48,7 @@ def insert_if_absent(
 
 def append_with_ids(store: Store, table: Table, rows: DataFrame, key: Sequence[str]) -> int:
     """Append rows with a unique ``key`` under ids above all earlier ones, and return the load's number."""
-    return store.append(table, assign_unique_ids(rows, key, above=store.greatest(table, "id") or 0))
+    return store.append(table, assign_unique_ids(rows, key, above=store.last_id(table)))
 
 
 def set_aside(store: Store, feed: Table, rejected: DataFrame, dates: Dates | None = None) -> None:
@@ -66,17 +56,31 @@ def set_aside(store: Store, feed: Table, rejected: DataFrame, dates: Dates | Non
     insert_if_absent(store, rejects_of(feed), rejected.distinct(), ["feed_id"], dates)
 
 
-def load_daily_rows(store: Store, side: Side, messages: DataFrame, dates: list[date] | None = None) -> DailyLoad:
-    """Merge plan or actual messages into their table. Pass their ``dates``, if known, to save a scan."""
+def load_daily_rows(store: Store, side: Side, messages: DataFrame, dates: list[date] | None = None) -> int:
+    """Merge plan or actual messages into their table, and return the load's number.
+
+    Pass the messages' ``dates``, if they are known and few, to save a scan.
+    """
     locations = store.read(LOCATIONS)
-    dates = distinct_dates(messages) if dates is None else dates
-    unstored = unstored_messages(messages, side, store.read(side.table, dates), locations)
-    number, _ = run_together(
-        store.spark,
-        partial(append_with_ids, store, side.table, unstored, DAY_KEY),
-        lambda: set_aside(store, side.feed, rejected_rows(messages, side.table, locations), [*dates, None]),
-    )
-    return DailyLoad(number, dates)
+    footprint = Footprint.of(messages) if dates is None else Footprint(messages, dates)
+
+    def store_new_keys() -> int:
+        unstored = unstored_messages(messages, side, footprint.stored_rows(store, side.table), locations)
+        return append_with_ids(store, side.table, unstored, DAY_KEY)
+
+    def keep_rejects() -> None:
+        set_aside(store, side.feed, rejected_rows(messages, side.table, locations), [*footprint.dates, None])
+
+    return run_together(store.spark, store_new_keys, keep_rejects)[0]
+
+
+def readmit_rejects(store: Store, side: Side) -> int:
+    """Load a feed's rejected messages again, and return the load's number.
+
+    A new location often reports before it is registered, so this is the step that follows an onboarding.
+    The rejects stay where they are, as the record of what was refused at the time.
+    """
+    return load_daily_rows(store, side, store.read(rejects_of(side.feed)).drop("reason"))
 
 
 def onboard_locations(store: Store, register: DataFrame) -> int:
@@ -100,11 +104,11 @@ def load_members(store: Store, messages: DataFrame) -> DataFrame:
     is_loaded = F.col("outcome") == LOADED
 
     def enroll() -> None:
-        last_id = max(store.greatest(table, "id") or 0 for table in (MEMBERS, SIGN_UPS))
+        last_member = store.last_id(MEMBERS)
         unseen = new_rows(judged.where(is_loaded), store.read(SIGN_UPS), ["feed_id"])
-        store.append(SIGN_UPS, assign_unique_ids(unseen, ["feed_id"], above=last_id), arranged=True)
-        uncopied = store.read(SIGN_UPS).where(F.col("id") > (store.greatest(MEMBERS, "id") or 0))
-        store.append(MEMBERS, uncopied, arranged=True)
+        numbered = assign_unique_ids(unseen, ["feed_id"], above=max(last_member, store.last_id(SIGN_UPS)))
+        store.append(SIGN_UPS, numbered, arranged=True)
+        store.append(MEMBERS, store.read(SIGN_UPS).where(F.col("id") > last_member), arranged=True)
 
     rejected = judged.where(~is_loaded).withColumnRenamed("outcome", "reason")
     run_together(store.spark, enroll, partial(set_aside, store, MEMBER_FEED, rejected))
@@ -124,3 +128,17 @@ def load_sheet_lines(store: Store, lines: DataFrame) -> DataFrame:
         partial(insert_if_absent, store, rejects_of(SHEET_LINES), rejected, ["line_id"]),
     )
     return conformed
+
+
+def backfill_from_sheets(store: Store) -> dict[Side, int]:
+    """Add the stored spreadsheet rows of known locations to both daily tables, and return the loads' numbers.
+
+    A stored day wins over a spreadsheet, and of a day's several lines the one that was imported first.
+    """
+    footprint = Footprint.of(store.read(SHEET_ROWS))
+    days = at_known_locations(first_per_key(footprint.rows, DAY_KEY, ["line_id"]), store.read(LOCATIONS))
+
+    def backfill(table: Table) -> int:
+        return append_with_ids(store, table, new_rows(days, footprint.stored_rows(store, table), DAY_KEY), DAY_KEY)
+
+    return dict(zip(SIDES, run_together(store.spark, *(partial(backfill, side.table) for side in SIDES))))

@@ -1,7 +1,7 @@
 """The tables that batch jobs keep in a store beside the four stored tables."""
 
 from daytally.functions.exact import DERIVED, MONEY
-from daytally.sources.tables import Table, declare
+from daytally.sources.tables import MEMBERS, Table, declare
 
 DATE_STATUS = declare(
     "date_status",
@@ -55,9 +55,21 @@ SHEET_ROWS = declare(
     actual_revenue=MONEY,
     actual_attendance="int",
 )
+# Members have no natural key, so the message that each one came from is kept to recognize it again.
+SIGN_UPS = declare("sign_ups", feed_id="bigint", **MEMBERS.columns)
+# The id that a full refresh gave each location of the register.
+NEW_LOCATION_IDS = declare("new_location_ids", location_id="bigint", new_location_id="bigint")
 
-# These describe the stored figures, and mean nothing once those are loaded afresh under new ids.
-DERIVED_TABLES = (DATE_STATUS, ANOMALY_REPORT, ANOMALY_SKETCHES, VARIANCE_TABLE, RESTATEMENTS)
+# These describe the stored rows, and mean nothing once those are loaded afresh under new ids.
+DERIVED_TABLES = (
+    DATE_STATUS,
+    ANOMALY_REPORT,
+    ANOMALY_SKETCHES,
+    VARIANCE_TABLE,
+    RESTATEMENTS,
+    SIGN_UPS,
+    NEW_LOCATION_IDS,
+)
 
 
 def rejects_of(source: Table) -> Table:

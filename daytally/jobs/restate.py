@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daytally.jobs.footprint import Footprint
 from daytally.jobs.loading import append_with_ids, insert_if_absent
 from daytally.jobs.outputs import RESTATEMENTS
 from daytally.operators.feeds import last_messages
@@ -19,9 +20,8 @@ def restate_actuals(store: Store, messages: DataFrame) -> DataFrame:
     is ever unrecorded. Only dates with an update are rewritten; new keys are simply appended. Reports
     that were written from the old figures stay until their dates are closed again.
     """
-    stored = store.read(DAILY_ACTUALS, distinct_dates(messages)).withColumnsRenamed(
-        {"actual_revenue": "previous_revenue", "actual_attendance": "previous_attendance"}
-    )
+    previous = {"actual_revenue": "previous_revenue", "actual_attendance": "previous_attendance"}
+    stored = Footprint.of(messages).stored_rows(store, DAILY_ACTUALS).withColumnsRenamed(previous)
     differing = (
         last_messages(messages, ACTUALS)
         .join(stored, DAY_KEY, "left")

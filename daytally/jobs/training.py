@@ -40,6 +40,10 @@ def scorecard_of(predictions: Table) -> Table:
     return declare(f"{predictions.name}_scorecard", measure="string", value="double")
 
 
+_PREDICTIONS = (FORECAST, BANDS, RISKS)
+TABLES = (PROFILES, *_PREDICTIONS, *map(scorecard_of, _PREDICTIONS), SEGMENTS, SEGMENT_PROFILES)
+
+
 def publish_forecast(store: Store, cutoff: date) -> DataFrame:
     """Learn from the days before ``cutoff`` and predict the revenue of every planned day from then on."""
     profiles = store.replace(PROFILES, misses.fit_profiles(_history(store, cutoff), cutoff), arranged=True)

@@ -8,17 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.functions.dates import date_literal
-from daytally.jobs.loading import insert_if_absent, load_daily_rows
+from daytally.jobs.footprint import Footprint
+from daytally.jobs.loading import load_daily_rows
 from daytally.jobs.outputs import VARIANCE_TABLE
-from daytally.operators.reconcile import reconcile
+from daytally.operators.keys import new_rows, stack
+from daytally.operators.reconcile import pairs_of, reconcile
 from daytally.session import run_together
-from daytally.sources.store import Dates, Store
+from daytally.sources.store import Store
 from daytally.sources.tables import DAILY_ACTUALS, DAILY_FLASH, DAY_KEY, LOCATIONS, Side
 
 
 def rebuild(store: Store) -> None:
     """Write the variance table from the whole stored history: at the start, and after a restatement."""
-    store.replace(VARIANCE_TABLE, _pairs(store).withColumn("added_in", F.lit(None)))
+    store.replace(VARIANCE_TABLE, pairs_of(store).withColumn("added_in", F.lit(None)))
 
 
 def apply_load(store: Store, messages: Mapping[Side, DataFrame], label: date) -> None:
@@ -27,11 +29,13 @@ def apply_load(store: Store, messages: Mapping[Side, DataFrame], label: date) ->
     Stored figures never change in a load, so neither do stored pairs, and appending the missing ones is
     enough. Only the dates that the messages name are read, however old they are.
     """
-    loads = run_together(store.spark, *(partial(load_daily_rows, store, *sent) for sent in messages.items()))
-    dates = {day for load in loads for day in load.dates}
-    pairs = _pairs(store, dates).withColumn("added_in", date_literal(label))
-    insert_if_absent(store, VARIANCE_TABLE, pairs, DAY_KEY, dates)
-
-
-def _pairs(store: Store, dates: Dates | None = None) -> DataFrame:
-    return reconcile(store.read(DAILY_FLASH, dates), store.read(DAILY_ACTUALS, dates), store.read(LOCATIONS))
+    footprint, *_ = run_together(
+        store.spark,
+        partial(Footprint.of, stack(rows.select(DAY_KEY) for rows in messages.values())),
+        *(partial(load_daily_rows, store, side, rows) for side, rows in messages.items()),
+    )
+    plan, actuals, known = (
+        footprint.stored_rows(store, table) for table in (DAILY_FLASH, DAILY_ACTUALS, VARIANCE_TABLE)
+    )
+    completed = new_rows(reconcile(plan, actuals, store.read(LOCATIONS)), known, DAY_KEY)
+    store.append(VARIANCE_TABLE, completed.withColumn("added_in", date_literal(label)))

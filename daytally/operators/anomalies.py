@@ -1,12 +1,13 @@
 """Making sense of the days that cross the flat threshold: their patterns, their causes and their number."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daytally.functions.dates import iso_weekday, month_start, week_start
-from daytally.functions.exact import TOTAL, divide_rounded, divide_totals, total
+from daytally.functions.dates import month_start, week_start
+from daytally.functions.exact import TOTAL, divide_totals, scale_money, total
 from daytally.functions.variance import (
     OVER,
     THRESHOLD,
@@ -14,7 +15,7 @@ from daytally.functions.variance import (
     Threshold,
     anomaly_type,
     is_anomaly,
-    variance_pct,
+    revenue_variance_pct,
 )
 from daytally.operators.keys import stack
 from daytally.operators.reconcile import flag
@@ -22,6 +23,9 @@ from daytally.operators.series import runs_of_days
 
 CANDIDATE_THRESHOLDS = tuple(range(5, 55, 5))
 
+# The numbers of places by which a decimal point is taken to slip.
+SLIPS = (-2, -1, 1, 2)
+
 # 2**14 registers keep a sketch under 17 kB and its standard error under 1%.
 SKETCH_BITS = 14
 
@@ -43,7 +47,7 @@ def attendance_anomalies(pairs: DataFrame, threshold: Threshold = THRESHOLD) ->
 def streaks(pairs: DataFrame, min_days: int = 2, threshold: Threshold = THRESHOLD) -> DataFrame:
     """The runs of consecutive days on which a location missed its projection in the same direction."""
     missed = total("revenue_variance").alias("revenue_variance")
-    runs = runs_of_days(flag(pairs, threshold), ["anomaly_type"], missed).where(F.col("days") >= min_days)
+    runs = runs_of_days(flag(pairs, threshold), ["anomaly_type"], min_days, missed)
     return runs.select("location_id", "first_date", "last_date", "days", "anomaly_type", "revenue_variance")
 
 
@@ -62,7 +66,7 @@ def city_wide(pairs: DataFrame, min_flagged: int = 2, threshold: Threshold = THR
     """The days on which most of a city's locations missed in the same direction, hinting at a shared cause."""
     direction = anomaly_type(F.col("revenue_variance_pct"), threshold)
 
-    def tally(kind: str):
+    def tally(kind: str) -> Column:
         is_kind = F.col("anomaly_type") == kind
         return F.struct(
             F.count_if(is_kind).alias("flagged"),
@@ -94,56 +98,56 @@ def price_volume_split(pairs: DataFrame, threshold: Threshold = THRESHOLD) -> Da
     )
 
 
-def seasonal_anomalies(pairs: DataFrame, threshold: Threshold = THRESHOLD) -> DataFrame:
-    """Judge every day again after scaling its projection by its location's index for that weekday.
+def slipped_decimals(pairs: DataFrame, plausible_pct: int = 50) -> DataFrame:
+    """The anomalies that look like typing errors, with the revenue that was probably meant.
 
-    The ``verdict`` says whether an anomaly ``remains``, is ``explained`` by the weekly rhythm, or is ``new``.
+    Moving the decimal point back by one or two places must bring the revenue within ``plausible_pct`` of
+    its projection, and the attendance must be that close as it is. ``places_slipped`` is positive where
+    the stored figure is too large.
     """
-    all_days = Window.partitionBy("location_id")
-    same_weekday = Window.partitionBy("location_id", "weekday")
-    overall = F.sum("actual_revenue").over(all_days)
-    ratio_of_means = divide_rounded(
-        F.sum("actual_revenue").over(same_weekday) * F.count("*").over(all_days),
-        overall * F.count("*").over(same_weekday),
-        places=4,
-    )
-    index = F.when(overall > 0, ratio_of_means).otherwise(1)
-    was_flagged = is_anomaly(F.col("revenue_variance_pct"), threshold)
-    is_flagged = is_anomaly(F.col("adjusted_pct"), threshold)
+    repairs = [
+        F.struct(
+            F.lit(places).alias("places_slipped"),
+            scale_money(F.col("actual_revenue"), F.lit(Decimal(10) ** -places)).alias("likely_revenue"),
+        )
+        for places in SLIPS
+    ]
     return (
-        pairs.withColumn("weekday", iso_weekday("date"))
-        .withColumn("adjusted_revenue", F.round(F.col("projected_revenue") * index, 2).cast(TOTAL))
-        .withColumn("adjusted_pct", variance_pct(F.col("adjusted_revenue"), F.col("actual_revenue")))
-        .where(was_flagged | is_flagged)
-        .withColumn("verdict", F.when(~was_flagged, "new").when(is_flagged, "remains").otherwise("explained"))
-        .select("date", "location_id", "revenue_variance_pct", "adjusted_revenue", "adjusted_pct", "verdict")
+        flag(pairs)
+        .where(F.abs("attendance_variance_pct") < plausible_pct)
+        .select("date", "location_id", "projected_revenue", "actual_revenue", F.inline(F.array(*repairs)))
+        .withColumn("likely_pct", revenue_variance_pct(F.col("projected_revenue"), F.col("likely_revenue")))
+        .where(F.abs("likely_pct") < plausible_pct)
     )
 
 
 def threshold_sweep(pairs: DataFrame, thresholds: Sequence[int] = CANDIDATE_THRESHOLDS) -> DataFrame:
     """How many anomalies, locations and dollars each of several positive thresholds would flag."""
     pct = F.col("revenue_variance_pct")
-    candidates = F.explode(F.lit(list(thresholds))).alias("threshold")
-    by_location = (
-        pairs.select("location_id", pct, "revenue_variance", candidates)
-        .where(F.abs(pct) >= F.col("threshold"))
-        .groupBy("threshold", "location_id")
+    highest = F.coalesce(*(F.when(F.col("size") >= limit, limit) for limit in sorted(thresholds, reverse=True)))
+    # Each pair is counted once, under the highest threshold it reaches. Only those counts are then repeated.
+    bands = (
+        pairs.withColumn("size", F.abs(pct))
+        .groupBy("location_id", highest.alias("reached"))
         .agg(
             F.count_if(pct > 0).alias("over_count"),
             F.count_if(pct < 0).alias("under_count"),
             F.sum(F.abs("revenue_variance")).alias("missed_revenue"),
         )
     )
+    candidates = F.explode(F.lit(list(thresholds))).alias("threshold")
     unreached = pairs.sparkSession.range(1, numPartitions=1).select(
         candidates, F.lit(0).alias("over_count"), F.lit(0).alias("under_count")
     )
     return (
-        by_location.unionByName(unreached, allowMissingColumns=True)
+        bands.select("*", candidates)
+        .where("threshold <= coalesce(reached, 0)")
+        .unionByName(unreached, allowMissingColumns=True)
         .groupBy("threshold")
         .agg(
             F.sum("over_count").alias("over_count"),
             F.sum("under_count").alias("under_count"),
-            F.count("location_id").alias("location_count"),
+            F.count_distinct("location_id").alias("location_count"),
             total("missed_revenue").alias("missed_revenue"),
         )
     )

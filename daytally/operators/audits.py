@@ -96,7 +96,7 @@ def stale_actuals(actuals: DataFrame, min_days: int = 3) -> DataFrame:
     """The runs of days with identical actuals, a sign of figures copied forward. Closed days don't count."""
     figures = ["actual_revenue", "actual_attendance"]
     open_days = actuals.where("actual_revenue != 0 OR actual_attendance != 0")
-    runs = runs_of_days(open_days, figures).where(F.col("days") >= min_days)
+    runs = runs_of_days(open_days, figures, min_days)
     return runs.select("location_id", "first_date", "last_date", "days", *figures)
 
 

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daytally.operators.keys import location_ids, stack
+from daytally.operators.keys import location_ids, stack, with_is_known
 from daytally.sources.tables import DAY_KEY, Table
 
 
@@ -122,7 +122,6 @@ def _offending_rows(
         for column in rows.columns
     }
     if locations is not None:
-        # Both sides are plain scans, so adaptive execution can split the rows of a flooding sender.
-        rows = rows.join(location_ids(locations).withColumn("is_known", F.lit(True)), "location_id", "left")
-        rules["location_id"] = rules["location_id"].when(F.isnull("is_known"), "reference")
+        rows = with_is_known(rows, locations)
+        rules["location_id"] = rules["location_id"].when(~F.col("is_known"), "reference")
     return rows.where(F.coalesce(*rules.values()).isNotNull()), rules

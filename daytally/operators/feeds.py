@@ -1,7 +1,7 @@
 """Which raw plan and actual messages count, and what the rest say about the senders.
 
-A message is *valid* if it has no null, fits the stored table and names a known location. A feed is always
-reduced to one row per location and date before it meets the locations, so a flooding sender skews no join.
+A message is *valid* if it has no null, fits the stored table and names a known location. Wherever possible
+a feed is reduced to one row per location and date before it is joined, so that a flooding sender skews nothing.
 """
 
 from pyspark.sql import DataFrame
@@ -28,6 +28,11 @@ def last_messages(messages: DataFrame, side: Side) -> DataFrame:
     return latest_per_key(well_formed(messages, side.table), DAY_KEY, ARRIVAL_ORDER)
 
 
+def valid_messages(messages: DataFrame, side: Side, locations: DataFrame) -> DataFrame:
+    """Every valid message, repeats included. Adaptive execution splits a flooding sender's part of the join."""
+    return at_known_locations(well_formed(messages, side.table), locations)
+
+
 def valid_keys(messages: DataFrame, side: Side, locations: DataFrame) -> DataFrame:
     """The locations and dates that have a valid message."""
     return at_known_locations(well_formed(messages, side.table).select(DAY_KEY).distinct(), locations)
@@ -88,7 +93,7 @@ def late_anomalies(plan_messages: DataFrame, actual_messages: DataFrame, locatio
     """The anomalies that their date's report missed, because one of their two rows arrived after it ran."""
     plan = first_messages(plan_messages, PLAN).withColumnRenamed("received_at", "planned_at").drop("feed_id")
     late = (
-        plan.join(first_messages(actual_messages, ACTUALS).hint("merge"), DAY_KEY)
+        plan.join(first_messages(actual_messages, ACTUALS), DAY_KEY)
         .withColumn("completed_at", F.greatest("planned_at", "received_at"))
         .where(F.col("completed_at") > report_deadline("date"))
     )

@@ -12,22 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _one_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], extreme: Callable[[Column], Column]
-) -> DataFrame:
-    others = [column for column in rows.columns if column not in {*keys, *order}]
-    winners = rows.groupBy(*keys).agg(extreme(F.struct(*order, *others)).alias("winner"))
-    return winners.select([column if column in keys else f"winner.{column}" for column in rows.columns])
-
-
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's row that comes first by the ``order`` columns."""
-    return _one_per_key(rows, keys, order, F.min)
+    """Each key's row that comes first by the ``order`` columns, in which only equal rows may tie."""
+    return _one_per_key(rows, keys, order, F.min, F.min_by)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's row that comes last by the ``order`` columns."""
-    return _one_per_key(rows, keys, order, F.max)
+    """Each key's row that comes last by the ``order`` columns, in which only equal rows may tie."""
+    return _one_per_key(rows, keys, order, F.max, F.max_by)
 
 
 def new_rows(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -48,6 +40,15 @@ def at_known_locations(rows: DataFrame, locations: DataFrame) -> DataFrame:
     return rows.join(location_ids(locations), "location_id", "left_semi")
 
 
+def with_is_known(rows: DataFrame, locations: DataFrame) -> DataFrame:
+    """Add ``is_known``, which says whether the row's ``location_id`` is in ``locations``.
+
+    Pass rows as they are scanned: adaptive execution can then split a flooding sender's part of the join.
+    """
+    marked = rows.join(location_ids(locations).withColumn("is_known", F.lit(True)), "location_id", "left")
+    return marked.withColumn("is_known", F.isnotnull("is_known"))
+
+
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of several DataFrames that have the same columns."""
     return reduce(DataFrame.unionByName, parts)
@@ -56,3 +57,20 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
 def distinct_dates(rows: DataFrame, column: str = "date") -> list[date]:
     """The dates that occur in a column, in order, for pruning other scans. The calendar bounds the list."""
     return sorted(row[0] for row in rows.select(column).dropna().distinct().collect())
+
+
+def _one_per_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    extreme: Callable[[Column], Column],
+    extreme_by: Callable[[str, str], Column],
+) -> DataFrame:
+    values = [*order, *(column for column in rows.columns if column not in {*keys, *order})]
+    groups = rows.groupBy(*keys)
+    if len(order) == 1:
+        # Plain columns are aggregated in a hash table, whereas a struct makes Spark sort the rows first.
+        winners = groups.agg(*(extreme_by(column, order[0]).alias(column) for column in values))
+    else:
+        winners = groups.agg(extreme(F.struct(*values)).alias("winner")).select(*keys, "winner.*")
+    return winners.select(rows.columns)

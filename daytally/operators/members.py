@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from daytally.functions.dates import month_start
 from daytally.functions.exact import total
 from daytally.functions.parsing import is_json_object, parse_date
-from daytally.operators.keys import location_ids
+from daytally.operators.keys import with_is_known
 from daytally.sources.tables import MEMBER_DEFAULTS, MEMBERS
 
 # The statuses that reports tell apart. The column itself is free text.
@@ -30,7 +30,7 @@ def parse_sign_ups(messages: DataFrame, locations: DataFrame) -> DataFrame:
         F.schema_of_variant(given) == "STRING", given.cast("string")
     )
     outcome = (
-        F.when(F.isnull("is_known"), "bad_location")
+        F.when(~F.col("is_known"), "bad_location")
         .when(~is_json_object(F.col("payload")), "bad_payload")
         .when(F.isnull("join_date"), "bad_date")
         .when(F.isnull("status") | (F.length("status") > MEMBERS.max_length("status")), "bad_status")
@@ -38,7 +38,7 @@ def parse_sign_ups(messages: DataFrame, locations: DataFrame) -> DataFrame:
     )
     # Dropping the copies after the join also spreads a busy location's messages before they are parsed.
     return (
-        messages.join(location_ids(locations).withColumn("is_known", F.lit(True)), "location_id", "left")
+        with_is_known(messages, locations)
         .distinct()
         .withColumn("fields", fields)
         .withColumns({"join_date": parse_date(F.col("fields.join_date")), "status": status})

@@ -11,10 +11,19 @@ from daytally.sources.scratch import materialize
 
 # ``monotonically_increasing_id`` keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
-# Groups are joined in blocks of about a million consecutive numbers.
+# Tied rows are joined to their rank in blocks of about a million.
 _BLOCK_BITS = 20
 
 
+def ready_to_sort(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Spread rows that are costly to compute by their unique ``key``, ahead of a sort over all of them.
+
+    Such a sort reads its input twice, the first time to choose its ranges. After a shuffle that reads
+    shuffle files instead of running the joins before them again.
+    """
+    return rows.hint("rebalance", *key)
+
+
 def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
     """Add a column that counts up from ``start`` without gaps, in an order that must have no ties.
 
@@ -31,10 +40,13 @@ def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str, st
     return placed.withColumn(name, first_of_range + F.col("_place")).drop("_range", "_place")
 
 
-def number_within(rows: DataFrame, group: str, order_by: Sequence[str], name: str) -> DataFrame:
-    """Add a column that counts from 1 within each value of ``group``, however large the groups are."""
-    numbered = _with_group_start(number_rows(rows, [group, *order_by], "_number"), group)
-    return numbered.select(*rows.columns, (F.col("_number") - F.col("_group_start") + 1).alias(name))
+def number_per_date(rows: DataFrame, name: str) -> DataFrame:
+    """Add a column that counts each date's rows from 1 in order of location, however many a date has."""
+    order = ["date", "location_id"]
+    numbered = number_rows(ready_to_sort(rows, order), order, "_number")
+    # One row per date, so the calendar bounds the broadcast.
+    starts = F.broadcast(numbered.groupBy("date").agg(F.min("_number").alias("_start")))
+    return numbered.join(starts, "date").select(*rows.columns, (F.col("_number") - F.col("_start") + 1).alias(name))
 
 
 def rank_rows(rows: DataFrame, score: str, key: str, name: str) -> DataFrame:
@@ -42,8 +54,10 @@ def rank_rows(rows: DataFrame, score: str, key: str, name: str) -> DataFrame:
 
     ``key`` is a unique column, which lets a large tie spread over many tasks.
     """
-    numbered = number_rows(rows, [F.asc_nulls_last(score), key], "_number")
-    return _with_group_start(numbered, score).select(*rows.columns, F.col("_group_start").alias(name))
+    numbered = number_rows(ready_to_sort(rows, [key]), [F.asc_nulls_last(score), key], "_number")
+    blocks = numbered.withColumn("_block", F.shiftright("_number", _BLOCK_BITS))
+    ranks = blocks.groupBy(score, "_block").agg(F.min(F.min("_number")).over(Window.partitionBy(score)).alias(name))
+    return blocks.join(ranks, [score, "_block"], "left").select(*rows.columns, name)
 
 
 def assign_ids(rows: DataFrame, order_by: Sequence[str], start: int = 1) -> DataFrame:
@@ -58,11 +72,3 @@ def assign_unique_ids(rows: DataFrame, key: Sequence[str], above: int) -> DataFr
     """
     new_id = (F.monotonically_increasing_id() + (above + 1)).alias("id")
     return rows.sortWithinPartitions(*key).select(new_id, *rows.columns)
-
-
-def _with_group_start(numbered: DataFrame, group: str) -> DataFrame:
-    blocks = numbered.withColumn("_block", F.shiftright("_number", _BLOCK_BITS))
-    starts = blocks.groupBy(group, "_block").agg(
-        F.min(F.min("_number")).over(Window.partitionBy(group)).alias("_group_start")
-    )
-    return blocks.join(starts, [group, "_block"], "left")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from daytally.functions.dates import date_literal
 from daytally.functions.exact import DERIVED, MONEY, divide_cut, divide_rounded, scale_count, scale_money
 from daytally.operators.keys import first_per_key, latest_per_key, location_ids
+from daytally.operators.skew import spread
 from daytally.sources.tables import DAY_KEY
 
 # What a location without any plan row starts from.
@@ -35,7 +36,7 @@ def project_trend(baselines: DataFrame, end_date: date, days: int = PLAN_DAYS) -
     # Dividing last keeps whole results whole: 90 * (1 + 0.1 * 30 / 90) must be 93, not 92.99.
     scaled_days = F.coalesce("drift", F.lit(0)) * F.col("offset") + days
     revenue = divide_rounded(F.col("base_revenue") * scaled_days, F.lit(days))
-    return date_spine(complete, end_date, days).select(
+    return date_spine(spread(complete, "baseline_id"), end_date, days).select(
         "baseline_id",
         "location_id",
         "date",
@@ -75,7 +76,7 @@ def roll_forward_backfill(locations: DataFrame, plan: DataFrame, rates: DataFram
     """
     run_dates = rates.select(F.collect_set("run_date")).scalar()
     wanted = (
-        location_ids(locations)
+        spread(location_ids(locations), "location_id")
         .withColumn("run_dates", run_dates)
         .select("location_id", F.explode("run_dates").alias("run_date"))
     )
@@ -123,8 +124,8 @@ def roll_forward_chain(
     opening = F.array(_day(F.col("projected_revenue"), F.col("projected_attendance"), "base"))
     chain = F.aggregate(F.sequence(F.lit(0), F.lit(days - 1)), opening, extend)
     return (
-        latest_or_default(locations, plan.where(F.col("date") < start))
-        .join(by_offset(plan, "date", _FIGURES, "stored"), "location_id", "left")
+        latest_or_default(spread(locations, "id"), plan.where(F.col("date") < start))
+        .join(by_offset(first_per_key(plan, DAY_KEY, ["id"]), "date", _FIGURES, "stored"), "location_id", "left")
         .join(by_offset(_growth_factors(rates), "run_date", _FACTORS, "factors"), "location_id", "left")
         .select("location_id", F.posexplode(F.slice(chain, 2, days)).alias("offset", "day"))
         .select(F.date_add(start, "offset").alias("run_date"), "location_id", "day.*")

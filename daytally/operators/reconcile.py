@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from daytally.functions import variance
 from daytally.functions.dates import is_among
 from daytally.functions.variance import THRESHOLD, Threshold, anomaly_type, is_anomaly
-from daytally.operators.keys import at_known_locations, location_ids
+from daytally.operators.keys import at_known_locations, with_is_known
+from daytally.operators.numbering import ready_to_sort
 from daytally.sources.tables import DAILY_ACTUALS, DAILY_FLASH, DAY_KEY, LOCATIONS, Source
 
 REVENUE_COLUMNS = ["projected_revenue", "actual_revenue", "revenue_variance", "revenue_variance_pct"]
@@ -20,15 +21,14 @@ ATTENDANCE_COLUMNS = [
 ]
 
 
-def match(plan: DataFrame, actuals: DataFrame, how: str = "inner") -> DataFrame:
+def match(plan: DataFrame, actuals: DataFrame) -> DataFrame:
     """Join plan and actual rows on location and date.
 
-    Both sides are large, so they are merged and never broadcast. They are spread by location alone, which
-    can't skew at one row per location and day, and which the location join and every per-location window
-    or aggregate can then use without another shuffle.
+    Both sides are spread by location alone, which can't skew at one row per location and day, and which the
+    location join and every per-location window or aggregate can then use without another shuffle.
     """
     plan, actuals = (rows.drop("id").repartition("location_id") for rows in (plan, actuals))
-    return plan.join(actuals.hint("merge"), DAY_KEY, how)
+    return plan.join(actuals, DAY_KEY)
 
 
 def with_location(rows: DataFrame, locations: DataFrame) -> DataFrame:
@@ -84,15 +84,20 @@ def flagged_anomalies(pairs: DataFrame, threshold: Threshold = THRESHOLD) -> Dat
 
 def unmatched_rows(plan: DataFrame, actuals: DataFrame, locations: DataFrame) -> DataFrame:
     """The keys that form no pair and so vanish from every report, each with the reason."""
-    known = location_ids(locations).withColumn("is_known", F.lit(True))
+    # Unlike a full outer join, the aggregate leaves the keys spread by location for the lookup that follows.
+    keys = (
+        plan.unionByName(actuals, allowMissingColumns=True)
+        .repartition("location_id")
+        .groupBy(DAY_KEY)
+        .agg(*(F.max(revenue).alias(revenue) for revenue in ("projected_revenue", "actual_revenue")))
+    )
     reason = (
-        F.when(F.isnull("is_known"), "unknown_location")
+        F.when(~F.col("is_known"), "unknown_location")
         .when(F.isnull("actual_revenue"), "no_actual")
         .when(F.isnull("projected_revenue"), "no_projection")
     )
     return (
-        match(plan, actuals, "full")
-        .join(known, "location_id", "left")
+        with_is_known(keys, locations)
         .select("date", "location_id", reason.alias("reason"), "projected_revenue", "actual_revenue")
         .where(F.isnotnull("reason"))
     )
@@ -115,9 +120,9 @@ def for_key(rows: DataFrame, location_id: int) -> DataFrame:
 
 def oldest_first(rows: DataFrame) -> DataFrame:
     """Sort by date. The location breaks ties, which also lets one date spread over many tasks."""
-    return rows.orderBy("date", "location_id")
+    return ready_to_sort(rows, DAY_KEY).orderBy("date", "location_id")
 
 
 def newest_first(rows: DataFrame) -> DataFrame:
     """Sort by date, backwards, and by location within a date."""
-    return rows.orderBy(F.desc("date"), "location_id")
+    return ready_to_sort(rows, DAY_KEY).orderBy(F.desc("date"), "location_id")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from daytally.functions.exact import total
 from daytally.functions.labels import anomaly_label, money_label, percent_label
 from daytally.functions.variance import THRESHOLD, Threshold, is_anomaly
-from daytally.operators.numbering import number_rows, number_within
+from daytally.operators.numbering import number_per_date, number_rows
 from daytally.operators.reconcile import flag, for_location, newest_first
 
 # The fixed texts of the dashboard and of the anomaly report.
@@ -104,7 +104,7 @@ def anomaly_log(flagged: DataFrame, calendar: DataFrame) -> DataFrame:
     Line 0 gives the number of anomalies or says that there are none. One line per anomaly follows in
     order of location, carrying the anomaly's figures beside its ``message``.
     """
-    lines = number_within(flagged.select(ANOMALY_COLUMNS), "date", ["location_id"], "line_no")
+    lines = number_per_date(flagged.select(ANOMALY_COLUMNS), "line_no")
     counts = lines.groupBy("date").agg(F.count("*").alias("anomalies"))
     day = F.col("date").cast("string")
     heading = F.when(F.isnull("anomalies"), F.format_string(REPORT_EMPTY, day)).otherwise(

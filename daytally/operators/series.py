@@ -1,6 +1,8 @@
 """Each location's days as a time series. A series has at most one row per date, so the calendar bounds it."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,18 +20,22 @@ def variance_series(pairs: DataFrame) -> DataFrame:
     )
 
 
-def runs_of_days(rows: DataFrame, alike: Sequence[str], *aggregates: Column) -> DataFrame:
+def runs_of_days(rows: DataFrame, alike: Sequence[str], min_days: int, *aggregates: Column) -> DataFrame:
     """One row per maximal run of a location's consecutive dates that agree in the ``alike`` columns."""
-    # Along a run the date and the row number rise together, so their difference names the run.
-    place = F.row_number().over(Window.partitionBy("location_id", *alike).orderBy("date"))
+    in_order = Window.partitionBy("location_id").orderBy("date")
+
+    def is_joined(step: int) -> Column:
+        is_adjacent = F.datediff(F.lead("date", step).over(in_order), "date") == step
+        agreements = (F.lead(column, step).over(in_order) == F.col(column) for column in alike)
+        return F.coalesce(reduce(operator.and_, agreements, is_adjacent), F.lit(False))
+
+    marked = rows.withColumns({"continues": is_joined(-1), "is_continued": is_joined(1)})
+    # Most days stand alone, and are dropped before they would each become a group.
+    in_runs = marked if min_days < 2 else marked.where("continues OR is_continued")
+    first_date = F.max(F.when(~F.col("continues"), F.col("date"))).over(in_order)
     return (
-        rows.withColumn("run", F.unix_date("date") - place)
-        .groupBy("location_id", *alike, "run")
-        .agg(
-            F.min("date").alias("first_date"),
-            F.max("date").alias("last_date"),
-            F.count("*").alias("days"),
-            *aggregates,
-        )
-        .drop("run")
+        in_runs.withColumn("first_date", first_date)
+        .groupBy("location_id", "first_date", *alike)
+        .agg(F.max("date").alias("last_date"), F.count("*").alias("days"), *aggregates)
+        .where(F.col("days") >= min_days)
     )

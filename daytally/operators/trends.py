@@ -6,8 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from daytally.functions.dates import date_literal, iso_weekday, month_start, week_start
-from daytally.functions.exact import TOTAL, divide_totals, from_hundredths, total
+from daytally.functions.dates import date_literal, month_start, week_start
+from daytally.functions.exact import TOTAL, divide_totals, from_hundredths, total, window_total
 from daytally.functions.variance import THRESHOLD, Threshold, is_anomaly, totals_variance_pct, variance_pct
 from daytally.operators.numbering import rank_rows
 from daytally.operators.series import variance_series
@@ -105,22 +105,6 @@ def variance_quantiles(
     )
 
 
-def weekday_index(actuals: DataFrame) -> DataFrame:
-    """Each location's mean revenue and attendance per weekday, relative to its mean over all days."""
-    weekdays = actuals.groupBy("location_id", iso_weekday("date").alias("weekday")).agg(
-        F.count("*").alias("days"),
-        F.sum("actual_revenue").alias("revenue"),
-        F.sum("actual_attendance").alias("attendance"),
-    )
-    week = Window.partitionBy("location_id")
-
-    def index(figure: str) -> Column:
-        overall_mean = F.sum(figure).over(week).cast("double") / F.sum("days").over(week)
-        return F.try_divide(F.col(figure).cast("double") / F.col("days"), overall_mean).alias(f"{figure}_index")
-
-    return weekdays.select("location_id", "weekday", "days", index("revenue"), index("attendance"))
-
-
 def fit_trend(actuals: DataFrame, origin: date) -> DataFrame:
     """Each location's least-squares line through its trading days: the value at ``origin`` and the slope."""
     elapsed = F.datediff("date", date_literal(origin))
@@ -144,8 +128,8 @@ def _revenue_totals() -> list[Column]:
 
 def _running_totals(frame: WindowSpec) -> list[Column]:
     return [
-        F.sum("projected_revenue").over(frame).cast(TOTAL).alias("projected_total"),
-        F.sum("actual_revenue").over(frame).cast(TOTAL).alias("actual_total"),
+        window_total("projected_revenue", frame).cast(TOTAL).alias("projected_total"),
+        window_total("actual_revenue", frame).cast(TOTAL).alias("actual_total"),
     ]
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.functions.dates import date_literal
+from daytally.operators.keys import stack
 
 PASSED, COUNT_MISMATCH, INVALID_VALUES = "passed", "count_mismatch", "invalid_values"
 
@@ -61,12 +62,23 @@ def calendar_of(spark: SparkSession, dates: Iterable[date]) -> DataFrame:
 
 def daily_counts(plan: DataFrame, actuals: DataFrame, calendar: DataFrame) -> DataFrame:
     """For each date of the calendar, its plan rows, its actual rows and the invalid ones among those."""
-    planned = plan.groupBy("date").agg(F.count("*").alias("flash_rows"))
-    reported = actuals.groupBy("date").agg(
-        F.count("*").alias("actual_rows"),
-        F.count_if(is_invalid(F.col("actual_revenue"))).alias("invalid_rows"),
+
+    def tagged(rows: DataFrame, origin: str, is_faulty: Column | bool = False) -> DataFrame:
+        return rows.select("date", F.lit(origin).alias("origin"), F.lit(is_faulty).alias("is_faulty"))
+
+    reported = tagged(actuals, "actuals", is_invalid(F.col("actual_revenue")))
+    return (
+        stack([tagged(calendar, "calendar"), tagged(plan, "plan"), reported])
+        .groupBy("date")
+        .agg(
+            F.bool_or(F.col("origin") == "calendar").alias("is_listed"),
+            F.count_if(F.col("origin") == "plan").alias("flash_rows"),
+            F.count_if(F.col("origin") == "actuals").alias("actual_rows"),
+            F.count_if("is_faulty").alias("invalid_rows"),
+        )
+        .where("is_listed")
+        .drop("is_listed")
     )
-    return calendar.join(planned, "date", "left").join(reported, "date", "left").fillna(0, _COUNTS)
 
 
 def validate_dates(plan: DataFrame, actuals: DataFrame, locations: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -3,45 +3,49 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from daytally.jobs.outputs import ANOMALY_SKETCHES
-from daytally.operators import anomalies, control_charts
+from daytally.operators import anomalies, control_charts, seasonality
 from daytally.operators.reconcile import pairs_of
-from daytally.plans.common import open_store
-from daytally.sources.folder import Folder
+from daytally.plans.common import open_pairs, open_store
 
 
 def attendance_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days whose attendance missed its projection, which the revenue rule overlooks."""
-    return anomalies.attendance_anomalies(pairs_of(Folder(spark, data_dir)))
+    return anomalies.attendance_anomalies(open_pairs(spark, data_dir))
 
 
 def anomaly_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of days on which a location missed in the same direction."""
-    return anomalies.streaks(pairs_of(Folder(spark, data_dir)))
+    return anomalies.streaks(open_pairs(spark, data_dir))
 
 
 def top_misses_per_day(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """Each date's largest anomalies by money."""
-    return anomalies.top_misses_per_day(pairs_of(Folder(spark, data_dir)), top)
+    return anomalies.top_misses_per_day(open_pairs(spark, data_dir), top)
 
 
 def city_wide_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which most of a city's locations missed in the same direction."""
-    return anomalies.city_wide(pairs_of(Folder(spark, data_dir)))
+    return anomalies.city_wide(open_pairs(spark, data_dir))
 
 
 def price_volume_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each anomaly comes from attendance and how much from spend per visit."""
-    return anomalies.price_volume_split(pairs_of(Folder(spark, data_dir)))
+    return anomalies.price_volume_split(open_pairs(spark, data_dir))
+
+
+def slipped_decimals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The anomalies that are probably a misplaced decimal point, and the revenue that was meant."""
+    return anomalies.slipped_decimals(open_pairs(spark, data_dir))
 
 
 def seasonal_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anomalies that disappear, remain or appear once the plan follows the weekly rhythm."""
-    return anomalies.seasonal_anomalies(pairs_of(Folder(spark, data_dir)))
+    return seasonality.seasonal_anomalies(open_pairs(spark, data_dir))
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each threshold from 5% to 50% would flag."""
-    return anomalies.threshold_sweep(pairs_of(Folder(spark, data_dir)))
+    return anomalies.threshold_sweep(open_pairs(spark, data_dir))
 
 
 def flagged_locations_estimate(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
@@ -52,19 +56,19 @@ def flagged_locations_estimate(spark: SparkSession, data_dir: str, store_root: s
 
 def zscore_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days whose variance is unusual against the location's own earlier days."""
-    return control_charts.zscore_anomalies(pairs_of(Folder(spark, data_dir)))
+    return control_charts.zscore_anomalies(open_pairs(spark, data_dir))
 
 
 def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date from which each location's variance settled at a different level."""
-    return control_charts.level_shifts(pairs_of(Folder(spark, data_dir)))
+    return control_charts.level_shifts(open_pairs(spark, data_dir))
 
 
 def variance_drift_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alarms for small but lasting misses that never reach the daily threshold."""
-    return control_charts.drift_alarms(pairs_of(Folder(spark, data_dir)))
+    return control_charts.drift_alarms(open_pairs(spark, data_dir))
 
 
 def clipped_control_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's own normal range of variance, with its outliers removed."""
-    return control_charts.clipped_limits(pairs_of(Folder(spark, data_dir)))
+    return control_charts.clipped_limits(open_pairs(spark, data_dir))

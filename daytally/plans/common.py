@@ -1,11 +1,13 @@
-"""What the ready-made queries share: their default dates, their store and their statements in SQL."""
+"""What the ready-made queries share: their default dates, their input and their statements in SQL."""
 
 from collections.abc import Callable
 from datetime import date
 from importlib.resources import files
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from daytally.operators.reconcile import pairs_of
+from daytally.session import tune
 from daytally.sources.folder import Folder
 from daytally.sources.scratch import scratch_folder
 from daytally.sources.store import Store
@@ -15,9 +17,19 @@ RUN_DATE = date(2026, 7, 20)
 LAST_CLOSED_DATE = date(2026, 7, 19)
 
 
-def open_store(spark: SparkSession, data_dir: str, store_root: str | None) -> Store:
-    """A store that starts as the tables in ``data_dir``, at ``store_root`` or else in a scratch folder."""
-    return Store(spark, store_root or scratch_folder(spark, "store"), base=Folder(spark, data_dir))
+def open_folder(spark: SparkSession, data_dir: str) -> Folder:
+    """The input tables, in a session that has the recommended planner settings unless its owner chose others."""
+    return Folder(tune(spark), data_dir)
+
+
+def open_pairs(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
+    """The reconciled pairs of the input tables: all of them, or those of the locations with one ``name``."""
+    return pairs_of(open_folder(spark, data_dir), name)
+
+
+def open_store(spark: SparkSession, data_dir: str, store_root: str | None = None) -> Store:
+    """A store that starts as the input tables, at ``store_root`` or else in a scratch folder."""
+    return Store(spark, store_root or scratch_folder(spark, "store"), base=open_folder(spark, data_dir))
 
 
 def expected_sql(query: Callable) -> str | None:

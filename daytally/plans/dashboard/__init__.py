@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from daytally.jobs.dashboard import refresh_dashboard
 from daytally.operators import reports
 from daytally.operators.reconcile import pairs_of
-from daytally.plans.common import open_store
-from daytally.sources.folder import Folder
+from daytally.plans.common import open_pairs, open_store
 
 CHOSEN_NAME = "Velmora Quay Club"
 
@@ -19,29 +18,29 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, store_root: str | None
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four headline figures of the whole chain, with their labels."""
-    return reports.kpi_summary(pairs_of(Folder(spark, data_dir)))
+    return reports.kpi_summary(open_pairs(spark, data_dir))
 
 
 def kpi_summary_for_location(spark: SparkSession, data_dir: str, name: str = CHOSEN_NAME) -> DataFrame:
     """The four headline figures of one location name, with their labels."""
-    return reports.kpi_summary(pairs_of(Folder(spark, data_dir), name))
+    return reports.kpi_summary(open_pairs(spark, data_dir, name))
 
 
 def revenue_trend(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
     """The points of the trend chart, for all locations or for one name."""
-    return reports.revenue_trend(pairs_of(Folder(spark, data_dir), name))
+    return reports.revenue_trend(open_pairs(spark, data_dir, name))
 
 
 def variance_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean daily revenue variance per location name."""
-    return reports.variance_by_location(reports.kpis_by_name(pairs_of(Folder(spark, data_dir))))
+    return reports.variance_by_location(reports.kpis_by_name(open_pairs(spark, data_dir)))
 
 
 def location_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location picker's choices: all locations, then each name that has a pair."""
-    return reports.location_options(pairs_of(Folder(spark, data_dir)))
+    return reports.location_options(open_pairs(spark, data_dir))
 
 
 def anomaly_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of all anomalies, newest first."""
-    return reports.anomaly_table(pairs_of(Folder(spark, data_dir)))
+    return reports.anomaly_table(open_pairs(spark, data_dir))

@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daytally.jobs import training
 from daytally.models import unusual_days
-from daytally.operators.reconcile import pairs_of
-from daytally.plans.common import open_store
-from daytally.sources.folder import Folder
+from daytally.plans.common import open_pairs, open_store
 
 CUTOFF = date(2026, 6, 1)
 
@@ -41,4 +39,4 @@ def location_segments(spark: SparkSession, data_dir: str, count: int = 4, store_
 
 def unusual_day_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual every location-day is, given its location, weekday and city."""
-    return unusual_days.unusual_day_scores(pairs_of(Folder(spark, data_dir)))
+    return unusual_days.unusual_day_scores(open_pairs(spark, data_dir))

@@ -1,7 +1,9 @@
 """The jobs that fill the store, each run from a folder of input tables and returning what it stored."""
 
 import logging
+from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,8 @@ from daytally.operators.keys import distinct_dates, new_rows, stack
 from daytally.operators.numbering import assign_ids
 from daytally.operators.planning import latest_or_default
 from daytally.operators.reports import ANOMALY_COLUMNS
-from daytally.plans.common import RUN_DATE, open_store
+from daytally.plans.common import RUN_DATE, open_folder, open_store
+from daytally.session import run_together
 from daytally.sources.database import Database
 from daytally.sources.folder import Folder
 from daytally.sources.store import Store
@@ -34,6 +37,7 @@ from daytally.sources.tables import (
     SHEET_LINES,
     SIDES,
     STORED_TABLES,
+    Side,
 )
 
 log = logging.getLogger(__name__)
@@ -44,7 +48,7 @@ RESTART_DATE = date(2026, 7, 22)
 def full_refresh(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Empty and reload all four tables from raw input, and return what each location then holds."""
     store = open_store(spark, data_dir, store_root)
-    refreshing.full_refresh(store, Folder(spark, data_dir))
+    refreshing.full_refresh(store, open_folder(spark, data_dir))
     return location_contents(*(store.read(table) for table in STORED_TABLES))
 
 
@@ -52,7 +56,7 @@ def daily_close(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, store_root: str | None = None
 ) -> DataFrame:
     """Run the daily job and return the date's anomalies. A failed validation is logged and returns none."""
-    lines = _close_or_log(open_store(spark, data_dir, store_root), Folder(spark, data_dir), run_date)
+    lines = _close_or_log(open_store(spark, data_dir, store_root), open_folder(spark, data_dir), run_date)
     return lines.where(F.col("line_no") > 0).select(ANOMALY_COLUMNS)
 
 
@@ -63,7 +67,7 @@ def daily_close_restart(
 
     Returns the date's stored rows with the ``attempt`` that wrote each, 0 for those stored before.
     """
-    feeds, store = Folder(spark, data_dir), open_store(spark, data_dir, store_root)
+    feeds, store = open_folder(spark, data_dir), open_store(spark, data_dir, store_root)
     before = {side: store.last_load(side.table) for side in SIDES}
     closing.load_date(store, feeds, PLAN, run_date)
     stopped = {side: store.last_load(side.table) for side in SIDES}
@@ -80,21 +84,22 @@ def daily_close_restart(
 
 def daily_close_catch_up(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Close every date that has waiting messages, late ones included, and return each date's outcome."""
-    return closing.catch_up(open_store(spark, data_dir, store_root), Folder(spark, data_dir))
+    return closing.catch_up(open_store(spark, data_dir, store_root), open_folder(spark, data_dir))
 
 
 def ingest_actuals(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Merge the actuals feed twice, as a retry would, and return the table with the new rows ``inserted``."""
-    store, messages = open_store(spark, data_dir, store_root), Folder(spark, data_dir).read(ACTUALS.feed)
-    first = loading.load_daily_rows(store, ACTUALS, messages)
-    loading.load_daily_rows(store, ACTUALS, messages, first.dates)
-    return store.read_with_load(DAILY_ACTUALS).withColumn("inserted", F.col("load") > 0).drop("load")
+    store, messages = open_store(spark, data_dir, store_root), open_folder(spark, data_dir).read(ACTUALS.feed)
+    before = store.last_load(DAILY_ACTUALS)
+    for _ in range(2):
+        loading.load_daily_rows(store, ACTUALS, messages)
+    return store.read_with_load(DAILY_ACTUALS).withColumn("inserted", F.col("load") > before).drop("load")
 
 
 def restate_actuals(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Apply the actuals feed so that the latest report wins, and return the table with each row's fate."""
     store = open_store(spark, data_dir, store_root)
-    changes = restate.restate_actuals(store, Folder(spark, data_dir).read(ACTUALS.feed))
+    changes = restate.restate_actuals(store, open_folder(spark, data_dir).read(ACTUALS.feed))
     previous = F.when(F.isnull("action"), F.col("actual_revenue")).otherwise(F.col("previous_revenue"))
     return (
         store.read(DAILY_ACTUALS)
@@ -106,7 +111,7 @@ def restate_actuals(spark: SparkSession, data_dir: str, store_root: str | None =
 
 def refresh_variance_table(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Build the variance table, keep it current through one load per month of receipt, and return it."""
-    store, data = open_store(spark, data_dir, store_root), Folder(spark, data_dir)
+    store, data = open_store(spark, data_dir, store_root), open_folder(spark, data_dir)
     feeds = {side: data.read(side.feed) for side in SIDES}
     if not store.last_load(VARIANCE_TABLE):
         variance_table.rebuild(store)
@@ -119,7 +124,7 @@ def refresh_variance_table(spark: SparkSession, data_dir: str, store_root: str |
 
 def assign_fact_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the plan feed's new keys consecutive ids that continue after the stored ones."""
-    data = Folder(spark, data_dir)
+    data = open_folder(spark, data_dir)
     plan = data.read(DAILY_FLASH)
     keys = new_rows(valid_keys(data.read(PLAN.feed), PLAN, data.read(LOCATIONS)), plan, DAY_KEY)
     order = ["date", "location_id"]
@@ -128,13 +133,13 @@ def assign_fact_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_members(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Load the sign-up messages, and return each one's outcome and the member it became."""
-    return loading.load_members(open_store(spark, data_dir, store_root), Folder(spark, data_dir).read(MEMBER_FEED))
+    return loading.load_members(open_store(spark, data_dir, store_root), open_folder(spark, data_dir).read(MEMBER_FEED))
 
 
 def onboard_locations(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Add the register's new locations, and return every location with the figures its plan starts from."""
     store = open_store(spark, data_dir, store_root)
-    load = loading.onboard_locations(store, Folder(spark, data_dir).read(LOCATION_FEED))
+    load = loading.onboard_locations(store, open_folder(spark, data_dir).read(LOCATION_FEED))
     locations = store.read_with_load(LOCATIONS)
     return latest_or_default(locations, store.read(DAILY_FLASH), "name", "city", "load").select(
         "location_id",
@@ -146,20 +151,40 @@ def onboard_locations(spark: SparkSession, data_dir: str, store_root: str | None
     )
 
 
+def readmit_rejects(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Load both feeds, onboard the register's new locations, and return the rows recovered from the rejects."""
+    store, data = open_store(spark, data_dir, store_root), open_folder(spark, data_dir)
+    run_together(spark, *(partial(loading.load_daily_rows, store, side, data.read(side.feed)) for side in SIDES))
+    loading.onboard_locations(store, data.read(LOCATION_FEED))
+    numbers = run_together(spark, *(partial(loading.readmit_rejects, store, side) for side in SIDES))
+    return _added_rows(store, dict(zip(SIDES, numbers)))
+
+
 def conform_sheet_lines(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Store the spreadsheet lines that fit as typed rows, and return every line with its verdict."""
     store = open_store(spark, data_dir, store_root)
-    lines = loading.load_sheet_lines(store, Folder(spark, data_dir).read(SHEET_LINES))
+    lines = loading.load_sheet_lines(store, open_folder(spark, data_dir).read(SHEET_LINES))
     return lines.select("line_id", "location_id", *sheets.FIELDS, "accepted")
 
 
+def backfill_from_sheets(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Extend both daily tables with the history that was kept in spreadsheets, and return the added rows."""
+    store = open_store(spark, data_dir, store_root)
+    loading.load_sheet_lines(store, open_folder(spark, data_dir).read(SHEET_LINES))
+    return _added_rows(store, loading.backfill_from_sheets(store))
+
+
 def database_round_trip(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
     """Append the actuals to a database and scan them back. Without a JDBC ``url`` an embedded one is used."""
     database = Database(spark, url) if url else Database.embedded(spark)
-    database.append(DAILY_ACTUALS, Folder(spark, data_dir).read(DAILY_ACTUALS))
+    database.append(DAILY_ACTUALS, open_folder(spark, data_dir).read(DAILY_ACTUALS))
     return database.read(DAILY_ACTUALS)
 
 
+def _added_rows(store: Store, loads: Mapping[Side, int]) -> DataFrame:
+    return stack(side.stackable(store.read_load(side.table, number)).drop("id") for side, number in loads.items())
+
+
 def _close_or_log(store: Store, feeds: Folder, run_date: date) -> DataFrame:
     try:
         return closing.close_date(store, feeds, run_date)

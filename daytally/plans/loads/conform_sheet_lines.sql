@@ -1,21 +1 @@
-WITH cut AS (
-    SELECT line_id, location_id, [trim(cell, ' ') FOR cell IN string_split(line_text, ',')] AS cells
-    FROM sheet_lines
-),
-typed AS (
-    SELECT line_id, location_id,
-           CASE WHEN regexp_full_match(f[1], '\d{4}-\d\d-\d\d') AND f[1] >= '0001'
-                THEN try_cast(f[1] AS DATE) END AS date,
-           CASE WHEN regexp_full_match(f[2], '[+-]?\d+(\.\d+)?')
-                THEN try_cast(try_cast(f[2] AS DECIMAL(38, 2)) AS DECIMAL(10, 2)) END AS projected_revenue,
-           CASE WHEN regexp_full_match(f[3], '[+-]?\d+') THEN try_cast(f[3] AS INTEGER) END AS projected_attendance,
-           CASE WHEN regexp_full_match(f[4], '[+-]?\d+(\.\d+)?')
-                THEN try_cast(try_cast(f[4] AS DECIMAL(38, 2)) AS DECIMAL(10, 2)) END AS actual_revenue,
-           CASE WHEN regexp_full_match(f[5], '[+-]?\d+') THEN try_cast(f[5] AS INTEGER) END AS actual_attendance
-    FROM (SELECT *, CASE WHEN len(cells) = 5 THEN cells END AS f FROM cut)
-)
-SELECT *,
-       location_id IS NOT NULL AND date IS NOT NULL
-           AND projected_revenue IS NOT NULL AND projected_attendance IS NOT NULL
-           AND actual_revenue IS NOT NULL AND actual_attendance IS NOT NULL AS accepted
-FROM typed
+SELECT * FROM conformed_lines

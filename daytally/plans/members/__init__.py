@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from daytally.operators import members
-from daytally.sources.folder import Folder
+from daytally.plans.common import open_folder
 from daytally.sources.tables import DAILY_ACTUALS, MEMBERS
 
 
 def member_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's members by month of joining and present status."""
-    return members.member_cohorts(Folder(spark, data_dir).read(MEMBERS))
+    return members.member_cohorts(open_folder(spark, data_dir).read(MEMBERS))
 
 
 def revenue_per_member(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's monthly revenue and visits per active member."""
-    data = Folder(spark, data_dir)
+    data = open_folder(spark, data_dir)
     return members.revenue_per_member(data.read(DAILY_ACTUALS), data.read(MEMBERS))

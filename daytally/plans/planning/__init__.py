@@ -5,16 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from daytally.jobs.roll_forward import roll_plan_forward
-from daytally.operators import planning, scenarios
+from daytally.operators import planning, scenarios, seasonality
 from daytally.operators.reconcile import pairs_of
-from daytally.plans.common import RUN_DATE, open_store
-from daytally.sources.folder import Folder
-from daytally.sources.tables import DAILY_FLASH, GROWTH_RATES, LOCATIONS, PLAN_BASELINES, SCENARIO_RATES
+from daytally.plans.common import RUN_DATE, open_folder, open_store
+from daytally.sources.tables import DAILY_ACTUALS, DAILY_FLASH, GROWTH_RATES, LOCATIONS, PLAN_BASELINES, SCENARIO_RATES
 
 
 def latest_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every location's newest projection, or the default if it has none."""
-    data = Folder(spark, data_dir)
+    data = open_folder(spark, data_dir)
     return planning.latest_or_default(data.read(LOCATIONS), data.read(DAILY_FLASH))
 
 
@@ -22,37 +21,44 @@ def project_trend(
     spark: SparkSession, data_dir: str, end_date: date = RUN_DATE, days: int = planning.PLAN_DAYS
 ) -> DataFrame:
     """Each baseline as a daily plan that follows its drift, up to the day before ``end_date``."""
-    return planning.project_trend(Folder(spark, data_dir).read(PLAN_BASELINES), end_date, days)
+    return planning.project_trend(open_folder(spark, data_dir).read(PLAN_BASELINES), end_date, days)
 
 
 def roll_forward_plan(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, store_root: str | None = None
 ) -> DataFrame:
     """Store the run date's plan for every location that lacks one, and return what each then has."""
-    rates = Folder(spark, data_dir).read(GROWTH_RATES)
+    rates = open_folder(spark, data_dir).read(GROWTH_RATES)
     return roll_plan_forward(open_store(spark, data_dir, store_root), rates, run_date)
 
 
 def roll_forward_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The projection for every run date with growth rates, each from the plan as it stood before it."""
-    data = Folder(spark, data_dir)
+    data = open_folder(spark, data_dir)
     return planning.roll_forward_backfill(data.read(LOCATIONS), data.read(DAILY_FLASH), data.read(GROWTH_RATES))
 
 
 def roll_forward_chain(spark: SparkSession, data_dir: str, first_date: date = RUN_DATE, days: int = 28) -> DataFrame:
     """Every location's plan for the coming weeks, each day growing from the one before."""
-    data = Folder(spark, data_dir)
+    data = open_folder(spark, data_dir)
     inputs = data.read(LOCATIONS), data.read(DAILY_FLASH), data.read(GROWTH_RATES)
     return planning.roll_forward_chain(*inputs, first_date, days)
 
 
+def seasonal_plan(spark: SparkSession, data_dir: str, first_date: date = RUN_DATE, days: int = 28) -> DataFrame:
+    """Every location's plan for the coming weeks, shaped by the weekly rhythm of its actuals."""
+    data = open_folder(spark, data_dir)
+    inputs = data.read(LOCATIONS), data.read(DAILY_FLASH), data.read(DAILY_ACTUALS)
+    return seasonality.seasonal_plan(*inputs, first_date, days)
+
+
 def apply_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored plan as each what-if rate would change it."""
-    data = Folder(spark, data_dir)
+    data = open_folder(spark, data_dir)
     return scenarios.apply_scenario(data.read(DAILY_FLASH), data.read(SCENARIO_RATES))
 
 
 def scenario_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scenario's effect on planned revenue and on the number of anomalies."""
-    data = Folder(spark, data_dir)
+    data = open_folder(spark, data_dir)
     return scenarios.scenario_impact(pairs_of(data), data.read(SCENARIO_RATES))

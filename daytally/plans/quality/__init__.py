@@ -9,10 +9,8 @@ from daytally.jobs.full_refresh import check_integrity
 from daytally.operators import audits, feeds, validation
 from daytally.operators.constraints import violations
 from daytally.operators.keys import stack
-from daytally.operators.reconcile import pairs_of
-from daytally.plans.common import LAST_CLOSED_DATE
+from daytally.plans.common import LAST_CLOSED_DATE, open_folder, open_pairs
 from daytally.sources import tables
-from daytally.sources.folder import Folder
 from daytally.sources.tables import ACTUALS_FEED, DAILY_ACTUALS, DAILY_FLASH, FLASH_FEED, LOCATIONS, SIDES
 
 # Every table whose ``location_id`` must be a location's id.
@@ -21,7 +19,7 @@ CHILD_TABLES = [table for table in tables.INPUT_TABLES if table not in (LOCATION
 
 def daily_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily job's verdict and message for every date in the history, including dates without rows."""
-    data = Folder(spark, data_dir)
+    data = open_folder(spark, data_dir)
     plan, actuals = data.read(DAILY_FLASH), data.read(DAILY_ACTUALS)
     calendar = validation.calendar_spanning(plan, actuals)
     return validation.validate_dates(plan, actuals, data.read(LOCATIONS), calendar)
@@ -29,12 +27,12 @@ def daily_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stored rows break each constraint. Anything but 0 means the reports can't be trusted."""
-    return check_integrity(Folder(spark, data_dir))
+    return check_integrity(open_folder(spark, data_dir))
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value in the daily feeds and the register that a stored table would refuse, and the rule."""
-    data = Folder(spark, data_dir)
+    data = open_folder(spark, data_dir)
     found = {side.feed: violations(data.read(side.feed), side.table, data.read(LOCATIONS)) for side in SIDES}
     found[tables.LOCATION_FEED] = violations(data.read(tables.LOCATION_FEED), LOCATIONS)
     return stack(
@@ -45,58 +43,58 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The locations and dates that a plain append of the feeds would store more than once."""
-    data = Folder(spark, data_dir)
+    data = open_folder(spark, data_dir)
     return stack(feeds.duplicate_keys(data.read(side.feed), side, data.read(side.table)) for side in SIDES)
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unknown location ids in all child tables, and which of them only await registration."""
-    data = Folder(spark, data_dir)
+    data = open_folder(spark, data_dir)
     children = {table.name: data.read(table) for table in CHILD_TABLES}
     return audits.orphan_references(children, data.read(LOCATIONS), data.read(tables.LOCATION_FEED))
 
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows, locations and date range of each stored table."""
-    data = Folder(spark, data_dir)
+    data = open_folder(spark, data_dir)
     return stack(audits.table_summary(data.read(table), table) for table in tables.STORED_TABLES)
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str, last_closed: date = LAST_CLOSED_DATE) -> DataFrame:
     """The runs of days on which a location has no plan or no actual row."""
-    data = Folder(spark, data_dir)
+    data = open_folder(spark, data_dir)
     plan, actuals = data.read(DAILY_FLASH), data.read(DAILY_ACTUALS)
     return audits.reporting_gaps(plan, actuals, data.read(LOCATIONS), last_closed)
 
 
 def stale_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of three or more days on which a location reported identical actuals."""
-    return audits.stale_actuals(Folder(spark, data_dir).read(DAILY_ACTUALS))
+    return audits.stale_actuals(open_folder(spark, data_dir).read(DAILY_ACTUALS))
 
 
 def audit_sample(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """A repeatable tenth of each month's anomalies and hundredth of its other pairs, to check by hand."""
-    return audits.audit_sample(pairs_of(Folder(spark, data_dir)), seed)
+    return audits.audit_sample(open_pairs(spark, data_dir), seed)
 
 
 def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The actuals whose latest report differs from what the daily load keeps."""
-    data = Folder(spark, data_dir)
+    data = open_folder(spark, data_dir)
     return feeds.ignored_corrections(data.read(ACTUALS_FEED), data.read(DAILY_ACTUALS), data.read(LOCATIONS))
 
 
 def late_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anomalies that became known only after their date's report had run."""
-    data = Folder(spark, data_dir)
+    data = open_folder(spark, data_dir)
     return feeds.late_anomalies(data.read(FLASH_FEED), data.read(ACTUALS_FEED), data.read(LOCATIONS))
 
 
 def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each location reports its actuals."""
-    data = Folder(spark, data_dir)
+    data = open_folder(spark, data_dir)
     return feeds.arrival_delays(data.read(ACTUALS_FEED), data.read(LOCATIONS))
 
 
 def heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The locations that sent 2% or more of the actuals feed."""
-    return feeds.heavy_senders(Folder(spark, data_dir).read(ACTUALS_FEED))
+    return feeds.heavy_senders(open_folder(spark, data_dir).read(ACTUALS_FEED))

@@ -9,26 +9,25 @@ from daytally.jobs.outputs import ANOMALY_REPORT
 from daytally.operators import reconcile, reports, views
 from daytally.operators.reconcile import pairs_of
 from daytally.operators.validation import calendar_spanning
-from daytally.plans.common import LAST_CLOSED_DATE, open_store
-from daytally.sources.folder import Folder
+from daytally.plans.common import LAST_CLOSED_DATE, open_folder, open_pairs, open_store
 from daytally.sources.tables import DAILY_ACTUALS, DAILY_FLASH, LOCATIONS
 
 
 def daily_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan against actuals for every location and day, oldest first. Also registered as a view."""
-    views.register_views(pairs_of(Folder(spark, data_dir)))
+    views.register_views(open_pairs(spark, data_dir))
     return reconcile.oldest_first(spark.table(views.VARIANCE_VIEW))
 
 
 def flagged_anomalies(spark: SparkSession, data_dir: str, threshold: Threshold = THRESHOLD) -> DataFrame:
     """The location-days that missed their revenue projection, newest first. Also registered as a view."""
-    views.register_views(pairs_of(Folder(spark, data_dir)), threshold)
+    views.register_views(open_pairs(spark, data_dir), threshold)
     return spark.table(views.ANOMALY_VIEW)
 
 
 def anomalies_for_date(spark: SparkSession, data_dir: str, day: date = LAST_CLOSED_DATE) -> DataFrame:
     """One date's anomalies, asked of the views in SQL. The date reaches the scans of both daily tables."""
-    views.register_views(pairs_of(Folder(spark, data_dir)))
+    views.register_views(open_pairs(spark, data_dir))
     columns = "location_name, revenue_variance_pct, anomaly_type"
     return views.query(spark, f"SELECT {columns} FROM {views.ANOMALY_VIEW} WHERE date = :day", day=day)
 
@@ -38,10 +37,10 @@ def anomaly_log(spark: SparkSession, data_dir: str, store_root: str | None = Non
     store = open_store(spark, data_dir, store_root)
     calendar = calendar_spanning(store.read(DAILY_FLASH), store.read(DAILY_ACTUALS))
     lines = reports.anomaly_log(reconcile.flag(pairs_of(store)), calendar)
-    return store.replace(ANOMALY_REPORT, lines).select("date", "line_no", "message")
+    return store.replace(ANOMALY_REPORT, lines, arranged=True).select("date", "line_no", "message")
 
 
 def unmatched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plan and actual rows that no report shows, because their counterpart or location is missing."""
-    data = Folder(spark, data_dir)
+    data = open_folder(spark, data_dir)
     return reconcile.unmatched_rows(data.read(DAILY_FLASH), data.read(DAILY_ACTUALS), data.read(LOCATIONS))

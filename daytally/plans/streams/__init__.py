@@ -11,13 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daytally.operators.keys import stack
 from daytally.operators.reports import KPI_COLUMNS
-from daytally.plans.common import open_store
-from daytally.sources.folder import Folder
+from daytally.plans.common import open_folder, open_store
 from daytally.sources.scratch import scratch_folder
 from daytally.sources.store import Store
 from daytally.sources.tables import ACTUALS, ACTUALS_FEED, FLASH_FEED, SIDES, Table
 from daytally.streaming import health, overdue, projections, publishers
-from daytally.streaming.arrivals import PROGRESS, Publisher, follow_feeds
+from daytally.streaming.arrivals import Publisher, follow_feeds
 from daytally.streaming.inbox import Inbox
 from daytally.streaming.ingest import ingest
 
@@ -35,13 +34,13 @@ def stream_ingest(spark: SparkSession, data_dir: str, deliveries: int = DELIVERI
 def stream_variance(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Reconcile plan and actual messages as they arrive, whichever comes first."""
     store = _follow(spark, data_dir, publishers.publish_variance, deliveries)
-    return store.read(publishers.LIVE_VARIANCE).drop(PROGRESS)
+    return store.read(publishers.LIVE_VARIANCE)
 
 
 def stream_anomaly_alerts(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """One alert for each anomaly, written as soon as it is known."""
     store = _follow(spark, data_dir, publishers.publish_alerts, deliveries)
-    return store.read(publishers.ALERTS).drop(PROGRESS)
+    return store.read(publishers.ALERTS)
 
 
 def stream_kpis(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
@@ -53,7 +52,7 @@ def stream_kpis(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
 def stream_validation(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Each date's validation status, kept current, and the moment the date became complete."""
     store = _follow(spark, data_dir, publishers.publish_status, deliveries)
-    return store.read(publishers.LIVE_STATUS).drop("last_arrival", PROGRESS)
+    return store.read(publishers.LIVE_STATUS).drop("last_arrival")
 
 
 def stream_overdue_actuals(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
@@ -70,7 +69,7 @@ def stream_latest_projection(spark: SparkSession, data_dir: str, deliveries: int
 def stream_feed_health(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """The actuals feed's messages, invalid messages and late messages, hour by hour."""
     store = _replay(spark, data_dir, [ACTUALS_FEED], health.follow_health, deliveries)
-    return store.read(health.health_table(ACTUALS)).drop("through_batch")
+    return store.read(health.health_table(ACTUALS))
 
 
 def _follow(spark: SparkSession, data_dir: str, publisher: Publisher, deliveries: int) -> Store:
@@ -84,7 +83,7 @@ def _replay(
     job: Callable[[Store, Inbox], None],
     deliveries: int,
 ) -> Store:
-    store, inbox = open_store(spark, data_dir, None), Inbox(spark, scratch_folder(spark, "inbox"))
-    for _ in inbox.replay(Folder(spark, data_dir), feeds, deliveries):
+    store, inbox = open_store(spark, data_dir), Inbox(spark, scratch_folder(spark, "inbox"))
+    for _ in inbox.replay(open_folder(spark, data_dir), feeds, deliveries):
         job(store, inbox)
     return store

@@ -4,9 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daytally.operators import trends
-from daytally.operators.reconcile import pairs_of
-from daytally.sources.folder import Folder
+from daytally.operators import seasonality, trends
+from daytally.plans.common import open_folder, open_pairs
 from daytally.sources.tables import DAILY_ACTUALS
 
 TREND_ORIGIN = date(2026, 1, 1)
@@ -14,44 +13,44 @@ TREND_ORIGIN = date(2026, 1, 1)
 
 def daily_totals_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chain's total projected and actual revenue per day."""
-    return trends.daily_totals(pairs_of(Folder(spark, data_dir)))
+    return trends.daily_totals(open_pairs(spark, data_dir))
 
 
 def location_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's weekly totals and the change from the week before."""
-    return trends.weekly_trend(pairs_of(Folder(spark, data_dir)))
+    return trends.weekly_trend(open_pairs(spark, data_dir))
 
 
 def variance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly report by location, with subtotals per city and for the chain."""
-    return trends.monthly_rollup(pairs_of(Folder(spark, data_dir)))
+    return trends.monthly_rollup(open_pairs(spark, data_dir))
 
 
 def month_to_date_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, how far each location is from its plan for the month so far."""
-    return trends.month_to_date(pairs_of(Folder(spark, data_dir)))
+    return trends.month_to_date(open_pairs(spark, data_dir))
 
 
 def rolling_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's revenue against plan over the trailing seven days."""
-    return trends.rolling_variance(pairs_of(Folder(spark, data_dir)))
+    return trends.rolling_variance(open_pairs(spark, data_dir))
 
 
 def plan_accuracy_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All locations, ranked by how well their projections matched the actuals."""
-    return trends.plan_accuracy(pairs_of(Folder(spark, data_dir)))
+    return trends.plan_accuracy(open_pairs(spark, data_dir))
 
 
 def variance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of each month's daily revenue variances."""
-    return trends.variance_quantiles(pairs_of(Folder(spark, data_dir)))
+    return trends.variance_quantiles(open_pairs(spark, data_dir))
 
 
 def weekday_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's weekly rhythm of revenue and attendance."""
-    return trends.weekday_index(Folder(spark, data_dir).read(DAILY_ACTUALS))
+    return seasonality.weekday_index(open_folder(spark, data_dir).read(DAILY_ACTUALS))
 
 
 def fit_location_trend(spark: SparkSession, data_dir: str, origin: date = TREND_ORIGIN) -> DataFrame:
     """Each location's baseline at ``origin`` and its daily trend, as input to the next plan."""
-    return trends.fit_trend(Folder(spark, data_dir).read(DAILY_ACTUALS), origin)
+    return trends.fit_trend(open_folder(spark, data_dir).read(DAILY_ACTUALS), origin)

@@ -1,5 +1,9 @@
-"""The Spark session that the jobs run best in, and a way to run independent steps side by side."""
+"""The Spark settings that the jobs run best with, and a way to run independent steps side by side.
 
+No result depends on any of these settings, nor on the session's time zone.
+"""
+
+import re
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -7,24 +11,54 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# No result depends on these settings, nor on the session's time zone.
-SETTINGS = {
+# For a session that the library starts itself.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    # Split a hot key's join partition even where the next step then has to shuffle again.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Let one shuffle by location serve the join on (location, date) and every per-location step after it.
-    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # A job plans many similar queries, so keep their compiled code and don't trace each column's call site.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Unlike Spark's default type for instants, this one has statistics that scans can skip by.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streaming state grows with the number of locations, so keep it off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
 }
 
+# These only steer how queries are planned, and a running session accepts them.
+PLANNER_SETTINGS = {
+    # Split a hot key's join partition even where the next step then has to shuffle again.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let one shuffle by location serve the join on (location, date) and every per-location step after it.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # The JVM only interprets a longer method, so Spark had better not fuse a stage into one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
+# Spark hashes a join's side instead of sorting both if it measures every partition to be below this setting,
+# which halves the cost of the reconciliation. Hashed rows take up to a dozen times their shuffled size.
+HASH_JOIN_LIMIT = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
+HEAP_PER_HASHED_BYTE = 32
+
 
 def build_session(app_name: str = "daytally", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session with the recommended settings. Sizing is left to ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(overrides or {})})
+    return tune(builder.getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Give a session the recommended planner settings, except for those that its owner has chosen."""
+    recommended = {**PLANNER_SETTINGS, HASH_JOIN_LIMIT: str(_heap_per_task(spark) // HEAP_PER_HASHED_BYTE)}
+    for key, value in recommended.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the application's own process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
@@ -36,3 +70,17 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
         running = [pool.submit(in_session(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def _heap_per_task(spark: SparkSession) -> int:
+    """The bytes of heap that a task can count on. In doubt, one executor is taken to run all tasks."""
+    all_cores = spark.sparkContext.defaultParallelism
+    if is_single_process(spark):
+        return _bytes_in(spark.conf.get("spark.driver.memory", "1g")) // all_cores
+    cores = int(spark.conf.get("spark.executor.cores", None) or all_cores)
+    return _bytes_in(spark.conf.get("spark.executor.memory", "1g")) // cores
+
+
+def _bytes_in(memory: str) -> int:
+    amount, unit = re.match(r"(\d+)(\w?)", memory.strip().lower()).groups()
+    return int(amount) * 1024 ** "bkmgtp".index(unit or "m")

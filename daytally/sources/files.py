@@ -1,5 +1,7 @@
 """The few file system calls that DataFrames don't offer, for any file system that Spark can reach."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -20,10 +22,21 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def make_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file. Fails if the file exists."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file, which appears whole or not at all."""
     file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+    draft = location.suffix(".draft")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if not file_system.rename(draft, location):
+        raise OSError(f"Could not create {path}.")
 
 
 def make_temporary_folder(spark: SparkSession, path: str) -> None:

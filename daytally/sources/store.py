@@ -9,16 +9,17 @@ readers never see half a write, and a table can be rewritten from a scan of itse
 or deleted. A table takes one writer at a time.
 """
 
+import json
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytally.functions.dates import is_among, month_start
+from daytally.functions.dates import is_among, is_between, month_start
 from daytally.sources import files
 from daytally.sources.tables import STORED_TABLES, Source, Table
 
@@ -27,6 +28,9 @@ _MARKER = "_FINISHED"
 
 Dates = Collection[date | None]
 
+# How far a writer has come in its input. It is kept in the marker, so it takes effect together with the rows.
+Progress = Mapping[str, int | str]
+
 
 class Load(NamedTuple):
     """One finished write to a table."""
@@ -54,70 +58,84 @@ class Store:
         """The table as it is now, or only its rows of ``dates``. Later writes don't change the result."""
         return self.read_with_load(table, dates).drop("load")
 
-    def read_load(self, table: Table, number: int) -> DataFrame:
-        """The rows that one load contributes to the table."""
-        return self.read_with_load(table).where(F.col("load") == number).drop("load")
-
     def read_with_load(self, table: Table, dates: Dates | None = None) -> DataFrame:
         """Like :meth:`read`, with the number of the load that wrote each row as ``load``."""
-        loads = self._current_loads(table)
-        rows = self._scan(table, loads, dates)
-        if self.base and table in STORED_TABLES and not any(load.mode == REPLACE for load in loads):
-            opening = self.base.read(table).selectExpr("*", "0 AS load", f"'{APPEND}' AS mode")
-            rows = opening.unionByName(rows)
-        if any(load.mode == REPLACE_DATES for load in loads):
-            rows = _without_replaced_dates(rows)
-        if dates is not None:
-            rows = rows.where(is_among("date", dates))
-        return rows.drop("mode")
+        if dates is None:
+            return self._current_rows(table, F.lit(True))
+        periods = {*dates, *(day.replace(day=1) for day in dates if day)}
+        return self._current_rows(table, is_among("period", periods)).where(is_among("date", dates))
+
+    def read_between(self, table: Table, first: date, last: date) -> DataFrame:
+        """The table's rows from one date through another."""
+        rows = self._current_rows(table, is_between("period", first.replace(day=1), last))
+        return rows.where(is_between("date", first, last)).drop("load")
 
-    def append(self, table: Table, rows: DataFrame, arranged: bool = False) -> int:
+    def read_load(self, table: Table, number: int) -> DataFrame:
+        """The rows that one load wrote."""
+        loads = [load for load in self._finished_loads(table) if load.number == number]
+        return self._scan(table, loads).select(*table.columns)
+
+    def read_after(self, table: Table, number: int) -> DataFrame:
+        """The rows that were written after a load. No earlier folder is even listed."""
+        loads = [load for load in self._current_loads(table) if load.number > number]
+        return self._scan(table, loads).select(*table.columns)
+
+    def append(self, table: Table, rows: DataFrame, arranged: bool = False, progress: Progress | None = None) -> int:
         """Add rows and return the load's number.
 
         Pass ``arranged`` to save a shuffle if the rows are already spread as the files should be.
         """
-        return self._write(table, rows, APPEND, arranged)
+        return self._write(table, rows, APPEND, arranged, progress)
 
-    def replace(self, table: Table, rows: DataFrame, arranged: bool = False) -> DataFrame:
-        """Make ``rows`` the table's whole content and return it, read back."""
-        self._write(table, rows, REPLACE, arranged)
-        return self.read(table)
+    def replace(
+        self, table: Table, rows: DataFrame, arranged: bool = False, progress: Progress | None = None
+    ) -> DataFrame:
+        """Make ``rows`` the table's whole content and return them, read back."""
+        return self.read_load(table, self._write(table, rows, REPLACE, arranged, progress))
 
-    def replace_dates(self, table: Table, rows: DataFrame) -> int:
-        """Make ``rows`` the whole content of the dates that occur in them, and return the load's number."""
-        return self._write(table, rows, REPLACE_DATES, arranged=False)
+    def replace_dates(self, table: Table, rows: DataFrame, arranged: bool = False) -> DataFrame:
+        """Make ``rows`` the whole content of the dates that occur in them and return them, read back."""
+        return self.read_load(table, self._write(table, rows, REPLACE_DATES, arranged, None))
 
     def clear(self, table: Table) -> None:
         """Empty a table."""
-        files.make_marker(self.spark, f"{self._next_load(table, REPLACE).path}/{_MARKER}")
+        self._finish(self._next_load(table, REPLACE), None)
+
+    def compact(self, table: Table) -> None:
+        """Rewrite a table of several loads as one, so that readers list few folders and open few files."""
+        if len(self._current_loads(table)) > 1:
+            self.replace(table, self.read(table), progress=self.progress(table))
+
+    def superseded(self, table: Table) -> list[str]:
+        """The folders that a replacement has made unreachable, for a retention policy to expire."""
+        current = self._current_loads(table)
+        return [load.path for load in self._finished_loads(table) if load.number < current[0].number]
 
     def last_load(self, table: Table) -> int:
         """The number of the table's newest finished load; 0 if it has never been written."""
         return max((load.number for load in self._finished_loads(table)), default=0)
 
-    def greatest(self, table: Table, column: str) -> int | None:
-        """The greatest value of a column, such as ``id``, that every append takes above all before it.
+    def progress(self, table: Table) -> Progress:
+        """What the table's newest load was given as its ``progress``."""
+        loads = self._finished_loads(table)
+        return json.loads(files.read_text(self.spark, f"{loads[-1].path}/{_MARKER}")) if loads else {}
+
+    def last_id(self, table: Table) -> int:
+        """The greatest ``id`` of a table in which every append takes ids above all earlier ones; 0 if empty.
 
         Only the loads back to the last append with any row are scanned, not the table's history.
         """
-        rows = self.read_with_load(table)
         loads = self._current_loads(table)
         recent = loads[-1:]
         while len(recent) < len(loads):
-            newest = rows.where(F.col("load") >= recent[0].number)
-            tops = dict(newest.groupBy("load").agg(F.max(column)).collect())
+            tops = dict(self._scan(table, recent).groupBy("load").agg(F.max("id")).collect())
             if any(load.mode == APPEND and load.number in tops for load in recent):
                 return max(tops.values())
             recent = loads[-4 * len(recent) :]
-        return rows.agg(F.max(column)).first()[0]
-
-    def superseded(self, table: Table) -> list[str]:
-        """The folders that a replacement has made unreachable, for a retention policy to expire."""
-        current = self._current_loads(table)
-        return [load.path for load in self._finished_loads(table) if load not in current]
+        return self.read(table).agg(F.max("id")).first()[0] or 0
 
     def checkpoint_folder(self, stream_name: str) -> str:
-        """Where a stream keeps its progress: inside the store, so that the two are kept or lost together."""
+        """Where a stream keeps its offsets: inside the store, so that the two are kept or lost together."""
         return f"{self.root}/_checkpoints/{stream_name}"
 
     def _finished_loads(self, table: Table) -> list[Load]:
@@ -135,34 +153,40 @@ class Store:
         number = 1 + max((int(path.rpartition("=")[2]) for path in begun), default=0)
         return Load(number, mode, f"{self.root}/{table.name}/load={number}/mode={mode}")
 
-    def _scan(self, table: Table, loads: list[Load], dates: Dates | None) -> DataFrame:
+    def _scan(self, table: Table, loads: list[Load]) -> DataFrame:
         reader = self.spark.read.schema(f"{table.ddl}, load int, mode string, period date")
         if not loads:
-            return reader.parquet().where("false").drop("period")
-        rows = reader.option("basePath", f"{self.root}/{table.name}").parquet(*(load.path for load in loads))
-        if dates is not None:
-            rows = rows.where(is_among("period", {*dates, *(day.replace(day=1) for day in dates if day)}))
-        return rows.drop("period")
+            return reader.parquet().where("false")
+        return reader.option("basePath", f"{self.root}/{table.name}").parquet(*(load.path for load in loads))
 
-    def _write(self, table: Table, rows: DataFrame, mode: str, arranged: bool) -> int:
+    def _current_rows(self, table: Table, is_wanted_period: Column) -> DataFrame:
+        loads = self._current_loads(table)
+        modes = {load.mode for load in loads}
+        rows = self._scan(table, loads).where(is_wanted_period).drop("period")
+        if self.base and table in STORED_TABLES and REPLACE not in modes:
+            rows = self.base.read(table).selectExpr("*", "0 AS load", f"'{APPEND}' AS mode").unionByName(rows)
+        if REPLACE_DATES in modes:
+            rows = _without_replaced_dates(rows)
+        return rows.drop("mode")
+
+    def _write(self, table: Table, rows: DataFrame, mode: str, arranged: bool, progress: Progress | None) -> int:
         load = self._next_load(table, mode)
         rows = table.conform(rows)
         if "date" in table.columns:
-            rows = rows.withColumn("period", F.col("date") if self.daily_folders else month_start("date"))
             # A rebalance merges small dates into one task and splits a large date over many.
             rows = rows if arranged else rows.hint("rebalance", "date")
+            rows = rows.withColumn("period", F.col("date") if self.daily_folders else month_start("date"))
             rows.sortWithinPartitions("period", "date").write.partitionBy("period").parquet(load.path)
         else:
             (rows if arranged else rows.hint("rebalance")).write.parquet(load.path)
-        files.make_marker(self.spark, f"{load.path}/{_MARKER}")
+        self._finish(load, progress)
         return load.number
 
+    def _finish(self, load: Load, progress: Progress | None) -> None:
+        files.write_text(self.spark, f"{load.path}/{_MARKER}", json.dumps(progress or {}))
+
 
 def _without_replaced_dates(rows: DataFrame) -> DataFrame:
     # One row per date, so the calendar bounds the broadcast.
     replaced = rows.where(F.col("mode") == REPLACE_DATES).groupBy("date").agg(F.max("load").alias("since"))
-    return (
-        rows.join(F.broadcast(replaced), "date", "left")
-        .where("since IS NULL OR load >= since")
-        .select(rows.columns)
-    )
+    return rows.join(F.broadcast(replaced), "date", "left").where("since IS NULL OR load >= since").select(rows.columns)

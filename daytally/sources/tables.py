@@ -34,7 +34,7 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Give rows this table's columns, in its order and with its types."""
-        return rows.select([F.expr(f"CAST(`{c}` AS {self.spark_type(c)}) AS `{c}`") for c in self.columns])
+        return rows.selectExpr(*(f"CAST(`{name}` AS {self.spark_type(name)}) AS `{name}`" for name in self.columns))
 
 
 def declare(name: str, /, **columns: str) -> Table:

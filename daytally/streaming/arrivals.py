@@ -1,11 +1,9 @@
-"""One stream over both daily feeds that records which messages count, and the publishers that follow it.
+"""One stream over both daily feeds that records which messages count, for publishers to follow.
 
-A message counts if it is the first valid one of its side, location and date, even if its counterpart came
-months earlier. That memory is as large as the history, so it is kept in the table ``arrivals``, of which a
-batch reads only the dates it names, and not in streaming state.
-
-A publisher writes, with its rows, the number of the last ``arrivals`` load it has seen, as
-``through_load``. Rows and progress thus commit together, and a batch that runs twice publishes once.
+A message counts if it is the first valid one of its side, location and date, however late it is. A batch
+that brings one adds a row to the ledger ``arrivals`` with all that is then known of that location and date:
+its ``plan``, its ``actuals`` or both, each marked as new or not. So exactly one row holds a whole pair, and
+no publisher has to match the two sides again.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,86 +14,80 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.functions.exact import MONEY
+from daytally.jobs.footprint import Footprint
 from daytally.operators.constraints import well_formed
-from daytally.operators.keys import at_known_locations, distinct_dates, first_per_key, new_rows, stack
-from daytally.operators.reconcile import reconcile
+from daytally.operators.keys import at_known_locations, stack
+from daytally.operators.reconcile import with_variances
 from daytally.session import run_together
 from daytally.sources.store import Store
-from daytally.sources.tables import ARRIVAL_ORDER, DAY_KEY, LOCATIONS, SIDES, Side, Table, declare
+from daytally.sources.tables import ACTUALS, ARRIVAL_ORDER, DAY_KEY, LOCATIONS, PLAN, SIDES, Table, declare
 from daytally.streaming.inbox import Inbox
+from daytally.streaming.ledger import Ledger
 
-ARRIVALS = declare(
-    "arrivals",
-    date="date",
-    location_id="bigint",
-    table_name="string",
-    received_at="timestamp",
-    revenue=MONEY,
-    attendance="int",
-)
-PROGRESS = "through_load"
+# The order of the fields decides which message counts: a recorded one, else the earliest.
+_MESSAGE = f"struct<is_new: boolean, received_at: timestamp, feed_id: bigint, revenue: {MONEY}, attendance: int>"
+_FIGURES = declare("figures", revenue=MONEY, attendance="int")
+_SIDE_COLUMNS = {"plan": PLAN, "actuals": ACTUALS}
 
-_KEY = [*DAY_KEY, "table_name"]
+ARRIVALS = declare("arrivals", date="date", location_id="bigint", plan=_MESSAGE, actuals=_MESSAGE, entry="int")
 
 
 @dataclass(frozen=True)
 class Batch:
-    """A micro-batch as publishers see it: its raw ``messages``, and the ``load`` that recorded them."""
+    """A micro-batch as publishers see it: its raw ``messages``, and the ledger that has recorded them."""
 
     store: Store
     messages: DataFrame
-    load: int
-
-    def progress_of(self, table: Table) -> int:
-        """The last load of ``arrivals`` that a published table accounts for."""
-        return self.store.greatest(table, PROGRESS) or 0
-
-    def arrivals_after(self, progress: int) -> DataFrame:
-        """The counting messages that were recorded after a load."""
-        return self.store.read_with_load(ARRIVALS).where(F.col("load") > progress)
-
-    def pairs_after(self, progress: int) -> DataFrame:
-        """The pairs whose second half was recorded after a load."""
-        arrivals = self.store.read_with_load(ARRIVALS, distinct_dates(self.arrivals_after(progress)))
-        plan, actuals = (
-            of_side(arrivals, side).select(
-                *DAY_KEY,
-                F.col("revenue").alias(side.revenue),
-                F.col("attendance").alias(side.attendance),
-                F.col("load").alias(f"{side.table.name}_load"),
-            )
-            for side in SIDES
-        )
-        completed_in = F.greatest(*(f"{side.table.name}_load" for side in SIDES))
-        return reconcile(plan, actuals, self.store.read(LOCATIONS)).where(completed_in > progress)
-
-    def stamp(self, rows: DataFrame) -> DataFrame:
-        """Mark rows as accounting for everything up to this batch."""
-        return rows.withColumn(PROGRESS, F.lit(self.load))
 
+    @property
+    def arrivals(self) -> Ledger:
+        """The ledger of the messages that count."""
+        return Ledger(self.store, ARRIVALS)
 
-Publisher = Callable[[Batch], None]
+    def pairs_unseen_by(self, published: Table) -> DataFrame:
+        """The pairs, with their variances, that were completed since a table was last published."""
+        completed = self.arrivals.unseen_by(published).dropna(subset=list(_SIDE_COLUMNS))
+        figures = [
+            F.col(column)[field].alias(name)
+            for column, side in _SIDE_COLUMNS.items()
+            for field, name in (("revenue", side.revenue), ("attendance", side.attendance))
+        ]
+        return with_variances(completed.select(*DAY_KEY, *figures))
 
 
-def of_side(arrivals: DataFrame, side: Side) -> DataFrame:
-    """The arrivals of the plan or of the actuals."""
-    return arrivals.where(F.col("table_name") == side.table.name)
+Publisher = Callable[[Batch], None]
 
 
 def record_arrivals(store: Store, messages: DataFrame) -> Batch:
-    """Add the messages that count to ``arrivals``. Recording the same messages again adds nothing."""
-    firsts = first_per_key(well_formed(messages, ARRIVALS), _KEY, ARRIVAL_ORDER)
-    unseen = new_rows(firsts, store.read(ARRIVALS, distinct_dates(messages)), _KEY)
-    return Batch(store, messages, store.append(ARRIVALS, at_known_locations(unseen, store.read(LOCATIONS))))
+    """Add the messages that count to ``arrivals``. Recording the same messages again adds nothing.
+
+    One aggregation drops the repeats, lets recorded messages win and brings the two sides together.
+    """
+    message = F.struct(F.lit(True).alias("is_new"), *ARRIVAL_ORDER, *_FIGURES.columns)
+    sent = {column: F.when(F.col("table_name") == side.table.name, message) for column, side in _SIDE_COLUMNS.items()}
+    recorded = {column: F.col(column).withField("is_new", F.lit(False)) for column in _SIDE_COLUMNS}
+    candidates = (
+        well_formed(messages, _FIGURES).withColumns(sent),
+        Footprint.of(messages).stored_rows(store, ARRIVALS).withColumns(recorded),
+    )
+    changed = (
+        stack(rows.select(*DAY_KEY, *_SIDE_COLUMNS) for rows in candidates)
+        .groupBy(DAY_KEY)
+        .agg(*(F.min(column).alias(column) for column in _SIDE_COLUMNS))
+        .where("plan.is_new OR actuals.is_new")
+    )
+    batch = Batch(store, messages)
+    batch.arrivals.record(at_known_locations(changed, store.read(LOCATIONS)))
+    return batch
 
 
 def follow_feeds(store: Store, inbox: Inbox, publishers: Sequence[Publisher]) -> None:
     """Record what has arrived in both feeds and bring the publishers' tables up to date after each batch.
 
-    A publisher that joins later catches up on the whole record with the next batch.
+    A publisher that joins later catches up on the whole ledger with the next batch.
     """
 
-    def on_batch(messages: DataFrame, _batch_id: int) -> None:
+    def on_batch(messages: DataFrame) -> None:
         batch = record_arrivals(store, messages)
         run_together(store.spark, *(partial(publish, batch) for publish in publishers))
 

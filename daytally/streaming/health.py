@@ -3,79 +3,69 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daytally.functions.dates import days_late
+from daytally.functions.dates import days_late, utc_date, utc_hour
 from daytally.operators.constraints import is_well_formed
 from daytally.operators.feeds import ON_TIME_DAYS
-from daytally.operators.keys import location_ids
+from daytally.operators.keys import distinct_dates, new_rows, with_is_known
 from daytally.sources.store import Store
 from daytally.sources.tables import ACTUALS, LOCATIONS, Side, Table, declare
 from daytally.streaming.inbox import Inbox
-from daytally.streaming.totals import add_up
+from daytally.streaming.ledger import Ledger, add_up
 
 
 def health_table(side: Side) -> Table:
     """The table with one row per UTC hour in which a side's feed had a message."""
+    counts = dict.fromkeys(["messages", "invalid", "late"], "bigint")
+    return declare(f"{side.feed.name}_health", hour_start="timestamp", **counts)
+
+
+def receipts_table(side: Side) -> Table:
+    """The ledger of a feed's distinct messages, filed under the UTC ``date`` on which they were received."""
     return declare(
-        f"{side.feed.name}_health",
+        f"{side.feed.name}_receipts",
+        date="date",
+        feed_id="bigint",
         hour_start="timestamp",
-        messages="bigint",
-        invalid="bigint",
-        late="bigint",
-        through_batch="bigint",
+        is_valid="boolean",
+        is_late="boolean",
+        entry="int",
     )
 
 
-def follow_health(store: Store, inbox: Inbox, side: Side = ACTUALS, disorder: str = "1 day") -> None:
+def follow_health(store: Store, inbox: Inbox, side: Side = ACTUALS) -> None:
     """Keep a feed's :func:`health_table` current, counting a message once however often it is delivered.
 
-    ``disorder`` is how far a file may lag behind the newest ``received_at`` read so far. It concerns only
-    the receiver: a message about a date long past is as fresh as any other.
+    All deliveries of a message bear the same ``received_at``, so only that day's receipts are searched for it.
     """
-    table = health_table(side)
+    table, ledger = health_table(side), Ledger(store, receipts_table(side))
 
-    def add_batch(messages: DataFrame, batch_id: int) -> None:
-        counted = store.greatest(table, "through_batch")
-        if counted is not None and counted >= batch_id:
-            # A batch must be read to its end even when it is counted already, or its state isn't saved.
-            messages.write.format("noop").mode("append").save()
-            return
-        hours = add_up(store.read(table), hourly_health(messages, side, store.read(LOCATIONS)), "hour_start")
-        store.replace(table, hours.withColumn("through_batch", F.lit(batch_id)))
+    def on_batch(messages: DataFrame) -> None:
+        days = distinct_dates(messages.select(utc_date("received_at").alias("date")))
+        received = _receipts(messages, side, store.read(LOCATIONS))
+        ledger.record(new_rows(received, store.read(ledger.table, days), ["feed_id"]), arranged=True)
+        hours = add_up(store.read(table), _hourly_counts(ledger.unseen_by(table)), "hour_start")
+        store.replace(table, hours, arranged=True, progress=ledger.position())
 
-    messages = _first_deliveries(inbox.stream(side.feed).withWatermark("received_at", disorder))
-    inbox.consume(messages, store.checkpoint_folder(table.name), add_batch, mode="update")
+    inbox.consume(inbox.stream(side.feed), store.checkpoint_folder(table.name), on_batch)
 
 
-def hourly_health(messages: DataFrame, side: Side, locations: DataFrame) -> DataFrame:
-    """Count distinct messages per hour. They are counted per sender first, so a flood skews no join."""
-    fits = is_well_formed(messages.columns, side.table)
-    by_sender = messages.groupBy(F.window("received_at", "1 hour"), "location_id").agg(
-        F.count("*").alias("messages"),
-        F.count_if(fits).alias("well_formed"),
-        F.count_if(fits & (days_late("date", "received_at") > ON_TIME_DAYS)).alias("late"),
-    )
+def _receipts(messages: DataFrame, side: Side, locations: DataFrame) -> DataFrame:
+    """One row per message. Its deliveries are equal, so any of them can speak for it."""
     return (
-        by_sender.join(location_ids(locations).withColumn("known", F.lit(1)), "location_id", "left")
-        .fillna(0, ["known"])
-        .groupBy(F.col("window.start").alias("hour_start"))
+        with_is_known(messages, locations)
+        .groupBy("feed_id")
         .agg(
-            F.sum("messages").alias("messages"),
-            F.sum(F.col("messages") - F.col("well_formed") * F.col("known")).alias("invalid"),
-            F.sum(F.col("late") * F.col("known")).alias("late"),
+            F.any_value(utc_hour("received_at")).alias("hour_start"),
+            F.any_value(F.col("is_known") & is_well_formed(messages.columns, side.table)).alias("is_valid"),
+            F.any_value(days_late("date", "received_at") > ON_TIME_DAYS).alias("is_late"),
         )
+        .withColumn("date", utc_date("hour_start"))
     )
 
 
-def _first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each message once, in the batch that first delivers it. The watermark expires the state.
-
-    ``dropDuplicates`` would send all copies of a message to one task, whereas an aggregate combines them
-    before the shuffle. A message is new if all its deliveries so far bear the same batch's time.
-    """
-    return (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(stream.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
+def _hourly_counts(receipts: DataFrame) -> DataFrame:
+    return receipts.groupBy("hour_start").agg(
+        F.count("*").alias("messages"),
+        F.count_if(~F.col("is_valid")).alias("invalid"),
+        F.count_if(F.col("is_valid") & F.col("is_late")).alias("late"),
     )

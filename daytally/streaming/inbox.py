@@ -2,12 +2,14 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.operators.keys import stack
+from daytally.session import run_together
 from daytally.sources import files
 from daytally.sources.tables import Source, Table
 
@@ -36,12 +38,12 @@ class Inbox:
         feed.conform(messages).write.mode("append").parquet(f"{self.path}/{feed.name}")
 
     def consume(
-        self, stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None], mode: str = "append"
+        self, stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame], object], mode: str = "append"
     ) -> None:
         """Hand each micro-batch to ``on_batch``. A batch that it didn't finish is handed over again."""
         trigger = {"processingTime": self.poll_interval} if self.poll_interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-        writer.foreachBatch(on_batch).trigger(**trigger).start().awaitTermination()
+        writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).trigger(**trigger)
+        writer.foreachBatch(lambda batch, _batch_id: on_batch(batch)).start().awaitTermination()
 
     def replay(self, archive: Source, feeds: Sequence[Table], deliveries: int) -> Iterator[None]:
         """Deliver archived feeds again in the order they were received, pausing after each delivery.
@@ -56,6 +58,5 @@ class Inbox:
         cuts = [first + (last + 1 - first) * part // deliveries for part in range(deliveries + 1)]
         for start, end in pairwise(F.timestamp_micros(F.lit(cut)) for cut in cuts):
             is_due = (F.col("received_at") >= start) & (F.col("received_at") < end)
-            for feed in feeds:
-                self.deliver(feed, archive.read(feed).where(is_due))
+            run_together(self.spark, *(partial(self.deliver, feed, archive.read(feed).where(is_due)) for feed in feeds))
             yield

@@ -2,8 +2,6 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
-
 from daytally.jobs.loading import load_daily_rows
 from daytally.session import run_together
 from daytally.sources.store import Store
@@ -19,9 +17,7 @@ def ingest(store: Store, inbox: Inbox) -> None:
     """
 
     def ingest_side(side: Side) -> None:
-        def load(messages: DataFrame, _batch_id: int) -> None:
-            load_daily_rows(store, side, messages)
-
-        inbox.consume(inbox.stream(side.feed), store.checkpoint_folder(side.table.name), load)
+        checkpoint = store.checkpoint_folder(side.table.name)
+        inbox.consume(inbox.stream(side.feed), checkpoint, partial(load_daily_rows, store, side))
 
     run_together(store.spark, *(partial(ingest_side, side) for side in SIDES))

@@ -1,7 +1,7 @@
 """Notices for planned days whose actuals missed their deadline.
 
 Time is the feeds' own: the clock is the latest ``received_at`` of any message, so a replay raises the
-same notices as the live run did.
+same notices as the live run did. A date is *due* once the clock has passed its deadline.
 """
 
 from datetime import date, datetime, timedelta
@@ -10,32 +10,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.functions.dates import REPORT_DELAY, date_literal, report_deadline
-from daytally.operators.keys import distinct_dates
 from daytally.sources.store import Store
-from daytally.sources.tables import ACTUALS, DAY_KEY, PLAN, declare
-from daytally.streaming.arrivals import ARRIVALS, PROGRESS, Batch, of_side
+from daytally.sources.tables import DAY_KEY, declare
+from daytally.streaming.arrivals import ARRIVALS, Batch
 
 # A notice gets one row when it is raised and, if it was open, another when its actuals arrive.
 NOTICE_EVENTS = declare(
     "overdue_events", date="date", location_id="bigint", deadline="timestamp", resolved_at="timestamp"
 )
-# The latest date whose deadline the clock has passed.
-DUE_THROUGH = declare("overdue_clock", due_through="date", through_load="int")
+
+_LAST_DUE = "last_due_date"
 
 
 def publish_overdue(batch: Batch) -> None:
-    """Raise and resolve notices, looking only at dates that fell due or got a message in this batch."""
+    """Raise and resolve notices, from the dates that have just fallen due and the news about earlier ones."""
     store = batch.store
-    before = store.read(DUE_THROUGH).first()
-    was_due, progress = (before.due_through, before[PROGRESS]) if before else (date.min, 0)
-    due = max(was_due, _last_due_date(batch.messages))
+    due = _last_due_date(batch.messages)
+    # In the first batch all of the ledger is news, so no date needs to be looked up again.
+    was_due = date.fromisoformat(store.progress(NOTICE_EVENTS).get(_LAST_DUE, due.isoformat()))
 
-    fell_due = [was_due + timedelta(days=step + 1) for step in range((due - was_due).days)] if before else []
-    dates = {*fell_due, *(day for day in distinct_dates(batch.arrivals_after(progress)) if day <= due)}
-    store.append(NOTICE_EVENTS, _new_events(store.read(ARRIVALS, dates), store.read(NOTICE_EVENTS, dates)))
-    # The clock moves last. If the batch runs again before that, it finds its events written and adds none.
-    clock = store.spark.range(1, numPartitions=1).select(date_literal(due).alias("due_through"))
-    store.replace(DUE_THROUGH, batch.stamp(clock), arranged=True)
+    arrivals = batch.arrivals.unseen_by(NOTICE_EVENTS).where(F.col("date") <= date_literal(was_due))
+    if due > was_due:
+        arrivals = arrivals.unionByName(store.read_between(ARRIVALS, was_due + timedelta(days=1), due))
+    progress = {**batch.arrivals.position(), _LAST_DUE: max(due, was_due).isoformat()}
+    store.append(NOTICE_EVENTS, _events(arrivals, was_due), progress=progress)
 
 
 def overdue_notices(store: Store) -> DataFrame:
@@ -44,8 +42,12 @@ def overdue_notices(store: Store) -> DataFrame:
     If one feed's files lag behind the other's, a notice can be raised for actuals that were received in
     time. It is withdrawn here once they are read.
     """
-    notices = _latest_events(store.read(NOTICE_EVENTS)).withColumn("deadline", report_deadline("date"))
-    return notices.where("resolved_at IS NULL OR resolved_at > deadline").select(*NOTICE_EVENTS.columns)
+    return (
+        store.read(NOTICE_EVENTS)
+        .groupBy("date", "location_id", "deadline")
+        .agg(F.max("resolved_at").alias("resolved_at"))
+        .where("resolved_at IS NULL OR resolved_at > deadline")
+    )
 
 
 def _last_due_date(messages: DataFrame) -> date:
@@ -56,20 +58,14 @@ def _last_due_date(messages: DataFrame) -> date:
     return (datetime(1970, 1, 1) + timedelta(microseconds=micros - 1) - REPORT_DELAY).date()
 
 
-def _latest_events(events: DataFrame) -> DataFrame:
-    return events.groupBy(DAY_KEY).agg(F.max("resolved_at").alias("resolved_at"))
-
-
-def _new_events(arrivals: DataFrame, events: DataFrame) -> DataFrame:
-    """What must be added to the events of some due dates, given all that has arrived for them."""
-    reported = of_side(arrivals, ACTUALS).select(*DAY_KEY, F.col("received_at").alias("resolved_at"))
-    noticed = _latest_events(events).select(*DAY_KEY, F.isnull("resolved_at").alias("is_open"))
-    is_raised = F.isnull("is_open") & (F.isnull("resolved_at") | (F.col("resolved_at") > F.col("deadline")))
-    is_resolved = F.col("is_open") & F.isnotnull("resolved_at")
+def _events(arrivals: DataFrame, was_due: date) -> DataFrame:
+    """The notices that arrivals of due dates raise, and the open ones that they resolve."""
+    is_overdue = F.isnull("resolved_at") | (F.col("resolved_at") > F.col("deadline"))
+    was_open = ~F.col("is_newly_planned") & (F.col("date") <= date_literal(was_due))
     return (
-        of_side(arrivals, PLAN)
-        .select(*DAY_KEY, report_deadline("date").alias("deadline"))
-        .join(reported, DAY_KEY, "left")
-        .join(noticed, DAY_KEY, "left")
-        .where(is_raised | is_resolved)
+        arrivals.where(F.isnotnull("plan"))
+        .groupBy(DAY_KEY)
+        .agg(F.max("actuals.received_at").alias("resolved_at"), F.bool_or("plan.is_new").alias("is_newly_planned"))
+        .withColumn("deadline", report_deadline("date"))
+        .where(is_overdue | was_open)
     )

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from daytally.functions.exact import MONEY
 from daytally.operators.constraints import well_formed
-from daytally.operators.keys import new_rows
+from daytally.operators.keys import latest_per_key
 from daytally.operators.planning import latest_or_default
-from daytally.sources.scratch import materialize
 from daytally.sources.store import Store
 from daytally.sources.tables import ARRIVAL_ORDER, LOCATIONS, PLAN, declare
 from daytally.streaming.inbox import Inbox
@@ -34,10 +33,10 @@ def follow_projections(store: Store, inbox: Inbox) -> None:
         .select("location_id", "newest.*")
     )
 
-    def upsert(changed: DataFrame, _batch_id: int) -> None:
-        changed = materialize(NEWEST_PLAN.conform(changed), "projections")
-        unchanged = new_rows(store.read(NEWEST_PLAN), changed, ["location_id"])
-        store.replace(NEWEST_PLAN, unchanged.unionByName(changed))
+    def upsert(changed: DataFrame) -> None:
+        stored = store.read(NEWEST_PLAN).withColumn("is_changed", F.lit(False))
+        versions = stored.unionByName(NEWEST_PLAN.conform(changed).withColumn("is_changed", F.lit(True)))
+        store.replace(NEWEST_PLAN, latest_per_key(versions, ["location_id"], ["is_changed"]), arranged=True)
 
     inbox.consume(newest, store.checkpoint_folder(NEWEST_PLAN.name), upsert, mode="update")
 

@@ -1,15 +1,15 @@
-"""Tables that follow the arrivals. Each batch costs what it brings, not what has been published before."""
+"""Tables that follow the arrivals. A batch handles only its own pairs, never those published before."""
 
 from pyspark.sql import functions as F
 
 from daytally.functions.exact import DERIVED, MONEY, TOTAL
 from daytally.functions.labels import anomaly_label
-from daytally.operators.reconcile import flag
+from daytally.operators.reconcile import flag, with_location
 from daytally.operators.reports import kpis_by_name, with_mean_variance
 from daytally.operators.validation import COUNT_MISMATCH, is_invalid, location_count, validation_status
-from daytally.sources.tables import DAILY_ACTUALS, LOCATIONS, declare
+from daytally.sources.tables import LOCATIONS, declare
 from daytally.streaming.arrivals import Batch
-from daytally.streaming.totals import add_up
+from daytally.streaming.ledger import add_up
 
 LIVE_VARIANCE = declare(
     "live_variance",
@@ -19,11 +19,8 @@ LIVE_VARIANCE = declare(
     actual_revenue=MONEY,
     revenue_variance_pct=DERIVED,
     attendance_variance="bigint",
-    through_load="int",
-)
-ALERTS = declare(
-    "alerts", date="date", location_id="bigint", anomaly_type="string", message="string", through_load="int"
 )
+ALERTS = declare("alerts", date="date", location_id="bigint", anomaly_type="string", message="string")
 LIVE_KPIS = declare(
     "live_kpis",
     location_name="string",
@@ -33,7 +30,6 @@ LIVE_KPIS = declare(
     anomaly_days="bigint",
     pct_total=TOTAL,
     pct_count="bigint",
-    through_load="int",
 )
 LIVE_STATUS = declare(
     "live_status",
@@ -44,40 +40,40 @@ LIVE_STATUS = declare(
     status="string",
     completed_at="timestamp",
     last_arrival="timestamp",
-    through_load="int",
 )
+TABLES = (LIVE_VARIANCE, ALERTS, LIVE_KPIS, LIVE_STATUS)
 
 
 def publish_variance(batch: Batch) -> None:
     """Append each pair to ``live_variance`` once both its sides have arrived."""
-    batch.store.append(LIVE_VARIANCE, batch.stamp(batch.pairs_after(batch.progress_of(LIVE_VARIANCE))))
+    pairs = batch.pairs_unseen_by(LIVE_VARIANCE)
+    batch.store.append(LIVE_VARIANCE, pairs, arranged=True, progress=batch.arrivals.position())
 
 
 def publish_alerts(batch: Batch) -> None:
     """Append one row to ``alerts`` for each new anomaly. Sending them on is left to a reader of that table."""
-    flagged = flag(batch.pairs_after(batch.progress_of(ALERTS)))
+    flagged = with_location(flag(batch.pairs_unseen_by(ALERTS)), batch.store.read(LOCATIONS))
     message = anomaly_label(F.col("location_name"), F.col("revenue_variance_pct"), F.col("anomaly_type"))
-    batch.store.append(ALERTS, batch.stamp(flagged.withColumn("message", message)))
+    batch.store.append(ALERTS, flagged.withColumn("message", message), progress=batch.arrivals.position())
 
 
 def publish_kpis(batch: Batch) -> None:
     """Add the new pairs to the headline figures per location name in ``live_kpis``."""
-    added = kpis_by_name(batch.pairs_after(batch.progress_of(LIVE_KPIS)))
+    added = kpis_by_name(with_location(batch.pairs_unseen_by(LIVE_KPIS), batch.store.read(LOCATIONS)))
     sums = add_up(batch.store.read(LIVE_KPIS), added, "location_name")
-    batch.store.replace(LIVE_KPIS, batch.stamp(with_mean_variance(sums)), arranged=True)
+    batch.store.replace(LIVE_KPIS, with_mean_variance(sums), arranged=True, progress=batch.arrivals.position())
 
 
 def publish_status(batch: Batch) -> None:
     """Add the new arrivals to each date's counts in ``live_status``, and judge the dates again."""
-    is_actual = F.col("table_name") == DAILY_ACTUALS.name
     added = (
-        batch.arrivals_after(batch.progress_of(LIVE_STATUS))
+        batch.arrivals.unseen_by(LIVE_STATUS)
         .groupBy("date")
         .agg(
-            F.count_if(~is_actual).alias("flash_rows"),
-            F.count_if(is_actual).alias("actual_rows"),
-            F.count_if(is_actual & is_invalid(F.col("revenue"))).alias("negative_rows"),
-            F.max("received_at").alias("last_arrival"),
+            F.count_if("plan.is_new").alias("flash_rows"),
+            F.count_if("actuals.is_new").alias("actual_rows"),
+            F.count_if(F.col("actuals.is_new") & is_invalid(F.col("actuals.revenue"))).alias("negative_rows"),
+            F.max(F.greatest("plan.received_at", "actuals.received_at")).alias("last_arrival"),
         )
     )
     judged = (
@@ -86,7 +82,7 @@ def publish_status(batch: Batch) -> None:
         .withColumn("status", validation_status(F.col("expected"), F.col("negative_rows")))
         .withColumn("completed_at", F.when(F.col("status") != COUNT_MISMATCH, F.col("last_arrival")))
     )
-    batch.store.replace(LIVE_STATUS, batch.stamp(judged))
+    batch.store.replace(LIVE_STATUS, judged, arranged=True, progress=batch.arrivals.position())
 
 
 ALL = (publish_variance, publish_alerts, publish_kpis, publish_status)

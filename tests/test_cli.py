@@ -29,6 +29,22 @@ def test_import_close_query_and_publish(spark, small_dir, tmp_path, caplog):
     assert not Store(spark, store[1]).read(dashboard.HEADLINES).isEmpty()
 
 
+def test_onboard_backfill_keep_the_variance_table_and_compact(spark, small_dir, tmp_path, capsys):
+    root = str(tmp_path / "store")
+    store, feeds = ["--store", root], ["--input", small_dir]
+    for command in ("import-tables", "onboard", "load-sheets"):
+        main([command, *store, *feeds])
+    for command in ("backfill-sheets", "rebuild-variance"):
+        main([command, *store])
+    main(["update-variance", *store, *feeds, "--date", "2027-01-05"])
+    main(["compact", *store])
+    assert "variance_table/load=3/mode=append" in capsys.readouterr().out
+
+    statement = "SELECT min(date), count(*) - (SELECT count(*) FROM daily_variance) AS excess FROM variance_table"
+    main(["sql", statement, *store, "--output", str(tmp_path / "out")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [("2025-12-01", 0)]
+
+
 def test_a_store_moves_through_a_database(spark, golden, tmp_path, monkeypatch):
     monkeypatch.setenv(DATABASE_VARIABLE, Database.embedded(spark).url)
     main(["import-tables", "--store", str(tmp_path / "old"), "--input", golden.path])

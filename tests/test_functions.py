@@ -3,7 +3,6 @@
 import json
 import random
 from datetime import date
-from decimal import Decimal
 from fractions import Fraction
 
 from hypothesis import example, given, settings

@@ -6,7 +6,7 @@ import pytest
 
 from daytally.jobs import full_refresh, loading, restate, variance_table
 from daytally.jobs.daily_close import report_anomalies
-from daytally.jobs.outputs import ANOMALY_REPORT, RESTATEMENTS, SHEET_ROWS, VARIANCE_TABLE, rejects_of
+from daytally.jobs.outputs import ANOMALY_REPORT, NEW_LOCATION_IDS, RESTATEMENTS, SHEET_ROWS, VARIANCE_TABLE, rejects_of
 from daytally.operators.reconcile import pairs_of
 from daytally.plans import loads, streams
 from daytally.plans.common import expected_sql
@@ -52,7 +52,7 @@ def test_the_first_valid_message_wins_and_a_second_load_changes_nothing(store, g
     first = loading.load_daily_rows(store, ACTUALS, messages)
     loading.load_daily_rows(store, ACTUALS, messages)
 
-    added = store.read_load(DAILY_ACTUALS, first.number)
+    added = store.read_load(DAILY_ACTUALS, first)
     assert sorted_rows(added, *FIGURES) == [("2000-01-01", 1, "8.00", 8), ("2026-07-22", 2, "-202.00", 90)]
     assert sorted_rows(store.read(DAILY_ACTUALS)) == sorted_rows(golden.read(DAILY_ACTUALS)) + sorted_rows(added)
     assert sorted_rows(store.read(rejects_of(ACTUALS_FEED)), "feed_id", "reason") == [
@@ -115,6 +115,15 @@ def test_onboarding_ignores_renames_and_bad_entries(spark, store):
     assert rows_of(store.read(rejects_of(LOCATION_FEED)), "feed_id", "reason") == [(2, "name: length")]
 
 
+def test_figures_sent_before_the_onboarding_are_readmitted_once(spark, store, messages):
+    loading.load_daily_rows(store, ACTUALS, messages)
+    loading.onboard_locations(store, frame(spark, LOCATION_FEED, [(1, "2026-08-01", 99, "New Club", "Port")]))
+    first, second = (store.read_load(DAILY_ACTUALS, loading.readmit_rejects(store, ACTUALS)) for _ in range(2))
+    assert rows_of(first, *FIGURES) == [("2026-07-22", 99, "1.00", 1)]
+    assert second.isEmpty()
+    assert store.read(rejects_of(ACTUALS_FEED)).count() == 3
+
+
 # Sign-up payloads made up for the test, some deliberately broken, with the outcome and status of each.
 SIGN_UPS = [
     ('{"join_date": "2026-08-30"}', "loaded", "active"),
@@ -172,6 +181,23 @@ def test_sheet_lines_are_stored_typed_or_set_aside_whole(spark, store):
     assert rows_of(store.read(rejects_of(SHEET_LINES))) == [(*lines[1], reason)]
 
 
+def test_a_backfill_adds_each_days_first_line_where_a_table_lacks_the_day(spark, store):
+    lines = [
+        (2, 2, "a.csv", "2026-07-22,8,8,9,9"),
+        (1, 2, "a.csv", "2026-07-22,1,1,2,2"),
+        (3, 99, "b.csv", "2026-07-22,1,1,1,1"),
+        (4, 1, "c.csv", "2025-12-01,3,3,4,4"),
+    ]
+    loading.load_sheet_lines(store, frame(spark, SHEET_LINES, lines))
+    with stopping_before(DAILY_ACTUALS):
+        loading.backfill_from_sheets(store)
+    loading.backfill_from_sheets(store)
+
+    plan, actuals = (sorted_rows(store.read(side.table).where("id > 8").drop("id")) for side in (PLAN, ACTUALS))
+    assert plan == [("2025-12-01", 1, "3.00", 3)]
+    assert actuals == [("2025-12-01", 1, "4.00", 4), ("2026-07-22", 2, "2.00", 2)]
+
+
 def test_a_full_refresh_leaves_nothing_of_the_old_store(store, folder_of):
     raw = folder_of(
         {
@@ -187,6 +213,7 @@ def test_a_full_refresh_leaves_nothing_of_the_old_store(store, folder_of):
 
     assert counts == {"locations": 2, "members": 2, "daily_flash": 2, "daily_actuals": 0}
     assert sorted_rows(store.read(LOCATIONS)) == [(1, "A", "Port"), (2, "B", "Port")]
+    assert sorted_rows(store.read(NEW_LOCATION_IDS)) == [(30, 1), (70, 2)]
     assert sorted_rows(store.read(MEMBERS)) == [(1, 1, "2025-01-02", ""), (2, 2, "2025-01-01", "active")]
     assert sorted_rows(store.read(DAILY_FLASH)) == [(1, "2026-09-01", 1, "1.00", 2), (2, "2026-09-01", 2, "1.00", 0)]
     assert rows_of(store.read(rejects_of(MEMBERS)), "id", "reason") == [(7, "location_id: reference")]

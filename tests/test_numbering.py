@@ -26,9 +26,10 @@ def test_ids_are_consecutive_in_the_given_order(scores):
     ]
 
 
-def test_numbers_restart_in_each_group(scores):
+def test_numbers_restart_on_each_date(scores):
+    days = scores.selectExpr("key AS location_id", "score", "date_from_unix_date(score) AS date")
     expected = [(key, score, sum(s == score and k <= key for k, s in ROWS)) for key, score in ROWS]
-    assert sorted_rows(numbering.number_within(scores, "score", ["key"], "number")) == expected
+    assert sorted_rows(numbering.number_per_date(days, "number").drop("date")) == expected
 
 
 def test_ties_share_a_rank_and_nulls_have_none(spark, scores):

@@ -5,8 +5,8 @@ from datetime import date
 import pytest
 
 from daytally.jobs.roll_forward import roll_plan_forward
-from daytally.operators import planning, scenarios
-from daytally.sources.tables import DAILY_FLASH, GROWTH_RATES, LOCATIONS, PLAN_BASELINES, SCENARIO_RATES
+from daytally.operators import planning, scenarios, seasonality
+from daytally.sources.tables import DAILY_ACTUALS, DAILY_FLASH, GROWTH_RATES, LOCATIONS, PLAN_BASELINES, SCENARIO_RATES
 from tests.building import frame, rows_of, sorted_rows
 
 RUN_DATE = date(2026, 7, 20)
@@ -82,3 +82,16 @@ def test_a_scenario_clamps_attendance_but_not_revenue(spark):
         (2, "-500.00", 0),
         (3, "1000.00", 100),
     ]
+
+
+def test_a_seasonal_plan_follows_the_weekdays_of_earlier_actuals(spark, locations):
+    plan = frame(spark, DAILY_FLASH, [(1, "2026-07-19", 1, "100.00", 10), (2, RUN_DATE, 1, "999.00", 99)])
+    reported = [("2026-07-13", "300.00", 10), ("2026-07-14", "100.00", 30), ("2026-07-15", "-1.00", 5)]
+    rows = [(n, day, 1, *figures) for n, (day, *figures) in enumerate([*reported, (RUN_DATE, "900.00", 90)])]
+    days = seasonality.seasonal_plan(locations, plan, frame(spark, DAILY_ACTUALS, rows), RUN_DATE, 3)
+    assert sorted_rows(days.where("location_id = 1"), "date", *FIGURES) == [
+        ("2026-07-20", "150.00", 5),
+        ("2026-07-21", "50.00", 15),
+        ("2026-07-22", "100.00", 10),
+    ]
+    assert rows_of(days.where("location_id = 2"), *FIGURES) == [("2500.00", 150)] * 3

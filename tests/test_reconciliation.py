@@ -4,10 +4,10 @@ from datetime import date
 
 import pytest
 
-from daytally.operators import reconcile, reports, validation, views
+from daytally.operators import anomalies, reconcile, reports, validation, views
 from daytally.plans import reconciliation
 from daytally.sources.tables import DAILY_ACTUALS, DAILY_FLASH, LOCATIONS
-from tests.building import rows_of, sorted_rows
+from tests.building import MATCHED, frame, rows_of, sorted_rows
 
 DAYS = [date(2026, 7, day) for day in (20, 21, 22, 23)]
 
@@ -110,3 +110,13 @@ def test_validation_messages(spark, golden):
         "Row count mismatch for 2026-07-22: expected 3 locations, got 2 flash rows and 2 actuals rows.",
         "Row count mismatch for 2026-07-23: expected 3 locations, got 0 flash rows and 0 actuals rows.",
     ]
+
+
+def test_a_slipped_decimal_needs_an_ordinary_attendance(spark):
+    reported = [("10400.50", 98), ("9.80", 101), ("10400.50", 1000), ("3000.00", 100), ("1000.00", 100)]
+    rows = [(n, DAYS[0], "1000.00", revenue, 100, visits, "Port") for n, (revenue, visits) in enumerate(reported)]
+    slips = anomalies.slipped_decimals(reconcile.with_variances(frame(spark, MATCHED, rows)))
+    assert sorted_rows(slips, "location_id", "places_slipped", "likely_revenue", "likely_pct") == [
+        (0, 1, "1040.05", "4.01"),
+        (1, -2, "980.00", "-2.00"),
+    ]

@@ -64,7 +64,7 @@ def test_replacing_dates_leaves_other_dates_and_later_appends(spark, store):
 def test_clearing_hides_the_base_too(store):
     store.clear(DAILY_FLASH)
     assert store.read(DAILY_FLASH).isEmpty()
-    assert store.greatest(DAILY_FLASH, "id") is None
+    assert store.last_id(DAILY_FLASH) == 0
 
 
 def test_a_failed_or_unfinished_write_is_invisible(spark, store):
@@ -86,13 +86,40 @@ def test_dates_are_found_in_monthly_and_daily_folders_alike(spark, store):
 
 
 def test_the_greatest_id_is_found_behind_empty_loads_and_rewritten_dates(spark, store):
-    assert store.greatest(DAILY_FLASH, "id") == 8
+    assert store.last_id(DAILY_FLASH) == 8
     for row_id in (20, 30):
         store.append(DAILY_FLASH, plan_rows(spark, (row_id, f"2026-08-{row_id}")))
-    assert store.greatest(DAILY_FLASH, "id") == 30
+    assert store.last_id(DAILY_FLASH) == 30
     store.append(DAILY_FLASH, plan_rows(spark))
     store.replace_dates(DAILY_FLASH, plan_rows(spark, (1, "2026-07-20")))
-    assert store.greatest(DAILY_FLASH, "id") == 30
+    assert store.last_id(DAILY_FLASH) == 30
+
+
+def test_a_period_is_read_across_months_and_folder_sizes(spark, store):
+    store.append(DAILY_FLASH, plan_rows(spark, (9, "2026-07-21"), (10, "2026-07-31"), (11, "2026-08-03")))
+    replace(store, daily_folders=True).append(DAILY_FLASH, plan_rows(spark, (12, "2026-08-02"), (13, None)))
+    assert ids(store.read_between(DAILY_FLASH, date(2026, 7, 22), date(2026, 8, 2))) == [7, 8, 10, 12]
+
+
+def test_progress_takes_effect_only_with_its_rows(spark, store):
+    assert store.progress(DAILY_FLASH) == {}
+    first = store.append(DAILY_FLASH, plan_rows(spark, (9, "2026-08-01")), progress={"seen": 1})
+    failing = plan_rows(spark, (10, "2026-08-02")).repartition(2).withColumn("id", F.raise_error("lost"))
+    with pytest.raises(Exception, match="lost"):
+        store.append(DAILY_FLASH, failing, progress={"seen": 2})
+    assert store.progress(DAILY_FLASH) == {"seen": 1}
+    assert store.read_after(DAILY_FLASH, first).isEmpty()
+
+
+def test_compacting_keeps_the_rows_and_the_progress_in_fewer_files(spark, store):
+    store.replace_dates(DAILY_FLASH, plan_rows(spark, (1, "2026-07-20")))
+    store.append(DAILY_FLASH, plan_rows(spark, (9, "2026-07-23")), progress={"seen": 5})
+    before = sorted_rows(store.read(DAILY_FLASH))
+    for _ in range(2):
+        store.compact(DAILY_FLASH)
+    assert sorted_rows(store.read(DAILY_FLASH)) == before
+    assert (store.progress(DAILY_FLASH), store.last_id(DAILY_FLASH)) == ({"seen": 5}, 9)
+    assert (len(store.read(DAILY_FLASH).inputFiles()), len(store.superseded(DAILY_FLASH))) == (1, 2)
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
@@ -123,3 +150,18 @@ def test_a_database_is_appended_to_and_filtered_in_place(spark):
     for row in ((1, "North", "Port"), (2, "South", "Port")):
         database.append(LOCATIONS, frame(spark, LOCATIONS, [row]))
     assert rows_of(database.read(LOCATIONS).where("name = 'South'")) == [(2, "South", "Port")]
+
+
+def test_an_insert_that_is_run_again_doubles_no_row(spark, monkeypatch):
+    database, rows = Database.embedded(spark), [(number, "Club", "Port") for number in range(20)]
+    insert = Database._insert
+
+    def insert_after_a_lost_task(self, table, missing):
+        monkeypatch.undo()
+        insert(self, table, missing.where("id < 5"))
+        insert(self, table, missing)
+
+    monkeypatch.setattr(Database, "_insert", insert_after_a_lost_task)
+    for _ in range(2):
+        database.append(LOCATIONS, frame(spark, LOCATIONS, rows).coalesce(1))
+        assert sorted_rows(database.read(LOCATIONS)) == rows

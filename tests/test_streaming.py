@@ -4,6 +4,7 @@ from functools import partial
 
 import pytest
 
+from daytally import inventory
 from daytally.jobs.outputs import rejects_of
 from daytally.operators.keys import stack
 from daytally.plans import streams
@@ -15,7 +16,7 @@ from daytally.streaming import health, overdue, projections, publishers
 from daytally.streaming.arrivals import ARRIVALS, follow_feeds
 from daytally.streaming.inbox import Inbox
 from daytally.streaming.ingest import ingest
-from tests.building import frame, rows_of, sorted_rows
+from tests.building import frame, sorted_rows
 from tests.comparing import assert_matches_sql, run_sql
 from tests.faults import stopping_after, stopping_before
 
@@ -64,7 +65,7 @@ def test_a_restart_reads_no_old_file_again(spark, store, inbox):
 
 def test_all_publishers_share_one_stream_and_publish_once(awkward, inbox):
     job = partial(follow_feeds, publishers=[*publishers.ALL, overdue.publish_overdue])
-    stops = [stopping_after(ARRIVALS), stopping_before(overdue.DUE_THROUGH), stopping_before(publishers.ALERTS)]
+    stops = [stopping_after(ARRIVALS), stopping_before(overdue.NOTICE_EVENTS), stopping_before(publishers.ALERTS)]
     run_with_stops(awkward, inbox, job, stops)
     assert_equals_batch(awkward, awkward.read(publishers.LIVE_VARIANCE), streams.stream_variance)
     assert_equals_batch(awkward, awkward.read(publishers.ALERTS), streams.stream_anomaly_alerts)
@@ -81,6 +82,15 @@ def test_a_publisher_that_joins_late_catches_up(awkward, inbox):
     assert_equals_batch(awkward, overdue.overdue_notices(awkward), streams.stream_overdue_actuals)
 
 
+def test_compacting_between_batches_publishes_nothing_twice(awkward, inbox):
+    for _ in inbox.replay(awkward.base, FEEDS, 3):
+        inventory.compact(awkward)
+        follow_feeds(awkward, inbox, [publishers.publish_alerts, overdue.publish_overdue])
+    assert awkward.superseded(ARRIVALS)
+    assert_equals_batch(awkward, awkward.read(publishers.ALERTS), streams.stream_anomaly_alerts)
+    assert_equals_batch(awkward, overdue.overdue_notices(awkward), streams.stream_overdue_actuals)
+
+
 def test_a_notice_opens_after_the_deadline_and_is_resolved_or_withdrawn(spark, store, inbox):
     def notices_after(feed, messages):
         inbox.deliver(feed, frame(spark, feed, messages))
