@@ -14,6 +14,9 @@ THRESHOLD = 15
 OVER = "over_projection"
 UNDER = "under_projection"
 
+# Below this many dollars, which is a thousand times what a day can store, a percentage fits 64-bit arithmetic.
+CENTS_LIMIT = 10**11
+
 
 def variance_pct(projected: Column, actual: Column) -> Column:
     """Actual minus projected as a percentage of the projection, to two places.
@@ -34,7 +37,7 @@ def revenue_variance(projected: Column, actual: Column) -> Column:
 
 
 def revenue_variance_pct(projected: Column, actual: Column) -> Column:
-    """:func:`variance_pct` of one day's revenue, worked in cents because integers divide faster."""
+    """:func:`variance_pct` of revenue below ``CENTS_LIMIT``, worked in cents because integers divide faster."""
     return variance_pct(to_hundredths(projected), to_hundredths(actual))
 
 

@@ -15,6 +15,7 @@ from daytally.session import run_together
 from daytally.sources.store import Store
 from daytally.sources.tables import (
     ARRIVAL_ORDER,
+    DATE_ORDER,
     LOCATION_FEED,
     LOCATIONS,
     MEMBER_DEFAULTS,
@@ -61,7 +62,7 @@ def full_refresh(store: Store, raw: Source) -> dict[str, int]:
     ]
     for side in SIDES:
         messages = raw.read(side.feed)
-        steps.append(partial(load_children, side.table, first_messages(messages, side), ["date", "location_id"]))
+        steps.append(partial(load_children, side.table, first_messages(messages, side), DATE_ORDER))
         steps.append(partial(keep_rejects, side.feed, rejected_rows(messages, side.table, old_ids)))
     run_together(store.spark, *steps)
     return _row_counts(store)

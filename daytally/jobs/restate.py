@@ -12,6 +12,8 @@ from daytally.sources.scratch import materialize
 from daytally.sources.store import Store
 from daytally.sources.tables import ACTUALS, DAILY_ACTUALS, DAY_KEY, LOCATIONS
 
+INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
+
 
 def restate_actuals(store: Store, messages: DataFrame) -> DataFrame:
     """Upsert each key's last valid message, and return the changes with their ``action``.
@@ -35,5 +37,5 @@ def restate_actuals(store: Store, messages: DataFrame) -> DataFrame:
         insert_if_absent(store, RESTATEMENTS, updates, ["feed_id"], dates)
         untouched = new_rows(store.read(DAILY_ACTUALS, dates), updates, ["id"])
         store.replace_dates(DAILY_ACTUALS, untouched.unionByName(DAILY_ACTUALS.conform(updates)))
-    append_with_ids(store, DAILY_ACTUALS, changes.where(is_new).drop("id"), DAY_KEY)
-    return changes.withColumn("action", F.when(is_new, "inserted").otherwise("updated"))
+    append_with_ids(store, DAILY_ACTUALS, changes.where(is_new).drop("id"))
+    return changes.withColumn("action", F.when(is_new, INSERTED).otherwise(UPDATED))

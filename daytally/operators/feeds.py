@@ -12,7 +12,7 @@ from daytally.functions.exact import DERIVED
 from daytally.operators.constraints import well_formed
 from daytally.operators.keys import at_known_locations, first_per_key, latest_per_key, new_rows
 from daytally.operators.reconcile import flag, with_variances
-from daytally.sources.tables import ACTUALS, ARRIVAL_ORDER, DAY_KEY, PLAN, Side
+from daytally.sources.tables import ACTUALS, ARRIVAL_ORDER, DATE_ORDER, DAY_KEY, PLAN, Side
 
 # Actuals are on time if they arrive no more than this many calendar days after their date.
 ON_TIME_DAYS = 1
@@ -20,12 +20,12 @@ ON_TIME_DAYS = 1
 
 def first_messages(messages: DataFrame, side: Side) -> DataFrame:
     """The first well-formed message of each location and date. A bad one never blocks a later good one."""
-    return first_per_key(well_formed(messages, side.table), DAY_KEY, ARRIVAL_ORDER)
+    return first_per_key(well_formed(messages, side.table), DATE_ORDER, ARRIVAL_ORDER)
 
 
 def last_messages(messages: DataFrame, side: Side) -> DataFrame:
     """The last well-formed message of each location and date."""
-    return latest_per_key(well_formed(messages, side.table), DAY_KEY, ARRIVAL_ORDER)
+    return latest_per_key(well_formed(messages, side.table), DATE_ORDER, ARRIVAL_ORDER)
 
 
 def valid_messages(messages: DataFrame, side: Side, locations: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def valid_keys(messages: DataFrame, side: Side, locations: DataFrame) -> DataFra
 
 def unstored_messages(messages: DataFrame, side: Side, stored: DataFrame, locations: DataFrame) -> DataFrame:
     """What a first-write-wins load adds: the first valid message of each key that isn't stored."""
-    return at_known_locations(new_rows(first_messages(messages, side), stored, DAY_KEY), locations)
+    return at_known_locations(new_rows(first_messages(messages, side), stored, DATE_ORDER), locations)
 
 
 def duplicate_keys(messages: DataFrame, side: Side, stored: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def late_anomalies(plan_messages: DataFrame, actual_messages: DataFrame, locatio
     """The anomalies that their date's report missed, because one of their two rows arrived after it ran."""
     plan = first_messages(plan_messages, PLAN).withColumnRenamed("received_at", "planned_at").drop("feed_id")
     late = (
-        plan.join(first_messages(actual_messages, ACTUALS), DAY_KEY)
+        plan.join(first_messages(actual_messages, ACTUALS), DATE_ORDER)
         .withColumn("completed_at", F.greatest("planned_at", "received_at"))
         .where(F.col("completed_at") > report_deadline("date"))
     )

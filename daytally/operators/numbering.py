@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from daytally.functions.exact import array_literal
 from daytally.sources.scratch import materialize
+from daytally.sources.tables import DATE_ORDER
 
 # ``monotonically_increasing_id`` keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
@@ -42,8 +43,7 @@ def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str, st
 
 def number_per_date(rows: DataFrame, name: str) -> DataFrame:
     """Add a column that counts each date's rows from 1 in order of location, however many a date has."""
-    order = ["date", "location_id"]
-    numbered = number_rows(ready_to_sort(rows, order), order, "_number")
+    numbered = number_rows(ready_to_sort(rows, DATE_ORDER), DATE_ORDER, "_number")
     # One row per date, so the calendar bounds the broadcast.
     starts = F.broadcast(numbered.groupBy("date").agg(F.min("_number").alias("_start")))
     return numbered.join(starts, "date").select(*rows.columns, (F.col("_number") - F.col("_start") + 1).alias(name))

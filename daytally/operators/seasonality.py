@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from daytally.functions.dates import date_literal, iso_weekday
 from daytally.functions.exact import DERIVED, TOTAL, divide_rounded, scale_count, scale_money
-from daytally.functions.variance import THRESHOLD, Threshold, is_anomaly, revenue_variance_pct, variance_pct
+from daytally.functions.variance import (
+    CENTS_LIMIT,
+    THRESHOLD,
+    Threshold,
+    is_anomaly,
+    revenue_variance_pct,
+    variance_pct,
+)
 from daytally.operators.planning import date_spine, latest_or_default
 from daytally.operators.skew import spread
 
@@ -37,6 +44,7 @@ def seasonal_anomalies(pairs: DataFrame, threshold: Threshold = THRESHOLD) -> Da
 
     projected, actual = F.col("projected_revenue"), F.col("actual_revenue")
     adjusted = F.round(projected * F.col("factor"), 2).cast(TOTAL)
+    in_cents = F.when(F.abs(adjusted) < CENTS_LIMIT, revenue_variance_pct(adjusted, actual))
     was_flagged = is_anomaly(F.col("revenue_variance_pct"), threshold)
     is_flagged = is_anomaly(F.col("adjusted_pct"), threshold)
     return (
@@ -46,7 +54,7 @@ def seasonal_anomalies(pairs: DataFrame, threshold: Threshold = THRESHOLD) -> Da
             "location_id",
             revenue_variance_pct(projected, actual).alias("revenue_variance_pct"),
             adjusted.alias("adjusted_revenue"),
-            variance_pct(adjusted, actual).alias("adjusted_pct"),
+            in_cents.otherwise(variance_pct(adjusted, actual)).alias("adjusted_pct"),
         )
         .where(was_flagged | is_flagged)
         .withColumn("verdict", F.when(~was_flagged, "new").when(is_flagged, "remains").otherwise("explained"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from daytally.functions.dates import date_literal, month_start, week_start
 from daytally.functions.exact import TOTAL, divide_totals, from_hundredths, total, window_total
-from daytally.functions.variance import THRESHOLD, Threshold, is_anomaly, totals_variance_pct, variance_pct
+from daytally.functions.variance import THRESHOLD, Threshold, is_anomaly, revenue_variance_pct, totals_variance_pct
 from daytally.operators.numbering import rank_rows
 from daytally.operators.series import variance_series
 
@@ -57,8 +57,10 @@ def month_to_date(pairs: DataFrame) -> DataFrame:
     """For every pair, how far its location is ahead of or behind the month's plan so far."""
     so_far = Window.partitionBy("location_id", month_start("date")).orderBy("date")
     projected, actual = F.col("projected_total"), F.col("actual_total")
-    return pairs.select("date", "location_id", *_running_totals(so_far)).withColumns(
-        {"variance": (actual - projected).cast(TOTAL), "variance_pct": variance_pct(projected, actual).cast(TOTAL)}
+    return (
+        pairs.select("date", "location_id", *_running_totals(so_far))
+        .withColumn("variance", (actual - projected).cast(TOTAL))
+        .withColumn("variance_pct", revenue_variance_pct(projected, actual).cast(TOTAL))
     )
 
 
@@ -68,7 +70,7 @@ def rolling_variance(pairs: DataFrame, days: int = 7, threshold: Threshold = THR
     Only a period without missing days can be flagged, since only then do the weekday swings cancel out.
     """
     period = Window.partitionBy("location_id").orderBy(F.unix_date("date")).rangeBetween(1 - days, 0)
-    pct = variance_pct(F.col("projected_total"), F.col("actual_total")).cast(TOTAL)
+    pct = revenue_variance_pct(F.col("projected_total"), F.col("actual_total")).cast(TOTAL)
     return (
         pairs.select("date", "location_id", F.count("*").over(period).alias("days"), *_running_totals(period))
         .withColumn("variance_pct", pct)

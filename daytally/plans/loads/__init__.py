@@ -29,6 +29,7 @@ from daytally.sources.tables import (
     ACTUALS,
     DAILY_ACTUALS,
     DAILY_FLASH,
+    DATE_ORDER,
     DAY_KEY,
     LOCATION_FEED,
     LOCATIONS,
@@ -99,14 +100,14 @@ def ingest_actuals(spark: SparkSession, data_dir: str, store_root: str | None =
 def restate_actuals(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Apply the actuals feed so that the latest report wins, and return the table with each row's fate."""
     store = open_store(spark, data_dir, store_root)
+    is_inserted = F.col("id") > store.last_id(DAILY_ACTUALS)
     changes = restate.restate_actuals(store, open_folder(spark, data_dir).read(ACTUALS.feed))
-    previous = F.when(F.isnull("action"), F.col("actual_revenue")).otherwise(F.col("previous_revenue"))
-    return (
-        store.read(DAILY_ACTUALS)
-        .join(changes.select(*DAY_KEY, "action", "previous_revenue"), DAY_KEY, "left")
-        .withColumns({"previous_revenue": previous, "action": F.coalesce("action", F.lit("unchanged"))})
-        .select("date", "location_id", "actual_revenue", "actual_attendance", "action", "previous_revenue")
-    )
+    updates = changes.where(F.col("action") == restate.UPDATED).select("id", "action", "previous_revenue")
+    fate = {
+        "action": F.when(is_inserted, restate.INSERTED).otherwise(F.coalesce("action", F.lit(restate.UNCHANGED))),
+        "previous_revenue": F.when(~is_inserted, F.coalesce("previous_revenue", "actual_revenue")),
+    }
+    return store.read(DAILY_ACTUALS).join(updates, "id", "left").withColumns(fate).drop("id")
 
 
 def refresh_variance_table(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
@@ -127,8 +128,7 @@ def assign_fact_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     data = open_folder(spark, data_dir)
     plan = data.read(DAILY_FLASH)
     keys = new_rows(valid_keys(data.read(PLAN.feed), PLAN, data.read(LOCATIONS)), plan, DAY_KEY)
-    order = ["date", "location_id"]
-    return assign_ids(keys.select(order), order, start=(plan.agg(F.max("id")).first()[0] or 0) + 1)
+    return assign_ids(keys.select(DATE_ORDER), DATE_ORDER, start=(plan.agg(F.max("id")).first()[0] or 0) + 1)
 
 
 def load_members(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:

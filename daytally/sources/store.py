@@ -108,8 +108,8 @@ class Store:
 
     def superseded(self, table: Table) -> list[str]:
         """The folders that a replacement has made unreachable, for a retention policy to expire."""
-        current = self._current_loads(table)
-        return [load.path for load in self._finished_loads(table) if load.number < current[0].number]
+        oldest = min((load.number for load in self._current_loads(table)), default=0)
+        return [load.path for load in self._loads(table) if load.number < oldest]
 
     def last_load(self, table: Table) -> int:
         """The number of the table's newest finished load; 0 if it has never been written."""
@@ -138,19 +138,21 @@ class Store:
         """Where a stream keeps its offsets: inside the store, so that the two are kept or lost together."""
         return f"{self.root}/_checkpoints/{stream_name}"
 
-    def _finished_loads(self, table: Table) -> list[Load]:
-        markers = files.glob(self.spark, f"{self.root}/{table.name}/load=*/mode=*/{_MARKER}")
-        parsed = (re.fullmatch(rf"(.*/load=(\d+)/mode=(\w+))/{_MARKER}", marker) for marker in markers)
+    def _loads(self, table: Table, suffix: str = "") -> list[Load]:
+        paths = files.glob(self.spark, f"{self.root}/{table.name}/load=*/mode=*{suffix}")
+        parsed = (re.fullmatch(rf"(.*/load=(\d+)/mode=(\w+)){suffix}", path) for path in paths)
         return sorted(Load(int(part[2]), part[3], part[1]) for part in parsed)
 
+    def _finished_loads(self, table: Table) -> list[Load]:
+        return self._loads(table, f"/{_MARKER}")
+
     def _current_loads(self, table: Table) -> list[Load]:
         loads = self._finished_loads(table)
         start = max((load.number for load in loads if load.mode == REPLACE), default=0)
         return [load for load in loads if load.number >= start]
 
     def _next_load(self, table: Table, mode: str) -> Load:
-        begun = files.glob(self.spark, f"{self.root}/{table.name}/load=*")
-        number = 1 + max((int(path.rpartition("=")[2]) for path in begun), default=0)
+        number = 1 + max((load.number for load in self._loads(table)), default=0)
         return Load(number, mode, f"{self.root}/{table.name}/load={number}/mode={mode}")
 
     def _scan(self, table: Table, loads: list[Load]) -> DataFrame:

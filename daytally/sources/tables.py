@@ -73,6 +73,8 @@ MEMBER_DEFAULTS = {"status": "active"}
 
 # Both daily tables hold at most one row per key, so the calendar bounds the rows of any one location.
 DAY_KEY = ["location_id", "date"]
+# The same key in the order in which rows are numbered and stored.
+DATE_ORDER = ["date", "location_id"]
 
 # The receiver stamps these on every message. Any other feed column can be null.
 _ENVELOPE = {"feed_id": "bigint", "received_at": "timestamp"}

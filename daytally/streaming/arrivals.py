@@ -20,7 +20,7 @@ from daytally.operators.keys import at_known_locations, stack
 from daytally.operators.reconcile import with_variances
 from daytally.session import run_together
 from daytally.sources.store import Store
-from daytally.sources.tables import ACTUALS, ARRIVAL_ORDER, DAY_KEY, LOCATIONS, PLAN, SIDES, Table, declare
+from daytally.sources.tables import ACTUALS, ARRIVAL_ORDER, DATE_ORDER, LOCATIONS, PLAN, SIDES, Table, declare
 from daytally.streaming.inbox import Inbox
 from daytally.streaming.ledger import Ledger
 
@@ -52,7 +52,7 @@ class Batch:
             for column, side in _SIDE_COLUMNS.items()
             for field, name in (("revenue", side.revenue), ("attendance", side.attendance))
         ]
-        return with_variances(completed.select(*DAY_KEY, *figures))
+        return with_variances(completed.select(*DATE_ORDER, *figures))
 
 
 Publisher = Callable[[Batch], None]
@@ -71,13 +71,13 @@ def record_arrivals(store: Store, messages: DataFrame) -> Batch:
         Footprint.of(messages).stored_rows(store, ARRIVALS).withColumns(recorded),
     )
     changed = (
-        stack(rows.select(*DAY_KEY, *_SIDE_COLUMNS) for rows in candidates)
-        .groupBy(DAY_KEY)
+        stack(rows.select(*DATE_ORDER, *_SIDE_COLUMNS) for rows in candidates)
+        .groupBy(DATE_ORDER)
         .agg(*(F.min(column).alias(column) for column in _SIDE_COLUMNS))
         .where("plan.is_new OR actuals.is_new")
     )
     batch = Batch(store, messages)
-    batch.arrivals.record(at_known_locations(changed, store.read(LOCATIONS)))
+    batch.arrivals.record(at_known_locations(changed, store.read(LOCATIONS)), arranged=not store.daily_folders)
     return batch
 
 

@@ -1,9 +1,10 @@
 """The folder that feeds arrive in, read as streams."""
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from itertools import pairwise
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +20,13 @@ class Inbox:
     """One subfolder per feed, to which a receiver adds Parquet files in the order that messages arrive.
 
     A stream over it processes what has arrived since its last run and then stops. With a ``poll_interval``
-    such as ``"5 minutes"`` it keeps running instead.
+    such as ``"5 minutes"`` it keeps running instead, until :meth:`stop` is called or any of the streams fails.
     """
 
     spark: SparkSession
     path: str
     poll_interval: str | None = None
+    _stopping: Event = field(default_factory=Event, init=False, repr=False)
 
     def stream(self, feed: Table) -> DataFrame:
         """A feed's messages as a stream with the declared schema."""
@@ -43,7 +45,19 @@ class Inbox:
         """Hand each micro-batch to ``on_batch``. A batch that it didn't finish is handed over again."""
         trigger = {"processingTime": self.poll_interval} if self.poll_interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).trigger(**trigger)
-        writer.foreachBatch(lambda batch, _batch_id: on_batch(batch)).start().awaitTermination()
+        try:
+            query = writer.foreachBatch(lambda batch, _batch_id: on_batch(batch)).start()
+            while not query.awaitTermination(1):
+                if self._stopping.is_set():
+                    query.stop()
+        finally:
+            # Streams that polled on beside a dead one would keep its failure from ever being noticed.
+            if self.poll_interval:
+                self.stop()
+
+    def stop(self) -> None:
+        """End all streams over this inbox. A batch that this cuts short is done by the next run."""
+        self._stopping.set()
 
     def replay(self, archive: Source, feeds: Sequence[Table], deliveries: int) -> Iterator[None]:
         """Deliver archived feeds again in the order they were received, pausing after each delivery.

@@ -63,6 +63,13 @@ def test_a_restart_reads_no_old_file_again(spark, store, inbox):
     assert (store.last_load(DAILY_ACTUALS), store.last_load(DAILY_FLASH)) == (1, 0)
 
 
+def test_one_failing_stream_ends_the_others_that_poll(spark, store, inbox):
+    inbox.deliver(ACTUALS_FEED, frame(spark, ACTUALS_FEED, [(1, "2026-08-02", "2026-08-01", 1, "1.00", 1)]))
+    with stopping_before(DAILY_ACTUALS):
+        ingest(store, Inbox(spark, inbox.path, poll_interval="1 second"))
+    assert not spark.streams.active
+
+
 def test_all_publishers_share_one_stream_and_publish_once(awkward, inbox):
     job = partial(follow_feeds, publishers=[*publishers.ALL, overdue.publish_overdue])
     stops = [stopping_after(ARRIVALS), stopping_before(overdue.NOTICE_EVENTS), stopping_before(publishers.ALERTS)]
