@@ -31,10 +31,10 @@ class Footprint:
     sparse_dates: Sequence[date] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, max_sparse_rows: int = MAX_SPARSE_ROWS) -> "Footprint":
+    def of(cls, rows: DataFrame) -> "Footprint":
         """Count a batch's rows per date, of which the calendar bounds the number."""
         counts = dict(rows.where(F.isnotnull("date")).groupBy("date").count().collect())
-        sparse = _sparse_dates(counts, max_sparse_rows)
+        sparse = _sparse_dates(counts)
         return cls(rows, sorted(counts.keys() - sparse), sorted(sparse))
 
     @property
@@ -54,10 +54,11 @@ class Footprint:
         return dense.unionByName(store.read(table, self.sparse_dates).join(F.broadcast(keys), DAY_KEY, "left_semi"))
 
 
-def _sparse_dates(counts: Mapping[date, int], max_rows: int) -> set[date]:
-    """The sparse dates, emptiest first, for as long as their rows together stay within ``max_rows``."""
+def _sparse_dates(counts: Mapping[date, int]) -> set[date]:
+    """The sparse dates, emptiest first, for as long as all their keys can be broadcast."""
     busiest = max(counts.values(), default=0)
     candidates = sorted((day for day in counts if counts[day] * SPARSE_RATIO <= busiest), key=counts.get)
-    sparse = {day for day, rows in zip(candidates, accumulate(map(counts.get, candidates))) if rows <= max_rows}
+    keys_so_far = accumulate(counts[day] for day in candidates)
+    sparse = {day for day, keys in zip(candidates, keys_so_far) if keys <= MAX_SPARSE_ROWS}
     # A stored date has about as many rows as the busiest one here. Sparing the shuffle a few isn't worth a step.
-    return sparse if len(sparse) * busiest > max_rows else set()
+    return sparse if len(sparse) * busiest > MAX_SPARSE_ROWS else set()

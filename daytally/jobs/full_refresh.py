@@ -11,6 +11,7 @@ from daytally.operators.constraints import apply_defaults, integrity_summary, re
 from daytally.operators.feeds import first_messages
 from daytally.operators.keys import first_per_key, stack
 from daytally.operators.numbering import assign_ids
+from daytally.operators.skew import lookup_join
 from daytally.session import run_together
 from daytally.sources.store import Store
 from daytally.sources.tables import (
@@ -22,6 +23,7 @@ from daytally.sources.tables import (
     MEMBERS,
     SIDES,
     STORED_TABLES,
+    Side,
     Source,
     Table,
 )
@@ -44,27 +46,16 @@ def full_refresh(store: Store, raw: Source) -> dict[str, int]:
 
     new_ids = locations.selectExpr("location_id", "id AS new_location_id")
     old_ids = locations.selectExpr("location_id AS id")
-
-    def load_children(table: Table, rows: DataFrame, order: list[str]) -> None:
-        adopted = rows.join(new_ids, "location_id").withColumn("location_id", F.col("new_location_id"))
-        columns = dict.fromkeys([*order, *(column for column in table.columns if column != "id")])
-        store.append(table, assign_ids(adopted.select(*columns), order), arranged=True)
-
-    def keep_rejects(source: Table, rejected: DataFrame) -> None:
-        store.replace(rejects_of(source), rejected.distinct())
-
     members = apply_defaults(raw.read(MEMBERS), MEMBER_DEFAULTS)
-    steps = [
+    run_together(
+        store.spark,
         partial(store.append, NEW_LOCATION_IDS, new_ids, arranged=True),
-        partial(load_children, MEMBERS, well_formed(members, MEMBERS).withColumnRenamed("id", "old"), ["old"]),
-        partial(keep_rejects, MEMBERS, rejected_rows(members, MEMBERS, old_ids)),
-        partial(keep_rejects, LOCATION_FEED, rejected_rows(register, LOCATIONS)),
-    ]
-    for side in SIDES:
-        messages = raw.read(side.feed)
-        steps.append(partial(load_children, side.table, first_messages(messages, side), DATE_ORDER))
-        steps.append(partial(keep_rejects, side.feed, rejected_rows(messages, side.table, old_ids)))
-    run_together(store.spark, *steps)
+        partial(_reload_members, store, members, new_ids),
+        *(partial(_reload_days, store, side, raw.read(side.feed), new_ids) for side in SIDES),
+        partial(_keep_rejects, store, LOCATION_FEED, register, LOCATIONS, None),
+        partial(_keep_rejects, store, MEMBERS, members, MEMBERS, old_ids),
+        *(partial(_keep_rejects, store, side.feed, raw.read(side.feed), side.table, old_ids) for side in SIDES),
+    )
     return _row_counts(store)
 
 
@@ -94,6 +85,25 @@ def _clear(store: Store) -> None:
         store.clear(table)
 
 
+def _reload_members(store: Store, members: DataFrame, new_ids: DataFrame) -> None:
+    known = lookup_join(well_formed(members, MEMBERS).withColumnRenamed("id", "old_id"), new_ids)
+    _append_renumbered(store, MEMBERS, known, ["old_id"])
+
+
+def _reload_days(store: Store, side: Side, messages: DataFrame, new_ids: DataFrame) -> None:
+    known = first_messages(messages, side).drop(*ARRIVAL_ORDER).join(new_ids, "location_id")
+    _append_renumbered(store, side.table, known, DATE_ORDER)
+
+
+def _append_renumbered(store: Store, table: Table, rows: DataFrame, order: list[str]) -> None:
+    adopted = rows.drop("location_id").withColumnRenamed("new_location_id", "location_id")
+    store.append(table, assign_ids(adopted, order), arranged=True)
+
+
+def _keep_rejects(store: Store, source: Table, rows: DataFrame, table: Table, locations: DataFrame | None) -> None:
+    store.replace(rejects_of(source), rejected_rows(rows, table, locations).distinct())
+
+
 def _row_counts(store: Store) -> dict[str, int]:
     sizes = run_together(store.spark, *(store.read(table).count for table in STORED_TABLES))
     counts = {table.name: size for table, size in zip(STORED_TABLES, sizes)}

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from daytally.functions.dates import days_late, report_deadline
 from daytally.functions.exact import DERIVED
 from daytally.operators.constraints import well_formed
-from daytally.operators.keys import at_known_locations, first_per_key, latest_per_key, new_rows
+from daytally.operators.keys import at_known_locations, first_per_key, latest_per_key, location_ids, new_rows
 from daytally.operators.reconcile import flag, with_variances
+from daytally.operators.skew import lookup_join
 from daytally.sources.tables import ACTUALS, ARRIVAL_ORDER, DATE_ORDER, DAY_KEY, PLAN, Side
 
 # Actuals are on time if they arrive no more than this many calendar days after their date.
@@ -29,8 +30,8 @@ def last_messages(messages: DataFrame, side: Side) -> DataFrame:
 
 
 def valid_messages(messages: DataFrame, side: Side, locations: DataFrame) -> DataFrame:
-    """Every valid message, repeats included. Adaptive execution splits a flooding sender's part of the join."""
-    return at_known_locations(well_formed(messages, side.table), locations)
+    """Every valid message, repeats included."""
+    return lookup_join(well_formed(messages, side.table), location_ids(locations))
 
 
 def valid_keys(messages: DataFrame, side: Side, locations: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daytally.operators.skew import lookup_join
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row that comes first by the ``order`` columns, in which only equal rows may tie."""
@@ -33,19 +35,16 @@ def location_ids(locations: DataFrame) -> DataFrame:
 
 
 def at_known_locations(rows: DataFrame, locations: DataFrame) -> DataFrame:
-    """The rows whose ``location_id`` is in ``locations``.
+    """The rows whose ``location_id`` is in ``locations``, for rows that are already reduced to a few per location.
 
     The chain can have any number of locations, so whether they are broadcast is left to Spark's size check.
     """
     return rows.join(location_ids(locations), "location_id", "left_semi")
 
 
-def with_is_known(rows: DataFrame, locations: DataFrame) -> DataFrame:
-    """Add ``is_known``, which says whether the row's ``location_id`` is in ``locations``.
-
-    Pass rows as they are scanned: adaptive execution can then split a flooding sender's part of the join.
-    """
-    marked = rows.join(location_ids(locations).withColumn("is_known", F.lit(True)), "location_id", "left")
+def with_is_known(messages: DataFrame, locations: DataFrame) -> DataFrame:
+    """Add ``is_known``, whether the ``location_id`` is in ``locations``, to rows that one sender may have flooded."""
+    marked = lookup_join(messages, location_ids(locations).withColumn("is_known", F.lit(True)), "left")
     return marked.withColumn("is_known", F.isnotnull("is_known"))
 
 

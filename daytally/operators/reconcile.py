@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from daytally.functions import variance
 from daytally.functions.dates import is_among
 from daytally.functions.variance import THRESHOLD, Threshold, anomaly_type, is_anomaly
-from daytally.operators.keys import at_known_locations, with_is_known
+from daytally.operators.keys import at_known_locations
 from daytally.operators.numbering import ready_to_sort
 from daytally.sources.tables import DAILY_ACTUALS, DAILY_FLASH, DAY_KEY, LOCATIONS, Source
 
@@ -92,12 +92,12 @@ def unmatched_rows(plan: DataFrame, actuals: DataFrame, locations: DataFrame) ->
         .agg(*(F.max(revenue).alias(revenue) for revenue in ("projected_revenue", "actual_revenue")))
     )
     reason = (
-        F.when(~F.col("is_known"), "unknown_location")
+        F.when(F.isnull("id"), "unknown_location")
         .when(F.isnull("actual_revenue"), "no_actual")
         .when(F.isnull("projected_revenue"), "no_projection")
     )
     return (
-        with_is_known(keys, locations)
+        keys.join(locations, F.col("location_id") == F.col("id"), "left")
         .select("date", "location_id", reason.alias("reason"), "projected_revenue", "actual_revenue")
         .where(F.isnotnull("reason"))
     )

@@ -1,37 +1,69 @@
-"""Spreading the steps that turn each row into many.
+"""Spreading work that Spark would leave to a single task.
 
-Spark sizes its tasks by their input. It can't see that a few bytes of baselines or rates are about to be
-multiplied by all the days they cover, and would leave that work to a single task.
+Spark sizes and splits tasks by their bytes. It can't see that a few bytes of rates are about to be multiplied
+by all the days they cover, nor that a billion copies of one message have been compressed to almost nothing.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A location with more rows than this is split. Beyond the largest thousand, none can hold over 0.1% of all rows.
-ROWS_PER_SHARD = 1_000
+from daytally.functions.exact import array_literal
+
+# The most rows of a lookup table that are broadcast. Its rows are one or two ids wide.
+MAX_BROADCAST_ROWS = 1_000_000
+# A location with more rows to look up than this is split.
+LOOKUPS_PER_SHARD = 1_000_000
+# Beyond the largest thousand locations, none can hold more than 0.1% of all rows.
 MAX_SPLIT_LOCATIONS = 1_000
+# Shards are hashed to tasks, so it takes several per task to keep all of them busy.
+MAX_SHARDS_PER_TASK = 16
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Deal rows to all tasks by a key. Naming their number keeps Spark from merging them again for being small."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+    return rows.repartition(_tasks(rows), *key)
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+    """Join rows, of which one location may hold any share, to a table with one row per ``location_id``."""
+    if lookup.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), "location_id", how)
+    return salted_join(rows, lookup, LOOKUPS_PER_SHARD, how)
 
 
-def salted_join(rows: DataFrame, days: DataFrame, row_id: str, rows_per_shard: int = ROWS_PER_SHARD) -> DataFrame:
-    """The inner join of ``rows`` and ``days`` on ``location_id``, with crowded locations spread over many tasks.
+def salted_join(rows: DataFrame, partners: DataFrame, rows_per_shard: int, how: str = "inner") -> DataFrame:
+    """An inner or left join on ``location_id`` that spreads the locations with many ``rows`` over many tasks.
 
-    A crowded location's rows are dealt into shards by their unique ``row_id``, and its days are repeated
-    once per shard. Every other location is one shard, so nothing else is repeated.
+    A crowded location's rows are dealt into shards, and its ``partners`` are repeated once per shard.
+    Every other location is one shard, so nothing else is repeated.
     """
-    counts = rows.where(F.isnotnull("location_id")).groupBy("location_id").count()
-    crowded = counts.where(F.col("count") > rows_per_shard).orderBy(F.desc("count")).take(MAX_SPLIT_LOCATIONS)
-    if not crowded:
-        return days.join(rows, "location_id")
-
-    ids, sizes = zip(*crowded)
-    size = F.map_from_arrays(F.lit(list(ids)).cast("array<bigint>"), F.lit(list(sizes)))[F.col("location_id")]
-    shards = F.when(F.col("location_id").isin(*ids), F.ceil(size / rows_per_shard)).otherwise(1)
-    dealt = rows.withColumn("_shard", F.pmod(F.xxhash64(row_id), shards))
-    repeated = days.withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+    shards = _shard_count(rows, rows_per_shard)
+    if shards is None:
+        return rows.join(partners, "location_id", how)
+    # Copies differ only in where they were read. Unlike a random number, that is the same when a task runs again.
+    dealt = rows.withColumn("_shard", F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), shards))
+    repeated = partners.withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
     key = ["location_id", "_shard"]
-    return spread(repeated, *key).join(spread(dealt, *key), key).drop("_shard")
+    return spread(dealt, *key).join(spread(repeated, *key), key, how).drop("_shard")
+
+
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _shard_count(rows: DataFrame, rows_per_shard: int) -> Column | None:
+    """The number of shards for a row's ``location_id``, null included; None if one is enough for all."""
+    sizes = rows.groupBy("location_id").count().where(F.col("count") > rows_per_shard)
+    most = MAX_SHARDS_PER_TASK * _tasks(rows)
+    shards = {
+        location_id: min(math.ceil(size / rows_per_shard), most)
+        for location_id, size in sizes.orderBy(F.desc("count")).take(MAX_SPLIT_LOCATIONS)
+    }
+    if not shards:
+        return None
+    location, for_null = F.col("location_id"), shards.pop(None, 1)
+    by_id = F.map_from_arrays(array_literal(list(shards), "bigint"), array_literal(list(shards.values()), "bigint"))
+    # Spark searches a map entry by entry but hashes a list of values, so that test comes first.
+    return F.when(location.isNull(), for_null).when(location.isin(list(shards)), by_id[location]).otherwise(1)

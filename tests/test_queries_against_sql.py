@@ -2,15 +2,40 @@
 
 import pytest
 
+from daytally.jobs import footprint
+from daytally.operators import scenarios, skew
 from daytally.plans.catalog import all_queries
 from daytally.plans.common import expected_sql
 from tests.comparing import assert_matches_sql
 
 STATED = {name: query for name, query in all_queries().items() if expected_sql(query)}
 
+# These take another way once a table is too large to broadcast, a location is crowded or old dates are sparse.
+SIZE_DEPENDENT = [
+    "apply_scenario",
+    "scenario_impact",
+    "constraint_violations",
+    "full_refresh",
+    "daily_close_catch_up",
+    "restate_actuals",
+    "refresh_variance_table",
+    "stream_variance",
+    "stream_feed_health",
+]
+
 
 @pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
 def test_query_matches_its_sql(spark, request, tables, name):
     data_dir = request.getfixturevalue(tables)
     assert_matches_sql(STATED[name](spark, data_dir), expected_sql(STATED[name]), data_dir)
+
+
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+def test_query_matches_its_sql_on_the_way_for_large_tables(spark, awkward_dir, settings, monkeypatch, name):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(skew, "LOOKUPS_PER_SHARD", 10)
+    monkeypatch.setattr(scenarios, "RATES_PER_SHARD", 5)
+    monkeypatch.setattr(footprint, "MAX_SPARSE_ROWS", 20)
+    assert_matches_sql(STATED[name](spark, awkward_dir), expected_sql(STATED[name]), awkward_dir)

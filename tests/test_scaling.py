@@ -8,19 +8,12 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import functions as F
 
-from daytally.jobs.footprint import Footprint
-from daytally.operators import constraints, feeds, members, skew
+from daytally.jobs import footprint
+from daytally.operators import feeds, skew
+from daytally.operators.keys import with_is_known
 from daytally.operators.reconcile import pairs_of
 from daytally.plans import anomalies, dashboard, planning, reconciliation, trends
-from daytally.sources.tables import (
-    ACTUALS,
-    ACTUALS_FEED,
-    DAILY_ACTUALS,
-    DAILY_FLASH,
-    LOCATIONS,
-    MEMBER_FEED,
-    SCENARIO_RATES,
-)
+from daytally.sources.tables import ACTUALS, ACTUALS_FEED, DAILY_ACTUALS, DAILY_FLASH, SCENARIO_RATES
 from tests.building import day, frame, rows_of, sorted_rows
 
 
@@ -29,19 +22,6 @@ def as_on_a_cluster(settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"})
 
 
-@pytest.fixture
-def small_partitions(settings):
-    """Makes a few kilobytes count as a large partition."""
-    settings(
-        {
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
-            "spark.sql.shuffle.partitions": "64",
-        }
-    )
-
-
 def plan_of(rows):
     with redirect_stdout(io.StringIO()) as text:
         rows.explain()
@@ -58,11 +38,16 @@ def largest_task_share(rows):
     return max(sizes.values()) / sizes.total()
 
 
-def flooded(spark, feed, **content):
-    """A feed over 3,000 locations, of which location 0 sends a third of all messages."""
-    columns = {"feed_id": "id", "received_at": "timestamp_seconds(id)", "location_id": "if(id % 3 = 0, 0, id % 3000)"}
-    messages = spark.range(30_000, numPartitions=8)
-    return feed.conform(messages.withColumns({name: F.expr(sql) for name, sql in {**columns, **content}.items()}))
+def flooded_feed(spark, location_id):
+    """Actuals of 3,000 locations, in which a third of all rows are copies of one message from this location."""
+    return spark.range(30_000, numPartitions=32).selectExpr(
+        "if(id % 3 = 0, 0, id) AS feed_id",
+        "timestamp_seconds(feed_id) AS received_at",
+        "DATE'2026-07-20' AS date",
+        f"if(feed_id = 0, {location_id}, id % 3000) AS location_id",
+        "CAST(feed_id AS decimal(14,2)) AS actual_revenue",
+        "1 AS actual_attendance",
+    )
 
 
 @pytest.mark.parametrize(
@@ -102,25 +87,28 @@ def test_the_reconciliation_is_hashed_only_where_it_fits(golden, settings):
 
 
 def test_a_flood_of_resends_is_reduced_before_the_shuffle(spark):
-    messages = flooded(spark, ACTUALS_FEED, date="DATE'2026-07-20'", actual_revenue="id", actual_attendance="1")
-    above, below = plan_of(feeds.first_messages(messages, ACTUALS)).split("Exchange")
+    above, below = plan_of(feeds.first_messages(flooded_feed(spark, 0), ACTUALS)).split("Exchange")
     assert "partial_min" in below and "Window" not in above
 
 
-def test_the_location_lookup_of_a_flooding_sender_is_split(spark, folder_of, small_partitions):
-    locations = folder_of({LOCATIONS: [(number, "Club", "Port") for number in range(2_990)]}).read(LOCATIONS)
-    messages = flooded(spark, ACTUALS_FEED, date="DATE'2026-07-20'", actual_revenue="id", actual_attendance="1")
-    sign_ups = flooded(spark, MEMBER_FEED, payload="'{}'")
-    assert "skew=true" in executed_plan_of(constraints.rejected_rows(messages, DAILY_ACTUALS, locations).distinct())
-    assert "skew=true" in executed_plan_of(members.parse_sign_ups(sign_ups, locations))
+@pytest.mark.parametrize("sender", ["0", "-1", "NULL"])
+def test_the_location_lookup_of_a_flood_of_copies_is_split(spark, monkeypatch, sender):
+    messages, locations = flooded_feed(spark, sender), spark.range(2_990)
+    broadcast = sorted_rows(with_is_known(messages, locations))
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 2_000)
+    monkeypatch.setattr(skew, "LOOKUPS_PER_SHARD", 100)
+    shuffled = with_is_known(messages, locations)
+    assert "Broadcast" not in plan_of(shuffled)
+    assert largest_task_share(shuffled) < 0.25
+    assert sorted_rows(shuffled) == broadcast
 
 
 def test_a_location_with_most_of_the_rates_is_spread_and_loses_no_row(spark):
     plan = frame(spark, DAILY_FLASH, [(0, day(n), location, 1, 1) for location in (1, 2, 2**40) for n in range(5)])
     owners = [2**40] * 900 + [1] * 30 + [2, 3, None]
     rates = frame(spark, SCENARIO_RATES, [(n, "storm", owner, None, None, 0, 0) for n, owner in enumerate(owners)])
-    joined = skew.salted_join(rates, plan, "rate_id", rows_per_shard=10)
-    assert sorted_rows(joined) == sorted_rows(plan.join(rates, "location_id"))
+    joined = skew.salted_join(rates, plan, rows_per_shard=10)
+    assert sorted_rows(joined) == sorted_rows(rates.join(plan, "location_id"))
     assert largest_task_share(joined) < 0.3
 
 
@@ -128,12 +116,13 @@ def test_one_small_file_of_baselines_is_expanded_by_all_tasks(spark, medium_dir)
     assert largest_task_share(planning.project_trend(spark, medium_dir)) < 0.3
 
 
-def test_late_rows_fetch_only_their_own_stored_keys(spark, store):
+def test_late_rows_fetch_only_their_own_stored_keys(spark, store, monkeypatch):
     keys = [("2026-07-22", 1)] * 8 + [("2026-07-21", 2), ("2026-07-21", 9), ("2026-07-20", 3), (None, 1)]
     messages = frame(spark, ACTUALS_FEED, [(n, "2026-07-23", *key, 1, 1) for n, key in enumerate(keys)])
 
     def fetched_ids(max_sparse_rows):
-        stored = Footprint.of(messages, max_sparse_rows).stored_rows(store, DAILY_ACTUALS)
+        monkeypatch.setattr(footprint, "MAX_SPARSE_ROWS", max_sparse_rows)
+        stored = footprint.Footprint.of(messages).stored_rows(store, DAILY_ACTUALS)
         return [row_id for (row_id,) in sorted_rows(stored, "id")]
 
     assert fetched_ids(3) == [3, 5, 7, 8]
