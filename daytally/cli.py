@@ -113,15 +113,9 @@ def backfill_sheets(spark: SparkSession, args: argparse.Namespace) -> None:
     loading.backfill_from_sheets(_store(spark, args))
 
 
-def rebuild_variance(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write the variance table from the whole stored history."""
-    variance_table.rebuild(_store(spark, args))
-
-
 def update_variance(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load both daily feeds and add the pairs they complete to the variance table, labelled with the date."""
-    messages = {side: Folder(spark, args.input).read(side.feed) for side in tables.SIDES}
-    variance_table.apply_load(_store(spark, args), messages, args.date)
+    """Build the variance table, or add the pairs completed since its last update under the given date."""
+    variance_table.update(_store(spark, args), args.date)
 
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -193,8 +187,7 @@ COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], tuple[str, ..
     load_members: (*_STORE, "--input"),
     load_sheets: (*_STORE, "--input"),
     backfill_sheets: _STORE,
-    rebuild_variance: _STORE,
-    update_variance: (*_STORE, "--input", "--date"),
+    update_variance: (*_STORE, "--date"),
     publish: _STORE,
     train: (*_STORE, "--date"),
     stream_load: (*_STORE, "--inbox", "--every"),

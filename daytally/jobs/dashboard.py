@@ -48,7 +48,7 @@ def refresh_dashboard(store: Store, pairs: DataFrame, threshold: Threshold = THR
         store.spark,
         lambda: _publish_summaries(store, reports.kpis_by_name(pairs, threshold)),
         # Each file of the trend keeps to some of the locations, which is how the dashboard filters it.
-        lambda: store.replace(TREND, reports.revenue_trend(pairs, "location_name"), arranged=True),
+        lambda: store.replace(TREND, reports.revenue_trend(pairs, "location_name"), arranged=not store.daily_folders),
         lambda: store.replace(ANOMALIES, flag(pairs, threshold)),
     )[0]
 

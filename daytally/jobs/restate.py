@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daytally.jobs import variance_table
 from daytally.jobs.footprint import Footprint
 from daytally.jobs.loading import append_with_ids, insert_if_absent
 from daytally.jobs.outputs import RESTATEMENTS
@@ -18,9 +19,10 @@ INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 def restate_actuals(store: Store, messages: DataFrame) -> DataFrame:
     """Upsert each key's last valid message, and return the changes with their ``action``.
 
-    Updated rows keep their id. Their old and new figures go to ``restatements`` first, so that no change
-    is ever unrecorded. Only dates with an update are rewritten; new keys are simply appended. Reports
-    that were written from the old figures stay until their dates are closed again.
+    Updated rows keep their id. Their old and new figures go to ``restatements`` and the variance table
+    first, so that a run which stops midway finds the same updates again. Only dates with an update are
+    rewritten; new keys are simply appended. Reports that were written from the old figures stay until
+    their dates are closed again.
     """
     previous = {"actual_revenue": "previous_revenue", "actual_attendance": "previous_attendance"}
     stored = Footprint.of(messages).stored_rows(store, DAILY_ACTUALS).withColumnsRenamed(previous)
@@ -35,6 +37,8 @@ def restate_actuals(store: Store, messages: DataFrame) -> DataFrame:
     updates = changes.where(~is_new)
     if dates := distinct_dates(updates):
         insert_if_absent(store, RESTATEMENTS, updates, ["feed_id"], dates)
+        if variance_table.is_kept(store):
+            variance_table.apply_corrections(store, updates, dates)
         untouched = new_rows(store.read(DAILY_ACTUALS, dates), updates, ["id"])
         store.replace_dates(DAILY_ACTUALS, untouched.unionByName(DAILY_ACTUALS.conform(updates)))
     append_with_ids(store, DAILY_ACTUALS, changes.where(is_new).drop("id"))

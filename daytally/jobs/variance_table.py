@@ -1,4 +1,8 @@
-"""A stored variance table that follows the loads without being computed again."""
+"""A stored variance table that follows the daily tables without being computed again.
+
+Its progress is the last load of each daily table that it accounts for, so it catches up with whatever job
+has added rows since, and an update that is repeated adds nothing.
+"""
 
 from collections.abc import Mapping
 from datetime import date
@@ -8,34 +12,59 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.functions.dates import date_literal
+from daytally.functions.variance import revenue_variance_pct
 from daytally.jobs.footprint import Footprint
 from daytally.jobs.loading import load_daily_rows
 from daytally.jobs.outputs import VARIANCE_TABLE
 from daytally.operators.keys import new_rows, stack
 from daytally.operators.reconcile import pairs_of, reconcile
 from daytally.session import run_together
-from daytally.sources.store import Store
-from daytally.sources.tables import DAILY_ACTUALS, DAILY_FLASH, DAY_KEY, LOCATIONS, Side
+from daytally.sources.store import Dates, Progress, Store
+from daytally.sources.tables import DAILY_ACTUALS, DAILY_FLASH, DAY_KEY, LOCATIONS, SIDES, Side
 
 
 def rebuild(store: Store) -> None:
-    """Write the variance table from the whole stored history: at the start, and after a restatement."""
-    store.replace(VARIANCE_TABLE, pairs_of(store).withColumn("added_in", F.lit(None)))
+    """Write the variance table from the whole stored history."""
+    progress = _last_loads(store)
+    store.replace(VARIANCE_TABLE, pairs_of(store).withColumn("added_in", F.lit(None)), progress=progress)
 
 
-def apply_load(store: Store, messages: Mapping[Side, DataFrame], label: date) -> None:
-    """Store one load of messages and add the pairs it completes, with ``label`` as their ``added_in``.
+def is_kept(store: Store) -> bool:
+    """Whether the store has a variance table to keep current."""
+    return bool(store.progress(VARIANCE_TABLE))
+
 
-    Stored figures never change in a load, so neither do stored pairs, and appending the missing ones is
-    enough. Only the dates that the messages name are read, however old they are.
+def update(store: Store, label: date) -> None:
+    """Add the pairs that were completed since the last update, with ``label`` as their ``added_in``.
+
+    Loads never change stored figures, so appending the missing pairs is enough. Only the dates of new rows
+    are read, however old they are. A store without the table gets it built instead.
     """
-    footprint, *_ = run_together(
-        store.spark,
-        partial(Footprint.of, stack(rows.select(DAY_KEY) for rows in messages.values())),
-        *(partial(load_daily_rows, store, side, rows) for side, rows in messages.items()),
-    )
-    plan, actuals, known = (
-        footprint.stored_rows(store, table) for table in (DAILY_FLASH, DAILY_ACTUALS, VARIANCE_TABLE)
-    )
+    seen, progress = store.progress(VARIANCE_TABLE), _last_loads(store)
+    if not seen:
+        rebuild(store)
+        return
+    added = Footprint.of(stack(store.read_after(side.table, seen[side.table.name]).select(DAY_KEY) for side in SIDES))
+    plan, actuals, known = (added.stored_rows(store, table) for table in (DAILY_FLASH, DAILY_ACTUALS, VARIANCE_TABLE))
     completed = new_rows(reconcile(plan, actuals, store.read(LOCATIONS)), known, DAY_KEY)
-    store.append(VARIANCE_TABLE, completed.withColumn("added_in", date_literal(label)))
+    labelled = completed.withColumn("added_in", date_literal(label))
+    store.append(VARIANCE_TABLE, labelled, arranged=not store.daily_folders, progress=progress)
+
+
+def apply_load(store: Store, messages: Mapping[Side, DataFrame], label: date) -> None:
+    """Store one load of messages and :func:`update` the variance table."""
+    run_together(store.spark, *(partial(load_daily_rows, store, side, rows) for side, rows in messages.items()))
+    update(store, label)
+
+
+def apply_corrections(store: Store, actuals: DataFrame, dates: Dates) -> None:
+    """Rewrite the pairs of ``dates`` with the revenue of corrected actuals, which must all lie on those dates."""
+    corrections = actuals.select(*DAY_KEY, F.col("actual_revenue").alias("corrected_revenue"))
+    revenue = F.coalesce("corrected_revenue", "actual_revenue")
+    pct = revenue_variance_pct(F.col("projected_revenue"), revenue)
+    pairs = store.read(VARIANCE_TABLE, dates).join(corrections, DAY_KEY, "left")
+    store.replace_dates(VARIANCE_TABLE, pairs.withColumns({"actual_revenue": revenue, "revenue_variance_pct": pct}))
+
+
+def _last_loads(store: Store) -> Progress:
+    return {side.table.name: store.last_load(side.table) for side in SIDES}

@@ -114,7 +114,7 @@ def refresh_variance_table(spark: SparkSession, data_dir: str, store_root: str |
     """Build the variance table, keep it current through one load per month of receipt, and return it."""
     store, data = open_store(spark, data_dir, store_root), open_folder(spark, data_dir)
     feeds = {side: data.read(side.feed) for side in SIDES}
-    if not store.last_load(VARIANCE_TABLE):
+    if not variance_table.is_kept(store):
         variance_table.rebuild(store)
     months = stack(feed.select(month_start(utc_date("received_at")).alias("date")) for feed in feeds.values())
     for month in distinct_dates(months):

@@ -34,9 +34,9 @@ def test_onboard_backfill_keep_the_variance_table_and_compact(spark, small_dir,
     store, feeds = ["--store", root], ["--input", small_dir]
     for command in ("import-tables", "onboard", "load-sheets"):
         main([command, *store, *feeds])
-    for command in ("backfill-sheets", "rebuild-variance"):
-        main([command, *store])
-    main(["update-variance", *store, *feeds, "--date", "2027-01-05"])
+    main(["update-variance", *store, "--date", "2026-07-20"])
+    main(["backfill-sheets", *store])
+    main(["update-variance", *store, "--date", "2026-07-21"])
     main(["compact", *store])
     assert "variance_table/load=3/mode=append" in capsys.readouterr().out
 

@@ -101,6 +101,18 @@ def test_the_variance_table_equals_a_recomputation_after_a_stop_and_a_repeat(spa
     assert sorted_rows(table.where("load > 1"), "location_id", "added_in") == [(2, "2026-08-01"), (3, "2026-08-01")]
 
 
+def test_the_variance_table_follows_a_restatement_that_was_stopped(spark, store):
+    corrections = [(1, "2026-08-01", "2026-07-20", 2, "990.00", 90), (2, "2026-08-01", "2026-07-22", 2, "5.00", 1)]
+    variance_table.rebuild(store)
+    with stopping_before(DAILY_ACTUALS):
+        restate.restate_actuals(store, frame(spark, ACTUALS_FEED, corrections))
+    restate.restate_actuals(store, frame(spark, ACTUALS_FEED, corrections))
+    variance_table.update(store, date(2026, 8, 1))
+
+    columns = list(VARIANCE_TABLE.columns)[:-1]
+    assert sorted_rows(store.read(VARIANCE_TABLE), *columns) == sorted_rows(pairs_of(store), *columns)
+
+
 def test_onboarding_ignores_renames_and_bad_entries(spark, store):
     register = [
         (1, "2026-08-01", 1, "Renamed", "Port"),
