@@ -16,13 +16,12 @@ from daytally.jobs import daily_close, dashboard, full_refresh, loading, restate
 from daytally.operators import views
 from daytally.operators.reconcile import pairs_of
 from daytally.plans.catalog import all_queries
-from daytally.session import build_session, run_together
+from daytally.session import build_session
 from daytally.sources import tables
 from daytally.sources.database import Database
 from daytally.sources.folder import Folder
 from daytally.sources.store import Store
-from daytally.streaming import health, ingest, overdue, projections, publishers
-from daytally.streaming.arrivals import follow_feeds
+from daytally.streaming import ingest, watch
 from daytally.streaming.inbox import Inbox
 
 log = logging.getLogger(__name__)
@@ -37,6 +36,7 @@ OPTIONS = {
     "--input": {"required": True, "help": "a folder with the input tables, each as NAME.parquet"},
     "--inbox": {"required": True, "help": "a folder with one subfolder of arriving files per feed"},
     "--every": {"help": "keep running and look for new files this often, such as '5 minutes'"},
+    "--parts": {"type": int, "default": 1, "help": "the number of batches to cut the archive's time span into"},
     "--date": {"required": True, "type": date.fromisoformat, "help": "the date, as YYYY-MM-DD"},
     "--as-of": {"action": "store_true", "help": "grow only from projections before the date"},
     "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a named parameter"},
@@ -139,13 +139,14 @@ def stream_load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def stream_watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the live variances, alerts, figures, statuses, notices and feed health current from the inbox."""
-    store, inbox = _store(spark, args), Inbox(spark, args.inbox, args.every)
-    run_together(
-        spark,
-        lambda: follow_feeds(store, inbox, [*publishers.ALL, overdue.publish_overdue]),
-        lambda: projections.follow_projections(store, inbox),
-        lambda: health.follow_health(store, inbox),
-    )
+    watch.watch(_store(spark, args), Inbox(spark, args.inbox, args.every))
+
+
+def stream_replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Give the live tables their past, by passing a folder's archived feeds through the inbox in parts."""
+    store, inbox = _store(spark, args), Inbox(spark, args.inbox)
+    for _ in inbox.replay(Folder(spark, args.input), [side.feed for side in tables.SIDES], args.parts):
+        watch.watch(store, inbox)
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -192,6 +193,7 @@ COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], tuple[str, ..
     train: (*_STORE, "--date"),
     stream_load: (*_STORE, "--inbox", "--every"),
     stream_watch: (*_STORE, "--inbox", "--every"),
+    stream_replay: (*_STORE, "--inbox", "--input", "--parts"),
     compact: _STORE,
     sql: ("statement", *_STORE, "--set", "--output"),
     query: ("name", "--input", "--set", "--output"),

@@ -26,6 +26,7 @@ CITY_PRIOR = 3
 # The standard deviation of a bell curve per unit of its median absolute deviation.
 _BELL_RATIO = 1.4826
 _MAX_CORRELATION = 0.9
+_MILLIONTHS = 1_000_000
 
 
 def unusual_day_scores(pairs: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def unusual_day_scores(pairs: DataFrame) -> DataFrame:
     cities = materialize(days.groupBy("city", "date").agg(F.count("*").alias("in_city"), *totals), "cities")
 
     others = F.col("in_city") - 1 + CITY_PRIOR
-    effects = {name: (F.col(f"city_{name}") - share).cast("double") / others for name, share in shares.items()}
+    effects = {name: (F.col(f"city_{name}") - share) / _MILLIONTHS / others for name, share in shares.items()}
     z_scores = [((F.col(name) - effects[name]) / F.col(f"{name}_spread")).alias(f"{name}_z") for name in MEASURES]
     scored = days.join(cities, ["city", "date"]).select(
         "date",
@@ -82,8 +83,8 @@ def _signed_log(figure: str) -> Column:
 
 
 def _city_share(measure: str) -> Column:
-    """A location's capped contribution to its city's day, as a decimal so that sums don't depend on order."""
-    return clamp(F.col(measure), CITY_CAP).cast("decimal(7,6)")
+    """A location's capped contribution to its city's day, in whole millionths so that sums don't depend on order."""
+    return F.rint(clamp(F.col(measure), CITY_CAP) * _MILLIONTHS).cast("bigint")
 
 
 def _correlation() -> Column:

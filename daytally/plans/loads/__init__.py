@@ -2,6 +2,8 @@
 
 import logging
 from collections.abc import Mapping
+from contextlib import suppress
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
@@ -39,6 +41,7 @@ from daytally.sources.tables import (
     SIDES,
     STORED_TABLES,
     Side,
+    Table,
 )
 
 log = logging.getLogger(__name__)
@@ -64,13 +67,14 @@ def daily_close(
 def daily_close_restart(
     spark: SparkSession, data_dir: str, run_date: date = RESTART_DATE, store_root: str | None = None
 ) -> DataFrame:
-    """Rehearse a recovery: stop the daily job after its plan write, then run it again from the start.
+    """Rehearse a recovery: let the daily job fail between its two writes, then run it again from the start.
 
     Returns the date's stored rows with the ``attempt`` that wrote each, 0 for those stored before.
     """
     feeds, store = open_folder(spark, data_dir), open_store(spark, data_dir, store_root)
     before = {side: store.last_load(side.table) for side in SIDES}
-    closing.load_date(store, feeds, PLAN, run_date)
+    with suppress(ConnectionError):
+        closing.close_date(store, _ActualsOutage(feeds), run_date)
     stopped = {side: store.last_load(side.table) for side in SIDES}
     _close_or_log(open_store(spark, data_dir, store.root), feeds, run_date)
 
@@ -181,6 +185,18 @@ def database_round_trip(spark: SparkSession, data_dir: str, url: str | None = No
     return database.read(DAILY_ACTUALS)
 
 
+@dataclass(frozen=True)
+class _ActualsOutage:
+    """The feeds while the actuals can't be reached, which stops the daily job with only the plan written."""
+
+    feeds: Folder
+
+    def read(self, table: Table) -> DataFrame:
+        if table is ACTUALS.feed:
+            raise ConnectionError("The actuals feed can't be reached.")
+        return self.feeds.read(table)
+
+
 def _added_rows(store: Store, loads: Mapping[Side, int]) -> DataFrame:
     return stack(side.stackable(store.read_load(side.table, number)).drop("id") for side, number in loads.items())
 

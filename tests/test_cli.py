@@ -54,13 +54,18 @@ def test_a_store_moves_through_a_database(spark, golden, tmp_path, monkeypatch):
         assert sorted_rows(Store(spark, str(tmp_path / "new")).read(table)) == sorted_rows(golden.read(table))
 
 
-def test_watching_an_inbox_raises_alerts(spark, golden, tmp_path):
+def test_watching_an_inbox_raises_alerts_also_against_a_replayed_plan(spark, golden, folder_of, tmp_path):
     inbox, root = Inbox(spark, str(tmp_path / "inbox")), str(tmp_path / "store")
-    for feed, revenue in ((FLASH_FEED, "100.00"), (ACTUALS_FEED, "130.00")):
-        inbox.deliver(feed, frame(spark, feed, [(1, "2026-08-02", "2026-08-01", 2, revenue, 1)]))
+    archive = folder_of({FLASH_FEED: [(0, "2026-07-31", "2026-08-01", 1, "100.00", 1)]})
     main(["import-tables", "--store", root, "--input", golden.path])
+    main(["stream-replay", "--store", root, "--inbox", inbox.path, "--input", archive.path])
+    for feed, location, revenue in ((FLASH_FEED, 2, "100.00"), (ACTUALS_FEED, 2, "130.00"), (ACTUALS_FEED, 1, "50.00")):
+        inbox.deliver(feed, frame(spark, feed, [(location, "2026-08-02", "2026-08-01", location, revenue, 1)]))
     main(["stream-watch", "--store", root, "--inbox", inbox.path])
-    assert rows_of(Store(spark, root).read(ALERTS), "message") == [("Harbor Club: 30.00% (over_projection)",)]
+    assert sorted_rows(Store(spark, root).read(ALERTS), "message") == [
+        ("Harbor Club: 30.00% (over_projection)",),
+        ("North Club: -50.00% (under_projection)",),
+    ]
 
 
 def test_a_ready_made_query_takes_typed_parameters(golden: Folder, capsys):
