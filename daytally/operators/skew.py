@@ -46,7 +46,7 @@ def salted_join(rows: DataFrame, partners: DataFrame, rows_per_shard: int, how:
     dealt = rows.withColumn("_shard", F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), shards))
     repeated = partners.withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
     key = ["location_id", "_shard"]
-    return spread(dealt, *key).join(spread(repeated, *key), key, how).drop("_shard")
+    return spread(dealt, *key).join(spread(repeated, *key).hint("merge"), key, how).drop("_shard")
 
 
 def _tasks(rows: DataFrame) -> int:

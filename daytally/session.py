@@ -14,8 +14,9 @@ from pyspark.sql import SparkSession
 # For a session that the library starts itself.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    # A job plans many similar queries, so keep their compiled code and don't trace each column's call site.
+    # A job plans many similar queries. Keep their compiled code, share it with streams and trace no call sites.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Unlike Spark's default type for instants, this one has statistics that scans can skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -35,10 +36,13 @@ PLANNER_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
-# Spark hashes a join's side instead of sorting both if it measures every partition to be below this setting,
-# which halves the cost of the reconciliation. Hashed rows take up to a dozen times their shuffled size.
+# Spark hashes one side of a join instead of sorting both, which halves the cost of the reconciliation, if it
+# measures every partition to be within this limit and doesn't aim for larger partitions itself.
 HASH_JOIN_LIMIT = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
-HEAP_PER_HASHED_BYTE = 32
+PARTITION_TARGET = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+# Narrow rows take up to 32 times their shuffled size once hashed, and may fill a third of a task's heap.
+HEAP_PER_HASHED_BYTE = 96
+SMALLEST_TARGET, LARGEST_TARGET = 16 * 2**20, 64 * 2**20
 
 
 def build_session(app_name: str = "daytally", overrides: Mapping[str, str] | None = None) -> SparkSession:
@@ -49,8 +53,7 @@ def build_session(app_name: str = "daytally", overrides: Mapping[str, str] | Non
 
 def tune(spark: SparkSession) -> SparkSession:
     """Give a session the recommended planner settings, except for those that its owner has chosen."""
-    recommended = {**PLANNER_SETTINGS, HASH_JOIN_LIMIT: str(_heap_per_task(spark) // HEAP_PER_HASHED_BYTE)}
-    for key, value in recommended.items():
+    for key, value in {**PLANNER_SETTINGS, **_hash_join_settings(spark)}.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
@@ -72,6 +75,13 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     return [step.result() for step in running]
 
 
+def _hash_join_settings(spark: SparkSession) -> dict[str, str]:
+    limit = _heap_per_task(spark) // HEAP_PER_HASHED_BYTE
+    if limit < SMALLEST_TARGET:
+        return {}
+    return {HASH_JOIN_LIMIT: str(limit), PARTITION_TARGET: str(min(limit, LARGEST_TARGET))}
+
+
 def _heap_per_task(spark: SparkSession) -> int:
     """The bytes of heap that a task can count on. In doubt, one executor is taken to run all tasks."""
     all_cores = spark.sparkContext.defaultParallelism

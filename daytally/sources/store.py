@@ -6,7 +6,7 @@ Every write is an ordinary Spark write into a new, numbered folder, called a loa
 
 A load counts only once its ``_FINISHED`` marker exists. So a job that dies leaves its table as it was,
 readers never see half a write, and a table can be rewritten from a scan of itself. No file is ever changed
-or deleted. A table takes one writer at a time.
+or deleted. A table takes one writer at a time: a write that finds itself overtaken fails instead of counting.
 """
 
 import json
@@ -172,7 +172,7 @@ class Store:
         return rows.drop("mode")
 
     def _write(self, table: Table, rows: DataFrame, mode: str, arranged: bool, progress: Progress | None) -> int:
-        load = self._next_load(table, mode)
+        previous, load = self.last_load(table), self._next_load(table, mode)
         rows = table.conform(rows)
         if "date" in table.columns:
             # A rebalance merges small dates into one task and splits a large date over many.
@@ -181,6 +181,8 @@ class Store:
             rows.sortWithinPartitions("period", "date").write.partitionBy("period").parquet(load.path)
         else:
             (rows if arranged else rows.hint("rebalance")).write.parquet(load.path)
+        if self.last_load(table) != previous:
+            raise RuntimeError(f"Another job has written to {table.name} meanwhile. Run this one again.")
         self._finish(load, progress)
         return load.number
 

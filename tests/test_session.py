@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from daytally.session import HASH_JOIN_LIMIT, PLANNER_SETTINGS, run_together, tune
+from daytally.session import HASH_JOIN_LIMIT, PARTITION_TARGET, PLANNER_SETTINGS, run_together, tune
 
 MIB = 2**20
 
@@ -18,22 +18,24 @@ def tuned(master, chosen):
 
 
 def test_tuning_keeps_what_the_owner_chose():
-    chosen = dict.fromkeys([*PLANNER_SETTINGS, HASH_JOIN_LIMIT], "chosen")
+    chosen = dict.fromkeys([*PLANNER_SETTINGS, HASH_JOIN_LIMIT, PARTITION_TARGET], "chosen")
+    chosen["spark.executor.memory"] = "64g"
     assert tuned("yarn", chosen) == chosen
     assert tuned("yarn", {}).items() >= PLANNER_SETTINGS.items()
 
 
 @pytest.mark.parametrize(
-    ("master", "sizing", "limit"),
+    ("master", "sizing", "limit_and_target"),
     [
-        ("local[16]", {"spark.driver.memory": "32g"}, 64 * MIB),
-        ("local[16]", {"spark.executor.memory": "32g"}, 2 * MIB),
-        ("yarn", {"spark.executor.memory": "16GB", "spark.executor.cores": "4"}, 128 * MIB),
-        ("spark://host:7077", {"spark.executor.memory": "16384"}, 32 * MIB),
+        ("local[16]", {"spark.driver.memory": "48g"}, [32, 32]),
+        ("local[16]", {"spark.executor.memory": "48g"}, []),
+        ("yarn", {"spark.executor.memory": "48GB", "spark.executor.cores": "4"}, [128, 64]),
+        ("spark://host:7077", {"spark.executor.memory": "24576"}, [16, 16]),
     ],
 )
-def test_hash_joins_are_limited_by_the_memory_of_a_task(master, sizing, limit):
-    assert int(tuned(master, sizing)[HASH_JOIN_LIMIT]) == limit
+def test_hash_joins_are_limited_by_the_memory_of_a_task(master, sizing, limit_and_target):
+    values = tuned(master, sizing)
+    assert [int(values[key]) / MIB for key in (HASH_JOIN_LIMIT, PARTITION_TARGET) if key in values] == limit_and_target
 
 
 def test_a_failing_step_lets_the_others_finish(spark):

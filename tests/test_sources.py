@@ -6,6 +6,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from daytally.sources.database import Database
@@ -77,6 +78,20 @@ def test_a_failed_or_unfinished_write_is_invisible(spark, store):
     assert store.read(DAILY_FLASH).count() == 9
 
 
+def test_a_write_that_is_overtaken_by_another_does_not_count(spark, store, monkeypatch):
+    write_files = DataFrameWriter.parquet
+
+    def write_files_slowly(writer, path):
+        monkeypatch.undo()
+        write_files(writer, path)
+        store.append(DAILY_FLASH, plan_rows(spark, (10, "2026-08-01")))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_files_slowly)
+    with pytest.raises(RuntimeError, match="Another job"):
+        store.append(DAILY_FLASH, plan_rows(spark, (9, "2026-08-01")))
+    assert ids(store.read(DAILY_FLASH, [date(2026, 8, 1)])) == [10]
+
+
 def test_dates_are_found_in_monthly_and_daily_folders_alike(spark, store):
     store.append(DAILY_FLASH, plan_rows(spark, (9, "2026-08-01"), (10, "2026-08-02"), (11, None)))
     daily = replace(store, daily_folders=True)
