@@ -70,7 +70,7 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 def close(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load, validate and report one date."""
     lines = daily_close.close_date(_store(spark, args), Folder(spark, args.input), args.date)
-    log.info(lines.where("line_no = 0").first().message)
+    _emit(lines.orderBy("line_no").select("message"), args)
 
 
 def catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -180,7 +180,7 @@ COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], tuple[str, ..
     import_database: _STORE,
     export_database: _STORE,
     refresh: (*_STORE, "--input"),
-    close: (*_STORE, "--input", "--date"),
+    close: (*_STORE, "--input", "--date", "--output"),
     catch_up: (*_STORE, "--input", "--output"),
     roll_plan: (*_STORE, "--input", "--date", "--as-of"),
     restate_actuals: (*_STORE, "--input", "--output"),

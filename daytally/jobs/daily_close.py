@@ -56,6 +56,7 @@ def close_date(store: Store, feeds: Source, run_date: date) -> DataFrame:
     require_locations(store.read(LOCATIONS))
     run_together(store.spark, *(partial(load_date, store, feeds, side, run_date) for side in SIDES))
     outcome = validate(store, [run_date])[run_date]
+    log.info("Loaded the messages about %s for a chain of %d locations.", run_date, outcome.expected)
     if outcome.status != PASSED:
         raise ValidationFailed(outcome.message)
     log.info(outcome.message)

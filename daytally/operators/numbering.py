@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daytally.functions.exact import array_literal
+from daytally.operators.skew import spread
 from daytally.sources.scratch import materialize
 from daytally.sources.tables import DATE_ORDER
 
@@ -57,7 +58,8 @@ def rank_rows(rows: DataFrame, score: str, key: str, name: str) -> DataFrame:
     numbered = number_rows(ready_to_sort(rows, [key]), [F.asc_nulls_last(score), key], "_number")
     blocks = numbered.withColumn("_block", F.shiftright("_number", _BLOCK_BITS))
     ranks = blocks.groupBy(score, "_block").agg(F.min(F.min("_number")).over(Window.partitionBy(score)).alias(name))
-    return blocks.join(ranks, [score, "_block"], "left").select(*rows.columns, name)
+    # Left as the window spread them, the ranks would draw all rows of a tie to one task.
+    return blocks.join(spread(ranks, score, "_block"), [score, "_block"], "left").select(*rows.columns, name)
 
 
 def assign_ids(rows: DataFrame, order_by: Sequence[str], start: int = 1) -> DataFrame:
@@ -68,7 +70,8 @@ def assign_ids(rows: DataFrame, order_by: Sequence[str], start: int = 1) -> Data
 def assign_unique_ids(rows: DataFrame, key: Sequence[str], above: int) -> DataFrame:
     """Put unique ids greater than ``above`` in front of the rows, leaving gaps to save the second pass.
 
-    Sorting by the rows' unique ``key`` makes a task that is run again hand out the same ids.
+    Each task takes its own range of ids, of which a table has about a billion. Sorting by the rows' unique
+    ``key`` makes a task that is run again hand out the same ids.
     """
     new_id = (F.monotonically_increasing_id() + (above + 1)).alias("id")
     return rows.sortWithinPartitions(*key).select(new_id, *rows.columns)

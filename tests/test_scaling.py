@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daytally.jobs import footprint
-from daytally.operators import feeds, skew
+from daytally.operators import feeds, numbering, skew
 from daytally.operators.keys import with_is_known
 from daytally.operators.reconcile import pairs_of
 from daytally.plans import anomalies, dashboard, planning, reconciliation, trends
@@ -112,6 +112,14 @@ def test_a_location_with_most_of_the_rates_is_spread_and_loses_no_row(spark):
     assert largest_task_share(joined) < 0.3
 
 
+def test_a_large_tie_is_ranked_by_many_tasks(spark, settings, monkeypatch):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(numbering, "_BLOCK_BITS", 4)
+    tied = spark.range(3_000).withColumn("score", F.least("id", F.lit(10)))
+    ranked = numbering.rank_rows(tied, "score", "id", "rank")
+    assert largest_task_share(ranked.where("rank = 11")) < 0.25
+
+
 def test_one_small_file_of_baselines_is_expanded_by_all_tasks(spark, medium_dir):
     assert largest_task_share(planning.project_trend(spark, medium_dir)) < 0.3
 
