@@ -38,7 +38,9 @@ def full_refresh(store: Store, raw: Source) -> dict[str, int]:
     records. Locations are written before their children, so a run that stops midway leaves no orphans.
     Returns the rows loaded per table.
     """
-    register = raw.read(LOCATION_FEED)
+    # All input is opened first, so that a missing table stops the job before it has emptied anything.
+    register, members = raw.read(LOCATION_FEED), apply_defaults(raw.read(MEMBERS), MEMBER_DEFAULTS)
+    feeds = {side: raw.read(side.feed) for side in SIDES}
     entries = first_per_key(well_formed(register, LOCATIONS), ["location_id"], ARRIVAL_ORDER)
     locations = assign_ids(entries.select("location_id", "name", "city"), ["location_id"])
     _clear(store)
@@ -46,15 +48,14 @@ def full_refresh(store: Store, raw: Source) -> dict[str, int]:
 
     new_ids = locations.selectExpr("location_id", "id AS new_location_id")
     old_ids = locations.selectExpr("location_id AS id")
-    members = apply_defaults(raw.read(MEMBERS), MEMBER_DEFAULTS)
     run_together(
         store.spark,
         partial(store.append, NEW_LOCATION_IDS, new_ids, arranged=True),
         partial(_reload_members, store, members, new_ids),
-        *(partial(_reload_days, store, side, raw.read(side.feed), new_ids) for side in SIDES),
+        *(partial(_reload_days, store, side, feeds[side], new_ids) for side in SIDES),
         partial(_keep_rejects, store, LOCATION_FEED, register, LOCATIONS, None),
         partial(_keep_rejects, store, MEMBERS, members, MEMBERS, old_ids),
-        *(partial(_keep_rejects, store, side.feed, raw.read(side.feed), side.table, old_ids) for side in SIDES),
+        *(partial(_keep_rejects, store, side.feed, feeds[side], side.table, old_ids) for side in SIDES),
     )
     return _row_counts(store)
 

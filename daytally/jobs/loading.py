@@ -47,13 +47,10 @@ def insert_if_absent(
     return store.append(table, new_rows(rows, store.read(table, dates), keys))
 
 
-def append_with_ids(store: Store, table: Table, rows: DataFrame) -> int:
-    """Append new days to a daily table under ids above all earlier ones, and return the load's number.
-
-    The rows are written from where they are, unless that would leave a file per task and day.
-    """
+def append_with_ids(store: Store, table: Table, rows: DataFrame, dates: Dates) -> int:
+    """Append new rows of ``dates`` to a daily table under ids above all earlier ones. Returns the load's number."""
     numbered = assign_unique_ids(rows, DATE_ORDER, above=store.last_id(table))
-    return store.append(table, numbered, arranged=not store.daily_folders)
+    return store.append(table, numbered, arranged=store.leaves_few_files(dates))
 
 
 def set_aside(store: Store, feed: Table, rejected: DataFrame, dates: Dates | None = None) -> None:
@@ -71,7 +68,7 @@ def load_daily_rows(store: Store, side: Side, messages: DataFrame, dates: list[d
 
     def store_new_keys() -> int:
         unstored = unstored_messages(messages, side, footprint.stored_rows(store, side.table), locations)
-        return append_with_ids(store, side.table, unstored)
+        return append_with_ids(store, side.table, unstored, footprint.dates)
 
     def keep_rejects() -> None:
         set_aside(store, side.feed, rejected_rows(messages, side.table, locations), [*footprint.dates, None])
@@ -144,6 +141,7 @@ def backfill_from_sheets(store: Store) -> dict[Side, int]:
     days = at_known_locations(first_per_key(footprint.rows, DAY_KEY, ["line_id"]), store.read(LOCATIONS))
 
     def backfill(table: Table) -> int:
-        return append_with_ids(store, table, new_rows(days, footprint.stored_rows(store, table), DAY_KEY))
+        unstored = new_rows(days, footprint.stored_rows(store, table), DAY_KEY)
+        return append_with_ids(store, table, unstored, footprint.dates)
 
     return dict(zip(SIDES, run_together(store.spark, *(partial(backfill, side.table) for side in SIDES))))

@@ -25,7 +25,8 @@ def restate_actuals(store: Store, messages: DataFrame) -> DataFrame:
     their dates are closed again.
     """
     previous = {"actual_revenue": "previous_revenue", "actual_attendance": "previous_attendance"}
-    stored = Footprint.of(messages).stored_rows(store, DAILY_ACTUALS).withColumnsRenamed(previous)
+    footprint = Footprint.of(messages)
+    stored = footprint.stored_rows(store, DAILY_ACTUALS).withColumnsRenamed(previous)
     differing = (
         last_messages(messages, ACTUALS)
         .join(stored, DAY_KEY, "left")
@@ -41,5 +42,5 @@ def restate_actuals(store: Store, messages: DataFrame) -> DataFrame:
             variance_table.apply_corrections(store, updates, dates)
         untouched = new_rows(store.read(DAILY_ACTUALS, dates), updates, ["id"])
         store.replace_dates(DAILY_ACTUALS, untouched.unionByName(DAILY_ACTUALS.conform(updates)))
-    append_with_ids(store, DAILY_ACTUALS, changes.where(is_new).drop("id"))
+    append_with_ids(store, DAILY_ACTUALS, changes.where(is_new).drop("id"), footprint.dates)
     return changes.withColumn("action", F.when(is_new, INSERTED).otherwise(UPDATED))

@@ -27,7 +27,7 @@ def roll_plan_forward(store: Store, rates: DataFrame, run_date: date, as_of: boo
     proposed = materialize(roll_forward(locations, store.read(DAILY_FLASH), rates, run_date, as_of), "plan")
     storable = well_formed(proposed.drop("base_date"), DAILY_FLASH)
     unplanned = new_rows(storable, store.read(DAILY_FLASH, [run_date]), DAY_KEY)
-    load = append_with_ids(store, DAILY_FLASH, unplanned)
+    load = append_with_ids(store, DAILY_FLASH, unplanned, [run_date])
 
     stored = store.read_with_load(DAILY_FLASH, [run_date])
     log.info("The plan for %s covers %d locations.", run_date, stored.count())

@@ -48,7 +48,7 @@ def update(store: Store, label: date) -> None:
     plan, actuals, known = (added.stored_rows(store, table) for table in (DAILY_FLASH, DAILY_ACTUALS, VARIANCE_TABLE))
     completed = new_rows(reconcile(plan, actuals, store.read(LOCATIONS)), known, DAY_KEY)
     labelled = completed.withColumn("added_in", date_literal(label))
-    store.append(VARIANCE_TABLE, labelled, arranged=not store.daily_folders, progress=progress)
+    store.append(VARIANCE_TABLE, labelled, arranged=store.leaves_few_files(added.dates), progress=progress)
 
 
 def apply_load(store: Store, messages: Mapping[Side, DataFrame], label: date) -> None:

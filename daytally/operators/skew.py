@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daytally.functions.exact import array_literal
+from daytally.session import shuffle_tasks
 
 # The most rows of a lookup table that are broadcast. Its rows are one or two ids wide.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -23,7 +24,7 @@ MAX_SHARDS_PER_TASK = 16
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Deal rows to all tasks by a key. Naming their number keeps Spark from merging them again for being small."""
-    return rows.repartition(_tasks(rows), *key)
+    return rows.repartition(shuffle_tasks(rows.sparkSession), *key)
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
@@ -49,14 +50,10 @@ def salted_join(rows: DataFrame, partners: DataFrame, rows_per_shard: int, how:
     return spread(dealt, *key).join(spread(repeated, *key).hint("merge"), key, how).drop("_shard")
 
 
-def _tasks(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _shard_count(rows: DataFrame, rows_per_shard: int) -> Column | None:
     """The number of shards for a row's ``location_id``, null included; None if one is enough for all."""
     sizes = rows.groupBy("location_id").count().where(F.col("count") > rows_per_shard)
-    most = MAX_SHARDS_PER_TASK * _tasks(rows)
+    most = MAX_SHARDS_PER_TASK * shuffle_tasks(rows.sparkSession)
     shards = {
         location_id: min(math.ceil(size / rows_per_shard), most)
         for location_id, size in sizes.orderBy(F.desc("count")).take(MAX_SPLIT_LOCATIONS)

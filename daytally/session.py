@@ -59,6 +59,11 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle spreads its rows over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own process."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

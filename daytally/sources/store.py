@@ -20,12 +20,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.functions.dates import is_among, is_between, month_start
+from daytally.session import shuffle_tasks
 from daytally.sources import files
 from daytally.sources.tables import STORED_TABLES, Source, Table
 
 APPEND, REPLACE, REPLACE_DATES = "append", "replace", "replace_dates"
 _MARKER = "_FINISHED"
 
+# A write may leave this many more files than it has tasks before it is worth a shuffle to merge them.
+MAX_EXTRA_FILES = 1_000
+
 Dates = Collection[date | None]
 
 # How far a writer has come in its input. It is kept in the marker, so it takes effect together with the rows.
@@ -97,6 +101,11 @@ class Store:
         """Make ``rows`` the whole content of the dates that occur in them and return them, read back."""
         return self.read_load(table, self._write(table, rows, REPLACE_DATES, arranged, None))
 
+    def leaves_few_files(self, dates: Dates) -> bool:
+        """Whether rows of these dates count as ``arranged`` wherever they are: a task writes a file per folder."""
+        folders = {day if self.daily_folders else day.replace(day=1) for day in dates if day}
+        return (len(folders) - 1) * shuffle_tasks(self.spark) <= MAX_EXTRA_FILES
+
     def clear(self, table: Table) -> None:
         """Empty a table."""
         self._finish(self._next_load(table, REPLACE), None)

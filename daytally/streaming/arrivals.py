@@ -66,9 +66,10 @@ def record_arrivals(store: Store, messages: DataFrame) -> Batch:
     message = F.struct(F.lit(True).alias("is_new"), *ARRIVAL_ORDER, *_FIGURES.columns)
     sent = {column: F.when(F.col("table_name") == side.table.name, message) for column, side in _SIDE_COLUMNS.items()}
     recorded = {column: F.col(column).withField("is_new", F.lit(False)) for column in _SIDE_COLUMNS}
+    footprint = Footprint.of(messages)
     candidates = (
         well_formed(messages, _FIGURES).withColumns(sent),
-        Footprint.of(messages).stored_rows(store, ARRIVALS).withColumns(recorded),
+        footprint.stored_rows(store, ARRIVALS).withColumns(recorded),
     )
     changed = (
         stack(rows.select(*DATE_ORDER, *_SIDE_COLUMNS) for rows in candidates)
@@ -77,7 +78,7 @@ def record_arrivals(store: Store, messages: DataFrame) -> Batch:
         .where("plan.is_new OR actuals.is_new")
     )
     batch = Batch(store, messages)
-    batch.arrivals.record(at_known_locations(changed, store.read(LOCATIONS)), arranged=not store.daily_folders)
+    batch.arrivals.record(at_known_locations(changed, store.read(LOCATIONS)), store.leaves_few_files(footprint.dates))
     return batch
 
 

@@ -42,7 +42,7 @@ def follow_health(store: Store, inbox: Inbox, side: Side = ACTUALS) -> None:
     def on_batch(messages: DataFrame) -> None:
         days = distinct_dates(messages.select(utc_date("received_at").alias("date")))
         received = _receipts(messages, side, store.read(LOCATIONS))
-        ledger.record(new_rows(received, store.read(ledger.table, days), ["feed_id"]), arranged=True)
+        ledger.record(new_rows(received, store.read(ledger.table, days), ["feed_id"]), store.leaves_few_files(days))
         hours = add_up(store.read(table), _hourly_counts(ledger.unseen_by(table)), "hour_start")
         store.replace(table, hours, arranged=True, progress=ledger.position())
 

@@ -1,9 +1,14 @@
 """The commands, run one after another on one store as a team would."""
 
+from pathlib import Path
+
 import pytest
 
+from daytally import inventory
 from daytally.cli import DATABASE_VARIABLE, main
 from daytally.jobs import dashboard
+from daytally.jobs.full_refresh import check_integrity
+from daytally.operators.reconcile import pairs_of
 from daytally.sources.database import Database
 from daytally.sources.folder import Folder
 from daytally.sources.store import Store
@@ -45,6 +50,23 @@ def test_onboard_backfill_keep_the_variance_table_and_compact(spark, small_dir,
     assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [("2025-12-01", 0)]
 
 
+def test_every_kind_of_load_keeps_the_constraints(spark, awkward_dir, tmp_path):
+    root, inbox = str(tmp_path / "store"), Inbox(spark, str(tmp_path / "inbox"))
+    store, feeds = ["--store", root], ["--input", awkward_dir]
+    inbox.deliver(ACTUALS_FEED, frame(spark, ACTUALS_FEED, [(1, "2026-09-02", "2026-09-01", 1, "1.00", 1)] * 2))
+    for command in ("refresh", "catch-up", "restate-actuals", "load-members"):
+        assert main([command, *store, *feeds]) == 0
+    main(["roll-plan", *store, *feeds, "--date", "2026-09-01", "--as-of"])
+    main(["stream-load", *store, "--inbox", inbox.path])
+    main(["train", *store, "--date", "2026-08-01"])
+
+    assert check_integrity(Store(spark, root)).where("offending_rows > 0").isEmpty()
+    assert rows_of(pairs_of(Store(spark, root)).where("date = '2026-09-01'"), "location_id") == [(1,)]
+    assert {table.name for table in inventory.tables_in(Store(spark, root))} == {
+        folder.name for folder in Path(root).iterdir() if not folder.name.startswith("_")
+    }
+
+
 def test_a_store_moves_through_a_database(spark, golden, tmp_path, monkeypatch):
     monkeypatch.setenv(DATABASE_VARIABLE, Database.embedded(spark).url)
     main(["import-tables", "--store", str(tmp_path / "old"), "--input", golden.path])

@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from daytally.jobs import full_refresh, loading, restate, variance_table
 from daytally.jobs.daily_close import report_anomalies
@@ -10,6 +11,7 @@ from daytally.jobs.outputs import ANOMALY_REPORT, NEW_LOCATION_IDS, RESTATEMENTS
 from daytally.operators.reconcile import pairs_of
 from daytally.plans import loads, streams
 from daytally.plans.common import expected_sql
+from daytally.sources.folder import Folder
 from daytally.sources.tables import (
     ACTUALS,
     ACTUALS_FEED,
@@ -233,6 +235,14 @@ def test_a_full_refresh_leaves_nothing_of_the_old_store(store, folder_of):
     assert store.read(ANOMALY_REPORT).isEmpty()
 
 
+def test_a_full_refresh_without_all_its_input_empties_nothing(spark, store, tmp_path):
+    for table in (LOCATION_FEED, MEMBERS, FLASH_FEED):
+        frame(spark, table, []).write.parquet(str(tmp_path / f"{table.name}.parquet"))
+    with pytest.raises(AnalysisException, match="actuals_feed"):
+        full_refresh.full_refresh(store, Folder(spark, str(tmp_path)))
+    assert store.read(LOCATIONS).count() == 3
+
+
 def test_an_import_that_breaks_a_constraint_writes_nothing(store, folder_of):
     twice = [(1, "2026-07-20", 5, "1.00", 1), (2, "2026-07-20", 5, None, 1)]
     broken = folder_of({LOCATIONS: [(1, "x" * 101, "Port"), (1, "A", "Port")], DAILY_FLASH: twice})

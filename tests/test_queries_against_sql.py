@@ -6,11 +6,12 @@ from daytally.jobs import footprint
 from daytally.operators import scenarios, skew
 from daytally.plans.catalog import all_queries
 from daytally.plans.common import expected_sql
+from daytally.sources import store
 from tests.comparing import assert_matches_sql
 
 STATED = {name: query for name, query in all_queries().items() if expected_sql(query)}
 
-# These take another way once a table is too large to broadcast, a location is crowded or old dates are sparse.
+# These take another way once a table is too large to broadcast, a location is crowded or a load spans many dates.
 SIZE_DEPENDENT = [
     "apply_scenario",
     "scenario_impact",
@@ -38,4 +39,5 @@ def test_query_matches_its_sql_on_the_way_for_large_tables(spark, awkward_dir, s
     monkeypatch.setattr(skew, "LOOKUPS_PER_SHARD", 10)
     monkeypatch.setattr(scenarios, "RATES_PER_SHARD", 5)
     monkeypatch.setattr(footprint, "MAX_SPARSE_ROWS", 20)
+    monkeypatch.setattr(store, "MAX_EXTRA_FILES", 0)
     assert_matches_sql(STATED[name](spark, awkward_dir), expected_sql(STATED[name]), awkward_dir)

@@ -4,6 +4,7 @@ import io
 import re
 from collections import Counter
 from contextlib import redirect_stdout
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -139,6 +140,13 @@ def test_late_rows_fetch_only_their_own_stored_keys(spark, store, monkeypatch):
     assert fetched_ids(0) == [1, 2, 3, 4, 5, 6, 7, 8]
 
 
+def test_only_a_load_that_would_scatter_small_files_is_shuffled_again(store, settings):
+    settings({"spark.sql.shuffle.partitions": "5000"})
+    assert store.leaves_few_files([day(0), day(1)])
+    assert not store.leaves_few_files([day(0), day(40)])
+    assert not replace(store, daily_folders=True).leaves_few_files([day(0), day(1)])
+
+
 def test_one_date_is_read_from_its_own_folder(store):
     store.replace(DAILY_FLASH, store.read(DAILY_FLASH))
     assert re.search(r"PartitionFilters: \[[^]]*period[^]]*2026-01-01", plan_of(store.read(DAILY_FLASH, [day(0)])))
