@@ -3,14 +3,14 @@
 from collections.abc import Mapping
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daytally.functions.dates import date_literal, month_start
 from daytally.functions.exact import divide_cut, total
 from daytally.functions.variance import is_anomaly
 from daytally.operators.constraints import check_references
-from daytally.operators.keys import at_known_locations, stack
+from daytally.operators.keys import at_known_locations, location_ids, stack
 from daytally.operators.series import runs_of_days
 from daytally.sources.tables import DAILY_ACTUALS, DAILY_FLASH, DAY_KEY, Table
 
@@ -69,26 +69,25 @@ def reporting_gaps(plan: DataFrame, actuals: DataFrame, locations: DataFrame, la
     distance between neighbouring rows, so the work follows the rows and not the length of the gaps.
     """
     tables = {DAILY_FLASH.name: plan, DAILY_ACTUALS.name: actuals}
-    present = (
-        stack(rows.select(*DAY_KEY, F.lit(name).alias("table_name")) for name, rows in tables.items())
+    # A row just after the due period turns a gap at its end into an ordinary one.
+    fences = location_ids(locations).withColumn("date", date_literal(last_closed + timedelta(days=1)))
+    days = stack(
+        rows.select(DAY_KEY)
         .where(F.col("date") <= date_literal(last_closed))
+        .unionByName(fences)
+        .withColumn("table_name", F.lit(name))
+        for name, rows in tables.items()
     )
-    # A fence just outside each end of the due period turns gaps at the ends into ordinary ones.
-    ends = F.array(F.date_sub(F.min("date"), 1), date_literal(last_closed + timedelta(days=1)))
-    fences = (
-        present.groupBy("location_id")
-        .agg(ends.alias("ends"))
-        .select("location_id", F.explode("ends").alias("date"))
-        .withColumn("table_name", F.explode(F.lit(list(tables))))
-    )
-    previous = F.lag("date").over(Window.partitionBy("location_id", "table_name").orderBy("date"))
-    gaps = present.unionByName(fences).select(
-        "table_name",
-        "location_id",
-        F.date_add(previous, 1).alias("first_date"),
-        F.date_sub("date", 1).alias("last_date"),
-        (F.datediff("date", previous) - 1).cast("bigint").alias("days"),
-    )
+    earlier = Window.partitionBy("location_id").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+
+    def previous_in(name: str) -> Column:
+        is_its_row = F.col("table_name") == name
+        return F.when(is_its_row, F.max(F.when(is_its_row, F.col("date"))).over(earlier))
+
+    first_missing = F.coalesce(*(F.date_add(previous_in(name), 1) for name in tables), F.min("date").over(earlier))
+    gaps = days.select(
+        "table_name", "location_id", first_missing.alias("first_date"), F.date_sub("date", 1).alias("last_date")
+    ).withColumn("days", (F.datediff("last_date", "first_date") + 1).cast("bigint"))
     return at_known_locations(gaps.where(F.col("days") > 0), locations).select(gaps.columns)
 
 

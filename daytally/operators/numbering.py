@@ -18,7 +18,7 @@ _BLOCK_BITS = 20
 
 
 def ready_to_sort(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Spread rows that are costly to compute by their unique ``key``, ahead of a sort over all of them.
+    """Spread the few rows that are left of a large join by their unique ``key``, ahead of a sort over all of them.
 
     Such a sort reads its input twice, the first time to choose its ranges. After a shuffle that reads
     shuffle files instead of running the joins before them again.

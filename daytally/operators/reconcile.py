@@ -120,9 +120,9 @@ def for_key(rows: DataFrame, location_id: int) -> DataFrame:
 
 def oldest_first(rows: DataFrame) -> DataFrame:
     """Sort by date. The location breaks ties, which also lets one date spread over many tasks."""
-    return ready_to_sort(rows, DAY_KEY).orderBy("date", "location_id")
+    return rows.orderBy("date", "location_id")
 
 
-def newest_first(rows: DataFrame) -> DataFrame:
-    """Sort by date, backwards, and by location within a date."""
-    return ready_to_sort(rows, DAY_KEY).orderBy(F.desc("date"), "location_id")
+def newest_first(flagged: DataFrame) -> DataFrame:
+    """Sort anomalies by date, backwards, and by location within a date."""
+    return ready_to_sort(flagged, DAY_KEY).orderBy(F.desc("date"), "location_id")

@@ -16,7 +16,8 @@ from daytally.sources.tables import DAILY_ACTUALS, DAILY_FLASH, LOCATIONS
 def daily_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan against actuals for every location and day, oldest first. Also registered as a view."""
     views.register_views(open_pairs(spark, data_dir))
-    return reconcile.oldest_first(spark.table(views.VARIANCE_VIEW))
+    # Working out the variances after the sort keeps them out of its shuffle.
+    return reconcile.with_variances(reconcile.oldest_first(spark.table(views.VARIANCE_VIEW)))
 
 
 def flagged_anomalies(spark: SparkSession, data_dir: str, threshold: Threshold = THRESHOLD) -> DataFrame:

@@ -4,10 +4,11 @@ import random
 import statistics
 from decimal import Decimal
 from fractions import Fraction
+from itertools import groupby
 
 import pytest
 
-from daytally.operators import control_charts
+from daytally.operators import anomalies, control_charts
 from tests.building import day, pairs_with_pcts, rows_of
 from tests.comparing import assert_same_rows
 
@@ -101,3 +102,16 @@ def test_clipping_repeats_until_nothing_is_strictly_outside(pairs):
             kept, passes = inside, passes + 1
     assert max(row[3] for row in expected) >= 5
     assert_same_rows(rows_of(control_charts.clipped_limits(pairs)), expected)
+
+
+@pytest.mark.parametrize("min_days", [1, 3])
+def test_streaks_are_the_maximal_runs_of_one_flag(pairs, min_days):
+    expected = []
+    for location, pcts in SERIES.items():
+        directions = [(pct >= 15) - (pct <= -15) if pct else 0 for pct in pcts]
+        for direction, run in groupby(range(len(pcts)), key=directions.__getitem__):
+            offsets = list(run)
+            if direction and len(offsets) >= min_days:
+                expected.append((location, str(day(offsets[0])), str(day(offsets[-1])), len(offsets)))
+    streaks = anomalies.streaks(pairs, min_days)
+    assert_same_rows(rows_of(streaks, "location_id", "first_date", "last_date", "days"), expected)

@@ -75,6 +75,12 @@ def test_unmatched_rows_take_one_shuffle_for_both_daily_tables_and_one_for_the_l
     assert plan_of(reconciliation.unmatched_rows(spark, golden.path)).count("Exchange") == 2
 
 
+def test_the_sorted_reconciliation_adds_one_shuffle_which_carries_no_variance(spark, golden):
+    plan = plan_of(reconciliation.daily_variance(spark, golden.path))
+    assert plan.count("Exchange") == 4
+    assert "variance" not in plan.split("rangepartitioning")[1]
+
+
 def test_a_date_and_the_needed_columns_reach_both_scans(spark, golden):
     plan = plan_of(reconciliation.anomalies_for_date(spark, golden.path))
     assert plan.count("EqualTo(date,2026-07-19)") == 2
