@@ -104,17 +104,19 @@ def load_members(store: Store, messages: DataFrame) -> DataFrame:
     """
     judged = materialize(parse_sign_ups(messages, store.read(LOCATIONS)), "sign-ups")
     is_loaded = F.col("outcome") == LOADED
+    # Message ids roughly follow time, so this lets the scans skip the sign-ups of earlier batches.
+    is_in_batch = F.col("feed_id").between(*judged.agg(F.min("feed_id"), F.max("feed_id")).first())
 
     def enroll() -> None:
         last_member = store.last_id(MEMBERS)
-        unseen = new_rows(judged.where(is_loaded), store.read(SIGN_UPS), ["feed_id"])
+        unseen = new_rows(judged.where(is_loaded), store.read(SIGN_UPS).where(is_in_batch), ["feed_id"])
         numbered = assign_unique_ids(unseen, ["feed_id"], above=max(last_member, store.last_id(SIGN_UPS)))
         store.append(SIGN_UPS, numbered, arranged=True)
         store.append(MEMBERS, store.read(SIGN_UPS).where(F.col("id") > last_member), arranged=True)
 
     rejected = judged.where(~is_loaded).withColumnRenamed("outcome", "reason")
     run_together(store.spark, enroll, partial(set_aside, store, MEMBER_FEED, rejected))
-    members = store.read(SIGN_UPS).withColumnRenamed("id", "member_id")
+    members = store.read(SIGN_UPS).where(is_in_batch).withColumnRenamed("id", "member_id")
     return judged.select("feed_id", "outcome").join(members, "feed_id", "left")
 
 

@@ -1,14 +1,14 @@
 """Storing a run date's plan for the locations that haven't sent one."""
 
 import logging
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.jobs.loading import append_with_ids
 from daytally.operators.constraints import require_locations, well_formed
-from daytally.operators.keys import new_rows
+from daytally.operators.keys import location_ids, new_rows
 from daytally.operators.planning import roll_forward
 from daytally.sources.scratch import materialize
 from daytally.sources.store import Store
@@ -16,6 +16,9 @@ from daytally.sources.tables import DAILY_FLASH, DAY_KEY, LOCATIONS
 
 log = logging.getLogger(__name__)
 
+# Nearly every location has a projection in this many days before a run.
+RECENT_DAYS = 7
+
 
 def roll_plan_forward(store: Store, rates: DataFrame, run_date: date, as_of: bool = False) -> DataFrame:
     """Grow each location's newest projection into a plan row for ``run_date``, unless it has one.
@@ -24,7 +27,8 @@ def roll_plan_forward(store: Store, rates: DataFrame, run_date: date, as_of: boo
     whether a row was ``inserted``, and the figures now stored for the run date.
     """
     locations = require_locations(store.read(LOCATIONS))
-    proposed = materialize(roll_forward(locations, store.read(DAILY_FLASH), rates, run_date, as_of), "plan")
+    bases = _possible_bases(store, locations, run_date)
+    proposed = materialize(roll_forward(locations, bases, rates, run_date, as_of), "plan")
     storable = well_formed(proposed.drop("base_date"), DAILY_FLASH)
     unplanned = new_rows(storable, store.read(DAILY_FLASH, [run_date]), DAY_KEY)
     load = append_with_ids(store, DAILY_FLASH, unplanned, [run_date])
@@ -37,3 +41,14 @@ def roll_plan_forward(store: Store, rates: DataFrame, run_date: date, as_of: boo
         .withColumn("inserted", F.col("load").eqNullSafe(load))
         .select("location_id", "base_date", "inserted", "projected_revenue", "projected_attendance")
     )
+
+
+def _possible_bases(store: Store, locations: DataFrame, run_date: date) -> DataFrame:
+    """The recent plan, and the older rows of only those locations that have no projection just before the run."""
+    horizon, eve = run_date - timedelta(days=RECENT_DAYS), run_date - timedelta(days=1)
+    recent = store.read_between(DAILY_FLASH, horizon, date.max)
+    quiet = new_rows(location_ids(locations), store.read_between(DAILY_FLASH, horizon, eve), ["location_id"])
+    if quiet.isEmpty():
+        return recent
+    older = store.read_between(DAILY_FLASH, date.min, horizon - timedelta(days=1))
+    return recent.unionByName(older.join(materialize(quiet, "quiet-locations"), "location_id", "left_semi"))

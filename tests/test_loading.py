@@ -186,6 +186,11 @@ def test_sign_ups_become_members_exactly_once(spark, store):
     assert sorted_rows(store.read(rejects_of(MEMBER_FEED)), "feed_id", "reason") == rejected
 
 
+def test_no_sign_ups_add_no_members(spark, store):
+    assert loading.load_members(store, frame(spark, MEMBER_FEED, [])).isEmpty()
+    assert store.read(MEMBERS).isEmpty()
+
+
 def test_sheet_lines_are_stored_typed_or_set_aside_whole(spark, store):
     lines = [(1, 1, "a.csv", " 2025-12-01 ,10.005,+07,-3,4"), (2, None, "a.csv", "2025-12-02,n/a,1,1,1")]
     for _ in range(2):

@@ -68,6 +68,13 @@ def test_rolling_forward_stores_only_missing_rows_and_only_once(spark, store):
     assert sorted_rows(store.read(DAILY_FLASH)) == stored
 
 
+@pytest.mark.parametrize(("as_of", "second_base"), [(False, "2026-09-05"), (True, "2026-07-22")])
+def test_rolling_forward_looks_far_back_for_a_location_that_fell_silent(spark, store, as_of, second_base):
+    store.append(DAILY_FLASH, frame(spark, DAILY_FLASH, [(9, "2026-08-31", 1, 1, 1), (10, "2026-09-05", 2, 1, 1)]))
+    rolled = roll_plan_forward(store, frame(spark, GROWTH_RATES, []), date(2026, 9, 1), as_of)
+    assert sorted_rows(rolled, "location_id", "base_date") == [(1, "2026-08-31"), (2, second_base), (3, "2026-07-21")]
+
+
 def test_a_scenario_clamps_attendance_but_not_revenue(spark):
     plan = frame(spark, DAILY_FLASH, [(1, RUN_DATE, 1, "1000.00", 100)])
     rates = [
