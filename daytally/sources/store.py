@@ -11,12 +11,12 @@ or deleted. A table takes one writer at a time: a write that finds itself overta
 
 import json
 import re
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.functions.dates import is_among, is_between, month_start
@@ -26,11 +26,14 @@ from daytally.sources.tables import STORED_TABLES, Source, Table
 
 APPEND, REPLACE, REPLACE_DATES = "append", "replace", "replace_dates"
 _MARKER = "_FINISHED"
+# What Spark calls the period of rows without a date.
+_NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 # A write may leave this many more files than it has tasks before it is worth a shuffle to merge them.
 MAX_EXTRA_FILES = 1_000
 
 Dates = Collection[date | None]
+PeriodTest = Callable[[date | None], bool]
 
 # How far a writer has come in its input. It is kept in the marker, so it takes effect together with the rows.
 Progress = Mapping[str, int | str]
@@ -65,24 +68,24 @@ class Store:
     def read_with_load(self, table: Table, dates: Dates | None = None) -> DataFrame:
         """Like :meth:`read`, with the number of the load that wrote each row as ``load``."""
         if dates is None:
-            return self._current_rows(table, F.lit(True))
+            return self._current_rows(table)
         periods = {*dates, *(day.replace(day=1) for day in dates if day)}
-        return self._current_rows(table, is_among("period", periods)).where(is_among("date", dates))
+        return self._current_rows(table, lambda period: period in periods).where(is_among("date", dates))
 
     def read_between(self, table: Table, first: date, last: date) -> DataFrame:
         """The table's rows from one date through another."""
-        rows = self._current_rows(table, is_between("period", first.replace(day=1), last))
+        rows = self._current_rows(table, lambda period: period is not None and first.replace(day=1) <= period <= last)
         return rows.where(is_between("date", first, last)).drop("load")
 
     def read_load(self, table: Table, number: int) -> DataFrame:
         """The rows that one load wrote."""
-        loads = [load for load in self._finished_loads(table) if load.number == number]
-        return self._scan(table, loads).select(*table.columns)
+        folders = [load.path for load in self._finished_loads(table) if load.number == number]
+        return self._scan(table, folders).select(*table.columns)
 
     def read_after(self, table: Table, number: int) -> DataFrame:
-        """The rows that were written after a load. No earlier folder is even listed."""
-        loads = [load for load in self._current_loads(table) if load.number > number]
-        return self._scan(table, loads).select(*table.columns)
+        """The rows that were written after a load."""
+        folders = [load.path for load in self._current_loads(table) if load.number > number]
+        return self._scan(table, folders).select(*table.columns)
 
     def append(self, table: Table, rows: DataFrame, arranged: bool = False, progress: Progress | None = None) -> int:
         """Add rows and return the load's number.
@@ -137,7 +140,7 @@ class Store:
         loads = self._current_loads(table)
         recent = loads[-1:]
         while len(recent) < len(loads):
-            tops = dict(self._scan(table, recent).groupBy("load").agg(F.max("id")).collect())
+            tops = dict(self._scan(table, [load.path for load in recent]).groupBy("load").agg(F.max("id")).collect())
             if any(load.mode == APPEND and load.number in tops for load in recent):
                 return max(tops.values())
             recent = loads[-4 * len(recent) :]
@@ -164,16 +167,26 @@ class Store:
         number = 1 + max((load.number for load in self._loads(table)), default=0)
         return Load(number, mode, f"{self.root}/{table.name}/load={number}/mode={mode}")
 
-    def _scan(self, table: Table, loads: list[Load]) -> DataFrame:
+    def _period_folders(self, table: Table, loads: list[Load], is_wanted: PeriodTest) -> list[str]:
+        """The loads' folders of some periods. Given the loads, Spark would list all files before it skips any."""
+        load_paths, wanted = {load.path for load in loads}, []
+        for folder in files.glob(self.spark, f"{self.root}/{table.name}/load=*/mode=*/period=*"):
+            load_path, _, period = folder.rpartition("/period=")
+            if load_path in load_paths and is_wanted(None if period == _NO_DATE else date.fromisoformat(period)):
+                wanted.append(folder)
+        return wanted
+
+    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{table.ddl}, load int, mode string, period date")
-        if not loads:
+        if not folders:
             return reader.parquet().where("false")
-        return reader.option("basePath", f"{self.root}/{table.name}").parquet(*(load.path for load in loads))
+        return reader.option("basePath", f"{self.root}/{table.name}").parquet(*folders)
 
-    def _current_rows(self, table: Table, is_wanted_period: Column) -> DataFrame:
+    def _current_rows(self, table: Table, is_wanted: PeriodTest | None = None) -> DataFrame:
         loads = self._current_loads(table)
         modes = {load.mode for load in loads}
-        rows = self._scan(table, loads).where(is_wanted_period).drop("period")
+        folders = self._period_folders(table, loads, is_wanted) if is_wanted else [load.path for load in loads]
+        rows = self._scan(table, folders).drop("period")
         if self.base and table in STORED_TABLES and REPLACE not in modes:
             rows = self.base.read(table).selectExpr("*", "0 AS load", f"'{APPEND}' AS mode").unionByName(rows)
         if REPLACE_DATES in modes:

@@ -153,6 +153,8 @@ def test_only_a_load_that_would_scatter_small_files_is_shuffled_again(store, set
     assert not replace(store, daily_folders=True).leaves_few_files([day(0), day(1)])
 
 
-def test_one_date_is_read_from_its_own_folder(store):
-    store.replace(DAILY_FLASH, store.read(DAILY_FLASH))
-    assert re.search(r"PartitionFilters: \[[^]]*period[^]]*2026-01-01", plan_of(store.read(DAILY_FLASH, [day(0)])))
+def test_reading_one_date_lists_only_the_files_of_its_own_folder(spark, store):
+    store.replace(DAILY_FLASH, frame(spark, DAILY_FLASH, [(offset, day(offset), 1, 1, 1) for offset in (0, 1, 40)]))
+    for rows in (store.read(DAILY_FLASH, [day(0)]), store.read_between(DAILY_FLASH, day(-9), day(0))):
+        assert [path.split("/")[-2] for path in rows.inputFiles()] == ["period=2026-01-01"]
+        assert rows_of(rows, "id") == [(0,)]
