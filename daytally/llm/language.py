@@ -17,12 +17,16 @@ UNDETERMINED = "und"
 
 _TO_SPACES = bytes.maketrans(WHITE_SPACE, b" " * len(WHITE_SPACE))
 _NOT_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha() and code not in WHITE_SPACE)
+# A long text would soon be its own best dictionary, so it is compressed in frames that each start afresh.
+_FRAME_BYTES = 1024
+# Zstandard seeks no match in the last bytes of its input and stores a short input as it is. Padding prevents both.
+_PADDING = b" " + bytes(24)
 
 
 def fit_dictionaries(
-    examples: DataFrame, sample_documents: int = 500, passage_chars: int = 3_000, dictionary_bytes: int = 2**15
+    examples: DataFrame, sample_documents: int = 500, passage_chars: int = 3_000, dictionary_bytes: int = 2**16
 ) -> dict[str, bytes]:
-    """A raw-content dictionary for each non-null ``lang`` of ``examples (doc_id, text, lang)``.
+    """A raw-content dictionary for each non-null ``lang`` of ``examples (doc_id, text, lang)``, the commonest first.
 
     Training sees a bounded sample: up to ``passage_chars`` from the middle of at most ``sample_documents`` texts per
     language. A dictionary holds the words that most of them have. A language whose sample has no letter isn't learned.
@@ -30,7 +34,8 @@ def fit_dictionaries(
     text = whole_text()
     middle = F.greatest(F.lit(1), ((F.length(text) - passage_chars) / 2).cast("int"))
     passages = examples.select("doc_id", "lang", F.substring(text, middle, passage_chars).alias("text"))
-    sample = bounded_sample_per_class(passages, "doc_id", sample_documents, "lang", class_sizes(examples, "lang"))
+    sizes = class_sizes(examples, "lang")
+    sample = bounded_sample_per_class(passages, "doc_id", sample_documents, "lang", sizes)
     sample = sample.where(F.col("text").rlike(r"\p{L}")).toArrow()
     spread: dict[str, Counter] = defaultdict(Counter)
     for lang, passage in set(zip(sample["lang"].to_pylist(), _letters(sample["text"]))):
@@ -38,14 +43,14 @@ def fit_dictionaries(
     # The commonest words go last, where a reference to them is cheapest.
     return {
         lang: b" ".join(sorted(words, key=lambda word: (words[word], -len(word), word)))[-dictionary_bytes:] + b" "
-        for lang, words in sorted(spread.items())
+        for lang, words in sorted(spread.items(), key=lambda item: (-sizes[item[0]], item[0]))
     }
 
 
 def identify(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float = 0.01) -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``rejected``, from each whole ``text`` alone and without a shuffle.
 
-    ``lang_pred`` is the language that compresses the text most; of tied ones, the first by name. ``score`` is its
+    ``lang_pred`` is the language that compresses the text most; of tied ones, the first given. ``score`` is its
     margin: the share of bytes it saves against the runner-up, or against no dictionary if that does better. A text is
     ``rejected`` if that is below ``min_margin``, as for mixed or unknown languages and ties. A null text, one without
     a letter, and every text if no language was learned, is ``und`` with score 0, and rejected.
@@ -53,7 +58,7 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float
     shared = docs.sparkSession.sparkContext.broadcast(dictionaries)
 
     def classify(texts: pa.Array) -> pa.Array:
-        languages, letters = sorted(shared.value), _letters(texts)
+        languages, letters = list(shared.value), _letters(texts)
         sizes = np.array([_compressed_sizes(letters, shared.value.get(lang)) for lang in [*languages, None]])
         winner = sizes[: max(len(languages), 1)].argmin(axis=0)
         is_winner = np.arange(len(sizes))[:, None] == winner
@@ -78,13 +83,14 @@ def _letters(texts: pa.Array) -> list[bytes]:
 def _compressed_sizes(texts: list[bytes], content: bytes | None) -> list[int]:
     # Matches of four bytes and up see syllables and short words, which the usual levels pass over.
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_DFAST, min_match=4, window_log=17, hash_log=15, chain_log=15, write_content_size=0
+        strategy=zstandard.STRATEGY_LAZY, min_match=4, search_log=3, window_log=18, hash_log=16, chain_log=16
     )
     dictionary = None
     if content:
         dictionary = zstandard.ZstdCompressionDict(content.rjust(8), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         dictionary.precompute_compress(compression_params=settings)
     compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress
-    # A long text would soon be its own best dictionary, so every frame starts afresh from the language's.
-    frame = 2048
-    return [sum(len(compress(text[at : at + frame])) for at in range(0, len(text) or 1, frame)) for text in texts]
+    return [
+        sum(len(compress(text[start : start + _FRAME_BYTES])) for start in range(0, len(text), _FRAME_BYTES))
+        for text in (b" " + text + _PADDING for text in texts)
+    ]
