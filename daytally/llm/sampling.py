@@ -18,9 +18,9 @@ def fold(folds: int, key: str = "doc_id") -> Column:
 
 
 def bounded_sample(rows: DataFrame, key: str, size: int, total: int) -> DataFrame:
-    """At most ``size`` of ``total`` rows, for fitting a model. Rows are thinned before any of them is moved."""
+    """At most ``size`` distinct ones of ``total`` rows, for fitting a model. Rows are thinned before any is moved."""
     draw = uniform(key)
-    return rows.where(draw < _oversampled(size) / max(total, 1)).orderBy(draw).limit(size)
+    return rows.where(draw < _oversampled(size) / max(total, 1)).distinct().orderBy(draw, *rows.columns).limit(size)
 
 
 def class_sizes(rows: DataFrame, label: str) -> dict:
