@@ -6,7 +6,18 @@ from itertools import cycle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytally.llm import language, mixing, near_duplicates, quality, signals, token_files
+from daytally.llm import (
+    extraction,
+    language,
+    mixing,
+    near_duplicates,
+    neighbours,
+    quality,
+    signals,
+    token_files,
+    toxicity,
+    urls,
+)
 from daytally.llm.pieces import PieceCodec
 from daytally.llm.sampling import fold
 from daytally.sources.scratch import materialize, scratch_folder
@@ -14,6 +25,12 @@ from daytally.sources.scratch import materialize, scratch_folder
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_BUDGET, MAX_EPOCHS = 1.5, 2
 END_ID = 1
+URL_RULES = (
+    urls.Rule(urls.BLOCK, "net", "/"),
+    urls.Rule(urls.ALLOW, "example.net", "/en/"),
+    urls.Rule(urls.BLOCK, "example.com", "/de/"),
+    urls.Rule(urls.ALLOW, "org", "/fr/"),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,6 +67,13 @@ def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     return encode_and_check(read_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow or block each page: by the longest of ``URL_RULES`` that fits, or else by boosted trees."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    judged = urls.judge(pages, urls.fit_url_model(urls.seed_labels(pages)), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
+
+
 def stored_tokens(
     spark: SparkSession, data_dir: str, folder: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -59,6 +83,18 @@ def stored_tokens(
     return token_files.read_token_files(spark, folder, with_ids=False)
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, by a model that has learned from the pages whose markup shows their article."""
+    pages = read_table(spark, data_dir, "pages")
+    return extraction.extract(pages, extraction.fit_extractor(pages)).select("page_id", "url", "text", "n_chars")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all embeddings, by cosine, for every embedding whose id is divisible by 50."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of one and a half times the corpus takes of each document."""
     weighed = stored_weights(read_table(spark, data_dir, "documents"))
@@ -66,6 +102,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, once undisguised. A fifth is ``held_out`` from the labels learned."""
+    docs = read_table(spark, data_dir, "documents")
+    model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels").where(fold(5) != 0))
+    return toxicity.score(docs, model).select("doc_id", (fold(5) == 0).alias("held_out"), "score", "predicted")
+
+
 def stored_signals(docs: DataFrame) -> DataFrame:
     """The documents' quality signals without their texts, measured once."""
     return materialize(signals.measure(docs).select("doc_id", "lang", *signals.SIGNALS), "signals")
