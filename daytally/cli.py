@@ -12,7 +12,19 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from daytally import inventory
-from daytally.jobs import daily_close, dashboard, full_refresh, loading, restate, roll_forward, training, variance_table
+from daytally.jobs import (
+    daily_close,
+    dashboard,
+    database_load,
+    full_refresh,
+    loading,
+    register,
+    reissue,
+    restate,
+    roll_forward,
+    training,
+    variance_table,
+)
 from daytally.operators import views
 from daytally.operators.reconcile import pairs_of
 from daytally.plans.catalog import all_queries
@@ -40,7 +52,7 @@ OPTIONS = {
     "--date": {"required": True, "type": date.fromisoformat, "help": "the date, as YYYY-MM-DD"},
     "--as-of": {"action": "store_true", "help": "grow only from projections before the date"},
     "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a named parameter"},
-    "--output": {"help": "a new folder for the whole result as Parquet; otherwise its start is printed"},
+    "--output": {"help": "a new folder for the result as Parquet; otherwise it is printed"},
     "statement": {"help": "SQL over the two views and the store's tables, with :NAME markers"},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
 }
@@ -57,9 +69,13 @@ def import_database(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def export_database(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Append the four stored tables, parents first, to the database in DAYTALLY_DATABASE_URL."""
-    for table in tables.STORED_TABLES:
-        _database(spark).append(table, _store(spark, args).read(table))
+    """Add the stored rows that the database in DAYTALLY_DATABASE_URL lacks. Fails if it holds any with other values."""
+    database_load.export_tables(_store(spark, args), _database(spark))
+
+
+def load_database(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load a folder's tables and daily feeds into that database, keeping rejects and conflicts in the store."""
+    database_load.load_database(_database(spark), Folder(spark, args.input), _store(spark, args))
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -73,6 +89,17 @@ def close(spark: SparkSession, args: argparse.Namespace) -> None:
     _emit(lines.orderBy("line_no").select("message"), args)
 
 
+def run_day(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Close one date, after rolling the plan forward for the locations that sent none in time."""
+    lines = daily_close.run_day(_store(spark, args), Folder(spark, args.input), args.date)
+    _emit(lines.orderBy("line_no").select("message"), args)
+
+
+def report_history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Validate and report every stored date, so that restatements keep all of them current."""
+    reissue.report_history(_store(spark, args))
+
+
 def catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
     """Close every date that has waiting messages."""
     _emit(daily_close.catch_up(_store(spark, args), Folder(spark, args.input)).orderBy("date"), args)
@@ -85,7 +112,7 @@ def roll_plan(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def restate_actuals(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Apply the actuals feed so that the latest report wins."""
+    """Apply the actuals feed so that the latest report wins, and reissue the reports that it changes."""
     messages = Folder(spark, args.input).read(tables.ACTUALS_FEED)
     _emit(restate.restate_actuals(_store(spark, args), messages), args)
 
@@ -98,6 +125,11 @@ def onboard(spark: SparkSession, args: argparse.Namespace) -> None:
         loading.readmit_rejects(store, side)
 
 
+def apply_register(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Follow the register's new locations, renames and moves, and keep their history."""
+    register.apply_register(_store(spark, args), Folder(spark, args.input).read(tables.LOCATION_FEED))
+
+
 def load_members(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn sign-up messages into members."""
     loading.load_members(_store(spark, args), Folder(spark, args.input).read(tables.MEMBER_FEED))
@@ -179,12 +211,16 @@ COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], tuple[str, ..
     import_tables: (*_STORE, "--input"),
     import_database: _STORE,
     export_database: _STORE,
+    load_database: (*_STORE, "--input"),
     refresh: (*_STORE, "--input"),
     close: (*_STORE, "--input", "--date", "--output"),
+    run_day: (*_STORE, "--input", "--date", "--output"),
+    report_history: _STORE,
     catch_up: (*_STORE, "--input", "--output"),
     roll_plan: (*_STORE, "--input", "--date", "--as-of"),
     restate_actuals: (*_STORE, "--input", "--output"),
     onboard: (*_STORE, "--input"),
+    apply_register: (*_STORE, "--input"),
     load_members: (*_STORE, "--input"),
     load_sheets: (*_STORE, "--input"),
     backfill_sheets: _STORE,
@@ -234,12 +270,16 @@ def _settings(args: argparse.Namespace) -> dict[str, str]:
 
 
 def _parse(text: str, annotation: object) -> object:
-    parsers = {date: date.fromisoformat, int: int, int | Decimal: Decimal}
+    parsers = {date: date.fromisoformat, int: int, int | None: int, int | Decimal: Decimal}
     return parsers.get(annotation, str)(text)
 
 
 def _emit(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
-    else:
-        result.show(truncate=False)
+        return
+    # Every row is printed, one partition at a time, so the result need not fit in memory.
+    print(*result.columns, sep="\t")
+    numbered = result.toDF(*(f"c{place}" for place in range(len(result.columns))))
+    for row in numbered.selectExpr(*(f"nvl(string({name}), 'NULL')" for name in numbered.columns)).toLocalIterator():
+        print(*row, sep="\t")

@@ -13,6 +13,12 @@ SECONDS_PER_DAY = 86_400
 REPORT_DELAY = timedelta(days=1, hours=6)
 
 _CALENDAR_REFORM = 1582
+_DAYS_OF_INSTANTS = 10**8
+
+# A row may bear any date, but only those of these years, the *calendar*, are ever listed one by one or get folders.
+CALENDAR_YEARS = range(1970, 2100)
+# Some dates, where None stands for null and for all dates off the calendar together.
+Dates = Collection[date | None]
 
 
 def date_literal(day: date) -> Column:
@@ -20,19 +26,30 @@ def date_literal(day: date) -> Column:
     return F.expr(f"DATE'{day.isoformat()}'")
 
 
-def is_among(column: str, days: Collection[date | None]) -> Column:
-    """Whether a date column holds one of ``days``, where None stands for null. Spark pushes it into scans."""
+def is_on_calendar(day: date | None) -> bool:
+    """Whether a date lies in the ``CALENDAR_YEARS``."""
+    return day is not None and day.year in CALENDAR_YEARS
+
+
+def calendar_date(column: str) -> Column:
+    """A date if it is on the calendar, else null."""
+    return F.expr(f"if({_on_calendar(column)}, `{column}`, NULL)")
+
+
+def is_among(column: str, days: Dates) -> Column:
+    """Whether a date column holds one of ``days``. Spark pushes it into scans."""
     constants = ", ".join(sorted(f"DATE'{day.isoformat()}'" for day in days if day))
     # A pushed filter loses the ten days that the calendar reform skipped, so for those it is kept in Spark.
     is_pushable = not any(day and day.year == _CALENDAR_REFORM for day in days)
     subject = f"`{column}`" if is_pushable else f"date_from_unix_date(unix_date(`{column}`))"
     is_listed = F.expr(f"{subject} IN ({constants})") if constants else F.lit(False)
-    return is_listed | F.isnull(column) if None in days else is_listed
+    return is_listed | F.expr(f"`{column}` IS NULL OR NOT ({_on_calendar(column)})") if None in days else is_listed
 
 
-def is_between(column: str, first: date, last: date) -> Column:
-    """Whether a date column lies in a period, both ends included."""
-    return F.col(column).between(date_literal(first), date_literal(last))
+def is_between(column: str, first: date | None, last: date | None) -> Column:
+    """Whether a date column lies in a period, both ends included. None leaves that end open."""
+    bounds = [f"`{column}` {test} DATE'{day.isoformat()}'" for test, day in ((">=", first), ("<=", last)) if day]
+    return F.expr(" AND ".join([f"`{column}` IS NOT NULL", *bounds]))
 
 
 def month_start(day: Column | str) -> Column:
@@ -65,16 +82,30 @@ def days_late(day: Column | str, received_at: Column | str) -> Column:
     return F.datediff(utc_date(received_at), day).cast("bigint")
 
 
-def in_utc_month(instant: str, month: date) -> Column:
-    """Whether an instant lies in the UTC month that starts on ``month``, as a range that scans can skip by."""
+def in_utc_month(instant: str, month: date | None) -> Column:
+    """Whether an instant lies in the UTC month that starts on ``month``, or for None off the calendar."""
+    if month is None:
+        return ~F.year(utc_date(instant)).between(CALENDAR_YEARS[0], CALENDAR_YEARS[-1])
     first = date_literal(month)
     return (F.col(instant) >= _after_midnight(first)) & (F.col(instant) < _after_midnight(F.add_months(first, 1)))
 
 
+def utc_midnight(day: date) -> Column:
+    """The instant at which a date begins in UTC."""
+    return _after_midnight(date_literal(day))
+
+
 def report_deadline(day: Column | str) -> Column:
     """The instant at which a date's report runs."""
     return _after_midnight(day, REPORT_DELAY)
 
 
 def _after_midnight(day: Column | str, delay: timedelta = timedelta()) -> Column:
-    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * SECONDS_PER_DAY + int(delay.total_seconds()))
+    # Dates reach further than instants do, so the most distant ones share the furthest instant.
+    days = F.unix_date(day).cast("bigint")
+    days = F.when(F.abs(days) > _DAYS_OF_INSTANTS, F.signum(days).cast("bigint") * _DAYS_OF_INSTANTS).otherwise(days)
+    return F.timestamp_seconds(days * SECONDS_PER_DAY + int(delay.total_seconds()))
+
+
+def _on_calendar(column: str) -> str:
+    return f"`{column}` >= DATE'{CALENDAR_YEARS[0]}-01-01' AND `{column}` <= DATE'{CALENDAR_YEARS[-1]}-12-31'"

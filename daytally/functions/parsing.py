@@ -1,11 +1,18 @@
 """Strict readings of hand-typed text. Spark's own casts forgive too much, such as ``2026-7`` or ``1e3``."""
 
+import json
+import re
+from collections.abc import Collection
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from daytally.functions.exact import MONEY
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Spark's JSON parser refuses a depth or a number of digits beyond this, so it takes every shorter valid text.
+_JSON_LIMIT = 1_000
 
 
 def _cast_if_matching(text: Column, pattern: str, sql_type: str) -> Column:
@@ -44,3 +51,42 @@ def is_json_object(text: Column) -> Column:
 
     # ``exists`` names the result, so that it is parsed once although two of its fields are used.
     return F.coalesce(text.rlike(r"\A\s*\{") & F.exists(F.array(parsed), is_whole), F.lit(False))
+
+
+def within_parser_limits(text: Column, keys: Collection[str]) -> Column:
+    """A JSON object that Spark's parser refuses only for its size, as one with the same top-level ``keys``.
+
+    Their values stay if they are strings or null, and otherwise become 0. Any other text is passed on unchanged.
+    The helpers are defined in here so that they travel with the query.
+    """
+
+    def refuse(constant: str):
+        raise ValueError(constant)
+
+    def parse_flat(parts: list[str]) -> object:
+        return json.loads("".join(parts), parse_int=len, parse_float=len, parse_constant=refuse)
+
+    def simplify(payload: str) -> str | None:
+        # Each container is checked alone when it closes, and stands as 0 in its parent, so depth costs no stack.
+        levels, top = [[]], None
+        try:
+            for token in re.findall(r'"(?:[^"\\]++|\\.)*+"?|[^"\[\]{}]++|.', payload, re.S):
+                if token in ("[", "{"):
+                    levels.append([])
+                levels[-1].append(token)
+                if token in ("]", "}") and len(levels) > 1:
+                    top = parse_flat(levels.pop())
+                    levels[-1].append(" 0 ")
+            parse_flat(levels[0])
+        except ValueError:
+            return None
+        if len(levels) > 1 or not isinstance(top, dict):
+            return None
+        return json.dumps({key: top[key] if isinstance(top[key], str | None) else 0 for key in keys if key in top})
+
+    @F.arrow_udf("string")
+    def simplify_all(payloads: pa.Array) -> pa.Array:
+        return pa.array([payload and simplify(payload) for payload in payloads.to_pylist()], pa.string())
+
+    is_doubtful = (F.length(text) > _JSON_LIMIT) & F.is_valid_utf8(text) & ~is_json_object(text)
+    return F.coalesce(simplify_all(F.when(is_doubtful, text)), text)

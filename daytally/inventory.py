@@ -1,5 +1,9 @@
 """Every table that a store can hold, for the chores that concern all of them."""
 
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
 from daytally.jobs import dashboard, outputs, training
 from daytally.sources import tables
 from daytally.sources.store import Store
@@ -8,9 +12,9 @@ from daytally.streaming import arrivals, health, overdue, projections, publisher
 
 ALL_TABLES = (
     *tables.STORED_TABLES,
-    *outputs.DERIVED_TABLES,
-    outputs.SHEET_ROWS,
-    *map(outputs.rejects_of, (*tables.FEEDS, tables.MEMBERS, tables.SHEET_LINES)),
+    *outputs.TABLES,
+    *map(outputs.rejects_of, (*tables.FEEDS, *tables.STORED_TABLES, tables.SHEET_LINES)),
+    *map(outputs.conflicts_of, tables.SIDES),
     *dashboard.TABLES,
     *training.TABLES,
     arrivals.ARRIVALS,
@@ -21,21 +25,39 @@ ALL_TABLES = (
     *map(health.receipts_table, tables.SIDES),
 )
 
+# Streams append only what has changed to these tables. Merging a key's rows gives its current one.
+MERGERS = {
+    publishers.LIVE_KPIS.name: publishers.merge_kpis,
+    projections.NEWEST_PLAN.name: projections.merge_projections,
+    **{health.health_table(side).name: health.merge_hours for side in tables.SIDES},
+}
+
 
 def tables_in(store: Store) -> list[Table]:
     """The four stored tables, and every other one that a job has written to."""
-    return [table for table in ALL_TABLES if table in tables.STORED_TABLES or store.last_load(table)]
+    written = store.written()
+    return [table for table in ALL_TABLES if table in tables.STORED_TABLES or table.name in written]
+
+
+def clear(store: Store) -> None:
+    """Empty every table, the locations last."""
+    for table in reversed(tables_in(store)):
+        store.clear(table)
 
 
 def register_tables(store: Store) -> None:
     """Offer a store's tables, as they are now, to SQL under their names."""
     for table in tables_in(store):
-        store.read(table).createOrReplaceTempView(table.name)
+        _merger(table)(store.read(table)).createOrReplaceTempView(table.name)
 
 
 def compact(store: Store) -> list[str]:
     """Merge each table's loads into one, while no other job writes, and return the folders no longer needed."""
     written = tables_in(store)
     for table in written:
-        store.compact(table)
+        store.compact(table, _merger(table))
     return [folder for table in written for folder in store.superseded(table)]
+
+
+def _merger(table: Table) -> Callable[[DataFrame], DataFrame]:
+    return MERGERS.get(table.name, lambda rows: rows)

@@ -1,27 +1,31 @@
 """The daily job: load a date's plan and actuals, validate the date, and report its anomalies if it passed.
 
-Validation comes after the load. A date that fails stays stored, so that late rows can complete it.
+Validation comes after the load. A date that fails stays stored, so that late rows can complete it, and loses any
+report that it had.
 """
 
 import logging
-from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daytally.functions.dates import Dates, is_among, utc_midnight
 from daytally.jobs.loading import load_daily_rows
 from daytally.jobs.outputs import ANOMALY_REPORT, DATE_STATUS
+from daytally.jobs.roll_forward import store_rolled_plan
+from daytally.jobs.source_ids import senders
 from daytally.operators.constraints import require_locations
 from daytally.operators.feeds import valid_messages
 from daytally.operators.keys import distinct_dates, stack
-from daytally.operators.reconcile import flag, for_date, reconcile
+from daytally.operators.reconcile import flag, reconcile
 from daytally.operators.reports import anomaly_log
 from daytally.operators.validation import PASSED, calendar_of, validate_dates
 from daytally.session import run_together
+from daytally.sources.scratch import materialize
 from daytally.sources.store import Store
-from daytally.sources.tables import DAILY_ACTUALS, DAILY_FLASH, LOCATIONS, SIDES, Side, Source
+from daytally.sources.tables import ACTUALS, DAILY_ACTUALS, DAILY_FLASH, GROWTH_RATES, LOCATIONS, PLAN, SIDES, Side, Source
 
 log = logging.getLogger(__name__)
 
@@ -32,19 +36,32 @@ class ValidationFailed(ValueError):
 
 def load_date(store: Store, feeds: Source, side: Side, run_date: date) -> None:
     """Load one side's messages about ``run_date``, whenever they were received."""
-    load_daily_rows(store, side, for_date(feeds.read(side.feed), run_date), [run_date])
+    load_daily_rows(store, side, feeds.read(side.feed), run_date)
 
 
-def validate(store: Store, dates: list[date]) -> Mapping[date, Row]:
+def validate(store: Store, dates: Dates) -> DataFrame:
     """Validate stored dates, record the outcomes in ``date_status`` and return them, one row per date."""
-    judged = validate_dates(*_stored(store, dates), calendar_of(store.spark, dates))
-    return {outcome.date: outcome for outcome in store.replace_dates(DATE_STATUS, judged, arranged=True).collect()}
+    plan, actuals, locations = _stored(store, dates)
+    calendar = calendar_of(store.spark, filter(None, dates))
+    if None in dates:
+        stored_dates = stack(rows.select("date") for rows in (plan, actuals))
+        calendar = calendar.union(stored_dates.where(is_among("date", [None])))
+    return store.replace_dates(DATE_STATUS, dates, validate_dates(plan, actuals, locations, calendar), arranged=True)
+
+
+def due_report_lines(store: Store, dates: Dates) -> DataFrame:
+    """The report lines of those of some validated dates that have passed."""
+    passed = store.read(DATE_STATUS, dates).where(F.col("status") == PASSED).select("date")
+    days = distinct_dates(passed)
+    flagged = flag(reconcile(*_stored(store, days)))
+    # The dates off the calendar are read together, whether each has passed or not.
+    return anomaly_log(flagged.join(passed, "date", "left_semi") if None in days else flagged, passed)
 
 
 def report_anomalies(store: Store, dates: list[date]) -> DataFrame:
     """Write the dates' lines to ``anomaly_report``, in place of any earlier ones, and return them."""
     lines = anomaly_log(flag(reconcile(*_stored(store, dates))), calendar_of(store.spark, dates))
-    return store.replace_dates(ANOMALY_REPORT, lines, arranged=True)
+    return store.replace_dates(ANOMALY_REPORT, dates, lines, arranged=True)
 
 
 def close_date(store: Store, feeds: Source, run_date: date) -> DataFrame:
@@ -53,14 +70,28 @@ def close_date(store: Store, feeds: Source, run_date: date) -> DataFrame:
     Raises ``ValueError`` before any write if there are no locations, and :class:`ValidationFailed` after
     the load if the date doesn't pass.
     """
+    store = store.for_job()
     require_locations(store.read(LOCATIONS))
     run_together(store.spark, *(partial(load_date, store, feeds, side, run_date) for side in SIDES))
-    outcome = validate(store, [run_date])[run_date]
-    log.info("Loaded the messages about %s for a chain of %d locations.", run_date, outcome.expected)
-    if outcome.status != PASSED:
-        raise ValidationFailed(outcome.message)
-    log.info(outcome.message)
-    return report_anomalies(store, [run_date])
+    return _validate_and_report(store, run_date)
+
+
+def run_day(store: Store, inputs: Source, run_date: date) -> DataFrame:
+    """:func:`close_date`, except that a location which sent no plan before the date began gets one rolled forward.
+
+    So a silent location doesn't fail the date. The plan's last load is then the rolled one, and the one before it
+    the feed's.
+    """
+    store = store.for_job()
+    require_locations(store.read(LOCATIONS))
+    in_time = inputs.read(PLAN.feed).where(F.col("received_at") < utc_midnight(run_date))
+
+    def plan() -> None:
+        load_daily_rows(store, PLAN, in_time, run_date)
+        store_rolled_plan(store, inputs.read(GROWTH_RATES), run_date)
+
+    run_together(store.spark, plan, partial(load_date, store, inputs, ACTUALS, run_date))
+    return _validate_and_report(store, run_date)
 
 
 def catch_up(store: Store, feeds: Source) -> DataFrame:
@@ -69,26 +100,37 @@ def catch_up(store: Store, feeds: Source) -> DataFrame:
     All dates go through each step together, so a backlog of months takes as many passes as a single day.
     A date that fails is recorded and gets no report, and doesn't hold up the others.
     """
-    locations = require_locations(store.read(LOCATIONS))
-    waiting = stack(valid_messages(feeds.read(side.feed), side, locations).select("date") for side in SIDES)
-    dates, *loads = run_together(
+    store = store.for_job()
+    require_locations(store.read(LOCATIONS))
+    sent = stack(valid_messages(feeds.read(side.feed), side, senders(store)).select("date") for side in SIDES)
+    waiting, *loads = run_together(
         store.spark,
-        partial(distinct_dates, waiting),
+        partial(materialize, sent.distinct(), "waiting-dates"),
         *(partial(load_daily_rows, store, side, feeds.read(side.feed)) for side in SIDES),
     )
-    passed = [day for day, outcome in validate(store, dates).items() if outcome.status == PASSED]
-    log.info("%d of %d dates passed validation.", len(passed), len(dates))
+    dates = distinct_dates(waiting)
+    outcomes = validate(store, dates)
+    lines = store.replace_dates(ANOMALY_REPORT, dates, due_report_lines(store, dates), store.leaves_few_files(dates))
 
-    anomalies = report_anomalies(store, passed).groupBy("date").agg(F.max("line_no").alias("anomalies"))
     added = stack(store.read_load(side.table, load).select("date") for side, load in zip(SIDES, loads))
     return (
-        store.read(DATE_STATUS, dates)
+        outcomes.join(waiting, "date", "left_semi")
         .join(added.groupBy("date").agg(F.count("*").alias("inserted_rows")), "date", "left")
-        .join(anomalies, "date", "left")
+        .join(lines.groupBy("date").agg(F.max("line_no").alias("anomalies")), "date", "left")
         .fillna(0, ["inserted_rows"])
         .select("date", "inserted_rows", "flash_rows", "actual_rows", "status", "anomalies")
     )
 
 
-def _stored(store: Store, dates: list[date]) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _validate_and_report(store: Store, run_date: date) -> DataFrame:
+    (outcome,) = validate(store, [run_date]).collect()
+    log.info("Loaded the messages about %s for a chain of %d locations.", run_date, outcome.expected)
+    if outcome.status != PASSED:
+        store.replace_dates(ANOMALY_REPORT, [run_date], store.read(ANOMALY_REPORT, dates=[]), arranged=True)
+        raise ValidationFailed(outcome.message)
+    log.info(outcome.message)
+    return report_anomalies(store, [run_date])
+
+
+def _stored(store: Store, dates: Dates) -> tuple[DataFrame, DataFrame, DataFrame]:
     return store.read(DAILY_FLASH, dates), store.read(DAILY_ACTUALS, dates), store.read(LOCATIONS)

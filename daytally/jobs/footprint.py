@@ -4,61 +4,45 @@ Most of a batch is about a few recent dates, but its late rows are scattered ove
 with all the stored rows of every date it names would move most of the table for the sake of a few keys.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daytally.functions.dates import is_among
+from daytally.functions.dates import calendar_date
+from daytally.operators.keys import distinct_dates
 from daytally.sources.store import Store
-from daytally.sources.tables import DAY_KEY, Table
+from daytally.sources.tables import Table
 
-# A date is sparse if the batch's busiest date has at least this many times its rows.
-SPARSE_RATIO = 4
-# The most keys that are ever broadcast.
-MAX_SPARSE_ROWS = 1_000_000
+# The filter of a batch's keys has at most this many words of 64 bits, however large the batch.
+FILTER_WORDS = 2**21
 
 
 @dataclass(frozen=True)
 class Footprint:
-    """A batch's ``rows`` and the dates they are about, split into those with many rows and those with few."""
+    """A batch's ``rows`` and the ``dates`` that they are about."""
 
     rows: DataFrame
-    dense_dates: Sequence[date]
-    sparse_dates: Sequence[date] = ()
+    dates: Sequence[date | None]
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Footprint":
-        """Count a batch's rows per date, of which the calendar bounds the number."""
-        counts = dict(rows.where(F.isnotnull("date")).groupBy("date").count().collect())
-        sparse = _sparse_dates(counts)
-        return cls(rows, sorted(counts.keys() - sparse), sorted(sparse))
-
-    @property
-    def dates(self) -> list[date]:
-        """Every date that the batch names."""
-        return [*self.dense_dates, *self.sparse_dates]
+        """Look up a batch's dates."""
+        return cls(rows, distinct_dates(rows))
 
     def stored_rows(self, store: Store, table: Table) -> DataFrame:
         """A part of a daily table that is sure to hold every stored row with one of the batch's keys.
 
-        Dense dates are taken whole. The rows of sparse dates are filtered by key where they are scanned.
+        Stored rows are tested against a Bloom filter of the keys where they are scanned. Each date has words of
+        its own, so a busy date that fills all of them doesn't blunt the filter for a date with few late rows.
         """
-        dense = store.read(table, self.dense_dates)
-        if not self.sparse_dates:
-            return dense
-        keys = self.rows.where(is_among("date", self.sparse_dates)).select(DAY_KEY)
-        return dense.unionByName(store.read(table, self.sparse_dates).join(F.broadcast(keys), DAY_KEY, "left_semi"))
-
-
-def _sparse_dates(counts: Mapping[date, int]) -> set[date]:
-    """The sparse dates, emptiest first, for as long as all their keys can be broadcast."""
-    busiest = max(counts.values(), default=0)
-    candidates = sorted((day for day in counts if counts[day] * SPARSE_RATIO <= busiest), key=counts.get)
-    keys_so_far = accumulate(counts[day] for day in candidates)
-    sparse = {day for day, keys in zip(candidates, keys_so_far) if keys <= MAX_SPARSE_ROWS}
-    # A stored date has about as many rows as the busiest one here. Sparing the shuffle a few isn't worth a step.
-    return sparse if len(sparse) * busiest > MAX_SPARSE_ROWS else set()
+        words_per_date = max(FILTER_WORDS // max(len(self.dates), 1), 1)
+        day = F.coalesce(F.unix_date(calendar_date("date")), F.lit(-(2**31))).cast("bigint")
+        key = "xxhash64(date, location_id)"
+        word = day * words_per_date + F.expr(f"shiftrightunsigned({key}, 18) % {words_per_date}")
+        bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({key}, {shift}) & 63))" for shift in (0, 6, 12)))
+        words = self.rows.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+        may_be_sent = (word == F.col("word")) & (F.col("bits").bitwiseAND(bits) == bits)
+        return store.read(table, self.dates).join(F.broadcast(words), may_be_sent, "left_semi")

@@ -6,20 +6,20 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daytally.jobs.outputs import DERIVED_TABLES, NEW_LOCATION_IDS, rejects_of
-from daytally.operators.constraints import apply_defaults, integrity_summary, rejected_rows, well_formed
+from daytally import inventory
+from daytally.jobs.outputs import rejects_of
+from daytally.jobs.source_ids import record_renumbering
+from daytally.operators.constraints import integrity_summary, rejected_rows, well_formed
 from daytally.operators.feeds import first_messages
 from daytally.operators.keys import first_per_key, stack
-from daytally.operators.numbering import assign_ids
+from daytally.operators.numbering import assign_ids, number_days
 from daytally.operators.skew import lookup_join
 from daytally.session import run_together
 from daytally.sources.store import Store
 from daytally.sources.tables import (
     ARRIVAL_ORDER,
-    DATE_ORDER,
     LOCATION_FEED,
     LOCATIONS,
-    MEMBER_DEFAULTS,
     MEMBERS,
     SIDES,
     STORED_TABLES,
@@ -35,29 +35,34 @@ def full_refresh(store: Store, raw: Source) -> dict[str, int]:
     """Empty the store and reload it from the register, the member list and the two daily feeds.
 
     Ids restart at 1 in every table, and children take their location's new id, which ``new_location_ids``
-    records. Locations are written before their children, so a run that stops midway leaves no orphans.
-    Returns the rows loaded per table.
+    records for all later loads. Every table that was derived from the old rows is emptied too. Locations are
+    written before their children, so a run that stops midway leaves no orphans. Returns the rows loaded per table.
     """
+    store = store.for_job()
     # All input is opened first, so that a missing table stops the job before it has emptied anything.
-    register, members = raw.read(LOCATION_FEED), apply_defaults(raw.read(MEMBERS), MEMBER_DEFAULTS)
+    register, members = raw.read(LOCATION_FEED), raw.read(MEMBERS)
     feeds = {side: raw.read(side.feed) for side in SIDES}
     entries = first_per_key(well_formed(register, LOCATIONS), ["location_id"], ARRIVAL_ORDER)
     locations = assign_ids(entries.select("location_id", "name", "city"), ["location_id"])
-    _clear(store)
-    store.append(LOCATIONS, locations, arranged=True)
-
     new_ids = locations.selectExpr("location_id", "id AS new_location_id")
     old_ids = locations.selectExpr("location_id AS id")
+    inventory.clear(store)
+
+    def reload() -> None:
+        record_renumbering(store, new_ids)
+        store.append(LOCATIONS, locations, arranged=True)
+        days = (partial(_reload_days, store, side, feeds[side], new_ids) for side in SIDES)
+        run_together(store.spark, partial(_reload_members, store, members, new_ids), *days)
+
     run_together(
         store.spark,
-        partial(store.append, NEW_LOCATION_IDS, new_ids, arranged=True),
-        partial(_reload_members, store, members, new_ids),
-        *(partial(_reload_days, store, side, feeds[side], new_ids) for side in SIDES),
+        reload,
         partial(_keep_rejects, store, LOCATION_FEED, register, LOCATIONS, None),
         partial(_keep_rejects, store, MEMBERS, members, MEMBERS, old_ids),
         *(partial(_keep_rejects, store, side.feed, feeds[side], side.table, old_ids) for side in SIDES),
     )
-    return _row_counts(store)
+    # The ids have no gaps, so the last one is the number of rows.
+    return _reported({table.name: store.last_id(table) for table in STORED_TABLES})
 
 
 def import_tables(store: Store, source: Source) -> dict[str, int]:
@@ -69,10 +74,11 @@ def import_tables(store: Store, source: Source) -> dict[str, int]:
     if broken:
         details = ", ".join(f"{row.table_name} {row.rule}: {row.offending_rows}" for row in sorted(broken))
         raise ValueError(f"Rows break the tables' constraints ({details}).")
-    _clear(store)
+    store = store.for_job()
+    inventory.clear(store)
     for table in STORED_TABLES:
         store.append(table, source.read(table))
-    return _row_counts(store)
+    return _reported({table.name: store.read(table).count() for table in STORED_TABLES})
 
 
 def check_integrity(source: Source) -> DataFrame:
@@ -81,32 +87,24 @@ def check_integrity(source: Source) -> DataFrame:
     return stack(integrity_summary(source.read(table), table, locations) for table in STORED_TABLES)
 
 
-def _clear(store: Store) -> None:
-    for table in (*DERIVED_TABLES, *reversed(STORED_TABLES)):
-        store.clear(table)
-
-
 def _reload_members(store: Store, members: DataFrame, new_ids: DataFrame) -> None:
     known = lookup_join(well_formed(members, MEMBERS).withColumnRenamed("id", "old_id"), new_ids)
-    _append_renumbered(store, MEMBERS, known, ["old_id"])
+    store.append(MEMBERS, assign_ids(_adopted(known), ["old_id"]), arranged=True)
 
 
 def _reload_days(store: Store, side: Side, messages: DataFrame, new_ids: DataFrame) -> None:
     known = first_messages(messages, side).drop(*ARRIVAL_ORDER).join(new_ids, "location_id")
-    _append_renumbered(store, side.table, known, DATE_ORDER)
+    store.append(side.table, number_days(_adopted(known), "id"), arranged=True)
 
 
-def _append_renumbered(store: Store, table: Table, rows: DataFrame, order: list[str]) -> None:
-    adopted = rows.drop("location_id").withColumnRenamed("new_location_id", "location_id")
-    store.append(table, assign_ids(adopted, order), arranged=True)
+def _adopted(rows: DataFrame) -> DataFrame:
+    return rows.drop("location_id").withColumnRenamed("new_location_id", "location_id")
 
 
 def _keep_rejects(store: Store, source: Table, rows: DataFrame, table: Table, locations: DataFrame | None) -> None:
-    store.replace(rejects_of(source), rejected_rows(rows, table, locations).distinct())
+    store.append(rejects_of(source), rejected_rows(rows, table, locations).distinct())
 
 
-def _row_counts(store: Store) -> dict[str, int]:
-    sizes = run_together(store.spark, *(store.read(table).count for table in STORED_TABLES))
-    counts = {table.name: size for table, size in zip(STORED_TABLES, sizes)}
+def _reported(counts: dict[str, int]) -> dict[str, int]:
     log.info("Rows loaded: %s.", ", ".join(f"{name} {size}" for name, size in counts.items()))
     return counts

@@ -11,17 +11,20 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daytally.functions.dates import Dates
 from daytally.jobs.footprint import Footprint
 from daytally.jobs.outputs import SHEET_ROWS, SIGN_UPS, rejects_of
+from daytally.jobs.source_ids import admit, senders, with_stored_ids
 from daytally.operators import sheets
 from daytally.operators.constraints import rejected_rows, well_formed
 from daytally.operators.feeds import unstored_messages
 from daytally.operators.keys import at_known_locations, first_per_key, new_rows
 from daytally.operators.members import LOADED, parse_sign_ups
 from daytally.operators.numbering import assign_unique_ids
+from daytally.operators.reconcile import for_date
 from daytally.session import run_together
 from daytally.sources.scratch import materialize
-from daytally.sources.store import Dates, Store
+from daytally.sources.store import Store
 from daytally.sources.tables import (
     ARRIVAL_ORDER,
     DATE_ORDER,
@@ -44,6 +47,7 @@ def insert_if_absent(
 
     If ``dates`` lists every date in the rows, no other date of the table is read.
     """
+    store = store.for_job()
     return store.append(table, new_rows(rows, store.read(table, dates), keys))
 
 
@@ -58,20 +62,21 @@ def set_aside(store: Store, feed: Table, rejected: DataFrame, dates: Dates | Non
     insert_if_absent(store, rejects_of(feed), rejected.distinct(), ["feed_id"], dates)
 
 
-def load_daily_rows(store: Store, side: Side, messages: DataFrame, dates: list[date] | None = None) -> int:
-    """Merge plan or actual messages into their table, and return the load's number.
-
-    Pass the messages' ``dates``, if they are known and few, to save a scan.
-    """
-    locations = store.read(LOCATIONS)
-    footprint = Footprint.of(messages) if dates is None else Footprint(messages, dates)
+def load_daily_rows(store: Store, side: Side, messages: DataFrame, only_date: date | None = None) -> int:
+    """Merge plan or actual messages into their table, all or those about one date, and return the load's number."""
+    store = store.for_job()
+    messages = messages if only_date is None else for_date(messages, only_date)
+    booked = with_stored_ids(store, messages)
+    footprint = Footprint.of(booked) if only_date is None else Footprint(booked, [only_date])
 
     def store_new_keys() -> int:
-        unstored = unstored_messages(messages, side, footprint.stored_rows(store, side.table), locations)
+        # A date that is being closed brings all its keys, so filtering its stored rows would spare nothing.
+        stored = footprint.stored_rows(store, side.table) if only_date is None else store.read(side.table, [only_date])
+        unstored = unstored_messages(booked, side, stored, store.read(LOCATIONS))
         return append_with_ids(store, side.table, unstored, footprint.dates)
 
     def keep_rejects() -> None:
-        set_aside(store, side.feed, rejected_rows(messages, side.table, locations), [*footprint.dates, None])
+        set_aside(store, side.feed, rejected_rows(messages, side.table, senders(store)), footprint.dates)
 
     return run_together(store.spark, store_new_keys, keep_rejects)[0]
 
@@ -86,8 +91,12 @@ def readmit_rejects(store: Store, side: Side) -> int:
 
 
 def onboard_locations(store: Store, register: DataFrame) -> int:
-    """Add the register's new locations under their own ids, ignoring renames. Returns the load's number."""
-    entries = first_per_key(well_formed(register, LOCATIONS), ["location_id"], ARRIVAL_ORDER)
+    """Add the register's new locations, ignoring renames, and return the load's number.
+
+    They keep their own ids, unless a full refresh has renumbered the store.
+    """
+    store = store.for_job()
+    entries = admit(store, first_per_key(well_formed(register, LOCATIONS), ["location_id"], ARRIVAL_ORDER))
     number, _ = run_together(
         store.spark,
         partial(insert_if_absent, store, LOCATIONS, entries.withColumnRenamed("location_id", "id"), ["id"]),
@@ -102,14 +111,16 @@ def load_members(store: Store, messages: DataFrame) -> DataFrame:
     A message is given its member id in ``sign_ups`` before it is copied to ``members``, so a run that
     stops between the two writes is completed by the next one.
     """
-    judged = materialize(parse_sign_ups(messages, store.read(LOCATIONS)), "sign-ups")
+    store = store.for_job()
+    judged = materialize(parse_sign_ups(messages, senders(store)), "sign-ups")
     is_loaded = F.col("outcome") == LOADED
     # Message ids roughly follow time, so this lets the scans skip the sign-ups of earlier batches.
     is_in_batch = F.col("feed_id").between(*judged.agg(F.min("feed_id"), F.max("feed_id")).first())
 
     def enroll() -> None:
         last_member = store.last_id(MEMBERS)
-        unseen = new_rows(judged.where(is_loaded), store.read(SIGN_UPS).where(is_in_batch), ["feed_id"])
+        loaded = with_stored_ids(store, judged.where(is_loaded))
+        unseen = new_rows(loaded, store.read(SIGN_UPS).where(is_in_batch), ["feed_id"])
         numbered = assign_unique_ids(unseen, ["feed_id"], above=max(last_member, store.last_id(SIGN_UPS)))
         store.append(SIGN_UPS, numbered, arranged=True)
         store.append(MEMBERS, store.read(SIGN_UPS).where(F.col("id") > last_member), arranged=True)
@@ -139,7 +150,8 @@ def backfill_from_sheets(store: Store) -> dict[Side, int]:
 
     A stored day wins over a spreadsheet, and of a day's several lines the one that was imported first.
     """
-    footprint = Footprint.of(store.read(SHEET_ROWS))
+    store = store.for_job()
+    footprint = Footprint.of(with_stored_ids(store, store.read(SHEET_ROWS)))
     days = at_known_locations(first_per_key(footprint.rows, DAY_KEY, ["line_id"]), store.read(LOCATIONS))
 
     def backfill(table: Table) -> int:

@@ -1,7 +1,7 @@
 """The tables that batch jobs keep in a store beside the four stored tables."""
 
 from daytally.functions.exact import DERIVED, MONEY
-from daytally.sources.tables import MEMBERS, Table, declare
+from daytally.sources.tables import LOCATION_FEED, MEMBERS, Side, Table, declare
 
 DATE_STATUS = declare(
     "date_status",
@@ -59,16 +59,38 @@ SHEET_ROWS = declare(
 SIGN_UPS = declare("sign_ups", feed_id="bigint", **MEMBERS.columns)
 # The id that a full refresh gave each location of the register.
 NEW_LOCATION_IDS = declare("new_location_ids", location_id="bigint", new_location_id="bigint")
+REPORT_CHANGES = declare(
+    "report_changes",
+    load_no="int",
+    date="date",
+    location_id="bigint",
+    change="string",
+    old_pct=DERIVED,
+    new_pct=DERIVED,
+)
+REGISTER_ENTRIES = declare("register_entries", **LOCATION_FEED.columns)
+LOCATION_HISTORY = declare(
+    "location_history",
+    location_id="bigint",
+    version="int",
+    name="string",
+    city="string",
+    valid_from="timestamp",
+    valid_to="timestamp",
+)
 
-# These describe the stored rows, and mean nothing once those are loaded afresh under new ids.
-DERIVED_TABLES = (
+TABLES = (
     DATE_STATUS,
     ANOMALY_REPORT,
     ANOMALY_SKETCHES,
     VARIANCE_TABLE,
     RESTATEMENTS,
     SIGN_UPS,
+    SHEET_ROWS,
     NEW_LOCATION_IDS,
+    REPORT_CHANGES,
+    REGISTER_ENTRIES,
+    LOCATION_HISTORY,
 )
 
 
@@ -76,3 +98,8 @@ def rejects_of(source: Table) -> Table:
     """The table where an input's bad rows are set aside, unchanged and with a ``reason``."""
     columns = {column: source.spark_type(column) for column in source.columns}
     return declare(f"rejected_{source.name}", **columns, reason="string")
+
+
+def conflicts_of(side: Side) -> Table:
+    """The table of a feed's valid messages whose key a database holds with other figures."""
+    return declare(f"conflicting_{side.feed.name}", **side.feed.columns, held_revenue=MONEY, held_attendance="int")

@@ -1,14 +1,20 @@
 """Applying corrections to the stored actuals. Unlike in the daily load, the latest report wins."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daytally.jobs import variance_table
+from daytally.functions.dates import month_start, utc_date
+from daytally.jobs import reissue, variance_table
 from daytally.jobs.footprint import Footprint
-from daytally.jobs.loading import append_with_ids, insert_if_absent
+from daytally.jobs.loading import append_with_ids, insert_if_absent, set_aside
 from daytally.jobs.outputs import RESTATEMENTS
+from daytally.jobs.source_ids import senders, with_stored_ids
+from daytally.operators.constraints import rejected_rows
 from daytally.operators.feeds import last_messages
 from daytally.operators.keys import at_known_locations, distinct_dates, new_rows
+from daytally.session import run_together
 from daytally.sources.scratch import materialize
 from daytally.sources.store import Store
 from daytally.sources.tables import ACTUALS, DAILY_ACTUALS, DAY_KEY, LOCATIONS
@@ -16,23 +22,22 @@ from daytally.sources.tables import ACTUALS, DAILY_ACTUALS, DAY_KEY, LOCATIONS
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
 
-def restate_actuals(store: Store, messages: DataFrame) -> DataFrame:
-    """Upsert each key's last valid message, and return the changes with their ``action``.
+def restate_actuals(store: Store, messages: DataFrame, load_no: int | None = None) -> DataFrame:
+    """Upsert each key's last valid message, set invalid ones aside, and return the changes with their ``action``.
 
     Updated rows keep their id. Their old and new figures go to ``restatements`` and the variance table
     first, so that a run which stops midway finds the same updates again. Only dates with an update are
-    rewritten; new keys are simply appended. Reports that were written from the old figures stay until
-    their dates are closed again.
+    rewritten; new keys are simply appended. Afterwards the variance table, and the statuses and reports of
+    closed dates, are true again. The changes to reports are recorded under ``load_no``.
     """
-    previous = {"actual_revenue": "previous_revenue", "actual_attendance": "previous_attendance"}
-    footprint = Footprint.of(messages)
-    stored = footprint.stored_rows(store, DAILY_ACTUALS).withColumnsRenamed(previous)
-    differing = (
-        last_messages(messages, ACTUALS)
-        .join(stored, DAY_KEY, "left")
-        .where("id IS NULL OR actual_revenue != previous_revenue OR actual_attendance != previous_attendance")
+    store = store.for_job()
+    footprint = Footprint.of(with_stored_ids(store, messages))
+    rejected = rejected_rows(messages, DAILY_ACTUALS, senders(store))
+    changes, _ = run_together(
+        store.spark,
+        partial(_changes, store, footprint),
+        partial(set_aside, store, ACTUALS.feed, rejected, footprint.dates),
     )
-    changes = materialize(at_known_locations(differing, store.read(LOCATIONS)), "restatements")
     is_new = F.isnull("id")
 
     updates = changes.where(~is_new)
@@ -41,6 +46,22 @@ def restate_actuals(store: Store, messages: DataFrame) -> DataFrame:
         if variance_table.is_kept(store):
             variance_table.apply_corrections(store, updates, dates)
         untouched = new_rows(store.read(DAILY_ACTUALS, dates), updates, ["id"])
-        store.replace_dates(DAILY_ACTUALS, untouched.unionByName(DAILY_ACTUALS.conform(updates)))
+        store.replace_dates(DAILY_ACTUALS, dates, untouched.unionByName(DAILY_ACTUALS.conform(updates)))
     append_with_ids(store, DAILY_ACTUALS, changes.where(is_new).drop("id"), footprint.dates)
+
+    if variance_table.is_kept(store):
+        months = distinct_dates(messages.select(month_start(utc_date("received_at")).alias("date")))
+        variance_table.update(store, max(filter(None, months), default=None))
+    reissue.follow_actuals(store, load_no)
     return changes.withColumn("action", F.when(is_new, INSERTED).otherwise(UPDATED))
+
+
+def _changes(store: Store, footprint: Footprint) -> DataFrame:
+    previous = {"actual_revenue": "previous_revenue", "actual_attendance": "previous_attendance"}
+    stored = footprint.stored_rows(store, DAILY_ACTUALS).withColumnsRenamed(previous)
+    differing = (
+        last_messages(footprint.rows, ACTUALS)
+        .join(stored, DAY_KEY, "left")
+        .where("id IS NULL OR actual_revenue != previous_revenue OR actual_attendance != previous_attendance")
+    )
+    return materialize(at_known_locations(differing, store.read(LOCATIONS)), "restatements")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.jobs.loading import append_with_ids
+from daytally.jobs.source_ids import with_stored_ids
 from daytally.operators.constraints import require_locations, well_formed
 from daytally.operators.keys import location_ids, new_rows
 from daytally.operators.planning import roll_forward
@@ -26,12 +27,9 @@ def roll_plan_forward(store: Store, rates: DataFrame, run_date: date, as_of: boo
     A result too large for the table isn't stored. Returns one row per location: the date it grew from,
     whether a row was ``inserted``, and the figures now stored for the run date.
     """
-    locations = require_locations(store.read(LOCATIONS))
-    bases = _possible_bases(store, locations, run_date)
-    proposed = materialize(roll_forward(locations, bases, rates, run_date, as_of), "plan")
-    storable = well_formed(proposed.drop("base_date"), DAILY_FLASH)
-    unplanned = new_rows(storable, store.read(DAILY_FLASH, [run_date]), DAY_KEY)
-    load = append_with_ids(store, DAILY_FLASH, unplanned, [run_date])
+    store = store.for_job()
+    proposed = materialize(_proposed(store, require_locations(store.read(LOCATIONS)), rates, run_date, as_of), "plan")
+    load = _store(store, new_rows(proposed, store.read(DAILY_FLASH, [run_date]), DAY_KEY), run_date)
 
     stored = store.read_with_load(DAILY_FLASH, [run_date])
     log.info("The plan for %s covers %d locations.", run_date, stored.count())
@@ -43,12 +41,28 @@ def roll_plan_forward(store: Store, rates: DataFrame, run_date: date, as_of: boo
     )
 
 
+def store_rolled_plan(store: Store, rates: DataFrame, run_date: date) -> int:
+    """:func:`roll_plan_forward` without its account of the planned locations. Returns the load's number."""
+    store = store.for_job()
+    planned = store.read(DAILY_FLASH, [run_date]).selectExpr("location_id AS id")
+    return _store(store, _proposed(store, new_rows(store.read(LOCATIONS), planned, ["id"]), rates, run_date), run_date)
+
+
+def _proposed(store: Store, locations: DataFrame, rates: DataFrame, run_date: date, as_of: bool = False) -> DataFrame:
+    bases = _possible_bases(store, locations, run_date)
+    return roll_forward(locations, bases, with_stored_ids(store, rates), run_date, as_of)
+
+
+def _store(store: Store, proposed: DataFrame, run_date: date) -> int:
+    return append_with_ids(store, DAILY_FLASH, well_formed(proposed.drop("base_date"), DAILY_FLASH), [run_date])
+
+
 def _possible_bases(store: Store, locations: DataFrame, run_date: date) -> DataFrame:
     """The recent plan, and the older rows of only those locations that have no projection just before the run."""
     horizon, eve = run_date - timedelta(days=RECENT_DAYS), run_date - timedelta(days=1)
-    recent = store.read_between(DAILY_FLASH, horizon, date.max)
+    recent = store.read_between(DAILY_FLASH, horizon, None)
     quiet = new_rows(location_ids(locations), store.read_between(DAILY_FLASH, horizon, eve), ["location_id"])
     if quiet.isEmpty():
         return recent
-    older = store.read_between(DAILY_FLASH, date.min, horizon - timedelta(days=1))
+    older = store.read_between(DAILY_FLASH, None, horizon - timedelta(days=1))
     return recent.unionByName(older.join(materialize(quiet, "quiet-locations"), "location_id", "left_semi"))

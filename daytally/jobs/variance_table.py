@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daytally.functions.dates import date_literal
+from daytally.functions.dates import Dates, date_literal
 from daytally.functions.variance import revenue_variance_pct
 from daytally.jobs.footprint import Footprint
 from daytally.jobs.loading import load_daily_rows
@@ -19,14 +19,14 @@ from daytally.jobs.outputs import VARIANCE_TABLE
 from daytally.operators.keys import new_rows, stack
 from daytally.operators.reconcile import pairs_of, reconcile
 from daytally.session import run_together
-from daytally.sources.store import Dates, Progress, Store
+from daytally.sources.store import Progress, Store
 from daytally.sources.tables import DAILY_ACTUALS, DAILY_FLASH, DAY_KEY, LOCATIONS, SIDES, Side
 
 
 def rebuild(store: Store) -> None:
     """Write the variance table from the whole stored history."""
-    progress = _last_loads(store)
-    store.replace(VARIANCE_TABLE, pairs_of(store).withColumn("added_in", F.lit(None)), progress=progress)
+    store = store.for_job()
+    store.replace(VARIANCE_TABLE, pairs_of(store).withColumn("added_in", F.lit(None)), progress=_last_loads(store))
 
 
 def is_kept(store: Store) -> bool:
@@ -34,12 +34,13 @@ def is_kept(store: Store) -> bool:
     return bool(store.progress(VARIANCE_TABLE))
 
 
-def update(store: Store, label: date) -> None:
+def update(store: Store, label: date | None) -> None:
     """Add the pairs that were completed since the last update, with ``label`` as their ``added_in``.
 
     Loads never change stored figures, so appending the missing pairs is enough. Only the dates of new rows
     are read, however old they are. A store without the table gets it built instead.
     """
+    store = store.for_job()
     seen, progress = store.progress(VARIANCE_TABLE), _last_loads(store)
     if not seen:
         rebuild(store)
@@ -47,7 +48,7 @@ def update(store: Store, label: date) -> None:
     added = Footprint.of(stack(store.read_after(side.table, seen[side.table.name]).select(DAY_KEY) for side in SIDES))
     plan, actuals, known = (added.stored_rows(store, table) for table in (DAILY_FLASH, DAILY_ACTUALS, VARIANCE_TABLE))
     completed = new_rows(reconcile(plan, actuals, store.read(LOCATIONS)), known, DAY_KEY)
-    labelled = completed.withColumn("added_in", date_literal(label))
+    labelled = completed.withColumn("added_in", date_literal(label) if label else F.lit(None))
     store.append(VARIANCE_TABLE, labelled, arranged=store.leaves_few_files(added.dates), progress=progress)
 
 
@@ -63,7 +64,8 @@ def apply_corrections(store: Store, actuals: DataFrame, dates: Dates) -> None:
     revenue = F.coalesce("corrected_revenue", "actual_revenue")
     pct = revenue_variance_pct(F.col("projected_revenue"), revenue)
     pairs = store.read(VARIANCE_TABLE, dates).join(corrections, DAY_KEY, "left")
-    store.replace_dates(VARIANCE_TABLE, pairs.withColumns({"actual_revenue": revenue, "revenue_variance_pct": pct}))
+    corrected = pairs.withColumns({"actual_revenue": revenue, "revenue_variance_pct": pct})
+    store.replace_dates(VARIANCE_TABLE, dates, corrected)
 
 
 def _last_loads(store: Store) -> Progress:

@@ -11,7 +11,9 @@ from daytally.functions.exact import divide_cut, total
 from daytally.functions.variance import is_anomaly
 from daytally.operators.constraints import check_references
 from daytally.operators.keys import at_known_locations, location_ids, stack
+from daytally.operators.numbering import number_in_buckets
 from daytally.operators.series import runs_of_days
+from daytally.sources.scratch import materialize
 from daytally.sources.tables import DAILY_ACTUALS, DAILY_FLASH, DAY_KEY, Table
 
 # The sample is drawn by random tickets, which are counted in this many leading bits' worth of bins.
@@ -104,12 +106,12 @@ def audit_sample(
 ) -> DataFrame:
     """A repeatable random sample of exact size from each month's flagged and normal pairs.
 
-    Every pair draws a ticket, a hash of its key and the seed, and the lowest tickets win. Counting the
-    tickets per bin shows which bins hold the winners, so only those are ever shuffled and sorted.
+    Every pair draws a ticket, a hash of its key and the seed, and the lowest tickets win. Counting the tickets
+    per bin shows which bins win whole, and those only pass a filter. Just the bin at the boundary is ranked.
     """
-    tickets = pairs.select(
-        *DAY_KEY,
-        "revenue_variance_pct",
+    drawn = materialize(pairs.select(*DAY_KEY, "revenue_variance_pct"), "audit-pairs")
+    tickets = drawn.select(
+        "*",
         month_start("date").alias("month"),
         F.when(is_anomaly(F.col("revenue_variance_pct")), "flagged").otherwise("normal").alias("stratum"),
         F.xxhash64(F.lit(seed), *DAY_KEY).alias("ticket"),
@@ -121,12 +123,11 @@ def audit_sample(
     one_in = F.when(F.col("stratum") == "flagged", flagged_one_in).otherwise(normal_one_in)
     in_lower_bins = F.sum("count").over(stratum.orderBy("bin")) - F.col("count")
     seats = divide_cut(size + one_in - 1, one_in) - in_lower_bins
-    bins = tickets.groupBy(bin_key).count().select(*bin_key, size.alias("stratum_size"), seats.alias("seats"))
+    bins = tickets.groupBy(bin_key).count().select("*", size.alias("stratum_size"), seats.alias("seats"))
 
     # A month has a fixed number of bins, whatever the number of locations.
-    return (
-        tickets.join(F.broadcast(bins.where(F.col("seats") > 0)), bin_key)
-        .withColumn("place", F.row_number().over(Window.partitionBy(bin_key).orderBy("ticket", *DAY_KEY)))
-        .where(F.col("place") <= F.col("seats"))
-        .select("date", "location_id", "stratum", "stratum_size", "revenue_variance_pct")
-    )
+    pair = F.struct("date", "location_id", "stratum", "stratum_size", "revenue_variance_pct").alias("pair")
+    seated = tickets.join(F.broadcast(bins.where("seats > 0")), bin_key).select(*bin_key, "ticket", "seats", "count", pair)
+    finer_bin = F.shiftright("ticket", 64 - 2 * _BIN_BITS)
+    contested = number_in_buckets(seated.where("seats < count"), bin_key, finer_bin, ["ticket", "pair"], "place")
+    return seated.where("seats >= count").select("pair.*").union(contested.where("place <= seats").select("pair.*"))

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daytally.operators.keys import location_ids, stack, with_is_known
+from daytally.operators.keys import location_ids, with_is_known
 from daytally.sources.tables import DAY_KEY, Table
 
 
@@ -78,24 +78,30 @@ def violations(rows: DataFrame, table: Table, locations: DataFrame | None = None
 
 
 def integrity_summary(rows: DataFrame, table: Table, locations: DataFrame) -> DataFrame:
-    """For each kind of constraint on a stored table, the number of rows that break it."""
-    broken = {
-        "not_null": check_not_null(rows, rows.columns).groupBy().count(),
-        "bounds": check_bounds(rows, table).groupBy().count(),
-        "unique_id": check_unique(rows, ["id"]),
-    }
-    if "location_id" in table.columns:
-        broken["reference"] = check_references(rows.groupBy("location_id").count(), locations)
-    if "date" in table.columns:
-        broken["unique_day"] = check_unique(rows, DAY_KEY)
-    return stack(
-        counts.agg(
-            F.lit(table.name).alias("table_name"),
-            F.lit(rule).alias("rule"),
-            F.coalesce(F.sum("count"), F.lit(0)).alias("offending_rows"),
-        )
-        for rule, counts in broken.items()
+    """For each kind of constraint on a stored table, the number of rows that break it, from one scan.
+
+    Rows are counted by id and by their other key at once, and the counts are then added up per location.
+    """
+    other_key = [column for column in DAY_KEY if column in table.columns]
+    per_location = other_key[:1]
+    groups = rows.groupingSets([["id"], other_key], "id", *other_key).agg(
+        (F.grouping("id") == 0).alias("by_id"),
+        F.count("*").alias("size"),
+        F.count_if(_any([F.isnull(column) for column in rows.columns])).alias("incomplete"),
+        F.count_if(_any([_exceeds(column, table) for column in rows.columns])).alias("oversized"),
     )
+    offending = {"not_null": "if(by_id, incomplete, 0)", "bounds": "if(by_id, oversized, 0)"}
+    offending["unique_id"] = "if(by_id AND size > 1, size, 0)"
+    if per_location:
+        offending["reference"] = "if(by_id OR location_id IS NULL, 0, size)"
+    if "date" in table.columns:
+        offending["unique_day"] = "if(NOT by_id AND size > 1, size, 0)"
+    counts = groups.groupBy(per_location).agg(*(F.expr(f"sum({size}) AS {rule}") for rule, size in offending.items()))
+    if per_location:
+        counts = counts.join(locations, F.expr("location_id = id"), "left")
+        counts = counts.withColumn("reference", F.when(F.isnull("id"), F.col("reference")))
+    totals = counts.agg(*(F.coalesce(F.sum(rule), F.lit(0)).alias(rule) for rule in offending))
+    return totals.withColumn("table_name", F.lit(table.name)).unpivot("table_name", None, "rule", "offending_rows")
 
 
 def _any(conditions: Sequence[Column]) -> Column:

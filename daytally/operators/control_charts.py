@@ -4,7 +4,8 @@ Every method works on one location's series at a time, which the calendar bounds
 partitioning by location that the pairs already have.
 """
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -111,33 +112,38 @@ def clipped_limits(pairs: DataFrame, deviations: int = 3) -> DataFrame:
 
 
 def _clipping(deviations: int):
-    """The clipping loop as a vectorized UDF, since SQL has neither open-ended loops nor unbounded integers.
+    """The clipping loop, which SQL can't leave open-ended, with each pass over all series of a batch at once.
 
     It is defined in here so that it travels with the query and executors need not have this package.
     """
 
-    def clip(kept: list[int]) -> tuple[int, int, int, float, float]:
-        size, passes = len(kept), 0
-        total, squares = sum(kept), sum(miss * miss for miss in kept)
+    def is_outside_exactly(misses: np.ndarray) -> np.ndarray:
+        """The test ``|miss - mean| > deviations * deviation``, squared and cleared of fractions, in big integers."""
+        misses, count = misses.astype(object), len(misses)
+        scatter = count * (misses * misses).sum() - misses.sum() ** 2
+        return (count * misses - misses.sum()) ** 2 * (count - 1) > deviations**2 * count * scatter
+
+    @F.arrow_udf("kept bigint, removed bigint, rounds int, lower_limit double, upper_limit double")
+    def clip(series: pa.Array) -> pa.Array:
+        sizes, misses = series.value_lengths().to_numpy(), series.flatten().to_numpy()
+        owner, passes = np.repeat(np.arange(len(series)), sizes), np.zeros(len(series), np.int32)
         while True:
-            # The test |miss - mean| > deviations * deviation, squared and cleared of fractions.
-            count = len(kept)
-            scatter = count * squares - total * total
-            reach = deviations**2 * count * scatter
-            outliers = []
-            for end in (0, -1):
-                while (count * kept[end] - total) ** 2 * (count - 1) > reach:
-                    outliers.append(kept.pop(end))
-            if not outliers:
-                mean, margin = total / count, deviations * (scatter / (count * (count - 1))) ** 0.5
-                return count, size - count, passes, (mean - margin) / 100, (mean + margin) / 100
-            passes += 1
-            total -= sum(outliers)
-            squares -= sum(miss * miss for miss in outliers)
-
-    @F.pandas_udf("kept bigint, removed bigint, rounds int, lower_limit double, upper_limit double")
-    def clip_all(series: pd.Series) -> pd.DataFrame:
-        limits = [clip(sorted(misses.tolist())) for misses in series]
-        return pd.DataFrame(limits, columns=["kept", "removed", "rounds", "lower_limit", "upper_limit"])
-
-    return clip_all
+            kept = np.bincount(owner)
+            starts = np.cumsum(kept) - kept
+            # Measured from one of its own values, a series of huge but close ones loses no digits.
+            offsets = misses - misses[starts][owner]
+            mean = np.bincount(owner, offsets) / kept
+            distance = np.abs(offsets - mean[owner])
+            margin = deviations * np.sqrt(np.bincount(owner, distance**2) / (kept - 1))
+            is_outside = distance > margin[owner]
+            for close_call in np.unique(owner[np.abs(distance - margin[owner]) < 1e-9 * distance]):
+                own = slice(starts[close_call], starts[close_call] + kept[close_call])
+                is_outside[own] = is_outside_exactly(misses[own])
+            if not is_outside.any():
+                centre = misses[starts] + mean
+                columns = [kept, sizes - kept, passes, (centre - margin) / 100, (centre + margin) / 100]
+                return pa.StructArray.from_arrays(columns, ["kept", "removed", "rounds", "lower_limit", "upper_limit"])
+            passes[owner[is_outside]] += 1
+            misses, owner = misses[~is_outside], owner[~is_outside]
+
+    return clip

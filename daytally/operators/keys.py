@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daytally.functions.dates import calendar_date
 from daytally.operators.skew import lookup_join
 
 
@@ -53,9 +54,13 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def distinct_dates(rows: DataFrame, column: str = "date") -> list[date]:
-    """The dates that occur in a column, in order, for pruning other scans. The calendar bounds the list."""
-    return sorted(row[0] for row in rows.select(column).dropna().distinct().collect())
+def distinct_dates(rows: DataFrame, column: str = "date") -> list[date | None]:
+    """The dates that occur in a column, in order, for pruning other scans.
+
+    The calendar bounds the list whatever the rows hold, because a closing None stands for all other dates.
+    """
+    days = (day for (day,) in rows.select(calendar_date(column)).distinct().collect())
+    return sorted(days, key=lambda day: day or date.max)
 
 
 def _one_per_key(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from daytally.functions.dates import month_start
 from daytally.functions.exact import total
-from daytally.functions.parsing import is_json_object, parse_date
+from daytally.functions.parsing import is_json_object, parse_date, within_parser_limits
 from daytally.operators.keys import with_is_known
 from daytally.sources.tables import MEMBER_DEFAULTS, MEMBERS
 
@@ -23,7 +23,7 @@ def parse_sign_ups(messages: DataFrame, locations: DataFrame) -> DataFrame:
     """
     # A variant keeps apart what a string column can't: a missing key, a JSON null, and 5 from "5".
     fields = F.from_json(
-        "payload", "join_date string, status variant, unread string", {"columnNameOfCorruptRecord": "unread"}
+        "readable", "join_date string, status variant, unread string", {"columnNameOfCorruptRecord": "unread"}
     )
     given = F.col("fields.status")
     status = F.when(given.isNull() & F.isnull("fields.unread"), MEMBER_DEFAULTS["status"]).when(
@@ -31,7 +31,7 @@ def parse_sign_ups(messages: DataFrame, locations: DataFrame) -> DataFrame:
     )
     outcome = (
         F.when(~F.col("is_known"), "bad_location")
-        .when(~is_json_object(F.col("payload")), "bad_payload")
+        .when(~is_json_object(F.col("readable")), "bad_payload")
         .when(F.isnull("join_date"), "bad_date")
         .when(F.isnull("status") | (F.length("status") > MEMBERS.max_length("status")), "bad_status")
         .otherwise(LOADED)
@@ -40,6 +40,7 @@ def parse_sign_ups(messages: DataFrame, locations: DataFrame) -> DataFrame:
     return (
         with_is_known(messages, locations)
         .distinct()
+        .withColumn("readable", within_parser_limits(F.col("payload"), ["join_date", "status"]))
         .withColumn("fields", fields)
         .withColumns({"join_date": parse_date(F.col("fields.join_date")), "status": status})
         .select(*messages.columns, "join_date", "status", outcome.alias("outcome"))

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from daytally.functions.exact import array_literal
 from daytally.operators.skew import spread
 from daytally.sources.scratch import materialize
-from daytally.sources.tables import DATE_ORDER
 
 # ``monotonically_increasing_id`` keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
-# Tied rows are joined to their rank in blocks of about a million.
+# Tied rows are joined to their rank, and locations are numbered, in blocks of about a million.
 _BLOCK_BITS = 20
 
 
@@ -42,12 +41,34 @@ def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str, st
     return placed.withColumn(name, first_of_range + F.col("_place")).drop("_range", "_place")
 
 
+def number_in_buckets(rows: DataFrame, within: Sequence[str], bucket: Column, order: Sequence[str], name: str) -> DataFrame:
+    """Add a column that counts from 1 ``within`` each group, by ``bucket`` and then in an ``order`` without ties.
+
+    The caller bounds the rows of a bucket. Each is sorted on its own and counts on from the sizes of the buckets
+    before it, so unlike :func:`number_rows` this needs no copy of the rows. No column may hold a null.
+    """
+    key = [*within, "_bucket"]
+    dealt = rows.withColumn("_bucket", bucket).repartition(*key)
+    # Counting all columns makes the sizes read the very shuffle that the rows do, so Spark runs it once.
+    size = F.call_function("count", *rows.columns)
+    before = F.sum(size).over(Window.partitionBy(*within).orderBy("_bucket")) - size
+    placed = dealt.withColumn("_place", F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
+    starts = dealt.groupBy(*key).agg(before.alias("_before")).repartition(*key)
+    return placed.join(starts, key).select(*rows.columns, (F.col("_before") + F.col("_place")).alias(name))
+
+
+def number_days(rows: DataFrame, name: str) -> DataFrame:
+    """Add a column that counts rows, of which a location has one per date, from 1 by date and location."""
+    return number_in_buckets(rows, [], F.struct("date", _location_range()), ["location_id"], name)
+
+
 def number_per_date(rows: DataFrame, name: str) -> DataFrame:
     """Add a column that counts each date's rows from 1 in order of location, however many a date has."""
-    numbered = number_rows(ready_to_sort(rows, DATE_ORDER), DATE_ORDER, "_number")
-    # One row per date, so the calendar bounds the broadcast.
-    starts = F.broadcast(numbered.groupBy("date").agg(F.min("_number").alias("_start")))
-    return numbered.join(starts, "date").select(*rows.columns, (F.col("_number") - F.col("_start") + 1).alias(name))
+    return number_in_buckets(rows, ["date"], _location_range(), ["location_id"], name)
+
+
+def _location_range() -> Column:
+    return F.shiftright("location_id", _BLOCK_BITS).alias("range")
 
 
 def rank_rows(rows: DataFrame, score: str, key: str, name: str) -> DataFrame:

@@ -10,6 +10,7 @@ from daytally.functions.dates import is_among
 from daytally.functions.variance import THRESHOLD, Threshold, anomaly_type, is_anomaly
 from daytally.operators.keys import at_known_locations
 from daytally.operators.numbering import ready_to_sort
+from daytally.operators.skew import broadcast_if_small
 from daytally.sources.tables import DAILY_ACTUALS, DAILY_FLASH, DAY_KEY, LOCATIONS, Source
 
 REVENUE_COLUMNS = ["projected_revenue", "actual_revenue", "revenue_variance", "revenue_variance_pct"]
@@ -59,8 +60,8 @@ def pairs_of(source: Source, name: str | None = None) -> DataFrame:
     """:func:`reconcile` a source's tables, or only the locations with exactly this ``name``."""
     plan, actuals, locations = (source.read(table) for table in (DAILY_FLASH, DAILY_ACTUALS, LOCATIONS))
     if name is not None:
-        # Dropping the other locations' rows first keeps them out of the shuffle.
-        locations = locations.where(F.col("name") == name)
+        # Spark takes the named locations to be as many as all. Once counted, they filter the rows before the shuffle.
+        locations = broadcast_if_small(locations.where(F.col("name") == name))
         plan, actuals = at_known_locations(plan, locations), at_known_locations(actuals, locations)
     return reconcile(plan, actuals, locations)
 

@@ -105,14 +105,13 @@ def anomaly_log(flagged: DataFrame, calendar: DataFrame) -> DataFrame:
     order of location, carrying the anomaly's figures beside its ``message``.
     """
     lines = number_per_date(flagged.select(ANOMALY_COLUMNS), "line_no")
-    counts = lines.groupBy("date").agg(F.count("*").alias("anomalies"))
-    day = F.col("date").cast("string")
-    heading = F.when(F.isnull("anomalies"), F.format_string(REPORT_EMPTY, day)).otherwise(
-        F.format_string(REPORT_HEADING, "anomalies", day)
-    )
-    headings = calendar.join(counts, "date", "left").select(
-        "date", F.lit(0).cast("bigint").alias("line_no"), heading.alias("message")
-    )
     label = anomaly_label(F.col("location_name"), F.col("revenue_variance_pct"), F.col("anomaly_type"))
     details = lines.withColumn("message", F.concat(F.lit(REPORT_BULLET), label))
+    # Counting every column lets the headings share the lines' shuffle. The calendar's own rows count as none.
+    counts = lines.unionByName(calendar, allowMissingColumns=True).groupBy("date")
+    anomalies, day = F.call_function("count", *lines.columns), F.col("date").cast("string")
+    heading = F.when(anomalies == 0, F.format_string(REPORT_EMPTY, day)).otherwise(
+        F.format_string(REPORT_HEADING, anomalies, day)
+    )
+    headings = counts.agg(F.lit(0).cast("bigint").alias("line_no"), heading.alias("message"))
     return headings.unionByName(details, allowMissingColumns=True)

@@ -4,22 +4,17 @@ Spark sizes and splits tasks by their bytes. It can't see that a few bytes of ra
 by all the days they cover, nor that a billion copies of one message have been compressed to almost nothing.
 """
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daytally.functions.exact import array_literal
 from daytally.session import shuffle_tasks
 
 # The most rows of a lookup table that are broadcast. Its rows are one or two ids wide.
 MAX_BROADCAST_ROWS = 1_000_000
 # A location with more rows to look up than this is split.
 LOOKUPS_PER_SHARD = 1_000_000
-# Beyond the largest thousand locations, none can hold more than 0.1% of all rows.
-MAX_SPLIT_LOCATIONS = 1_000
 # Shards are hashed to tasks, so it takes several per task to keep all of them busy.
-MAX_SHARDS_PER_TASK = 16
+SHARDS_PER_TASK = 16
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
@@ -27,6 +22,11 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(shuffle_tasks(rows.sparkSession), *key)
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Count narrow rows that are cheap to scan, and mark them for broadcast if they are few. Else joins shuffle."""
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
     """Join rows, of which one location may hold any share, to a table with one row per ``location_id``."""
     if lookup.count() <= MAX_BROADCAST_ROWS:
@@ -40,27 +40,17 @@ def salted_join(rows: DataFrame, partners: DataFrame, rows_per_shard: int, how:
     A crowded location's rows are dealt into shards, and its ``partners`` are repeated once per shard.
     Every other location is one shard, so nothing else is repeated.
     """
-    shards = _shard_count(rows, rows_per_shard)
-    if shards is None:
+    sizes = rows.groupBy(F.col("location_id").alias("_crowded")).count()
+    total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    shard_rows = max(rows_per_shard, (total or 0) / (SHARDS_PER_TASK * shuffle_tasks(rows.sparkSession)))
+    if (largest or 0) <= shard_rows:
         return rows.join(partners, "location_id", how)
+    # Each crowded location fills a shard, so the number of tasks bounds this broadcast, and none is left out of it.
+    crowded = sizes.where(F.col("count") > shard_rows).select("_crowded", F.ceil(F.col("count") / shard_rows).alias("_n"))
+    own, others = (side.join(F.broadcast(crowded), F.expr("location_id <=> _crowded"), "left") for side in (rows, partners))
+    shards = F.coalesce("_n", F.lit(1))
     # Copies differ only in where they were read. Unlike a random number, that is the same when a task runs again.
-    dealt = rows.withColumn("_shard", F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), shards))
-    repeated = partners.withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+    dealt = own.select(*rows.columns, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), shards).alias("_shard"))
+    repeated = others.select(*partners.columns, F.explode(F.sequence(F.lit(0), shards - 1)).alias("_shard"))
     key = ["location_id", "_shard"]
     return spread(dealt, *key).join(spread(repeated, *key).hint("merge"), key, how).drop("_shard")
-
-
-def _shard_count(rows: DataFrame, rows_per_shard: int) -> Column | None:
-    """The number of shards for a row's ``location_id``, null included; None if one is enough for all."""
-    sizes = rows.groupBy("location_id").count().where(F.col("count") > rows_per_shard)
-    most = MAX_SHARDS_PER_TASK * shuffle_tasks(rows.sparkSession)
-    shards = {
-        location_id: min(math.ceil(size / rows_per_shard), most)
-        for location_id, size in sizes.orderBy(F.desc("count")).take(MAX_SPLIT_LOCATIONS)
-    }
-    if not shards:
-        return None
-    location, for_null = F.col("location_id"), shards.pop(None, 1)
-    by_id = F.map_from_arrays(array_literal(list(shards), "bigint"), array_literal(list(shards.values()), "bigint"))
-    # Spark searches a map entry by entry but hashes a list of values, so that test comes first.
-    return F.when(location.isNull(), for_null).when(location.isin(list(shards)), by_id[location]).otherwise(1)

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daytally.functions.dates import date_literal
@@ -60,15 +60,27 @@ def calendar_of(spark: SparkSession, dates: Iterable[date]) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.explode(days).alias("date"))
 
 
-def daily_counts(plan: DataFrame, actuals: DataFrame, calendar: DataFrame) -> DataFrame:
-    """For each date of the calendar, its plan rows, its actual rows and the invalid ones among those."""
+def with_missing_dates(days: DataFrame) -> DataFrame:
+    """Rows with one ``date`` each, and a row of nulls for every date that is missing between them."""
+    others = [column for column in days.columns if column != "date"]
+    gap = F.coalesce(F.datediff(F.lead("date").over(Window.orderBy("date")), "date"), F.lit(1))
+    filled = days.withColumn("_gap", gap).withColumn("_offset", F.explode(F.sequence(F.lit(0), F.col("_gap") - 1)))
+    own = (F.when(F.col("_offset") == 0, F.col(column)).alias(column) for column in others)
+    return filled.select(F.date_add("date", "_offset").alias("date"), *own)
+
+
+def daily_counts(plan: DataFrame, actuals: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
+    """For each date of the calendar, its plan rows, its actual rows and the invalid ones among those.
+
+    Without a calendar, that is every date from the first of either table to the last.
+    """
 
     def tagged(rows: DataFrame, origin: str, is_faulty: Column | bool = False) -> DataFrame:
         return rows.select("date", F.lit(origin).alias("origin"), F.lit(is_faulty).alias("is_faulty"))
 
-    reported = tagged(actuals, "actuals", is_invalid(F.col("actual_revenue")))
-    return (
-        stack([tagged(calendar, "calendar"), tagged(plan, "plan"), reported])
+    stored = [tagged(plan, "plan"), tagged(actuals, "actuals", is_invalid(F.col("actual_revenue")))]
+    counts = (
+        stack(stored if calendar is None else [tagged(calendar, "calendar"), *stored])
         .groupBy("date")
         .agg(
             F.bool_or(F.col("origin") == "calendar").alias("is_listed"),
@@ -76,13 +88,14 @@ def daily_counts(plan: DataFrame, actuals: DataFrame, calendar: DataFrame) -> Da
             F.count_if(F.col("origin") == "actuals").alias("actual_rows"),
             F.count_if("is_faulty").alias("invalid_rows"),
         )
-        .where("is_listed")
-        .drop("is_listed")
     )
+    return (with_missing_dates(counts).fillna(0) if calendar is None else counts.where("is_listed")).drop("is_listed")
 
 
-def validate_dates(plan: DataFrame, actuals: DataFrame, locations: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Counts, status and message for each date of the calendar, measured against today's locations."""
+def validate_dates(
+    plan: DataFrame, actuals: DataFrame, locations: DataFrame, calendar: DataFrame | None = None
+) -> DataFrame:
+    """:func:`daily_counts` with each date's status and message, measured against today's locations."""
     judged = (
         daily_counts(plan, actuals, calendar)
         .select("date", location_count(locations).alias("expected"), *_COUNTS)

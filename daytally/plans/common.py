@@ -7,7 +7,6 @@ from importlib.resources import files
 from pyspark.sql import DataFrame, SparkSession
 
 from daytally.operators.reconcile import pairs_of
-from daytally.session import tune
 from daytally.sources.folder import Folder
 from daytally.sources.scratch import scratch_folder
 from daytally.sources.store import Store
@@ -18,8 +17,8 @@ LAST_CLOSED_DATE = date(2026, 7, 19)
 
 
 def open_folder(spark: SparkSession, data_dir: str) -> Folder:
-    """The input tables, in a session that has the recommended planner settings unless its owner chose others."""
-    return Folder(tune(spark), data_dir)
+    """The input tables."""
+    return Folder(spark, data_dir)
 
 
 def open_pairs(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:

@@ -4,24 +4,27 @@ import logging
 from collections.abc import Mapping
 from contextlib import suppress
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytally.functions.dates import in_utc_month, month_start, utc_date
+from daytally.functions.dates import in_utc_month, month_start, utc_date, utc_midnight
 from daytally.jobs import daily_close as closing
 from daytally.jobs import full_refresh as refreshing
-from daytally.jobs import loading, restate, variance_table
-from daytally.jobs.outputs import ANOMALY_REPORT, VARIANCE_TABLE
+from daytally.jobs import loading, register, reissue, restate, variance_table
+from daytally.jobs.database_load import load_database
+from daytally.jobs.outputs import ANOMALY_REPORT, DATE_STATUS, REPORT_CHANGES, VARIANCE_TABLE, conflicts_of
 from daytally.operators import sheets
 from daytally.operators.audits import location_contents
 from daytally.operators.feeds import valid_keys
-from daytally.operators.keys import distinct_dates, new_rows, stack
+from daytally.operators.keys import distinct_dates, first_per_key, location_ids, new_rows, stack
 from daytally.operators.numbering import assign_ids
-from daytally.operators.planning import latest_or_default
+from daytally.operators.planning import date_spine, latest_or_default
+from daytally.operators.reconcile import with_location
 from daytally.operators.reports import ANOMALY_COLUMNS
+from daytally.operators.validation import PASSED
 from daytally.plans.common import RUN_DATE, open_folder, open_store
 from daytally.session import run_together
 from daytally.sources.database import Database
@@ -47,6 +50,7 @@ from daytally.sources.tables import (
 log = logging.getLogger(__name__)
 
 RESTART_DATE = date(2026, 7, 22)
+SECOND_LOAD_DATE = date(2026, 7, 23)
 
 
 def full_refresh(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
@@ -64,6 +68,36 @@ def daily_close(
     return lines.where(F.col("line_no") > 0).select(ANOMALY_COLUMNS)
 
 
+def daily_run(
+    spark: SparkSession, data_dir: str, first_date: date = RUN_DATE, days: int = 3, store_root: str | None = None
+) -> DataFrame:
+    """Do the whole daily run for some dates in turn, rolling the plan forward where none was sent in time.
+
+    Returns each date and location with its plan and the plan's ``origin``, whether the date ``passed``, and the
+    percentage under which the date's report lists the location. A failed date is logged and doesn't stop the next.
+    """
+    store, inputs = open_store(spark, data_dir, store_root), open_folder(spark, data_dir)
+    dates, before, rolled = [first_date + timedelta(days=n) for n in range(days)], store.last_load(DAILY_FLASH), []
+    for run_date in dates:
+        try:
+            closing.run_day(store, inputs, run_date)
+        except closing.ValidationFailed as failure:
+            log.error("%s No anomaly report was written.", failure)
+        rolled.append(store.last_load(DAILY_FLASH))
+
+    origin = F.when(F.col("load") <= before, "stored").when(F.col("load").isin(rolled), "rolled").otherwise("feed")
+    plan = store.read_with_load(DAILY_FLASH, dates).withColumn("origin", origin)
+    outcomes = store.read(DATE_STATUS, dates).select("date", (F.col("status") == PASSED).alias("passed"))
+    listed = store.read(ANOMALY_REPORT, dates).select(*DAY_KEY, F.col("revenue_variance_pct").alias("reported_pct"))
+    return (
+        date_spine(location_ids(store.read(LOCATIONS)), first_date + timedelta(days=days), days)
+        .join(F.broadcast(outcomes), "date")
+        .join(first_per_key(plan, DAY_KEY, ["id"]), DAY_KEY, "left")
+        .join(listed, DAY_KEY, "left")
+        .select(*DATE_ORDER, "origin", PLAN.revenue, PLAN.attendance, "passed", "reported_pct")
+    )
+
+
 def daily_close_restart(
     spark: SparkSession, data_dir: str, run_date: date = RESTART_DATE, store_root: str | None = None
 ) -> DataFrame:
@@ -114,6 +148,21 @@ def restate_actuals(spark: SparkSession, data_dir: str, store_root: str | None =
     return store.read(DAILY_ACTUALS).join(updates, "id", "left").withColumns(fate).drop("id")
 
 
+def reissue_anomaly_reports(
+    spark: SparkSession, data_dir: str, second_load_from: date = SECOND_LOAD_DATE, store_root: str | None = None
+) -> DataFrame:
+    """Report the whole history, apply the actuals feed as corrections in two loads, and return the changed lines."""
+    store, messages = open_store(spark, data_dir, store_root), open_folder(spark, data_dir).read(ACTUALS.feed)
+    if not reissue.is_history_reported(store):
+        reissue.report_history(store)
+    is_early = F.col("received_at") < utc_midnight(second_load_from)
+    for load_no, is_in_load in enumerate((is_early, ~is_early), start=1):
+        # Going back to an earlier load would undo the later one's corrections.
+        if load_no >= reissue.last_load_no(store):
+            restate.restate_actuals(store, messages.where(is_in_load), load_no)
+    return store.read(REPORT_CHANGES)
+
+
 def refresh_variance_table(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Build the variance table, keep it current through one load per month of receipt, and return it."""
     store, data = open_store(spark, data_dir, store_root), open_folder(spark, data_dir)
@@ -155,6 +204,12 @@ def onboard_locations(spark: SparkSession, data_dir: str, store_root: str | None
     )
 
 
+def location_history(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Apply the register's renames and moves, and return every name and city with the period in which it held."""
+    store = open_store(spark, data_dir, store_root)
+    return register.apply_register(store, open_folder(spark, data_dir).read(LOCATION_FEED))
+
+
 def readmit_rejects(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Load both feeds, onboard the register's new locations, and return the rows recovered from the rejects."""
     store, data = open_store(spark, data_dir, store_root), open_folder(spark, data_dir)
@@ -185,6 +240,27 @@ def database_round_trip(spark: SparkSession, data_dir: str, url: str | None = No
     return database.read(DAILY_ACTUALS)
 
 
+def database_load(
+    spark: SparkSession, data_dir: str, url: str | None = None, store_root: str | None = None
+) -> DataFrame:
+    """Load the tables and both feeds into a database twice, as a retry would, and read its daily tables back.
+
+    Each row has the number of messages that ``conflicts`` with it. Without a JDBC ``url`` an embedded database is used.
+    """
+    database = Database(spark, url) if url else Database.embedded(spark)
+    store = open_store(spark, data_dir, store_root)
+    for _ in range(2):
+        load_database(database, open_folder(spark, data_dir), store)
+
+    def with_conflicts(side: Side) -> DataFrame:
+        conflicts = store.read(conflicts_of(side)).groupBy(DAY_KEY).agg(F.count("*").alias("conflicts"))
+        return side.stackable(database.read(side.table).join(conflicts, DAY_KEY, "left").fillna(0, ["conflicts"]))
+
+    return with_location(stack(map(with_conflicts, SIDES)), database.read(LOCATIONS)).select(
+        "table_name", "id", *DATE_ORDER, "location_name", "revenue", "attendance", "conflicts"
+    )
+
+
 @dataclass(frozen=True)
 class _ActualsOutage:
     """The feeds while the actuals can't be reached, which stops the daily job with only the plan written."""

@@ -20,9 +20,7 @@ CHILD_TABLES = [table for table in tables.INPUT_TABLES if table not in (LOCATION
 def daily_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily job's verdict and message for every date in the history, including dates without rows."""
     data = open_folder(spark, data_dir)
-    plan, actuals = data.read(DAILY_FLASH), data.read(DAILY_ACTUALS)
-    calendar = validation.calendar_spanning(plan, actuals)
-    return validation.validate_dates(plan, actuals, data.read(LOCATIONS), calendar)
+    return validation.validate_dates(data.read(DAILY_FLASH), data.read(DAILY_ACTUALS), data.read(LOCATIONS))
 
 
 def store_integrity(spark: SparkSession, data_dir: str) -> DataFrame:

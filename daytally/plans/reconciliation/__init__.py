@@ -3,10 +3,11 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from daytally.functions.variance import THRESHOLD, Threshold
 from daytally.jobs.outputs import ANOMALY_REPORT
-from daytally.operators import reconcile, reports, views
+from daytally.operators import locations, reconcile, reports, views
 from daytally.operators.reconcile import pairs_of
 from daytally.operators.validation import calendar_spanning
 from daytally.plans.common import LAST_CLOSED_DATE, open_folder, open_pairs, open_store
@@ -41,6 +42,14 @@ def anomaly_log(spark: SparkSession, data_dir: str, store_root: str | None = Non
     return store.replace(ANOMALY_REPORT, lines, arranged=True).select("date", "line_no", "message")
 
 
+def location_statement(spark: SparkSession, data_dir: str, location_id: int | None = None) -> DataFrame:
+    """One location's plan and actuals day by day, missing days included; by default the one with the lowest id."""
+    data = open_folder(spark, data_dir)
+    if location_id is None:
+        location_id = data.read(LOCATIONS).agg(F.min("id")).first()[0]
+    return locations.statement(data.read(DAILY_FLASH), data.read(DAILY_ACTUALS), data.read(LOCATIONS), location_id)
+
+
 def unmatched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plan and actual rows that no report shows, because their counterpart or location is missing."""
     data = open_folder(spark, data_dir)

@@ -46,7 +46,7 @@ def stream_anomaly_alerts(spark: SparkSession, data_dir: str, deliveries: int =
 def stream_kpis(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """The headline figures per location name, kept current from the feeds."""
     store = _follow(spark, data_dir, publishers.publish_kpis, deliveries)
-    return store.read(publishers.LIVE_KPIS).select("location_name", *KPI_COLUMNS)
+    return publishers.merge_kpis(store.read(publishers.LIVE_KPIS)).select("location_name", *KPI_COLUMNS)
 
 
 def stream_validation(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
@@ -69,7 +69,7 @@ def stream_latest_projection(spark: SparkSession, data_dir: str, deliveries: int
 def stream_feed_health(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """The actuals feed's messages, invalid messages and late messages, hour by hour."""
     store = _replay(spark, data_dir, [ACTUALS_FEED], health.follow_health, deliveries)
-    return store.read(health.health_table(ACTUALS))
+    return health.merge_hours(store.read(health.health_table(ACTUALS)))
 
 
 def _follow(spark: SparkSession, data_dir: str, publisher: Publisher, deliveries: int) -> Store:

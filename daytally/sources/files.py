@@ -1,19 +1,35 @@
 """The few file system calls that DataFrames don't offer, for any file system that Spark can reach."""
 
 from contextlib import closing
+from functools import lru_cache
+from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
+@lru_cache(1)
+def _hadoop(context):
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    make_path, configuration = _hadoop(spark.sparkContext)
+    location = make_path(path)
+    return location.getFileSystem(configuration), location
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a pattern."""
-    file_system, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def names_in(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """In order, what follows a prefix in the names in a folder that start with it; none if there is no folder."""
+    file_system, location = _locate(spark, folder)
+    names = (status.getPath().getName() for status in file_system.listStatus(location)) if exists(spark, folder) else ()
+    return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -29,14 +45,34 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file, which appears whole or not at all."""
+def create(spark: SparkSession, path: str, content: bytes = b"") -> bool:
+    """Create a small file unless it exists, and say whether it is new."""
     file_system, location = _locate(spark, path)
-    draft = location.suffix(".draft")
-    with closing(file_system.create(draft, False)) as stream:
-        stream.write(text.encode())
-    if not file_system.rename(draft, location):
-        raise OSError(f"Could not create {path}.")
+    try:
+        stream = file_system.create(location, False)
+    except Py4JJavaError:
+        if file_system.exists(location):
+            return False
+        raise
+    with closing(stream):
+        stream.write(content)
+    return True
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Like :func:`create`, for a text that must appear whole or not at all."""
+    draft = f"{path}.{uuid4().hex}.draft"
+    create(spark, draft, text.encode())
+    file_system, location = _locate(spark, path)
+    return not file_system.exists(location) and file_system.rename(_locate(spark, draft)[1], location)
+
+
+def move(spark: SparkSession, path: str, new_path: str, modified_ms: int) -> None:
+    """Give a file a new path and time of modification."""
+    file_system, location = _locate(spark, path)
+    file_system.setTimes(location, modified_ms, -1)
+    if not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Could not create {new_path}.")
 
 
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
@@ -46,3 +82,13 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
         raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+
+
+def last_numbered(spark: SparkSession, folder: str) -> int:
+    """The last of a folder's files 1, 2, 3 and so on; 0 if it has none. Doubling and halving spares a listing."""
+    found, step = 0, 1
+    while exists(spark, f"{folder}/{found + step}"):
+        found, step = found + step, 2 * step
+    while step := step // 2:
+        found += step * exists(spark, f"{folder}/{found + step}")
+    return found

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daytally.operators.constraints import apply_defaults
 from daytally.sources.tables import Table
 
 
@@ -15,5 +16,10 @@ class Folder:
     path: str
 
     def read(self, table: Table) -> DataFrame:
-        """Scan a table with its declared schema, so that no file is opened to infer one."""
-        return self.spark.read.schema(table.ddl).parquet(f"{self.path}/{table.name}.parquet")
+        """Scan a table with its declared schema. A column that has a default may be missing from its files."""
+        path = f"{self.path}/{table.name}.parquet"
+        rows = self.spark.read.schema(table.ddl).parquet(path)
+        if not table.defaults:
+            return rows
+        left_out = table.defaults.keys() - self.spark.read.parquet(path, mergeSchema=True).columns
+        return apply_defaults(rows.drop(*left_out), table.defaults).select(*table.columns)

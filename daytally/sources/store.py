@@ -2,49 +2,50 @@
 
 Every write is an ordinary Spark write into a new, numbered folder, called a load::
 
-    ROOT/daily_actuals/load=12/mode=append/period=2026-07-01/part-....parquet
+    ROOT/daily_actuals/load=12/period=2026-07-01/part-....parquet
 
-A load counts only once its ``_FINISHED`` marker exists. So a job that dies leaves its table as it was,
-readers never see half a write, and a table can be rewritten from a scan of itself. No file is ever changed
-or deleted. A table takes one writer at a time: a write that finds itself overtaken fails instead of counting.
+It counts once the table's next marker, ``ROOT/daily_actuals/_markers/N``, names it. So a job that dies leaves its
+table as it was, and a table can be rewritten from a scan of itself. No file is ever changed or deleted. Only the
+newest marker is read, so neither a read nor a write lists the table's past.
 """
 
 import json
-import re
-from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass
+from bisect import bisect_left
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
 from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytally.functions.dates import is_among, is_between, month_start
+from daytally.functions.dates import Dates, calendar_date, is_among, is_between, is_on_calendar, month_start
 from daytally.session import shuffle_tasks
 from daytally.sources import files
 from daytally.sources.tables import STORED_TABLES, Source, Table
 
-APPEND, REPLACE, REPLACE_DATES = "append", "replace", "replace_dates"
-_MARKER = "_FINISHED"
-# What Spark calls the period of rows without a date.
-_NO_DATE = "__HIVE_DEFAULT_PARTITION__"
-
+# What Spark calls the period of rows whose date is null or off the calendar.
+_NO_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 # A write may leave this many more files than it has tasks before it is worth a shuffle to merge them.
 MAX_EXTRA_FILES = 1_000
 
-Dates = Collection[date | None]
-PeriodTest = Callable[[date | None], bool]
-
-# How far a writer has come in its input. It is kept in the marker, so it takes effect together with the rows.
+# How far a writer has come in its input. It takes effect together with the rows, and lasts until it is given anew.
 Progress = Mapping[str, int | str]
 
 
-class Load(NamedTuple):
-    """One finished write to a table."""
+class Overtaken(RuntimeError):
+    """Another job has written to a table since this one read it. This job's write doesn't count."""
 
-    number: int
-    mode: str
-    path: str
+
+@dataclass(frozen=True)
+class _Marker:
+    number: int = 0
+    load: int = 0
+    has_base: bool = True
+    loads_by_period: dict[str, list[int]] = field(default_factory=dict)
+    # The load that last rewrote a date. Its rows in earlier loads no longer count.
+    rewritten: dict[str, int] = field(default_factory=dict)
+    last_id: int | None = None
+    progress: Progress = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -60,6 +61,14 @@ class Store:
     root: str
     base: Source | None = None
     daily_folders: bool = False
+    _seen: dict[str, _Marker] | None = field(default=None, repr=False, compare=False)
+
+    def for_job(self) -> "Store":
+        """The store as one job sees it: each table as at the job's first look, with the job's own writes.
+
+        What a job writes depends on what it has read, so its write raises :class:`Overtaken` after anyone else's.
+        """
+        return self if self._seen is not None else replace(self, _seen={})
 
     def read(self, table: Table, dates: Dates | None = None) -> DataFrame:
         """The table as it is now, or only its rows of ``dates``. Later writes don't change the result."""
@@ -68,41 +77,42 @@ class Store:
     def read_with_load(self, table: Table, dates: Dates | None = None) -> DataFrame:
         """Like :meth:`read`, with the number of the load that wrote each row as ``load``."""
         if dates is None:
-            return self._current_rows(table)
-        periods = {*dates, *(day.replace(day=1) for day in dates if day)}
-        return self._current_rows(table, lambda period: period in periods).where(is_among("date", dates))
-
-    def read_between(self, table: Table, first: date, last: date) -> DataFrame:
-        """The table's rows from one date through another."""
-        rows = self._current_rows(table, lambda period: period is not None and first.replace(day=1) <= period <= last)
+            return self._rows(table, lambda load, period: True)
+        periods = {_period(first) for day in dates for first in (day, day and day.replace(day=1))}
+        return self._rows(table, lambda load, period: period in periods or not load).where(is_among("date", dates))
+
+    def read_between(self, table: Table, first: date | None, last: date | None) -> DataFrame:
+        """The table's rows from one date through another. None leaves that end open."""
+        low, high = (first or date.min).replace(day=1).isoformat(), (last or date.max).isoformat()
+        rows = self._rows(table, lambda load, period: period == _NO_PERIOD or low <= period <= high)
         return rows.where(is_between("date", first, last)).drop("load")
 
     def read_load(self, table: Table, number: int) -> DataFrame:
-        """The rows that one load wrote."""
-        folders = [load.path for load in self._finished_loads(table) if load.number == number]
-        return self._scan(table, folders).select(*table.columns)
+        """The rows that one load wrote, as far as they still count."""
+        return self._rows(table, lambda load, period: load == number).drop("load")
 
     def read_after(self, table: Table, number: int) -> DataFrame:
         """The rows that were written after a load."""
-        folders = [load.path for load in self._current_loads(table) if load.number > number]
-        return self._scan(table, folders).select(*table.columns)
+        return self._rows(table, lambda load, period: load > number).drop("load")
 
     def append(self, table: Table, rows: DataFrame, arranged: bool = False, progress: Progress | None = None) -> int:
         """Add rows and return the load's number.
 
         Pass ``arranged`` to save a shuffle if the rows are already spread as the files should be.
         """
-        return self._write(table, rows, APPEND, arranged, progress)
+        return self._write(table, rows, self._marker(table), arranged, progress)
 
     def replace(
         self, table: Table, rows: DataFrame, arranged: bool = False, progress: Progress | None = None
     ) -> DataFrame:
         """Make ``rows`` the table's whole content and return them, read back."""
-        return self.read_load(table, self._write(table, rows, REPLACE, arranged, progress))
+        return self.read_load(table, self._write(table, rows, self._emptied(table), arranged, progress))
 
-    def replace_dates(self, table: Table, rows: DataFrame, arranged: bool = False) -> DataFrame:
-        """Make ``rows`` the whole content of the dates that occur in them and return them, read back."""
-        return self.read_load(table, self._write(table, rows, REPLACE_DATES, arranged, None))
+    def replace_dates(
+        self, table: Table, dates: Dates, rows: DataFrame, arranged: bool = False, progress: Progress | None = None
+    ) -> DataFrame:
+        """Make ``rows`` the whole content of some ``dates``, be it none, and return them, read back."""
+        return self.read_load(table, self._write(table, rows, self._marker(table), arranged, progress, dates))
 
     def leaves_few_files(self, dates: Dates) -> bool:
         """Whether rows of these dates count as ``arranged`` wherever they are: a task writes a file per folder."""
@@ -110,109 +120,123 @@ class Store:
         return (len(folders) - 1) * shuffle_tasks(self.spark) <= MAX_EXTRA_FILES
 
     def clear(self, table: Table) -> None:
-        """Empty a table."""
-        self._finish(self._next_load(table, REPLACE), None)
+        """Empty a table and forget its progress."""
+        self._mark(table, replace(self._emptied(table), progress={}))
 
-    def compact(self, table: Table) -> None:
+    def compact(self, table: Table, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """Rewrite a table of several loads as one, so that readers list few folders and open few files."""
-        if len(self._current_loads(table)) > 1:
-            self.replace(table, self.read(table), progress=self.progress(table))
+        marker = self._marker(table)
+        if marker.rewritten or len(_live_loads(marker)) > 1:
+            self.replace(table, merge(self.read(table)))
 
     def superseded(self, table: Table) -> list[str]:
-        """The folders that a replacement has made unreachable, for a retention policy to expire."""
-        oldest = min((load.number for load in self._current_loads(table)), default=0)
-        return [load.path for load in self._loads(table) if load.number < oldest]
+        """The folders of earlier loads that hold no row of the table, for a retention policy to expire."""
+        marker, loads = self._marker(table), files.names_in(self.spark, f"{self.root}/{table.name}", "load=")
+        unused = sorted(set(map(int, loads)) - _live_loads(marker))
+        return [self._folder(table, load) for load in unused if load < marker.load]
+
+    def written(self) -> list[str]:
+        """The names of the tables that have been written to."""
+        return files.names_in(self.spark, self.root)
 
     def last_load(self, table: Table) -> int:
         """The number of the table's newest finished load; 0 if it has never been written."""
-        return max((load.number for load in self._finished_loads(table)), default=0)
+        return self._marker(table).load
 
     def progress(self, table: Table) -> Progress:
-        """What the table's newest load was given as its ``progress``."""
-        loads = self._finished_loads(table)
-        return json.loads(files.read_text(self.spark, f"{loads[-1].path}/{_MARKER}")) if loads else {}
+        """The ``progress`` that the table was last given."""
+        return self._marker(table).progress
 
     def last_id(self, table: Table) -> int:
-        """The greatest ``id`` of a table in which every append takes ids above all earlier ones; 0 if empty.
-
-        Only the loads back to the last append with any row are scanned, not the table's history.
-        """
-        loads = self._current_loads(table)
-        recent = loads[-1:]
-        while len(recent) < len(loads):
-            tops = dict(self._scan(table, [load.path for load in recent]).groupBy("load").agg(F.max("id")).collect())
-            if any(load.mode == APPEND and load.number in tops for load in recent):
-                return max(tops.values())
-            recent = loads[-4 * len(recent) :]
-        return self.read(table).agg(F.max("id")).first()[0] or 0
+        """The greatest ``id`` of a table in which every append takes ids above all earlier ones; 0 if empty."""
+        known = self._marker(table).last_id
+        return known if known is not None else self.read(table).agg(F.max("id")).first()[0] or 0
 
     def checkpoint_folder(self, stream_name: str) -> str:
         """Where a stream keeps its offsets: inside the store, so that the two are kept or lost together."""
         return f"{self.root}/_checkpoints/{stream_name}"
 
-    def _loads(self, table: Table, suffix: str = "") -> list[Load]:
-        paths = files.glob(self.spark, f"{self.root}/{table.name}/load=*/mode=*{suffix}")
-        parsed = (re.fullmatch(rf"(.*/load=(\d+)/mode=(\w+)){suffix}", path) for path in paths)
-        return sorted(Load(int(part[2]), part[3], part[1]) for part in parsed)
-
-    def _finished_loads(self, table: Table) -> list[Load]:
-        return self._loads(table, f"/{_MARKER}")
-
-    def _current_loads(self, table: Table) -> list[Load]:
-        loads = self._finished_loads(table)
-        start = max((load.number for load in loads if load.mode == REPLACE), default=0)
-        return [load for load in loads if load.number >= start]
-
-    def _next_load(self, table: Table, mode: str) -> Load:
-        number = 1 + max((load.number for load in self._loads(table)), default=0)
-        return Load(number, mode, f"{self.root}/{table.name}/load={number}/mode={mode}")
-
-    def _period_folders(self, table: Table, loads: list[Load], is_wanted: PeriodTest) -> list[str]:
-        """The loads' folders of some periods. Given the loads, Spark would list all files before it skips any."""
-        load_paths, wanted = {load.path for load in loads}, []
-        for folder in files.glob(self.spark, f"{self.root}/{table.name}/load=*/mode=*/period=*"):
-            load_path, _, period = folder.rpartition("/period=")
-            if load_path in load_paths and is_wanted(None if period == _NO_DATE else date.fromisoformat(period)):
-                wanted.append(folder)
-        return wanted
-
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{table.ddl}, load int, mode string, period date")
-        if not folders:
-            return reader.parquet().where("false")
-        return reader.option("basePath", f"{self.root}/{table.name}").parquet(*folders)
-
-    def _current_rows(self, table: Table, is_wanted: PeriodTest | None = None) -> DataFrame:
-        loads = self._current_loads(table)
-        modes = {load.mode for load in loads}
-        folders = self._period_folders(table, loads, is_wanted) if is_wanted else [load.path for load in loads]
-        rows = self._scan(table, folders).drop("period")
-        if self.base and table in STORED_TABLES and REPLACE not in modes:
-            rows = self.base.read(table).selectExpr("*", "0 AS load", f"'{APPEND}' AS mode").unionByName(rows)
-        if REPLACE_DATES in modes:
-            rows = _without_replaced_dates(rows)
-        return rows.drop("mode")
-
-    def _write(self, table: Table, rows: DataFrame, mode: str, arranged: bool, progress: Progress | None) -> int:
-        previous, load = self.last_load(table), self._next_load(table, mode)
-        rows = table.conform(rows)
+    def _folder(self, table: Table, load: int) -> str:
+        return f"{self.root}/{table.name}/load={load}"
+
+    def _claim(self, folder: str) -> bool:
+        return not files.exists(self.spark, folder) and files.create(self.spark, f"{folder}/_CLAIMED")
+
+    def _marker(self, table: Table) -> _Marker:
+        seen, folder = {} if self._seen is None else self._seen, f"{self.root}/{table.name}/_markers"
+        if table.name not in seen:
+            newest = files.last_numbered(self.spark, folder)
+            fields = json.loads(files.read_text(self.spark, f"{folder}/{newest}")) if newest else {}
+            seen.setdefault(table.name, _Marker(**fields))
+        return seen[table.name]
+
+    def _emptied(self, table: Table) -> _Marker:
+        return replace(self._marker(table), has_base=False, loads_by_period={}, rewritten={}, last_id=0)
+
+    def _mark(self, table: Table, marker: _Marker) -> None:
+        marker = replace(marker, number=marker.number + 1)
+        path = f"{self.root}/{table.name}/_markers/{marker.number}"
+        if not files.publish_text(self.spark, path, json.dumps(vars(marker))):
+            raise Overtaken(f"Another job has written to {table.name} meanwhile. Run this one again.")
+        if self._seen is not None:
+            self._seen[table.name] = marker
+
+    def _rows(self, table: Table, is_wanted: Callable[[int, str], bool]) -> DataFrame:
+        marker = self._marker(table)
+        folders = [
+            self._folder(table, load) + f"/period={period}" * ("date" in table.columns)
+            for period, loads in marker.loads_by_period.items()
+            for load in loads
+            if is_wanted(load, period)
+        ]
+        reader = self.spark.read.schema(f"{table.ddl}, load int")
+        if folders:
+            rows = reader.option("basePath", f"{self.root}/{table.name}").parquet(*folders).drop("period")
+        else:
+            rows = reader.parquet().where("false")
+        if self.base and table in STORED_TABLES and marker.has_base and is_wanted(0, _NO_PERIOD):
+            rows = self.base.read(table).selectExpr("*", "0 AS load").unionByName(rows)
+        for load in set(marker.rewritten.values()):
+            dates = [date.fromisoformat(day) if day else None for day, by in marker.rewritten.items() if by == load]
+            rows = rows.where((F.col("load") >= load) | ~is_among("date", dates).eqNullSafe(True))
+        return rows
+
+    def _write(
+        self, table: Table, rows: DataFrame, kept: _Marker, arranged: bool, progress: Progress | None, dates: Dates = ()
+    ) -> int:
+        load = kept.load + 1
+        while not self._claim(self._folder(table, load)):
+            load += 1
+        folder, rows = self._folder(table, load), table.conform(rows)
         if "date" in table.columns:
             # A rebalance merges small dates into one task and splits a large date over many.
-            rows = rows if arranged else rows.hint("rebalance", "date")
-            rows = rows.withColumn("period", F.col("date") if self.daily_folders else month_start("date"))
-            rows.sortWithinPartitions("period", "date").write.partitionBy("period").parquet(load.path)
+            rows, day = rows if arranged else rows.hint("rebalance", "date"), calendar_date("date")
+            rows = rows.withColumn("period", day if self.daily_folders else month_start(day))
+            rows.sortWithinPartitions("period", "date").write.mode("append").partitionBy("period").parquet(folder)
+            periods = files.names_in(self.spark, folder, "period=")
         else:
-            (rows if arranged else rows.hint("rebalance")).write.parquet(load.path)
-        if self.last_load(table) != previous:
-            raise RuntimeError(f"Another job has written to {table.name} meanwhile. Run this one again.")
-        self._finish(load, progress)
-        return load.number
-
-    def _finish(self, load: Load, progress: Progress | None) -> None:
-        files.write_text(self.spark, f"{load.path}/{_MARKER}", json.dumps(progress or {}))
-
-
-def _without_replaced_dates(rows: DataFrame) -> DataFrame:
-    # One row per date, so the calendar bounds the broadcast.
-    replaced = rows.where(F.col("mode") == REPLACE_DATES).groupBy("date").agg(F.max("load").alias("since"))
-    return rows.join(F.broadcast(replaced), "date", "left").where("since IS NULL OR load >= since").select(rows.columns)
+            (rows if arranged else rows.hint("rebalance")).write.mode("append").parquet(folder)
+            periods = [_NO_PERIOD]
+        last_id = kept.last_id
+        if "id" in table.columns and periods and not dates:
+            top = self.spark.read.schema("id bigint").parquet(folder).agg(F.max("id")).first()[0]
+            last_id = last_id if top is None else max(top, last_id or 0)
+        added = {period: [*kept.loads_by_period.get(period, ()), load] for period in periods}
+        marker = replace(
+            kept,
+            load=load,
+            loads_by_period=kept.loads_by_period | added,
+            rewritten=kept.rewritten | {str(day or ""): load for day in dates},
+            last_id=last_id,
+            progress=dict(progress or kept.progress),
+        )
+        self._mark(table, marker)
+        return load
+
+
+def _live_loads(marker: _Marker) -> set[int]:
+    return {load for loads in marker.loads_by_period.values() for load in loads}
+
+
+def _period(day: date | None) -> str:
+    return day.isoformat() if is_on_calendar(day) else _NO_PERIOD

@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -13,10 +13,11 @@ from daytally.functions.exact import MONEY
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name and its columns' SQL types, in order."""
+    """A table's name, its columns' SQL types in order, and the values of columns that an input may leave out."""
 
     name: str
     columns: Mapping[str, str]
+    defaults: Mapping[str, str] = field(default_factory=dict)
 
     def max_length(self, column: str) -> int | None:
         """The most characters a ``varchar`` column may hold; None for any other column."""
@@ -27,6 +28,11 @@ class Table:
         """The column's type in a DataFrame, which knows no length limits."""
         return "string" if self.max_length(column) else self.columns[column]
 
+    @property
+    def unique_keys(self) -> list[list[str]]:
+        """The keys that no two rows of one of the four stored tables share."""
+        return [["id"], ["date", "location_id"]] if "date" in self.columns else [["id"]]
+
     @property
     def ddl(self) -> str:
         """The schema in the form that Spark's readers take."""
@@ -51,7 +57,11 @@ class Source(Protocol):
 
 # Every column of the four stored tables is required, and ``id`` is unique.
 LOCATIONS = declare("locations", id="bigint", name="varchar(100)", city="varchar(100)")
-MEMBERS = declare("members", id="bigint", location_id="bigint", join_date="date", status="varchar(20)")
+MEMBER_DEFAULTS = {"status": "active"}
+MEMBERS = replace(
+    declare("members", id="bigint", location_id="bigint", join_date="date", status="varchar(20)"),
+    defaults=MEMBER_DEFAULTS,
+)
 DAILY_FLASH = declare(
     "daily_flash",
     id="bigint",
@@ -69,7 +79,6 @@ DAILY_ACTUALS = declare(
     actual_attendance="int",
 )
 STORED_TABLES = (LOCATIONS, MEMBERS, DAILY_FLASH, DAILY_ACTUALS)
-MEMBER_DEFAULTS = {"status": "active"}
 
 # Both daily tables hold at most one row per key, so the calendar bounds the rows of any one location.
 DAY_KEY = ["location_id", "date"]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from daytally.functions.exact import MONEY
 from daytally.jobs.footprint import Footprint
+from daytally.jobs.source_ids import with_stored_ids
 from daytally.operators.constraints import well_formed
 from daytally.operators.keys import at_known_locations, stack
 from daytally.operators.reconcile import with_variances
@@ -66,9 +67,10 @@ def record_arrivals(store: Store, messages: DataFrame) -> Batch:
     message = F.struct(F.lit(True).alias("is_new"), *ARRIVAL_ORDER, *_FIGURES.columns)
     sent = {column: F.when(F.col("table_name") == side.table.name, message) for column, side in _SIDE_COLUMNS.items()}
     recorded = {column: F.col(column).withField("is_new", F.lit(False)) for column in _SIDE_COLUMNS}
-    footprint = Footprint.of(messages)
+    store = store.for_job()
+    footprint = Footprint.of(with_stored_ids(store, messages))
     candidates = (
-        well_formed(messages, _FIGURES).withColumns(sent),
+        well_formed(footprint.rows, _FIGURES).withColumns(sent),
         footprint.stored_rows(store, ARRIVALS).withColumns(recorded),
     )
     changed = (

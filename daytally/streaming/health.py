@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.functions.dates import days_late, utc_date, utc_hour
+from daytally.jobs.source_ids import senders
 from daytally.operators.constraints import is_well_formed
 from daytally.operators.feeds import ON_TIME_DAYS
 from daytally.operators.keys import distinct_dates, new_rows, with_is_known
 from daytally.sources.store import Store
-from daytally.sources.tables import ACTUALS, LOCATIONS, Side, Table, declare
+from daytally.sources.tables import ACTUALS, Side, Table, declare
 from daytally.streaming.inbox import Inbox
 from daytally.streaming.ledger import Ledger, add_up
 
 
 def health_table(side: Side) -> Table:
-    """The table with one row per UTC hour in which a side's feed had a message."""
+    """The table to which each batch of a side's feed appends its counts per UTC hour."""
     counts = dict.fromkeys(["messages", "invalid", "late"], "bigint")
     return declare(f"{side.feed.name}_health", hour_start="timestamp", **counts)
 
@@ -37,18 +38,24 @@ def follow_health(store: Store, inbox: Inbox, side: Side = ACTUALS) -> None:
 
     All deliveries of a message bear the same ``received_at``, so only that day's receipts are searched for it.
     """
-    table, ledger = health_table(side), Ledger(store, receipts_table(side))
+    table = health_table(side)
 
     def on_batch(messages: DataFrame) -> None:
+        job = store.for_job()
+        ledger = Ledger(job, receipts_table(side))
         days = distinct_dates(messages.select(utc_date("received_at").alias("date")))
-        received = _receipts(messages, side, store.read(LOCATIONS))
-        ledger.record(new_rows(received, store.read(ledger.table, days), ["feed_id"]), store.leaves_few_files(days))
-        hours = add_up(store.read(table), _hourly_counts(ledger.unseen_by(table)), "hour_start")
-        store.replace(table, hours, arranged=True, progress=ledger.position())
+        received = _receipts(messages, side, senders(job))
+        ledger.record(new_rows(received, job.read(ledger.table, days), ["feed_id"]), job.leaves_few_files(days))
+        job.append(table, _hourly_counts(ledger.unseen_by(table)), arranged=True, progress=ledger.position())
 
     inbox.consume(inbox.stream(side.feed), store.checkpoint_folder(table.name), on_batch)
 
 
+def merge_hours(rows: DataFrame) -> DataFrame:
+    """The current counts of each hour, from the rows of a :func:`health_table`."""
+    return add_up(rows, "hour_start")
+
+
 def _receipts(messages: DataFrame, side: Side, locations: DataFrame) -> DataFrame:
     """One row per message. Its deliveries are equal, so any of them can speak for it."""
     return (

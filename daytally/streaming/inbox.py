@@ -1,10 +1,12 @@
 """The folder that feeds arrive in, read as streams."""
 
+import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import pairwise
 from threading import Event
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from daytally.operators.keys import stack
 from daytally.session import run_together
 from daytally.sources import files
-from daytally.sources.tables import Source, Table
+from daytally.sources.tables import ARRIVAL_ORDER, Source, Table
 
 
 @dataclass(frozen=True)
@@ -21,23 +23,35 @@ class Inbox:
 
     A stream over it processes what has arrived since its last run and then stops. With a ``poll_interval``
     such as ``"5 minutes"`` it keeps running instead, until :meth:`stop` is called or any of the streams fails.
+
+    Files are taken by their time of modification, and a backlog in batches of about ``batch_bytes`` per feed. A
+    stream remembers the files of the last ``memory_days`` only, so a new file must not bear an older time than that.
     """
 
     spark: SparkSession
     path: str
     poll_interval: str | None = None
+    batch_bytes: int = 2**35
+    memory_days: int = 90
     _stopping: Event = field(default_factory=Event, init=False, repr=False)
 
     def stream(self, feed: Table) -> DataFrame:
         """A feed's messages as a stream with the declared schema."""
         folder = f"{self.path}/{feed.name}"
         files.make_folder(self.spark, folder)
-        # A file can show up long after it was written, and must not be skipped for its age.
-        return self.spark.readStream.schema(feed.ddl).option("maxFileAge", "36500d").parquet(folder)
+        limits = {"maxBytesPerTrigger": self.batch_bytes, "maxFileAge": f"{self.memory_days}d"}
+        return self.spark.readStream.schema(feed.ddl).options(**limits).parquet(folder)
 
     def deliver(self, feed: Table, messages: DataFrame) -> None:
-        """Add messages to a feed."""
-        feed.conform(messages).write.mode("append").parquet(f"{self.path}/{feed.name}")
+        """Add messages to a feed, as files in order of arrival. So no cut between batches changes who came first."""
+        folder, staged = f"{self.path}/{feed.name}", f"{self.path}/_delivery-{uuid4().hex}"
+        files.make_folder(self.spark, folder)
+        files.make_temporary_folder(self.spark, staged)
+        feed.conform(messages).repartitionByRange(*ARRIVAL_ORDER).write.mode("append").parquet(staged)
+        for part in sorted(files.names_in(self.spark, staged, "part-"), key=lambda part: int(part.split("-")[0])):
+            # Times are kept in milliseconds, and no two files may share one.
+            time.sleep(0.001)
+            files.move(self.spark, f"{staged}/part-{part}", f"{folder}/part-{part}", time.time_ns() // 10**6)
 
     def consume(
         self, stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame], object], mode: str = "append"

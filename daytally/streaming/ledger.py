@@ -42,7 +42,7 @@ class Ledger:
         return self.store.read_after(self.table, seen).where(F.col("entry") > seen)
 
 
-def add_up(totals: DataFrame, added: DataFrame, key: str, **mergers: Callable[[str], Column]) -> DataFrame:
-    """Merge a batch's figures into running totals, by key. Columns are summed unless ``mergers`` says otherwise."""
-    merged = [mergers.get(column, F.sum)(column).alias(column) for column in added.columns if column != key]
-    return totals.select(added.columns).unionByName(added).groupBy(key).agg(*merged)
+def add_up(rows: DataFrame, key: str, **mergers: Callable[[str], Column]) -> DataFrame:
+    """Merge the figures of several batches by key. Columns are summed unless ``mergers`` says otherwise."""
+    merged = [mergers.get(column, F.sum)(column).alias(column) for column in rows.columns if column != key]
+    return rows.groupBy(key).agg(*merged)

@@ -4,20 +4,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.functions.exact import MONEY
+from daytally.jobs.source_ids import with_stored_ids
 from daytally.operators.constraints import well_formed
 from daytally.operators.keys import latest_per_key
 from daytally.operators.planning import latest_or_default
 from daytally.sources.store import Store
 from daytally.sources.tables import ARRIVAL_ORDER, LOCATIONS, PLAN, declare
 from daytally.streaming.inbox import Inbox
+from daytally.streaming.ledger import Ledger
 
 NEWEST_PLAN = declare(
-    "newest_plan", location_id="bigint", base_date="date", projected_revenue=MONEY, projected_attendance="int"
+    "newest_plan",
+    location_id="bigint",
+    base_date="date",
+    projected_revenue=MONEY,
+    projected_attendance="int",
+    entry="int",
 )
 
 
 def follow_projections(store: Store, inbox: Inbox) -> None:
-    """Keep one row per location in ``newest_plan``: the first well-formed message of its greatest date.
+    """Append to ``newest_plan``, for each location in a batch, the first well-formed message of its greatest date.
 
     This is a streaming aggregate with one row of state per location. It is combined before the shuffle
     and gives the same result in whatever order the messages come.
@@ -33,15 +40,19 @@ def follow_projections(store: Store, inbox: Inbox) -> None:
         .select("location_id", "newest.*")
     )
 
-    def upsert(changed: DataFrame) -> None:
-        stored = store.read(NEWEST_PLAN).withColumn("is_changed", F.lit(False))
-        versions = stored.unionByName(NEWEST_PLAN.conform(changed).withColumn("is_changed", F.lit(True)))
-        store.replace(NEWEST_PLAN, latest_per_key(versions, ["location_id"], ["is_changed"]), arranged=True)
+    def append(changed: DataFrame) -> None:
+        job = store.for_job()
+        Ledger(job, NEWEST_PLAN).record(with_stored_ids(job, changed).dropna(subset="location_id"), arranged=True)
 
-    inbox.consume(newest, store.checkpoint_folder(NEWEST_PLAN.name), upsert, mode="update")
+    inbox.consume(newest, store.checkpoint_folder(NEWEST_PLAN.name), append, mode="update")
+
+
+def merge_projections(rows: DataFrame) -> DataFrame:
+    """Each location's current row of ``newest_plan``."""
+    return latest_per_key(rows, ["location_id"], ["entry"])
 
 
 def latest_projections(store: Store) -> DataFrame:
-    """Each known location's row of ``newest_plan``, or the default figures if it has sent no plan."""
-    newest = store.read(NEWEST_PLAN).withColumnRenamed("base_date", "date")
+    """Each known location's current row of ``newest_plan``, or the default figures if it has sent no plan."""
+    newest = merge_projections(store.read(NEWEST_PLAN)).withColumnRenamed("base_date", "date")
     return latest_or_default(store.read(LOCATIONS), newest)

@@ -1,5 +1,6 @@
 """Tables that follow the arrivals. A batch handles only its own pairs, never those published before."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.functions.exact import DERIVED, MONEY, TOTAL
@@ -58,10 +59,14 @@ def publish_alerts(batch: Batch) -> None:
 
 
 def publish_kpis(batch: Batch) -> None:
-    """Add the new pairs to the headline figures per location name in ``live_kpis``."""
+    """Append the new pairs' sums per location name to ``live_kpis``. Names without a new pair aren't written."""
     added = kpis_by_name(with_location(batch.pairs_unseen_by(LIVE_KPIS), batch.store.read(LOCATIONS)))
-    sums = add_up(batch.store.read(LIVE_KPIS), added, "location_name")
-    batch.store.replace(LIVE_KPIS, with_mean_variance(sums), arranged=True, progress=batch.arrivals.position())
+    batch.store.append(LIVE_KPIS, with_mean_variance(added), arranged=True, progress=batch.arrivals.position())
+
+
+def merge_kpis(rows: DataFrame) -> DataFrame:
+    """The current headline figures of each location name, from the rows of ``live_kpis``."""
+    return LIVE_KPIS.conform(with_mean_variance(add_up(rows, "location_name")))
 
 
 def publish_status(batch: Batch) -> None:
@@ -77,7 +82,7 @@ def publish_status(batch: Batch) -> None:
         )
     )
     judged = (
-        add_up(batch.store.read(LIVE_STATUS), added, "date", last_arrival=F.max)
+        add_up(batch.store.read(LIVE_STATUS).select(added.columns).union(added), "date", last_arrival=F.max)
         .withColumn("expected", location_count(batch.store.read(LOCATIONS)))
         .withColumn("status", validation_status(F.col("expected"), F.col("negative_rows")))
         .withColumn("completed_at", F.when(F.col("status") != COUNT_MISMATCH, F.col("last_arrival")))

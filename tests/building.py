@@ -5,6 +5,7 @@ from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -84,10 +85,15 @@ def _arrow_column(sql_type: str, values: list) -> pa.Array:
         arrow_type, parse = pa.decimal128(*map(int, sql_type[8:-1].split(","))), Decimal
     else:
         arrow_type = _ARROW_TYPES[sql_type]
-        parse = {"date": date.fromisoformat, "timestamp": datetime.fromisoformat}.get(sql_type)
+        parse = {"date": _day_number, "timestamp": datetime.fromisoformat}.get(sql_type)
     return pa.array([parse(str(value)) if parse and value is not None else value for value in values], arrow_type)
 
 
+def _day_number(text: str) -> int:
+    """Unlike Python's dates, NumPy's reach beyond the year 9999."""
+    return int(np.datetime64(text, "D").astype(int))
+
+
 def _plain(value: object) -> object:
     if isinstance(value, datetime):
         return str(value.astimezone(UTC).replace(tzinfo=None))

@@ -12,7 +12,7 @@ from daytally.operators.reconcile import pairs_of
 from daytally.sources.database import Database
 from daytally.sources.folder import Folder
 from daytally.sources.store import Store
-from daytally.sources.tables import ACTUALS_FEED, FLASH_FEED, STORED_TABLES
+from daytally.sources.tables import ACTUALS_FEED, FLASH_FEED, LOCATIONS, STORED_TABLES
 from daytally.streaming.inbox import Inbox
 from daytally.streaming.publishers import ALERTS
 from tests.building import frame, rows_of, sorted_rows
@@ -34,6 +34,23 @@ def test_import_close_query_and_publish(spark, small_dir, tmp_path, caplog):
     assert not Store(spark, store[1]).read(dashboard.HEADLINES).isEmpty()
 
 
+def test_every_line_of_a_long_report_is_printed(folder_of, tmp_path, capsys):
+    clubs = range(1, 131)
+    feeds = folder_of(
+        {
+            LOCATIONS: [(club, f"Club {club}", "Port") for club in clubs],
+            ACTUALS_FEED: [(club, "2026-07-21", "2026-07-20", club, "5000.00", 1) for club in clubs],
+        }
+    )
+    options = ["--store", str(tmp_path / "store"), "--input", feeds.path]
+    main(["import-tables", *options])
+    assert main(["run-day", *options, "--date", "2026-07-20"]) == 0
+    assert capsys.readouterr().out.splitlines()[1:] == [
+        "130 anomaly(ies) flagged for 2026-07-20:",
+        *(f"  - Club {club}: 100.00% (over_projection)" for club in clubs),
+    ]
+
+
 def test_onboard_backfill_keep_the_variance_table_and_compact(spark, small_dir, tmp_path, capsys):
     root = str(tmp_path / "store")
     store, feeds = ["--store", root], ["--input", small_dir]
@@ -43,7 +60,7 @@ def test_onboard_backfill_keep_the_variance_table_and_compact(spark, small_dir,
     main(["backfill-sheets", *store])
     main(["update-variance", *store, "--date", "2026-07-21"])
     main(["compact", *store])
-    assert "variance_table/load=3/mode=append" in capsys.readouterr().out
+    assert "variance_table/load=2" in capsys.readouterr().out
 
     statement = "SELECT min(date), count(*) - (SELECT count(*) FROM daily_variance) AS excess FROM variance_table"
     main(["sql", statement, *store, "--output", str(tmp_path / "out")])

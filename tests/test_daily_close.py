@@ -6,11 +6,12 @@ from pathlib import Path
 import pytest
 
 from daytally.jobs import dashboard
-from daytally.jobs.daily_close import ValidationFailed, catch_up, close_date
+from daytally.jobs.daily_close import ValidationFailed, catch_up, close_date, run_day
 from daytally.jobs.outputs import ANOMALY_REPORT, DATE_STATUS
 from daytally.jobs.roll_forward import roll_plan_forward
+from daytally.plans import loads
 from daytally.sources.store import Store
-from daytally.sources.tables import ACTUALS_FEED, DAILY_ACTUALS, DAILY_FLASH, FLASH_FEED, GROWTH_RATES
+from daytally.sources.tables import ACTUALS_FEED, DAILY_ACTUALS, DAILY_FLASH, FLASH_FEED, GROWTH_RATES, LOCATIONS
 from tests.building import rows_of, sorted_rows
 from tests.faults import stopping_before
 
@@ -57,6 +58,7 @@ def test_nothing_is_written_without_locations(spark, feeds, tmp_path):
     store = Store(spark, str(tmp_path / "store"))
     jobs = (
         lambda: close_date(store, feeds, COMPLETED),
+        lambda: run_day(store, feeds, COMPLETED),
         lambda: catch_up(store, feeds),
         lambda: roll_plan_forward(store, feeds.read(GROWTH_RATES), COMPLETED),
     )
@@ -66,6 +68,40 @@ def test_nothing_is_written_without_locations(spark, feeds, tmp_path):
     assert not Path(store.root).exists()
 
 
+def test_the_whole_run_rolls_the_plan_of_silent_locations_and_goes_on_after_a_failed_date(spark, folder_of, tmp_path):
+    first, second = "2026-07-20", "2026-07-21"
+    actuals = [(first, 1, "1.00"), (first, 2, "1.00"), (first, 3, "1.00"), (first, 4, "1.00")]
+    actuals += [(second, 1, "100.00"), (second, 2, "300.00"), (second, 3, "2500.00"), (second, 4, "99999999.00")]
+    inputs = folder_of(
+        {
+            LOCATIONS: [(club, "Club", "Port") for club in (1, 2, 3, 4)],
+            DAILY_FLASH: [(1, first, 1, "100.00", 10), (2, "2026-08-01", 4, "99999999.00", 4)],
+            FLASH_FEED: [
+                (1, "2026-07-19", first, 1, "7.00", 7),
+                (2, "2026-07-19 23:59:59", first, 2, "200.05", 20),
+                (3, "2026-07-20 00:00:00", first, 3, "7.00", 7),
+            ],
+            ACTUALS_FEED: [(n, "2026-09-01", *row, 1) for n, row in enumerate(actuals)],
+            GROWTH_RATES: [(1, first, 4, "1.03", 1), (3, second, 2, "2", "2"), (2, second, 2, "1.1", "1.09")],
+        }
+    )
+    root = str(tmp_path / "store")
+    assert sorted_rows(loads.daily_run(spark, inputs.path, days=2, store_root=root)) == [
+        (first, 1, "stored", "100.00", 10, False, None),
+        (first, 2, "feed", "200.05", 20, False, None),
+        (first, 3, "rolled", "2500.00", 150, False, None),
+        (first, 4, None, None, None, False, None),
+        (second, 1, "rolled", "100.00", 10, True, None),
+        (second, 2, "rolled", "220.06", 21, True, "36.33"),
+        (second, 3, "rolled", "2500.00", 150, True, None),
+        (second, 4, "rolled", "99999999.00", 4, True, None),
+    ]
+    store, tables = Store(spark, root, base=inputs), (DAILY_FLASH, DAILY_ACTUALS, ANOMALY_REPORT)
+    before = [sorted_rows(store.read(table)) for table in tables]
+    run_day(store, inputs, date.fromisoformat(second))
+    assert [sorted_rows(store.read(table)) for table in tables] == before
+
+
 def test_catching_up_judges_each_date_on_its_own(store, feeds):
     assert sorted_rows(catch_up(store, feeds)) == [
         ("2026-07-21", 0, 3, 3, "invalid_values", None),

@@ -149,6 +149,12 @@ SIGN_UPS = [
     ('{"join_date": "2026-08-30", "Status": 1, "unread": "x", "by": {"status": null}}', "loaded", "active"),
     ('{"join_date": 1, "status": null, "join\\u005fdate": "2026-08-30", "status": "a "}', "loaded", "a "),
     ('{"status": {"a": 1, "a": 2}, "join_date": "2026-08-30", "status": "b"}', "loaded", "b"),
+    ('{"join_date": "2026-08-30", "by": ' + '[{"a": ' * 1_100 + '"]"' + "}]" * 1_100 + "}", "loaded", "active"),
+    ('{"join_date": "2026-08-30", "status": "c", "n": ' + "9" * 12_000 + "}", "loaded", "c"),
+    ('{"join_date": "2026-08-30", "status": ' + "[" * 1_100 + "]" * 1_100 + "}", "bad_status", None),
+    ('{"join_date": "2026-08-30", "by": ' + "[" * 1_100 + "1," + "]" * 1_100 + "}", "bad_payload", None),
+    ('{"join_date": "2026-08-30", "by": ' + "[" * 1_100 + "]" * 1_100 + "}{}", "bad_payload", None),
+    ('{"join_date": "2026-08-30", "by": ' + "[" * 1_100 + "]" * 1_099 + "}", "bad_payload", None),
     ('{"join_date": "2026-08-30", "status": "a", "status": null}', "bad_status", None),
     ('{"join_date": "2026-08-30", "status": 5}', "bad_status", None),
     ('{"join_date": "2026-08-30", "status": true}', "bad_status", None),

@@ -32,6 +32,12 @@ def test_numbers_restart_on_each_date(scores):
     assert sorted_rows(numbering.number_per_date(days, "number").drop("date")) == expected
 
 
+def test_days_are_numbered_by_date_and_location(scores):
+    days = scores.selectExpr("score", "key AS location_id", "date_from_unix_date(score) AS date")
+    expected = [(*row, number) for number, row in enumerate(sorted((score, key) for key, score in ROWS), start=1)]
+    assert sorted_rows(numbering.number_days(days, "number").drop("date")) == expected
+
+
 def test_ties_share_a_rank_and_nulls_have_none(spark, scores):
     with_null = scores.unionByName(frame(spark, SCORES, [(2**50, None)]))
     expected = [(key, score, 1 + sum(s < score for _, s in ROWS)) for key, score in ROWS]

@@ -38,6 +38,6 @@ def test_query_matches_its_sql_on_the_way_for_large_tables(spark, awkward_dir, s
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(skew, "LOOKUPS_PER_SHARD", 10)
     monkeypatch.setattr(scenarios, "RATES_PER_SHARD", 5)
-    monkeypatch.setattr(footprint, "MAX_SPARSE_ROWS", 20)
+    monkeypatch.setattr(footprint, "FILTER_WORDS", 1)
     monkeypatch.setattr(store, "MAX_EXTRA_FILES", 0)
     assert_matches_sql(STATED[name](spark, awkward_dir), expected_sql(STATED[name]), awkward_dir)

@@ -1,21 +1,21 @@
 """The shape of the plans on a cluster, where no table is small enough to broadcast and one key can be hot."""
 
-import io
 import re
-from collections import Counter
-from contextlib import redirect_stdout
 from dataclasses import replace
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from daytally.jobs import footprint
-from daytally.operators import feeds, numbering, skew
+from daytally.operators import audits, feeds, numbering, reports, skew
 from daytally.operators.keys import with_is_known
-from daytally.operators.reconcile import pairs_of
-from daytally.plans import anomalies, dashboard, planning, reconciliation, trends
+from daytally.operators.reconcile import flag, pairs_of
+from daytally.operators.validation import calendar_of
+from daytally.plans import anomalies, dashboard, planning, quality, reconciliation, trends
 from daytally.sources.tables import ACTUALS, ACTUALS_FEED, DAILY_ACTUALS, DAILY_FLASH, SCENARIO_RATES
 from tests.building import day, frame, rows_of, sorted_rows
+from tests.plans import executed_plan_of, largest_task_share, plan_of
 
 
 @pytest.fixture(autouse=True)
@@ -23,22 +23,6 @@ def as_on_a_cluster(settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"})
 
 
-def plan_of(rows):
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain()
-    return text.getvalue()
-
-
-def executed_plan_of(rows):
-    rows.collect()
-    return plan_of(rows).split("== Initial Plan ==")[0]
-
-
-def largest_task_share(rows):
-    sizes = Counter(rows_of(rows.select(F.spark_partition_id())))
-    return max(sizes.values()) / sizes.total()
-
-
 def flooded_feed(spark, location_id):
     """Actuals of 3,000 locations, in which a third of all rows are copies of one message from this location."""
     return spark.range(30_000, numPartitions=32).selectExpr(
@@ -105,7 +89,7 @@ def test_the_location_lookup_of_a_flood_of_copies_is_split(spark, monkeypatch, s
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 2_000)
     monkeypatch.setattr(skew, "LOOKUPS_PER_SHARD", 100)
     shuffled = with_is_known(messages, locations)
-    assert "Broadcast" not in plan_of(shuffled)
+    assert all("_crowded" in step for step in plan_of(shuffled).splitlines() if "BroadcastHashJoin" in step)
     assert largest_task_share(shuffled) < 0.25
     assert sorted_rows(shuffled) == broadcast
 
@@ -119,6 +103,14 @@ def test_a_location_with_most_of_the_rates_is_spread_and_loses_no_row(spark):
     assert largest_task_share(joined) < 0.3
 
 
+def test_every_crowded_location_is_split_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(skew, "SHARDS_PER_TASK", 10_000)
+    rates = spark.range(60_000).selectExpr("id % 1200 AS location_id", "id")
+    joined = skew.salted_join(rates, spark.range(1_200).toDF("location_id"), rows_per_shard=2)
+    tasks = joined.select("location_id", F.spark_partition_id()).distinct().groupBy("location_id").count()
+    assert tasks.where("count > 1").count() == 1_200
+
+
 def test_a_large_tie_is_ranked_by_many_tasks(spark, settings, monkeypatch):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     monkeypatch.setattr(numbering, "_BLOCK_BITS", 4)
@@ -134,16 +126,51 @@ def test_one_small_file_of_baselines_is_expanded_by_all_tasks(spark, medium_dir)
 def test_late_rows_fetch_only_their_own_stored_keys(spark, store, monkeypatch):
     keys = [("2026-07-22", 1)] * 8 + [("2026-07-21", 2), ("2026-07-21", 9), ("2026-07-20", 3), (None, 1)]
     messages = frame(spark, ACTUALS_FEED, [(n, "2026-07-23", *key, 1, 1) for n, key in enumerate(keys)])
+    stored = footprint.Footprint.of(messages).stored_rows(store, DAILY_ACTUALS)
+    assert sorted_rows(stored, "id") == [(3,), (5,), (7,)]
+    assert "Exchange" not in plan_of(stored).split("FileScan")[0]
+
+
+def test_a_busy_date_that_fills_its_part_of_the_filter_leaves_late_rows_selective(spark, store, monkeypatch):
+    monkeypatch.setattr(footprint, "FILTER_WORDS", 2)
+    keys = [("2026-07-22", location) for location in range(100, 900)] + [("2026-07-21", 2)]
+    messages = frame(spark, ACTUALS_FEED, [(n, "2026-07-23", *key, 1, 1) for n, key in enumerate(keys)])
+    assert sorted_rows(footprint.Footprint.of(messages).stored_rows(store, DAILY_ACTUALS), "id") == [(5,), (7,), (8,)]
+
+
+def test_one_name_is_filtered_out_of_both_daily_tables_before_they_are_shuffled(spark, golden):
+    plan = plan_of(dashboard.kpi_summary_for_location(spark, golden.path, "North Club"))
+    below_shuffles = plan.split("Exchange hashpartitioning")[1:]
+    assert len(below_shuffles) == 2
+    assert all(re.search("BroadcastHashJoin.*LeftSemi", below.split("FileScan")[0]) for below in below_shuffles)
+
+
+def test_a_location_id_reaches_all_three_scans(spark, golden):
+    plan = plan_of(reconciliation.location_statement(spark, golden.path, 2))
+    assert (plan.count("EqualTo(location_id,2)"), plan.count("EqualTo(id,2)")) == (2, 1)
+
+
+@pytest.mark.parametrize("query", [quality.store_integrity, quality.daily_validation])
+def test_a_check_scans_each_daily_table_once(spark, golden, query):
+    plan = plan_of(query(spark, golden.path))
+    assert plan.count("daily_flash.parquet") == plan.count("daily_actuals.parquet") == 1
+
+
+def test_report_lines_are_numbered_and_counted_from_one_reconciliation(spark, golden_pairs):
+    lines = reports.anomaly_log(flag(golden_pairs), calendar_of(spark, [date(2026, 7, 20), date(2026, 7, 21)]))
+    plan = executed_plan_of(lines)
+    assert plan.count("daily_flash.parquet") == plan.count("daily_actuals.parquet") == 1
+
+
+def test_days_are_numbered_from_one_scan_and_without_a_copy(golden):
+    plan = executed_plan_of(numbering.number_days(golden.read(DAILY_FLASH).drop("id"), "id"))
+    assert plan.count("FileScan") == plan.count("daily_flash.parquet") == 1
 
-    def fetched_ids(max_sparse_rows):
-        monkeypatch.setattr(footprint, "MAX_SPARSE_ROWS", max_sparse_rows)
-        stored = footprint.Footprint.of(messages).stored_rows(store, DAILY_ACTUALS)
-        return [row_id for (row_id,) in sorted_rows(stored, "id")]
 
-    assert fetched_ids(3) == [3, 5, 7, 8]
-    # Dates that the broadcast has no room for are read whole.
-    assert fetched_ids(2) == [3, 4, 5, 6, 7, 8]
-    assert fetched_ids(0) == [1, 2, 3, 4, 5, 6, 7, 8]
+def test_the_audit_sample_does_not_reconcile_again_and_ranks_only_the_boundary_bin(golden_pairs):
+    plan = plan_of(audits.audit_sample(golden_pairs))
+    assert "daily_flash.parquet" not in plan
+    assert plan.count("row_number()") == 1 and re.search(r"< count#", plan.split("row_number()")[1])
 
 
 def test_only_a_load_that_would_scatter_small_files_is_shuffled_again(store, settings):

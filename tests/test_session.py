@@ -4,6 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from daytally.plans import reconciliation
 from daytally.session import HASH_JOIN_LIMIT, PARTITION_TARGET, PLANNER_SETTINGS, run_together, tune
 
 MIB = 2**20
@@ -38,6 +39,12 @@ def test_hash_joins_are_limited_by_the_memory_of_a_task(master, sizing, limit_an
     assert [int(values[key]) / MIB for key in (HASH_JOIN_LIMIT, PARTITION_TARGET) if key in values] == limit_and_target
 
 
+def test_a_query_leaves_the_settings_of_its_session_alone(spark, golden):
+    untuned = spark.newSession()
+    reconciliation.daily_variance(untuned, golden.path)
+    assert [untuned.conf.get(key, None) for key in PLANNER_SETTINGS] == [None] * len(PLANNER_SETTINGS)
+
+
 def test_a_failing_step_lets_the_others_finish(spark):
     counts = []
     with pytest.raises(ZeroDivisionError):

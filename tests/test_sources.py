@@ -9,12 +9,17 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from daytally.operators.keys import at_known_locations
+from daytally.sources import files
 from daytally.sources.database import Database
 from daytally.sources.scratch import materialize, scratch_folder
-from daytally.sources.store import Store
+from daytally.sources.store import Overtaken, Store
 from daytally.sources.tables import DAILY_ACTUALS, DAILY_FLASH, LOCATIONS, STORED_TABLES
 from tests.awkward import awkward_tables
 from tests.building import frame, rows_of, sorted_rows
+from tests.plans import plan_of
+
+FIRST = date(2026, 7, 20)
 
 
 def plan_rows(spark, *keys):
@@ -50,14 +55,14 @@ def test_a_table_can_be_replaced_from_itself_and_no_file_is_lost(spark, store):
     written = set(Path(store.root).rglob("*"))
     assert ids(store.replace(DAILY_FLASH, store.read(DAILY_FLASH).where("id IN (1, 10)"))) == [1, 10]
     assert written <= set(Path(store.root).rglob("*"))
-    assert [path.split("daily_flash/")[1] for path in store.superseded(DAILY_FLASH)] == ["load=1/mode=append"]
+    assert [path.split("daily_flash/")[1] for path in store.superseded(DAILY_FLASH)] == ["load=1"]
 
 
 def test_replacing_dates_leaves_other_dates_and_later_appends(spark, store):
     store.append(DAILY_FLASH, plan_rows(spark, (9, "2026-07-21"), (10, "2026-07-23")))
-    store.replace_dates(DAILY_FLASH, plan_rows(spark, (1, "2026-07-20"), (4, "2026-07-21")))
+    store.replace_dates(DAILY_FLASH, [FIRST, date(2026, 7, 21)], plan_rows(spark, (1, "2026-07-20"), (4, "2026-07-21")))
     store.append(DAILY_FLASH, plan_rows(spark, (11, "2026-07-21")))
-    store.replace_dates(DAILY_FLASH, plan_rows(spark, (2, "2026-07-20")))
+    store.replace_dates(DAILY_FLASH, [FIRST], plan_rows(spark, (2, "2026-07-20")))
     assert ids(store.read(DAILY_FLASH)) == [2, 4, 7, 8, 10, 11]
     assert ids(store.read(DAILY_FLASH, [date(2026, 7, 21)])) == [4, 11]
 
@@ -72,9 +77,9 @@ def test_a_failed_or_unfinished_write_is_invisible(spark, store):
     failing = plan_rows(spark, (9, "2026-08-01")).repartition(2).withColumn("id", F.raise_error("lost"))
     with pytest.raises(Exception, match="lost"):
         store.replace(DAILY_FLASH, failing)
-    plan_rows(spark, (9, "2026-08-01")).write.parquet(f"{store.root}/daily_flash/load=7/mode=append")
+    plan_rows(spark, (9, "2026-08-01")).write.parquet(f"{store.root}/daily_flash/load=2/period=2026-08-01")
     assert store.read(DAILY_FLASH).count() == 8
-    assert store.append(DAILY_FLASH, plan_rows(spark, (9, "2026-08-01"))) == 8
+    assert store.append(DAILY_FLASH, plan_rows(spark, (9, "2026-08-01"))) == 3
     assert store.read(DAILY_FLASH).count() == 9
 
 
@@ -92,6 +97,40 @@ def test_a_write_that_is_overtaken_by_another_does_not_count(spark, store, monke
     assert ids(store.read(DAILY_FLASH, [date(2026, 8, 1)])) == [10]
 
 
+def test_a_job_is_overtaken_by_a_write_between_its_read_and_its_own_write(spark, store):
+    job, rows = store.for_job(), plan_rows(spark, (9, "2026-08-01"))
+    unstored = rows.join(job.read(DAILY_FLASH), "id", "left_anti")
+    store.append(DAILY_FLASH, rows)
+    with pytest.raises(Overtaken):
+        job.append(DAILY_FLASH, unstored)
+    assert ids(store.read(DAILY_FLASH, [date(2026, 8, 1)])) == [9]
+
+
+def test_an_append_after_thousands_of_loads_touches_few_more_files_than_an_early_one(spark, store, monkeypatch):
+    def paths_touched_by_an_append(row_id):
+        touched, locate = [], files._locate
+        with monkeypatch.context() as patch:
+            patch.setattr(files, "_locate", lambda spark, path: touched.append(path) or locate(spark, path))
+            store.for_job().append(DAILY_FLASH, plan_rows(spark, (row_id, "2026-08-01")))
+        return touched
+
+    early, markers = paths_touched_by_an_append(9), Path(store.root, "daily_flash", "_markers")
+    for number in range(2, 2_001):
+        (markers / str(number)).write_text((markers / "1").read_text().replace('"number": 1', f'"number": {number}'))
+    late = paths_touched_by_an_append(10)
+    assert len(late) <= len(early) + 24
+    assert not {str(markers), str(markers.parent)} & set(late)
+    assert ids(store.read(DAILY_FLASH, [date(2026, 8, 1)])) == [9, 10]
+
+
+def test_a_date_can_be_emptied_and_is_then_read_without_a_join(spark, store):
+    store.append(DAILY_FLASH, plan_rows(spark, (9, "2026-08-01")), progress={"seen": 1})
+    store.replace_dates(DAILY_FLASH, [FIRST], plan_rows(spark))
+    assert ids(store.read(DAILY_FLASH)) == [4, 5, 6, 7, 8, 9]
+    assert "Join" not in plan_of(store.read(DAILY_FLASH))
+    assert store.progress(DAILY_FLASH) == {"seen": 1}
+
+
 def test_dates_are_found_in_monthly_and_daily_folders_alike(spark, store):
     store.append(DAILY_FLASH, plan_rows(spark, (9, "2026-08-01"), (10, "2026-08-02"), (11, None)))
     daily = replace(store, daily_folders=True)
@@ -106,7 +145,7 @@ def test_the_greatest_id_is_found_behind_empty_loads_and_rewritten_dates(spark,
         store.append(DAILY_FLASH, plan_rows(spark, (row_id, f"2026-08-{row_id}")))
     assert store.last_id(DAILY_FLASH) == 30
     store.append(DAILY_FLASH, plan_rows(spark))
-    store.replace_dates(DAILY_FLASH, plan_rows(spark, (1, "2026-07-20")))
+    store.replace_dates(DAILY_FLASH, [FIRST], plan_rows(spark, (1, "2026-07-20")))
     assert store.last_id(DAILY_FLASH) == 30
 
 
@@ -127,7 +166,7 @@ def test_progress_takes_effect_only_with_its_rows(spark, store):
 
 
 def test_compacting_keeps_the_rows_and_the_progress_in_fewer_files(spark, store):
-    store.replace_dates(DAILY_FLASH, plan_rows(spark, (1, "2026-07-20")))
+    store.replace_dates(DAILY_FLASH, [FIRST], plan_rows(spark, (1, "2026-07-20")))
     store.append(DAILY_FLASH, plan_rows(spark, (9, "2026-07-23")), progress={"seen": 5})
     before = sorted_rows(store.read(DAILY_FLASH))
     for _ in range(2):
@@ -155,6 +194,8 @@ def test_all_stored_tables_survive_a_database(spark):
     tables[DAILY_ACTUALS] += [(2**63 - 1, "9999-12-31", 1, "-0.01", 0), (-(2**63), "1900-01-01", 1, "0.10", 0)]
     for table in STORED_TABLES:
         rows = frame(spark, table, tables[table])
+        # The database refuses the rows of unknown locations.
+        rows = rows if table is LOCATIONS else table.conform(at_known_locations(rows, database.read(LOCATIONS)))
         database.append(table, rows)
         assert sorted_rows(database.read(table)) == sorted_rows(rows)
         assert database.read(table).dtypes == rows.dtypes

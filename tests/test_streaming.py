@@ -16,7 +16,8 @@ from daytally.streaming import health, overdue, projections, publishers
 from daytally.streaming.arrivals import ARRIVALS, follow_feeds
 from daytally.streaming.inbox import Inbox
 from daytally.streaming.ingest import ingest
-from tests.building import frame, sorted_rows
+from daytally.streaming.watch import watch
+from tests.building import frame, rows_of, sorted_rows
 from tests.comparing import assert_matches_sql, run_sql
 from tests.faults import stopping_after, stopping_before
 
@@ -63,6 +64,26 @@ def test_a_restart_reads_no_old_file_again(spark, store, inbox):
     assert (store.last_load(DAILY_ACTUALS), store.last_load(DAILY_FLASH)) == (1, 0)
 
 
+def test_a_backlog_drains_in_bounded_batches_with_the_same_result(spark, awkward, inbox, settings):
+    settings({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    for _ in inbox.replay(awkward.base, FEEDS, 1):
+        ingest(awkward, Inbox(spark, inbox.path, batch_bytes=1))
+    assert awkward.last_load(DAILY_ACTUALS) == 3
+    assert_equals_batch(awkward, stack(side.stackable(awkward.read(side.table)) for side in SIDES), streams.stream_ingest)
+
+
+def test_live_tables_write_only_the_keys_that_a_batch_changes(spark, store, inbox):
+    for day, locations in (("2026-08-01", (1, 2, 3)), ("2026-08-02", (2,))):
+        for feed in FEEDS:
+            rows = [(int(day[-1]) * 10 + location, day, day, location, "1.00", 1) for location in locations]
+            inbox.deliver(feed, frame(spark, feed, rows))
+        watch(store, inbox)
+    for table in (publishers.LIVE_KPIS, projections.NEWEST_PLAN, health.health_table(ACTUALS)):
+        assert store.read_load(table, store.last_load(table)).count() == 1
+    store.compact(publishers.LIVE_KPIS, publishers.merge_kpis)
+    assert rows_of(store.read(publishers.LIVE_KPIS), "actual_total") == [("2.00",)] * 2
+
+
 def test_one_failing_stream_ends_the_others_that_poll(spark, store, inbox):
     inbox.deliver(ACTUALS_FEED, frame(spark, ACTUALS_FEED, [(1, "2026-08-02", "2026-08-01", 1, "1.00", 1)]))
     with stopping_before(DAILY_ACTUALS):
@@ -76,7 +97,7 @@ def test_all_publishers_share_one_stream_and_publish_once(awkward, inbox):
     run_with_stops(awkward, inbox, job, stops)
     assert_equals_batch(awkward, awkward.read(publishers.LIVE_VARIANCE), streams.stream_variance)
     assert_equals_batch(awkward, awkward.read(publishers.ALERTS), streams.stream_anomaly_alerts)
-    assert_equals_batch(awkward, awkward.read(publishers.LIVE_KPIS), streams.stream_kpis)
+    assert_equals_batch(awkward, publishers.merge_kpis(awkward.read(publishers.LIVE_KPIS)), streams.stream_kpis)
     assert_equals_batch(awkward, awkward.read(publishers.LIVE_STATUS), streams.stream_validation)
     assert_equals_batch(awkward, overdue.overdue_notices(awkward), streams.stream_overdue_actuals)
 
@@ -85,7 +106,7 @@ def test_a_publisher_that_joins_late_catches_up(awkward, inbox):
     joining = [[publishers.publish_status], [publishers.publish_kpis, overdue.publish_overdue]]
     for _, followers in zip(inbox.replay(awkward.base, FEEDS, 2), joining):
         follow_feeds(awkward, inbox, followers)
-    assert_equals_batch(awkward, awkward.read(publishers.LIVE_KPIS), streams.stream_kpis)
+    assert_equals_batch(awkward, publishers.merge_kpis(awkward.read(publishers.LIVE_KPIS)), streams.stream_kpis)
     assert_equals_batch(awkward, overdue.overdue_notices(awkward), streams.stream_overdue_actuals)
 
 
@@ -126,4 +147,4 @@ def test_feed_health_counts_a_message_once_across_batches_and_stops(awkward, inb
     run_with_stops(awkward, inbox, health.follow_health, [stopping_after(table), stopping_before(table)])
     inbox.deliver(ACTUALS_FEED, awkward.base.read(ACTUALS_FEED))
     health.follow_health(awkward, inbox)
-    assert_equals_batch(awkward, awkward.read(table), streams.stream_feed_health)
+    assert_equals_batch(awkward, health.merge_hours(awkward.read(table)), streams.stream_feed_health)
