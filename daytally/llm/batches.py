@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daytally.llm.shipping import ship_library
+
 SLICE_BYTES = 2**21
 
 
@@ -60,6 +62,7 @@ def struct_array(**fields) -> pa.StructArray:
 
 def map_texts(function: Callable[[pa.Array], pa.Array], returns: str, text: str = "text") -> Column:
     """Apply a function of an array of whole texts, which gives one value of type ``returns`` for each."""
+    ship_library()
 
     @F.arrow_udf(returns)
     def apply(texts: pa.Array) -> pa.Array:

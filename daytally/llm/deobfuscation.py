@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from daytally.llm.batches import binary_array, bytes_of, offsets_of, slices, whole_text
+from daytally.llm.shipping import ship_library
 from daytally.llm.words import Words, split_words, sums
 
 # The letters that digits and symbols stand in for.
@@ -58,6 +59,7 @@ _SPACED_OUT = re.compile(r"(?<!\S)(?:\S ){2,}\S(?!\w)")
 
 def fit_character_model(docs: DataFrame) -> np.ndarray:
     """The cost of each symbol after each three within a word, from the plain words of all texts."""
+    ship_library()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(_CONTEXTS * _SYMBOLS)

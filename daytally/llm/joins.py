@@ -3,17 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daytally.operators import skew
 from daytally.operators.skew import spread
 from daytally.session import shuffle_tasks
 
-# The most rows that are broadcast. They are a few numbers wide.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Count a narrow, stored table and mark it for broadcast if it is small. Otherwise its joins shuffle."""
-    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
-
 
 def with_group_totals(rows: DataFrame, key: str, member: str, *totals: Column, having: str = "true") -> DataFrame:
     """The rows of the groups that meet ``having``, each with its group's aggregates.
@@ -29,7 +22,7 @@ def with_group_totals(rows: DataFrame, key: str, member: str, *totals: Column, h
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, member: str) -> DataFrame:
     """Left-join rows to a narrow, stored table with one row per key: by broadcast, or else salted by ``member``."""
-    if table.count() <= MAX_BROADCAST_ROWS:
+    if table.count() <= skew.MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), key, "left")
     salted = _salted(rows, member)
     per_salt = spread(salted.select(key, "salt").distinct().join(table, key), key, "salt")

@@ -18,7 +18,8 @@ from daytally.llm import shingles, tiles
 from daytally.llm.batches import map_texts, whole_text
 from daytally.llm.chosen_path import JoinSettings, leaf_buckets
 from daytally.llm.components import connected_components
-from daytally.llm.joins import broadcast_if_small, look_up, with_group_totals
+from daytally.llm.joins import look_up, with_group_totals
+from daytally.operators.skew import broadcast_if_small
 from daytally.sources.scratch import materialize
 
 

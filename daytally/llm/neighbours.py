@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from daytally.llm.batches import key_runs, merged, offsets_of
 from daytally.llm.forest import grow_forest
 from daytally.llm.sampling import bounded_sample
+from daytally.llm.shipping import ship_library
 from daytally.operators.skew import spread
 
 _SCORED = "query_id bigint, vec_id bigint, score double"
@@ -60,6 +61,7 @@ def build_index(
     Leaves aim at ``leaf_rows`` rows of the whole table, but a node with only ``min_leaf`` of the sample isn't split,
     so a finer index of a large table takes a larger sample. Leaves are dealt into cells of about ``cell_rows``.
     """
+    ship_library()
     lengths = _usable(vectors).groupBy(F.size("embedding").alias("length")).count()
     dimensions, total = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
     vectors = _usable(vectors, dimensions)

@@ -36,6 +36,7 @@ from daytally.llm.batches import (
     slices,
     struct_array,
 )
+from daytally.llm.shipping import ship_library
 from daytally.llm.tokenizing import load_encoder
 from daytally.session import shuffle_tasks
 from daytally.sources.scratch import scratch_folder
@@ -83,6 +84,7 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
 
     ``start`` counts the tokens of all documents before it. ``ids_crc32`` covers its ids as 32-bit numbers.
     """
+    ship_library()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
