@@ -38,10 +38,10 @@ LEET = {
     "@": "a",
     "|": "il",
 }
-_AS_LETTER, _AS_BOUNDARY = 2.0, 2.0
+_AS_LETTER, _AS_BOUNDARY = 1.5, 4.0
 _INSERTED_MARK, _DOUBLED_LETTER, _STRETCHED_LETTER = 1.5, 5.0, 0.2
-# Between letters that stand alone, a space more likely parts nothing.
-_SPACED_BOUNDARY = 2.0
+# Between letters that stand alone, a space or mark more likely parts nothing.
+_SPACED_BOUNDARY = 4.0
 # Readings that have fallen this far behind the best are given up.
 _BEAM = 16.0
 # A longer run without white space is decoded in parts of this many characters.
@@ -54,7 +54,7 @@ _SYMBOL_OF_BYTE = np.zeros(256, np.int64)
 _SYMBOL_OF_BYTE[97:123], _SYMBOL_OF_BYTE[192:], _SYMBOL_OF_BYTE[128:192] = np.arange(1, 27), 27, 28
 
 _NOTHING, _SPACE, _JOINER = 0, 32, "\x01"
-_SPACED_OUT = re.compile(r"(?<!\S)(?:\S ){2,}\S(?!\w)")
+_SPACED_OUT = re.compile(r"(?<!\S)\S([ .*_-])(?:\S\1)+\S(?!\w)")
 
 
 def fit_character_model(docs: DataFrame) -> np.ndarray:
@@ -113,9 +113,10 @@ def restore(texts: pa.Array, costs: np.ndarray) -> pa.Array:
 
 
 def _join_spaced_letters(texts: pa.Array) -> pa.Array:
-    """Tie three or more lone characters into one span, in which each space may or may not part words."""
-    is_spaced = pc.match_substring_regex(texts, r"(^|\s)\S \S \S(\W|$)")
-    joined = [_SPACED_OUT.sub(lambda run: run[0].replace(" ", _JOINER), text) for text in texts.filter(is_spaced).tolist()]
+    """Tie three or more lone characters into one span, in which each gap may or may not part words."""
+    is_spaced = pc.match_substring_regex(texts, r"(^|\s)\S[ .*_-]\S[ .*_-]\S")
+    spaced = texts.filter(is_spaced).to_pylist()
+    joined = [_SPACED_OUT.sub(lambda run: _JOINER.join(run[0][::2]), text) for text in spaced]
     return pc.replace_with_mask(texts, is_spaced, pa.array(joined, texts.type))
 
 
@@ -133,9 +134,11 @@ def _spans(texts: pa.Array) -> Words:
 
 
 def _repetition(data: np.ndarray) -> np.ndarray:
-    """0 for a byte unlike the one before, 1 for the second of just two, 2 for any later one of a longer run."""
+    """0 for a byte unlike the one before, 1 for a lone double, 2 within a longer run or three doubles in a row."""
     repeats = (data == np.roll(data, 1)) & (data < 128) & (data != _SPACE)
-    return repeats * (1 + (np.roll(repeats, 1) | np.roll(repeats, -1)))
+    amid_doubles = np.roll(repeats, 2) & repeats & np.roll(repeats, -2)
+    in_doubles = amid_doubles | np.roll(amid_doubles, 2) | np.roll(amid_doubles, -2)
+    return repeats * (1 + (np.roll(repeats, 1) | np.roll(repeats, -1) | in_doubles))
 
 
 @cache
