@@ -1,29 +1,37 @@
 """Token ids from a ``tokenizers`` file, with each distinct word encoded once where the tokenizer allows it."""
 
 import json
+import re
+import string
+from array import array
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from daytally.llm.batches import binary_array, bytes_of, offsets_of
-from daytally.llm.words import WordCache, split_words
+from daytally.llm.batches import binary_array, bytes_of
+from daytally.llm.words import WordCache, Words, split_words
 
 _CACHED_WORDS = 400_000
-# A split pattern none of whose matches holds white space, and normalizers that never look across it.
+
+# The steps of a word-level BPE tokenizer before its model. None looks across white space or minds capitals.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_WORD_SPLITTERS = (
-    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
-)
-_WORD_NORMALIZERS = (
+_WORD_NORMALIZERS = [
     {"type": "NFC"},
-    {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-)
+    {"type": "Lowercase"},
+]
+_WORD_SPLITTERS = [
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+# Small Latin, Greek and Cyrillic letters, a run of which passes those steps whole and unchanged.
+_PLAIN_WORD = re.compile("[a-zß-öø-ÿα-ωа-я]+")
+# A byte-level vocabulary spells a byte as its Latin-1 character, and the invisible ones with those from U+0100 on.
+_INVISIBLE_BYTES = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
+_SPELLING = {byte: 256 + place for place, byte in enumerate(_INVISIBLE_BYTES)}
 
 
 class Encoder:
@@ -33,25 +41,33 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self.id_count = max(self._tokenizer.get_vocab().values()) + 1
-        self.id_type = np.dtype("<u2" if self.id_count <= 2**16 else "<u4")
-        self._words = WordCache(self._encode_words, _CACHED_WORDS) if _is_word_by_word(json.loads(definition)) else None
+        self.id_type = np.dtype(np.uint16 if self.id_count <= 2**16 else np.uint32)
+        self._is_word_level = _is_word_level(json.loads(definition))
+        self._words = WordCache(lambda words: map(self._encode_word, words), _CACHED_WORDS)
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.Array:
         """Each text's ids and then ``end_id``, as bytes of ``id_type``."""
-        encoded = self._words.translate(split_words(texts)) if self._words else self._encode_each(texts.to_pylist())
-        data, offsets = bytes_of(encoded)
-        width = self.id_type.itemsize
+        if self._is_word_level:
+            words = split_words(texts)
+            encoded = words.replaced(self._words.translate(_letters_and_endings(words.distinct)))
+        else:
+            encoded = pa.array(map(self._encode_text, texts.to_pylist()), pa.large_binary())
+        (data, offsets), width = bytes_of(encoded), self.id_type.itemsize
         ended = np.insert(data.view(self.id_type), offsets[1:] // width, end_id)
         return binary_array(ended.view(np.uint8), offsets + width * np.arange(len(offsets))).cast(pa.binary())
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        return self._encode_each([word.decode() for word in words]).to_numpy(zero_copy_only=False)
+    def _encode_text(self, text: str) -> bytes:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return array(self.id_type.char, encoding.ids).tobytes()
 
-    def _encode_each(self, texts: list[str]) -> pa.Array:
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        flat = np.fromiter(chain.from_iterable(ids), self.id_type)
-        return binary_array(flat.view(np.uint8), self.id_type.itemsize * offsets_of(list(map(len, ids))))
+    def _encode_word(self, word: bytes) -> bytes:
+        text = word.decode()
+        if not _PLAIN_WORD.fullmatch(text):
+            return self._encode_text(text)
+        spelled = text if word.isascii() else word.decode("latin-1").translate(_SPELLING)
+        return array(self.id_type.char, [token.id for token in self._model.tokenize(spelled)]).tobytes()
 
 
 @lru_cache(1)
@@ -60,13 +76,19 @@ def load_encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def _is_word_by_word(definition: dict) -> bool:
-    """Whether a text's ids are known to be those of its words, each encoded alone."""
-    normalizer, splitter = definition["normalizer"] or {"normalizers": []}, definition["pre_tokenizer"] or {}
-    first, *later = splitter.get("pretokenizers") or [splitter]
+def _is_word_level(definition: dict) -> bool:
     return (
-        all(step in _WORD_NORMALIZERS for step in normalizer.get("normalizers", [normalizer]))
-        and first in _WORD_SPLITTERS
-        and all(step["type"] == "ByteLevel" for step in later)
-        and not any(character.isspace() for token in definition["added_tokens"] for character in token["content"])
+        (definition["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
+        and (definition["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_SPLITTERS
+        and all(re.fullmatch(r"<\S*\w\S*>", token["content"]) for token in definition["added_tokens"])
     )
+
+
+def _letters_and_endings(words: pa.Array) -> Words:
+    """Each word in two parts, so that ``The``, ``the`` and ``the,`` share their letters. Other words stay whole."""
+    stems = pc.ascii_rtrim(words, string.punctuation)
+    is_simple = pc.utf8_is_alpha(stems)
+    data, offsets = bytes_of(pc.if_else(is_simple, pc.ascii_lower(words), words))
+    cuts = np.repeat(offsets, 2)[:-1]
+    cuts[1::2] += np.where(is_simple, pc.binary_length(stems), 0)
+    return Words.of(binary_array(data, cuts), np.arange(0, len(cuts), 2))

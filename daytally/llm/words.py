@@ -1,6 +1,6 @@
 """The words of a slice of texts, held so that work on a word is done once however often it occurs."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -76,7 +76,7 @@ def cut_words(texts: pa.Array, cuts_between: Callable[[np.ndarray, np.ndarray],
 class WordCache:
     """Remembers the bytes that a slow function made of recent words, for two generations of ``capacity`` words."""
 
-    def __init__(self, compute: Callable[[list[bytes]], list[bytes]], capacity: int):
+    def __init__(self, compute: Callable[[list[bytes]], Iterable[bytes]], capacity: int):
         self._compute, self._capacity = compute, capacity
         self._recent: dict[bytes, bytes] = {}
         self._older: dict[bytes, bytes] = {}
