@@ -28,7 +28,8 @@ _WORD_SPLITTERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 # Small Latin, Greek and Cyrillic letters, a run of which passes those steps whole and unchanged.
-_PLAIN_WORD = re.compile("[a-zß-öø-ÿα-ωа-я]+")
+_PLAIN_LETTERS = "a-zß-öø-ÿα-ωа-я"
+_PLAIN_WORD = re.compile(f"[{_PLAIN_LETTERS}]+")
 # A byte-level vocabulary spells a byte as its Latin-1 character, and the invisible ones with those from U+0100 on.
 _INVISIBLE_BYTES = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
 _SPELLING = {byte: 256 + place for place, byte in enumerate(_INVISIBLE_BYTES)}
@@ -87,7 +88,9 @@ def _is_word_level(definition: dict) -> bool:
 def _letters_and_endings(words: pa.Array) -> Words:
     """Each word in two parts, so that ``The``, ``the`` and ``the,`` share their letters. Other words stay whole."""
     stems = pc.ascii_rtrim(words, string.punctuation)
-    is_simple = pc.utf8_is_alpha(stems)
+    # Some rare letters are normalized to end in a combining mark, which would join the punctuation after it.
+    ends_plainly = pc.match_substring_regex(stems, f"[A-Z{_PLAIN_LETTERS}]$")
+    is_simple = pc.and_(pc.utf8_is_alpha(stems), ends_plainly)
     data, offsets = bytes_of(pc.if_else(is_simple, pc.ascii_lower(words), words))
     cuts = np.repeat(offsets, 2)[:-1]
     cuts[1::2] += np.where(is_simple, pc.binary_length(stems), 0)
