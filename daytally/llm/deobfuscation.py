@@ -39,9 +39,9 @@ LEET = {
     "|": "il",
 }
 _AS_LETTER, _AS_BOUNDARY = 1.5, 4.0
-_INSERTED_MARK, _DOUBLED_LETTER, _STRETCHED_LETTER = 1.5, 5.0, 0.2
+_INSERTED_MARK, _DOUBLED_LETTER, _STRETCHED_LETTER = 1.5, 8.0, 0.2
 # Between letters that stand alone, a space or mark more likely parts nothing.
-_SPACED_BOUNDARY = 4.0
+_SPACED_BOUNDARY = 2.0
 # Readings that have fallen this far behind the best are given up.
 _BEAM = 16.0
 # A longer run without white space is decoded in parts of this many characters.
@@ -129,7 +129,7 @@ def _spans(texts: pa.Array) -> Words:
     is_odd = pc.invert(pc.utf8_is_alpha(spans))
     odd = pc.replace_substring_regex(spans.filter(is_odd), r"^\PL+$|[[:punct:]]{3,}$", "")
     spans = pc.replace_with_mask(spans, is_odd, pc.replace_substring_regex(odd, r"[^\x00-\x7F\pL\pM]", "-"))
-    merged = pc.binary_join_element_wise(spans, pa.scalar("", spans.type), pa.scalar(" ", spans.type)).dictionary_encode()
+    merged = pc.binary_join_element_wise(spans.cast(pa.string()), "", " ").dictionary_encode()
     return Words(merged.dictionary, merged.indices.to_numpy()[words.index], words.offsets)
 
 

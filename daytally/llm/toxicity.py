@@ -1,10 +1,13 @@
 """Toxicity scores of texts whose disguises have been undone.
 
 One insult makes a long text toxic, so the classifier is a noisy OR: each cue, a word or the start of one, sets the
-label with its own chance. Cues that merely keep company with better ones are explained away in training.
+label with its own chance, and with a further one where it is dense. So a word that has innocent uses counts only if
+a text is full of it.
 """
 
+from collections import Counter
 from dataclasses import dataclass
+from itertools import compress
 
 import ahocorasick
 import numpy as np
@@ -14,6 +17,7 @@ from pyspark.sql import functions as F
 
 from daytally.llm.batches import map_texts
 from daytally.llm.deobfuscation import fit_character_model, restore
+from daytally.llm.noisy_or import Examples, choose_features, fit_strengths
 from daytally.llm.sampling import bounded_sample_per_class, class_sizes
 from daytally.operators.skew import spread
 from daytally.sources.scratch import materialize
@@ -22,23 +26,25 @@ from daytally.sources.scratch import materialize
 STEM_LENGTHS = range(4, 9)
 # A cue is weighed if it occurs in two toxic texts, and about this share of the texts that have it are toxic.
 MIN_PRECISION = 0.3
-# A cue must be the cause of more labels than this to keep any strength.
-SPARSITY = 1.1
+# A cue is dense in a text that has it at least once in this many words.
+DENSE_WORDS = 125
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The character model, each cue's chance of making a text toxic, and the chance for a text without any cue.
+    """The character model, each cue's two chances of making a text toxic, and the chance without any cue.
 
     A cue starts with a space, and ends with one if it is a whole word.
     """
 
     character_costs: np.ndarray
-    cues: dict[str, float]
+    cues: dict[str, tuple[float, float]]
     leak: float
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_documents: int = 3_000, max_cues: int = 5_000) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, sample_documents: int = 3_000, max_cues: int = 5_000
+) -> ToxicityModel:
     """Fit the character model on all ``docs``, and the classifier on those with a ``toxic`` of 1 or 0 in ``labels``.
 
     The classifier sees the whole restored texts of at most ``sample_documents`` per label, copies counted once, and
@@ -56,9 +62,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_documents: int = 3_0
     clean, toxic = (max(sizes.get(label, 0) / sample_documents, 1) for label in (0, 1))
     candidates = _candidate_cues(sample, clean / toxic, max_cues)
     found = map_texts(lambda part: _find_cues(part, candidates), "array<int>", "restored")
-    examples = sample.select("toxic", found.alias("cues")).toArrow()
-    strengths, leak = _fit_noisy_or(examples, len(candidates), clean / toxic)
-    return ToxicityModel(costs, {cue: float(chance) for cue, chance in zip(candidates, strengths) if chance}, leak)
+    labelled = sample.select("toxic", found.alias("cues")).toArrow()
+    return ToxicityModel(costs, *_fit_cues(labelled, candidates, clean / toxic))
 
 
 def with_restored_text(docs: DataFrame, character_costs: np.ndarray) -> DataFrame:
@@ -77,14 +82,15 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def chances(texts: pa.Array) -> pa.Array:
         fitted = shared.value
         found = _find_cues(restore(texts, fitted.character_costs), list(fitted.cues))
-        return pa.array(_chances(found, np.array(list(fitted.cues.values())), fitted.leak))
+        return pa.array(Examples.of(found).chances(np.ravel(list(fitted.cues.values())), fitted.leak))
 
     scored = docs.withColumn("score", map_texts(chances, "double"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def _candidate_cues(sample: DataFrame, clean_weight: float, most: int) -> list[str]:
-    words = sample.selectExpr("toxic", "xxhash64(restored) AS text", "explode(array_distinct(split(restored, ' '))) AS word")
+    texts = sample.withColumn("text", F.xxhash64("restored"))
+    words = texts.withColumn("word", F.explode(F.array_distinct(F.split("restored", " "))))
     stems = [F.when(F.length("word") >= length, F.substring("word", 1, length)) for length in STEM_LENGTHS]
     cues = words.where("word != ''").select(
         "toxic", "text", F.explode(F.array(F.concat("word", F.lit(" ")), *stems)).alias("cue")
@@ -96,35 +102,28 @@ def _candidate_cues(sample: DataFrame, clean_weight: float, most: int) -> list[s
     )
     precise = counts.where(f"recurs AND toxic >= {MIN_PRECISION} * (toxic + clean)")
     best = precise.orderBy(F.expr("-toxic * toxic / (toxic + clean + 1)"), "cue").select("cue").take(most)
-    return [f" {cue}" for (cue,) in best]
+    # Of cues that do equally well the first is chosen, and that should be a whole word rather than its start.
+    return sorted((f" {cue}" for (cue,) in best), key=len, reverse=True)
 
 
 def _find_cues(restored: pa.Array, cues: list[str]) -> pa.ListArray:
-    """The numbers of the cues that occur in each restored text."""
+    """For each restored text, ``2 * n`` if it has cue ``n``, and also ``2 * n + 1`` if that is dense in it."""
     automaton = ahocorasick.Automaton()
     for number, cue in enumerate(cues):
         automaton.add_word(cue, number)
     automaton.make_automaton()
-    found = [sorted({number for _, number in automaton.iter(f" {text}")}) if cues else [] for text in restored.tolist()]
-    return pa.array(found, pa.list_(pa.int32()))
 
+    def found_in(text: str) -> list[int]:
+        times, words = Counter(number for _, number in automaton.iter(f" {text}")), text.count(" ")
+        dense = [2 * number + 1 for number, count in times.items() if count * DENSE_WORDS >= words]
+        return [2 * number for number in times] + dense
 
-def _chances(found: pa.ListArray, strengths: np.ndarray, leak: float) -> np.ndarray:
-    texts, cues = found.value_parent_indices().to_numpy(), found.flatten().to_numpy()
-    return 1 - (1 - leak) * np.exp(np.bincount(texts, np.log1p(-strengths)[cues], len(found)))
+    return pa.array([found_in(text) if cues else [] for text in restored.to_pylist()], pa.list_(pa.int32()))
 
 
-def _fit_noisy_or(examples: pa.Table, cue_count: int, clean_weight: float, steps: int = 60) -> tuple[np.ndarray, float]:
-    """Expectation maximization: share each toxic label among the cues present, then rate each cue by its share."""
-    found, is_toxic = examples["cues"].combine_chunks(), examples["toxic"].to_numpy() == 1
-    texts, cues = found.value_parent_indices().to_numpy(), found.flatten().to_numpy()
+def _fit_cues(labelled: pa.Table, candidates: list[str], clean_weight: float) -> tuple[dict, float]:
+    examples, is_toxic = Examples.of(labelled["cues"].combine_chunks()), labelled["toxic"].to_numpy() == 1
     weights = np.where(is_toxic, 1.0, clean_weight)
-    occasions = np.bincount(cues, weights[texts], cue_count)
-    strengths, leak = (np.bincount(cues, is_toxic[texts], cue_count) / (occasions + 5)) ** 4, 0.01
-    for step in range(steps):
-        blame = is_toxic / _chances(found, strengths, leak)
-        caused = strengths * np.bincount(cues, blame[texts], cue_count)
-        # The penalty comes in slowly, so that of cues that always occur together some survive.
-        strengths = (caused - SPARSITY * min(2 * step / steps, 1)).clip(0) / (occasions + 0.5)
-        leak = min((leak * blame.sum() + 0.01) / (weights.sum() + 1), 0.25)
-    return strengths, float(leak)
+    is_cue = choose_features(examples, is_toxic, weights, 2 * len(candidates)).reshape(-1, 2).any(axis=1)
+    strengths, leak = fit_strengths(examples, is_toxic, weights, is_cue.repeat(2))
+    return dict(compress(zip(candidates, map(tuple, strengths.reshape(-1, 2).tolist())), is_cue)), leak
