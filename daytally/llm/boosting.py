@@ -59,7 +59,8 @@ def fit_trees(
     edges = [_bin_edges(column) for column in rows.T]
     binned = np.array([np.searchsorted(cuts, column) for cuts, column in zip(edges, rows.T)], np.uint8)
     inner, everyone = 2**depth - 1, np.arange(len(rows))
-    model = BoostedTrees(np.zeros((trees, inner), np.intp), np.full((trees, inner), np.inf), np.zeros((trees, inner + 1)))
+    thresholds = np.full((trees, inner), np.inf)
+    model = BoostedTrees(np.zeros((trees, inner), np.intp), thresholds, np.zeros((trees, inner + 1)))
     score = np.zeros(len(rows))
     for tree in range(trees):
         chance = 1 / (1 + np.exp(-score))
@@ -72,7 +73,8 @@ def fit_trees(
                 model.features[tree, 2**level - 1 + place] = feature[place]
                 model.thresholds[tree, 2**level - 1 + place] = edges[feature[place]][last_bin[place]]
             node = 2 * node + (binned[feature[node], everyone] > last_bin[node])
-        model.leaves[tree] = rate * np.bincount(node, slope, inner + 1) / (np.bincount(node, curvature, inner + 1) + ridge)
+        slopes, curvatures = (np.bincount(node, weights, inner + 1) for weights in (slope, curvature))
+        model.leaves[tree] = rate * slopes / (curvatures + ridge)
         score += model.leaves[tree, node]
     return model
 

@@ -114,7 +114,8 @@ def _place(members: DataFrame, depth: int, settings: JoinSettings) -> DataFrame:
     # At the first level nearly every bucket has one member, and their similarity isn't worth its shuffle.
     similarity = F.expr(_MEAN_SIMILARITY if depth > 1 else "0D").alias("similarity")
     totals = F.count("*").alias("members"), F.sum("size").alias("shingles"), similarity
-    is_small, is_dense = F.col("members") <= settings.bucket_rows, F.col("similarity") >= DENSE_SHARE * settings.threshold
+    is_small = F.col("members") <= settings.bucket_rows
+    is_dense = F.col("similarity") >= DENSE_SHARE * settings.threshold
     return with_group_totals(members, "path", "doc_id", *totals, having="members > 1").select(
         "doc_id", "path", "members", "shingles", (is_small | is_dense | F.lit(depth >= MAX_DEPTH)).alias("is_leaf")
     )

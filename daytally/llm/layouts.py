@@ -34,6 +34,9 @@ class Layout:
     def page(self, blocks: list[str]) -> str:
         """A page whose article has these blocks, or blocks of random lengths if there are none."""
         blocks = blocks or [self._words(4, 90) for _ in range(self._random.randint(1, 8))]
+        if self._maybe(0.08):
+            tag = self._random.choice(("<p>", "<br>", "<hr>"))
+            return self._wrapped(tag.join(MAIN_TEXT + block for block in blocks[: self._random.randint(1, 3)]))
         middle = self._some("menu", "advert") + self._article(blocks) + self._some("sharing", "related", "comments")
         if self._maybe(0.5):
             middle = self._container("main", "content", middle)
@@ -82,7 +85,8 @@ class Layout:
                 tag = self._random.choice(("h1", "div", "p"))
                 content = f"<{tag}><a href=/>{self._words(1, 3)}</a></{tag}>{self._links(1, 2) * self._maybe(0.5)}"
             case "sidebar" | "related":
-                teaser = self._container("article", "teaser", f"<h4><a href=/>{self._words(3, 8)}</a></h4><p>{line}</p>")
+                headline = f"<h4><a href=/>{self._words(3, 8)}</a></h4>"
+                teaser = self._container("article", "teaser", f"{headline}<p>{line}</p>")
                 content = heading + self._random.choice(("", f"<p>{line}</p>", teaser * 2)) + self._links(2, 9)
             case "form":
                 content = f"<p>{line}</p><label>{self._words(1, 2)}</label><button>{self._words(1, 2)}</button>"
@@ -94,7 +98,8 @@ class Layout:
 
     def _comment(self) -> str:
         author = self._random.choice((f"<div><a href=/>{self._words(1, 2)}</a></div>", f"<b>{self._words(1, 3)}</b>"))
-        return self._container(self._random.choice(("article", "div")), "comment", f"{author}<p>{self._words(4, 80)}</p>")
+        tag = self._random.choice(("article", "div"))
+        return self._container(tag, "comment", f"{author}<p>{self._words(4, 80)}</p>")
 
     def _container(self, tag: str, name: str, content: str) -> str:
         if self._style == "anonymous":

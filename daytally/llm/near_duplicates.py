@@ -80,7 +80,8 @@ def _search(docs: DataFrame, settings: JoinSettings) -> _Search:
     clusters = materialize(tiles.plausible_clusters(leaf_buckets(sets, settings), sets, settings), "clusters")
     wanted = texts.join(broadcast_if_small(clusters.select("doc_id")), "doc_id", "left_semi")
     wanted = wanted.groupBy("doc_id").agg(F.min_by("text", F.xxhash64("text")).alias("text"))
-    return _Search(documents.select("doc_id", "n_rows", "copy_of", "copies"), clusters.join(wanted.hint("merge"), "doc_id"))
+    with_texts = clusters.join(wanted.hint("merge"), "doc_id")
+    return _Search(documents.select("doc_id", "n_rows", "copy_of", "copies"), with_texts)
 
 
 def _signed(texts: DataFrame, width: int) -> DataFrame:

@@ -127,8 +127,8 @@ def judge(measured: DataFrame, thresholds: Thresholds) -> DataFrame:
         is_named = F.col(thresholds.stratum).isin([name for name in names if name is not None])
         step = F.when(F.nvl2(thresholds.stratum, is_named, F.lit(None in names)), own_step).otherwise(step)
     failed = (F.when(_first_rejecting_step(rule, F.expr(rule.ratio)) <= step, rule.name) for rule in thresholds.rules)
-    judged = measured.withColumns({"base_failed": F.expr(BASE_FAILED), "failed_rules": F.array_compact(F.array(*failed))})
-    return judged.withColumn("kept", F.expr("NOT base_failed AND size(failed_rules) = 0"))
+    verdicts = {"base_failed": F.expr(BASE_FAILED), "failed_rules": F.array_compact(F.array(*failed))}
+    return measured.withColumns(verdicts).withColumn("kept", F.expr("NOT base_failed AND size(failed_rules) = 0"))
 
 
 def _path(rule: Rule) -> np.ndarray:
