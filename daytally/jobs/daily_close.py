@@ -25,7 +25,17 @@ from daytally.operators.validation import PASSED, calendar_of, validate_dates
 from daytally.session import run_together
 from daytally.sources.scratch import materialize
 from daytally.sources.store import Store
-from daytally.sources.tables import ACTUALS, DAILY_ACTUALS, DAILY_FLASH, GROWTH_RATES, LOCATIONS, PLAN, SIDES, Side, Source
+from daytally.sources.tables import (
+    ACTUALS,
+    DAILY_ACTUALS,
+    DAILY_FLASH,
+    GROWTH_RATES,
+    LOCATIONS,
+    PLAN,
+    SIDES,
+    Side,
+    Source,
+)
 
 log = logging.getLogger(__name__)
 

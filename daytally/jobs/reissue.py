@@ -56,8 +56,8 @@ def follow_actuals(store: Store, load_no: int | None = None) -> None:
     if not store.last_load(DATE_STATUS):
         return
     touched = store.read_after(DAILY_ACTUALS, progress.get(_SEEN, 0)).select("date").distinct()
-    dates = distinct_dates(touched if _COVERS_ALL in progress else touched.join(store.read(DATE_STATUS), "date", "semi"))
-    if not dates:
+    closed = touched if _COVERS_ALL in progress else touched.join(store.read(DATE_STATUS), "date", "left_semi")
+    if not (dates := distinct_dates(closed)):
         return
     load_no = load_no or last_load_no(store) + 1
     validate(store, dates)

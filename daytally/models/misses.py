@@ -32,17 +32,19 @@ PRIOR_DAYS = 2
 PRIOR_SPREAD = 800
 # Errors are measured on this many days before the cutoff, by a model that hasn't seen them.
 CALIBRATION_DAYS = 49
+# Errors are counted in hundredths of a spread, out to this many spreads. Greater ones count at the ends.
+ERROR_SPREADS = 10
 
 _FULL_WEIGHT = 10_000
-# Errors are counted in hundredths of a spread, out to ten spreads on either side.
 _STEPS_PER_SPREAD = 100
-_MAX_STEP = 1_000
 
 
-def fit_profiles(series: DataFrame, cutoff: date) -> DataFrame:
+def fit_profiles(
+    series: DataFrame, cutoff: date, miss_cap: int = MISS_CAP, half_life_days: float = HALF_LIFE_DAYS
+) -> DataFrame:
     """Learn each location's ``level``, ``weekday_effects`` and ``spread`` from its days before ``cutoff``."""
-    miss = clamp(F.col("miss"), MISS_CAP)
-    weight = _whole(F.pow(0.5, F.datediff(date_literal(cutoff), "date") / HALF_LIFE_DAYS) * _FULL_WEIGHT)
+    miss = clamp(F.col("miss"), miss_cap)
+    weight = _whole(F.pow(0.5, F.datediff(date_literal(cutoff), "date") / half_life_days) * _FULL_WEIGHT)
     weekdays = (
         series.where(F.col("date") < date_literal(cutoff))
         .groupBy("location_id", iso_weekday("date").alias("weekday"))
@@ -85,18 +87,26 @@ class Errors:
     shares: np.ndarray
 
     @classmethod
-    def measure(cls, series: DataFrame, cutoff: date) -> "Errors":
+    def measure(
+        cls,
+        series: DataFrame,
+        cutoff: date,
+        calibration_days: int = CALIBRATION_DAYS,
+        error_spreads: int = ERROR_SPREADS,
+        **fit_settings: float,
+    ) -> "Errors":
         """Fit on the early history and count the errors on the rest, up to ``cutoff``.
 
         Errors on days that a model has seen would be too small, and would miss the shifts that come later.
         """
-        split = cutoff - timedelta(days=CALIBRATION_DAYS)
+        split = cutoff - timedelta(days=calibration_days)
+        max_step = error_spreads * _STEPS_PER_SPREAD
         unseen = series.where((F.col("date") >= date_literal(split)) & (F.col("date") < date_literal(cutoff)))
-        judged = with_expectation(unseen, fit_profiles(series, split))
-        histogram = judged.groupBy(_step_of(F.col("miss")).alias("step")).count().collect()
+        judged = with_expectation(unseen, fit_profiles(series, split, **fit_settings))
+        histogram = judged.groupBy(_step_of(F.col("miss"), max_step).alias("step")).count().collect()
 
         # A few days' worth of a bell curve stands in where there is little or nothing to measure.
-        bell = np.exp(-0.5 * (np.arange(-_MAX_STEP, _MAX_STEP + 1) / _STEPS_PER_SPREAD) ** 2)
+        bell = np.exp(-0.5 * (np.arange(-max_step, max_step + 1) / _STEPS_PER_SPREAD) ** 2)
         counts = PRIOR_DAYS * bell / bell.sum()
         for step, count in histogram:
             counts[step] += count
@@ -105,11 +115,11 @@ class Errors:
 
     def quantile(self, share: float) -> float:
         """The error, in spreads, that this share of errors doesn't exceed."""
-        return (int(np.searchsorted(self.shares, share)) - _MAX_STEP) / _STEPS_PER_SPREAD
+        return (int(np.searchsorted(self.shares, share)) - len(self.shares) // 2) / _STEPS_PER_SPREAD
 
     def chance_below(self, miss: float) -> Column:
         """For rows of :func:`with_expectation`, the chance that the day's miss is at most this one."""
-        return array_literal(self.shares.tolist(), "double")[_step_of(F.lit(miss))]
+        return array_literal(self.shares.tolist(), "double")[_step_of(F.lit(miss), len(self.shares) // 2)]
 
 
 def forecast(days: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -139,10 +149,10 @@ def _whole(value: Column) -> Column:
     return F.rint(value).cast("bigint")
 
 
-def _step_of(miss: Column) -> Column:
+def _step_of(miss: Column, max_step: int) -> Column:
     """Where a miss falls in the error histogram, counted from 0."""
     steps = (miss - F.col("expected_miss")) / F.col("spread") * _STEPS_PER_SPREAD
-    return (_whole(clamp(steps, _MAX_STEP)) + _MAX_STEP).cast("int")
+    return (_whole(clamp(steps, max_step)) + max_step).cast("int")
 
 
 def _revenue_at(miss: Column) -> Column:

@@ -29,7 +29,7 @@ _MAX_CORRELATION = 0.9
 _MILLIONTHS = 1_000_000
 
 
-def unusual_day_scores(pairs: DataFrame) -> DataFrame:
+def unusual_day_scores(pairs: DataFrame, city_cap: float = CITY_CAP) -> DataFrame:
     """One row per pair with a z-score per measure, the joint ``score`` and the ``main_measure``.
 
     The score is a Mahalanobis distance: about 1.2 on an ordinary day, above 3 on one day in a hundred.
@@ -37,7 +37,7 @@ def unusual_day_scores(pairs: DataFrame) -> DataFrame:
     """
     # Both sides of the city join are stored, so adaptive execution can split the day of a very large city.
     days = materialize(_own_residuals(pairs), "residuals")
-    shares = {measure: _city_share(measure) for measure in MEASURES}
+    shares = {measure: _city_share(measure, city_cap) for measure in MEASURES}
     totals = [F.sum(share).alias(f"city_{measure}") for measure, share in shares.items()]
     cities = materialize(days.groupBy("city", "date").agg(F.count("*").alias("in_city"), *totals), "cities")
 
@@ -82,9 +82,9 @@ def _signed_log(figure: str) -> Column:
     return F.signum(value) * F.log1p(F.abs(value))
 
 
-def _city_share(measure: str) -> Column:
+def _city_share(measure: str, cap: float) -> Column:
     """A location's capped contribution to its city's day, in whole millionths so that sums don't depend on order."""
-    return F.rint(clamp(F.col(measure), CITY_CAP) * _MILLIONTHS).cast("bigint")
+    return F.rint(clamp(F.col(measure), cap) * _MILLIONTHS).cast("bigint")
 
 
 def _correlation() -> Column:

@@ -127,7 +127,8 @@ def audit_sample(
 
     # A month has a fixed number of bins, whatever the number of locations.
     pair = F.struct("date", "location_id", "stratum", "stratum_size", "revenue_variance_pct").alias("pair")
-    seated = tickets.join(F.broadcast(bins.where("seats > 0")), bin_key).select(*bin_key, "ticket", "seats", "count", pair)
+    winning_bins = F.broadcast(bins.where("seats > 0"))
+    seated = tickets.join(winning_bins, bin_key).select(*bin_key, "ticket", "seats", "count", pair)
     finer_bin = F.shiftright("ticket", 64 - 2 * _BIN_BITS)
-    contested = number_in_buckets(seated.where("seats < count"), bin_key, finer_bin, ["ticket", "pair"], "place")
+    contested = number_in_buckets(seated.where("seats < count"), bin_key, [finer_bin], ["ticket", "pair"], "place")
     return seated.where("seats >= count").select("pair.*").union(contested.where("place <= seats").select("pair.*"))

@@ -49,9 +49,11 @@ def versions(originals: DataFrame, entries: DataFrame) -> DataFrame:
     by_hour = Window.partitionBy("location_id", utc_hour("valid_from")).orderBy("valid_from")
     timeline = Window.partitionBy("location_id").orderBy("valid_from")
     opening = _changes(_changes(counting, by_hour).unionByName(originals, allowMissingColumns=True), timeline)
-    return opening.withColumns({"version": F.row_number().over(timeline), "valid_to": F.lead("valid_from").over(timeline)})
+    numbered = opening.withColumn("version", F.row_number().over(timeline))
+    return numbered.withColumn("valid_to", F.lead("valid_from").over(timeline))
 
 
 def _changes(entries: DataFrame, in_order: WindowSpec) -> DataFrame:
     described = F.struct("name", "city")
-    return entries.withColumn("repeats", described.eqNullSafe(F.lag(described).over(in_order))).where("NOT repeats").drop("repeats")
+    repeats = described.eqNullSafe(F.lag(described).over(in_order))
+    return entries.withColumn("repeats", repeats).where("NOT repeats").drop("repeats")

@@ -41,17 +41,20 @@ def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str, st
     return placed.withColumn(name, first_of_range + F.col("_place")).drop("_range", "_place")
 
 
-def number_in_buckets(rows: DataFrame, within: Sequence[str], bucket: Column, order: Sequence[str], name: str) -> DataFrame:
-    """Add a column that counts from 1 ``within`` each group, by ``bucket`` and then in an ``order`` without ties.
+def number_in_buckets(
+    rows: DataFrame, within: Sequence[str], buckets: Sequence[Column], order: Sequence[str], name: str
+) -> DataFrame:
+    """Add a column that counts from 1 ``within`` each group, by ``buckets`` and then in an ``order`` without ties.
 
-    The caller bounds the rows of a bucket. Each is sorted on its own and counts on from the sizes of the buckets
-    before it, so unlike :func:`number_rows` this needs no copy of the rows. No column may hold a null.
+    The caller chooses whole numbers that bound the rows of a bucket. Each is sorted on its own and counts on from
+    those before it, so unlike :func:`number_rows` this needs no copy of the rows. No column may hold a null.
     """
-    key = [*within, "_bucket"]
-    dealt = rows.withColumn("_bucket", bucket).repartition(*key)
-    # Counting all columns makes the sizes read the very shuffle that the rows do, so Spark runs it once.
+    # With no column to prune and no null to filter, the sizes read the very shuffle that the rows do, and it runs once.
+    ranges = {f"_bucket_{place}": F.coalesce(bucket, F.lit(0)) for place, bucket in enumerate(buckets)}
+    key = [*within, *ranges]
+    dealt = rows.withColumns(ranges).repartition(*key)
     size = F.call_function("count", *rows.columns)
-    before = F.sum(size).over(Window.partitionBy(*within).orderBy("_bucket")) - size
+    before = F.sum(size).over(Window.partitionBy(*within).orderBy(*ranges)) - size
     placed = dealt.withColumn("_place", F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
     starts = dealt.groupBy(*key).agg(before.alias("_before")).repartition(*key)
     return placed.join(starts, key).select(*rows.columns, (F.col("_before") + F.col("_place")).alias(name))
@@ -59,16 +62,16 @@ def number_in_buckets(rows: DataFrame, within: Sequence[str], bucket: Column, or
 
 def number_days(rows: DataFrame, name: str) -> DataFrame:
     """Add a column that counts rows, of which a location has one per date, from 1 by date and location."""
-    return number_in_buckets(rows, [], F.struct("date", _location_range()), ["location_id"], name)
+    return number_in_buckets(rows, [], [F.unix_date("date"), _location_range()], ["location_id"], name)
 
 
 def number_per_date(rows: DataFrame, name: str) -> DataFrame:
     """Add a column that counts each date's rows from 1 in order of location, however many a date has."""
-    return number_in_buckets(rows, ["date"], _location_range(), ["location_id"], name)
+    return number_in_buckets(rows, ["date"], [_location_range()], ["location_id"], name)
 
 
 def _location_range() -> Column:
-    return F.shiftright("location_id", _BLOCK_BITS).alias("range")
+    return F.shiftright("location_id", _BLOCK_BITS)
 
 
 def rank_rows(rows: DataFrame, score: str, key: str, name: str) -> DataFrame:

@@ -46,9 +46,10 @@ def salted_join(rows: DataFrame, partners: DataFrame, rows_per_shard: int, how:
     if (largest or 0) <= shard_rows:
         return rows.join(partners, "location_id", how)
     # Each crowded location fills a shard, so the number of tasks bounds this broadcast, and none is left out of it.
-    crowded = sizes.where(F.col("count") > shard_rows).select("_crowded", F.ceil(F.col("count") / shard_rows).alias("_n"))
-    own, others = (side.join(F.broadcast(crowded), F.expr("location_id <=> _crowded"), "left") for side in (rows, partners))
-    shards = F.coalesce("_n", F.lit(1))
+    crowded = sizes.select("_crowded", F.ceil(F.col("count") / shard_rows).alias("_shards")).where("_shards > 1")
+    is_crowded = F.expr("location_id <=> _crowded")
+    own, others = (side.join(F.broadcast(crowded), is_crowded, "left") for side in (rows, partners))
+    shards = F.coalesce("_shards", F.lit(1))
     # Copies differ only in where they were read. Unlike a random number, that is the same when a task runs again.
     dealt = own.select(*rows.columns, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), shards).alias("_shard"))
     repeated = others.select(*partners.columns, F.explode(F.sequence(F.lit(0), shards - 1)).alias("_shard"))

@@ -7,7 +7,8 @@ WITH counting AS (
 ),
 opening AS (
     SELECT * FROM counting
-    QUALIFY [name, city] IS DISTINCT FROM lag([name, city]) OVER (PARTITION BY location_id ORDER BY valid_from NULLS FIRST)
+    QUALIFY [name, city]
+        IS DISTINCT FROM lag([name, city]) OVER (PARTITION BY location_id ORDER BY valid_from NULLS FIRST)
 )
 SELECT location_id, (row_number() OVER timeline)::INTEGER AS version, name, city, valid_from,
        lead(valid_from) OVER timeline AS valid_to

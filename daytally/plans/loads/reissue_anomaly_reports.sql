@@ -8,7 +8,9 @@ WITH reported AS (
 actuals AS (
     SELECT *
     FROM (SELECT unnest(range(since, 3))::INTEGER AS load_no, * FROM reported)
-    QUALIFY row_number() OVER (PARTITION BY load_no, date, location_id ORDER BY since DESC, received_at DESC, feed_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY load_no, date, location_id ORDER BY since DESC, received_at DESC, feed_id DESC
+    ) = 1
 ),
 passed AS (
     SELECT load_no, date FROM actuals

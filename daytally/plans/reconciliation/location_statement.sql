@@ -13,7 +13,8 @@ SELECT d.date, d.location_id, d.location_name,
        p.revenue AS projected_revenue, a.revenue AS actual_revenue,
        p.attendance AS projected_attendance, a.attendance AS actual_attendance,
        (SELECT min(pct) FROM pairs v
-        WHERE (v.date, v.location_id, v.projected_revenue, v.actual_revenue) = (d.date, d.location_id, p.revenue, a.revenue)
+        WHERE (v.date, v.location_id, v.projected_revenue, v.actual_revenue)
+            = (d.date, d.location_id, p.revenue, a.revenue)
        ) AS revenue_variance_pct,
        d.date IS NOT DISTINCT FROM max(p.date) OVER () AS is_newest_plan
 FROM days d

@@ -72,7 +72,8 @@ def test_the_daily_run_a_restatement_and_an_onboarding(spark, refreshed, folder_
 
 
 def test_spreadsheets_and_sign_ups(spark, refreshed):
-    loading.load_sheet_lines(refreshed, frame(spark, SHEET_LINES, [(n, n, "a.csv", f"2025-12-01,1,1,{n},1") for n in (1, 2)]))
+    lines = [(n, n, "a.csv", f"2025-12-01,1,1,{n},1") for n in (1, 2)]
+    loading.load_sheet_lines(refreshed, frame(spark, SHEET_LINES, lines))
     loading.backfill_from_sheets(refreshed)
     assert by_name(refreshed, refreshed.read(DAILY_ACTUALS), "actual_revenue") == [("Club Two", "2.00")]
 

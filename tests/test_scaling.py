@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daytally.jobs import footprint
+from daytally.models.unusual_days import unusual_day_scores
 from daytally.operators import audits, feeds, numbering, reports, skew
 from daytally.operators.keys import with_is_known
 from daytally.operators.reconcile import flag, pairs_of
@@ -119,6 +120,19 @@ def test_a_large_tie_is_ranked_by_many_tasks(spark, settings, monkeypatch):
     assert largest_task_share(ranked.where("rank = 11")) < 0.25
 
 
+def test_the_day_of_a_very_large_city_is_split_by_adaptive_execution(spark, settings):
+    sizes = "skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"
+    settings({f"spark.sql.adaptive.{size}": "10k" for size in sizes})
+    figures = (f"{side}_{figure}" for side in ("projected", "actual") for figure in ("revenue", "attendance"))
+    pairs = spark.range(20_000).selectExpr(
+        "id AS location_id",
+        "DATE'2026-07-20' AS date",
+        "string(if(id % 10 < 7, 0, id)) AS city",
+        *(f"1 + pmod(hash(id, '{name}'), 1000) AS {name}" for name in figures),
+    )
+    assert "skew=true" in executed_plan_of(unusual_day_scores(skew.spread(pairs, "location_id")))
+
+
 def test_one_small_file_of_baselines_is_expanded_by_all_tasks(spark, medium_dir):
     assert largest_task_share(planning.project_trend(spark, medium_dir)) < 0.3
 
