@@ -6,17 +6,19 @@ concatenation. Exactly one path is then left, and it is the BPE encoding (Berglu
 """
 
 import math
-import re
 from array import array
+from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from functools import lru_cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from daytally.llm.batches import bytes_of
-from daytally.llm.words import WordCache, cut_words
+from daytally.llm.batches import bytes_of, offsets_of
+from daytally.llm.words import WordCache, Words, cut_words
 
 # The mark that stands for a space in pieces and in normalized text.
 SPACE = "▁"
@@ -24,7 +26,8 @@ SPACE = "▁"
 _NO_NORMALIZER = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 # What a character outside the vocabulary scores below the worst piece.
 _UNKNOWN_PENALTY = 10
-_CACHED_WORDS = 150_000
+_CACHED_WORDS = 200_000
+_WORDS_PER_CALL = 1_500
 
 Span = tuple[int, int]
 
@@ -50,7 +53,8 @@ class PieceModel:
         self._scores = {processor.id_to_piece(number): processor.get_score(number) for number in ordinary}
         self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
         self._longest = max(map(len, self._scores))
-        self._parts_words = not any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self._scores)
+        self._is_parted = _parted_byte_pairs(self._scores)
+        self._surfaces = _surfaces(processor, self._scores)
         self._is_bpe = not _ranks_alternatives(processor)
         self._words = WordCache(self._solve_words, _CACHED_WORDS)
         self._weight = lru_cache(2**16)(self._step_weight)
@@ -86,12 +90,29 @@ class PieceModel:
     def solve(self, stretches: list[str]) -> pa.ListArray:
         """The ids of normalized stretches that no piece reaches into or out of. Each distinct word is solved once."""
         spaced = pa.array([stretch.replace(SPACE, " ") for stretch in stretches], pa.large_string())
-        words = cut_words(spaced, lambda before, after: (before != 32) & (after == 32) & self._parts_words)
+        words = cut_words(spaced, lambda before, after: self._is_parted.take(before.astype(np.uint16) << 8 | after))
         data, offsets = bytes_of(self._words.translate(words))
         return pa.ListArray.from_arrays((offsets // 4).astype(np.int32), data.view(np.int32))
 
-    def _solve_words(self, words: list[bytes]) -> list[bytes]:
-        return [array("i", ids).tobytes() for ids in self._bare.encode(words)]
+    def decode(self, lists: pa.ListArray) -> list[str]:
+        """The text of each list of ids, by table lookup. The library decides on special ids and broken characters."""
+        offsets = offsets_of(lists.value_lengths().fill_null(0))
+        surfaces = Words(self._surfaces, lists.flatten(), offsets).replaced(self._surfaces)
+        return [self._text(surface, ids) for surface, ids in zip(surfaces.to_pylist(), lists)]
+
+    def _text(self, surface: bytes, ids: pa.ListScalar) -> str:
+        # How many leading spaces to drop is up to the model, so the library decodes the first piece.
+        first = ids[0].as_py() if surface else None
+        if first is not None and (opening := self._surfaces[first].as_py()).strip():
+            with suppress(UnicodeDecodeError):
+                return self.processor.decode([first]) + surface.decode()[len(opening.decode()) :]
+        return self.processor.decode(ids.values.drop_null().to_numpy().tolist()) if surface else ""
+
+    def _solve_words(self, words: list[bytes]) -> Iterator[bytes]:
+        # Few lists are alive at a time, or the garbage collector would go through all caches again and again.
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = words[start : start + _WORDS_PER_CALL]
+            yield from [array("i", ids).tobytes() for ids in self._bare.encode(some)]
 
     def _ids(self, piece: str) -> list[int]:
         return [self.processor.piece_to_id(piece)] if piece in self._scores else self._bare.encode(piece)
@@ -160,6 +181,23 @@ def boundary_states(matrices: list[np.ndarray]) -> list[int]:
     return states + outer[len(pairs) :]
 
 
+def _parted_byte_pairs(pieces: Iterable[str]) -> np.ndarray:
+    """For two bytes as one number, whether the second starts a character and no piece has them side by side."""
+    is_parted = np.ones((256, 256), bool)
+    is_parted[:, 0x80:0xC0] = False
+    for pair in {pair for piece in pieces for pair in pairwise(piece.replace(SPACE, " ").encode())}:
+        is_parted[pair] = False
+    return is_parted.ravel()
+
+
+def _surfaces(processor: SentencePieceProcessor, pieces: Iterable[str]) -> pa.Array:
+    """The bytes that each id stands for. A special id gets one that is never part of UTF-8."""
+    known = {piece: piece.replace(SPACE, " ").encode() for piece in pieces}
+    known |= {f"<0x{byte:02X}>": bytes([byte]) for byte in range(256)}
+    names = processor.id_to_piece(list(range(len(processor))))
+    return pa.array([known.get(name, b"\xff") for name in names], pa.large_binary())
+
+
 def _ranks_alternatives(processor: SentencePieceProcessor) -> bool:
     """Whether a model can list its n best encodings, as unigram models alone can."""
     try:

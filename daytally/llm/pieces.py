@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from daytally.llm.batches import SLICE_BYTES, bounded_ranges, bytes_of, map_texts, whole_text
 from daytally.llm.piece_lattice import Chunk, boundary_states, load_model
+from daytally.llm.shipping import ship_library
 from daytally.operators.skew import spread
 
 _CHUNK = pa.struct({"text": pa.string(), "start": pa.int32(), "stop": pa.int32()})
@@ -18,6 +19,7 @@ class PieceCodec:
     """A model file, read once and sent to the executors. Its ids are those that the SentencePiece library gives."""
 
     def __init__(self, spark: SparkSession, model_file: str):
+        ship_library()
         self._model = spark.sparkContext.broadcast(Path(model_file).read_bytes())
 
     def encode(self, docs: DataFrame, chunk_chars: int = 16_384) -> DataFrame:
@@ -45,9 +47,9 @@ class PieceCodec:
 
         @F.arrow_udf("string")
         def decode(lists: pa.Array) -> pa.Array:
-            processor = load_model(model.value).processor
-            rows = (row.values.drop_null().to_numpy().tolist() if row.is_valid else [] for row in lists)
-            return pa.array((processor.decode(row) if row else "" for row in rows), pa.string(), size=len(lists))
+            parts = bounded_ranges(4 * lists.value_lengths().fill_null(0).to_numpy(), SLICE_BYTES)
+            decoded = (load_model(model.value).decode(lists[start:stop]) for start, stop in parts)
+            return pa.concat_arrays([pa.array(texts, pa.string()) for texts in decoded])
 
         return decode(ids)
 
