@@ -13,13 +13,12 @@ from daytally.operators.keys import distinct_dates, stack
 from daytally.session import run_together
 from daytally.sources.scratch import materialize
 from daytally.sources.store import Store
-from daytally.sources.tables import DAILY_ACTUALS, DATE_ORDER, SIDES
+from daytally.sources.tables import DATE_ORDER, SIDES
 
 RAISED, REVISED, WITHDRAWN = "raised", "revised", "withdrawn"
 
-# The report's progress: the last load of the actuals that it accounts for, the number of its last reissue, and
-# whether it covers every date or only those that were closed one by one.
-_SEEN, _LAST_REISSUE, _COVERS_ALL = "actuals_load", "load_no", "covers_all_dates"
+# The report's progress: the number of its last reissue, and whether it covers every date or only the closed ones.
+_LAST_REISSUE, _COVERS_ALL = "load_no", "covers_all_dates"
 
 
 def is_history_reported(store: Store) -> bool:
@@ -39,14 +38,14 @@ def report_history(store: Store) -> None:
     def report() -> None:
         dates = distinct_dates(stack(store.read(side.table).select("date") for side in SIDES))
         validate(store, dates)
-        progress = {**store.progress(ANOMALY_REPORT), _SEEN: store.last_load(DAILY_ACTUALS), _COVERS_ALL: 1}
+        progress = {**store.progress(ANOMALY_REPORT), _COVERS_ALL: 1}
         store.replace(ANOMALY_REPORT, due_report_lines(store, dates), store.leaves_few_files(dates), progress)
 
     run_together(store.spark, report, partial(variance_table.update, store, None))
 
 
-def follow_actuals(store: Store, load_no: int | None = None) -> None:
-    """Validate and report again the closed dates whose actuals were written to since the last time.
+def reissue_reports(store: Store, touched: DataFrame, load_no: int | None = None) -> None:
+    """Validate and report again those dates of some ``touched`` rows that have been closed.
 
     Each line that is raised, revised or withdrawn goes to ``report_changes`` under ``load_no``, by default the next
     number. The report is replaced last, so a run that stops before that is completed by the next.
@@ -55,7 +54,7 @@ def follow_actuals(store: Store, load_no: int | None = None) -> None:
     progress = store.progress(ANOMALY_REPORT)
     if not store.last_load(DATE_STATUS):
         return
-    touched = store.read_after(DAILY_ACTUALS, progress.get(_SEEN, 0)).select("date").distinct()
+    touched = touched.select("date").distinct()
     closed = touched if _COVERS_ALL in progress else touched.join(store.read(DATE_STATUS), "date", "left_semi")
     if not (dates := distinct_dates(closed)):
         return
@@ -64,7 +63,7 @@ def follow_actuals(store: Store, load_no: int | None = None) -> None:
     lines = materialize(due_report_lines(store, dates), "report")
     changes = report_changes(store.read(ANOMALY_REPORT, dates), lines).withColumn("load_no", F.lit(load_no))
     insert_if_absent(store, REPORT_CHANGES, changes, ["load_no", *DATE_ORDER], dates)
-    progress = {**progress, _SEEN: store.last_load(DAILY_ACTUALS), _LAST_REISSUE: load_no}
+    progress = {**progress, _LAST_REISSUE: load_no}
     store.replace_dates(ANOMALY_REPORT, dates, lines, store.leaves_few_files(dates), progress)
 
 

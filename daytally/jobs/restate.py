@@ -12,7 +12,7 @@ from daytally.jobs.loading import append_with_ids, insert_if_absent, set_aside
 from daytally.jobs.outputs import RESTATEMENTS
 from daytally.jobs.source_ids import senders, with_stored_ids
 from daytally.operators.constraints import rejected_rows
-from daytally.operators.feeds import last_messages
+from daytally.operators.feeds import last_messages, valid_keys
 from daytally.operators.keys import at_known_locations, distinct_dates, new_rows
 from daytally.session import run_together
 from daytally.sources.scratch import materialize
@@ -52,7 +52,7 @@ def restate_actuals(store: Store, messages: DataFrame, load_no: int | None = Non
     if variance_table.is_kept(store):
         months = distinct_dates(messages.select(month_start(utc_date("received_at")).alias("date")))
         variance_table.update(store, max(filter(None, months), default=None))
-    reissue.follow_actuals(store, load_no)
+    reissue.reissue_reports(store, valid_keys(footprint.rows, ACTUALS, store.read(LOCATIONS)), load_no)
     return changes.withColumn("action", F.when(is_new, INSERTED).otherwise(UPDATED))
 
 

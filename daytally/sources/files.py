@@ -19,6 +19,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(configuration), location
 
 
+def uri_of(spark: SparkSession, path: str) -> str:
+    """A path as a full URI, on the file system where Spark takes it to be."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at a path."""
     file_system, location = _locate(spark, path)

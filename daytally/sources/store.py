@@ -13,12 +13,21 @@ import json
 from bisect import bisect_left
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytally.functions.dates import Dates, calendar_date, is_among, is_between, is_on_calendar, month_start
+from daytally.functions.dates import (
+    Dates,
+    calendar_date,
+    date_literal,
+    is_among,
+    is_between,
+    is_on_calendar,
+    month_start,
+)
+from daytally.functions.exact import array_literal
 from daytally.session import shuffle_tasks
 from daytally.sources import files
 from daytally.sources.tables import STORED_TABLES, Source, Table
@@ -125,9 +134,9 @@ class Store:
 
     def compact(self, table: Table, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """Rewrite a table of several loads as one, so that readers list few folders and open few files."""
-        marker = self._marker(table)
+        job, marker = self.for_job(), self._marker(table)
         if marker.rewritten or len(_live_loads(marker)) > 1:
-            self.replace(table, merge(self.read(table)))
+            job.replace(table, merge(job.read(table)))
 
     def superseded(self, table: Table) -> list[str]:
         """The folders of earlier loads that hold no row of the table, for a retention policy to expire."""
@@ -196,10 +205,7 @@ class Store:
             rows = reader.parquet().where("false")
         if self.base and table in STORED_TABLES and marker.has_base and is_wanted(0, _NO_PERIOD):
             rows = self.base.read(table).selectExpr("*", "0 AS load").unionByName(rows)
-        for load in set(marker.rewritten.values()):
-            dates = [date.fromisoformat(day) if day else None for day, by in marker.rewritten.items() if by == load]
-            rows = rows.where((F.col("load") >= load) | ~is_among("date", dates).eqNullSafe(True))
-        return rows
+        return rows.where(F.col("load") >= _first_valid_load(marker.rewritten)) if marker.rewritten else rows
 
     def _write(
         self, table: Table, rows: DataFrame, kept: _Marker, arranged: bool, progress: Progress | None, dates: Dates = ()
@@ -234,6 +240,15 @@ class Store:
         return load
 
 
+def _first_valid_load(rewritten: Mapping[str, int]) -> Column:
+    """The load that last rewrote a row's date, or 0. It is looked up by position, however many dates there are."""
+    by_date = {date.fromisoformat(day): load for day, load in rewritten.items() if day}
+    first, last = min(by_date, default=date.max), max(by_date, default=date.max)
+    loads = array_literal([by_date.get(first + timedelta(days), 0) for days in range((last - first).days + 1)], "int")
+    off_calendar = F.when(is_among("date", [None]), rewritten.get("", 0)).otherwise(0)
+    return F.greatest(F.get(loads, F.datediff("date", date_literal(first))), off_calendar)
+
+
 def _live_loads(marker: _Marker) -> set[int]:
     return {load for loads in marker.loads_by_period.values() for load in loads}
 
