@@ -9,6 +9,8 @@ import pyarrow as pa
 MIN_EVIDENCE = 5.0
 # A positive example counts this much less toward further features each time a chosen one covers it.
 COVERED_DISCOUNT = 0.5
+# Before any evidence, one feature in this many is taken to be a real cause.
+FEATURES_PER_CAUSE = 20_000
 _STEPS = 40
 
 
@@ -35,9 +37,8 @@ class Examples(NamedTuple):
 
 def choose_features(examples: Examples, is_positive: np.ndarray, weights: np.ndarray, feature_count: int) -> np.ndarray:
     """Whether to keep each feature, by weighted covering. One that only keeps company with better ones is left out."""
-    hits, misses = (examples.total(weights * side, feature_count) for side in (is_positive, ~is_positive))
-    base, rate = (weights[is_positive].sum() + 0.5) / (weights.sum() + 1), (hits + 1e-9) / (hits + misses + 1)
-    is_open = hits * np.log(rate / base) + misses * np.log((1 - rate) / (1 - base)) >= MIN_EVIDENCE
+    hits, misses, evidence = _record(examples, is_positive, weights, feature_count)
+    is_open = evidence >= MIN_EVIDENCE
     uncovered, is_chosen = weights * is_positive, np.zeros(feature_count, bool)
     while (gains := is_open * (examples.total(uncovered, feature_count) - misses)).max(initial=0) >= 1:
         best = gains.argmax()
@@ -52,11 +53,20 @@ def fit_strengths(
     examples: Examples, is_positive: np.ndarray, weights: np.ndarray, is_chosen: np.ndarray
 ) -> tuple[np.ndarray, float]:
     """Expectation maximization: share each positive label among its causes, then rate each cause by its share."""
-    occasions = examples.total(weights, len(is_chosen))
-    prior = is_chosen * examples.total(weights * is_positive, len(is_chosen)) / (occasions + 1)
+    hits, misses, evidence = _record(examples, is_positive, weights, len(is_chosen))
+    # Among many features some look good by luck. Those keep their strength only if nothing else explains their labels.
+    occasions, is_real = hits + misses, 1 / (1 + FEATURES_PER_CAUSE * np.exp(-evidence))
+    prior = is_chosen * is_real * hits / (occasions + 1)
     strengths, leak = prior, 0.01
     for _ in range(_STEPS):
         blame = weights * is_positive / examples.chances(strengths, leak)
         strengths = (strengths * examples.total(blame, len(is_chosen)) + prior) / (occasions + 1)
         leak = min((leak * blame.sum() + 0.01) / (weights.sum() + 1), 0.25)
     return strengths, float(leak)
+
+
+def _record(examples: Examples, is_positive: np.ndarray, weights: np.ndarray, feature_count: int) -> tuple:
+    """Each feature's positive and negative examples, and how much likelier their labels are than at the base rate."""
+    hits, misses = (examples.total(weights * side, feature_count) for side in (is_positive, ~is_positive))
+    base, rate = (weights[is_positive].sum() + 0.5) / (weights.sum() + 1), (hits + 1e-9) / (hits + misses + 1)
+    return hits, misses, hits * np.log(rate / base) + misses * np.log((1 - rate) / (1 - base))
