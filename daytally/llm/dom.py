@@ -62,6 +62,9 @@ _ATTRIBUTE_WORDS = {
 }
 # Elements whose content is never text of the page.
 _OPAQUE = "script style title textarea noscript template iframe select svg".split()
+# Inline elements that pages also use as boxes.
+_WRAPPERS = ("span", "ins")
+_HOLDS_TEXT = int(Mark.TITLE | Mark.HEADING | Mark.PARAGRAPH | Mark.LIST_OR_TABLE)
 # The open elements that a start tag ends, besides an open paragraph.
 _ENDED_BY = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "td th tr"}
 
@@ -117,7 +120,7 @@ class _PageReader:
                 self._text(html[place : markup.start()])
             closes, tag, attributes = markup.groups("")
             tag, place = tag.lower(), markup.end()
-            if tag in _MARK_OF_TAG or "-" in tag:
+            if tag in _MARK_OF_TAG or "-" in tag or (tag in _WRAPPERS and self._stands_alone(tag, closes, attributes)):
                 self._end_block()
                 self._close(tag) if closes else self._start(tag, attributes)
             elif tag == "a":
@@ -131,14 +134,21 @@ class _PageReader:
         while self._open:
             self._pop()
 
+    def _stands_alone(self, tag: str, closes: str, attributes: str) -> bool:
+        """Whether an inline element is clutter between blocks, such as an advert's slot, and not part of a sentence."""
+        if closes or self._open_tags[tag]:
+            return self._open_tags[tag] > 0
+        in_text = self._nodes.marks[self._open[-1][1]] & _HOLDS_TEXT or any(map(str.strip, reversed(self._parts)))
+        return not in_text and bool(_attribute_marks(attributes) & Mark.CLUTTER)
+
     def _text(self, raw: str) -> None:
-        text = unescape(_ENDLESS_REFERENCE.sub("�", raw)) if "&" in raw else raw
+        text = unescape(_ENDLESS_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw
         self._parts.append(text)
         self._link_chars += len(text) * self._in_link
 
     def _end_block(self) -> None:
         if self._parts:
-            if text := " ".join("".join(self._parts).lstrip("﻿").split()):
+            if text := " ".join("".join(self._parts).lstrip("\ufeff").split()):
                 self._add(0, text, min(self._link_chars, len(text)))
             self._parts, self._link_chars = [], 0
 

@@ -23,9 +23,9 @@ def fit_extractor(
     pages: DataFrame,
     sample_pages: int = 100,
     sample_chars: int = 200_000,
-    layouts: int = 400,
-    trees: int = 30,
-    depth: int = 5,
+    layouts: int = 700,
+    trees: int = 40,
+    depth: int = 6,
 ) -> BoostedTrees:
     """Learn which nodes hold main text, from pages ``(page_id, html)`` that nobody has labelled.
 

@@ -7,7 +7,7 @@ tags, with telling class names, or with neither, so that the model has to learn
 from random import Random
 
 # Starts every block of the article, so that the parsed page carries its own labels.
-MAIN_TEXT = ""
+MAIN_TEXT = "\ue000"
 
 # For each kind of clutter, its semantic tag and a telling class name.
 _CLUTTER = {
@@ -74,6 +74,8 @@ class Layout:
                 return f"<p>{self._main(0, 3)}</p>" if self._maybe(0.6) else self._main(1, 30)
             case 6 | 7 if self._style != "anonymous":
                 return self._clutter(self._random.choice(("advert", "sidebar", "form", "notice", "menu")))
+            case 8 if self._maybe(0.5):
+                return "<ul>" + f"<li><a href=/>{self._words(1, 5)}</a>" * (count + 1) + "</ul>"
         return ""
 
     def _clutter(self, kind: str) -> str:

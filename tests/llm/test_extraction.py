@@ -32,6 +32,10 @@ PAGES = {
         f'<article><header><h1>The title</h1></header><p>{ONE}</p><div class="advert">{TWO}</div><p hidden>{TWO}</p>'
         f'<p>{TWO}</p><form><label>Mail</label><input></form><div class="comments"><p>{CHAT * 4}</p></div></article>'
     ),
+    "inline adverts": f'<article>{BODY}<ins class="adsbygoogle">{TWO}</ins> <span class=ad><span>{TWO}</span>!</span>',
+    "links inside": f"<article>{BODY}{LINKS}</article>",
+    "two parts": f"<div id=content><div><h1>The title</h1><p>{ONE}</div><aside>Ad</aside><div><p>{TWO}</div></div>",
+    "unnamed neighbours": f"<div><p>{TWO}</div><article>{BODY}</article><section><p>{CHAT}<p>{CHAT}</section>",
     "capitals and scripts": (
         f'<TITLE>Other</TITLE><SCRIPT>if (a < b) write("</p><article>x")</SCRIPT><!-- <p>{CHAT}</p> -->'
         f'<ARTICLE data-x="a>b">{BODY}<STYLE>p {{}}</STYLE><noscript>{CHAT}</noscript></ARTICLE>'
