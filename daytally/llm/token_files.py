@@ -12,6 +12,7 @@ The executors write and read the shards through ``pyarrow.fs``, so the folder mu
 """
 
 import math
+import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -39,6 +40,7 @@ from daytally.llm.batches import (
 from daytally.llm.shipping import ship_library
 from daytally.llm.tokenizing import load_encoder
 from daytally.session import shuffle_tasks
+from daytally.sources import files
 from daytally.sources.scratch import scratch_folder
 
 # The format's name, then the block's numbers of documents, control bytes and data bytes.
@@ -57,7 +59,9 @@ def write_token_files(
     of their coded bytes. Ranks come from the counts of all tokens; of tied ids the smaller ranks first. Shards are
     ranges of ids of about ``shard_tokens`` at most. One appears whole or not at all, and the same on any attempt.
     """
-    spark, (file_system, path) = docs.sparkSession, _locate(folder)
+    spark = docs.sparkSession
+    uri = files.uri_of(spark, folder)
+    file_system, path = _locate(uri)
     if file_system.get_file_info(pyarrow.fs.FileSelector(path, allow_not_found=True)):
         raise FileExistsError(f"{folder} is not empty.")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
@@ -75,7 +79,7 @@ def write_token_files(
     shards = max(math.ceil(counts.sum() / shard_tokens), shuffle_tasks(spark))
     coded = _rank_coded(encoded, encoder.id_type, np.argsort(ids_by_rank).astype("<u4"), _shard_ends(encoded, shards))
     in_order = coded.repartitionById(shards, "shard").sortWithinPartitions("shard", "doc_id", "data", "control")
-    in_order.mapInArrow(lambda batches: _write_shards(batches, folder), _MANIFEST).write.parquet(f"{folder}/manifest")
+    in_order.mapInArrow(lambda batches: _write_shards(batches, uri), _MANIFEST).write.parquet(f"{folder}/manifest")
     return spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
 
 
@@ -85,11 +89,12 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
     ``start`` counts the tokens of all documents before it. ``ids_crc32`` covers its ids as 32-bit numbers.
     """
     ship_library()
+    uri = files.uri_of(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                for block in _read_shard(folder, row["shard"], row["start"]):
+                for block in _read_shard(uri, row["shard"], row["start"]):
                     yield block if with_ids else block.drop_columns("ids")
 
     # The manifest has one short row per file.
@@ -153,8 +158,8 @@ def _rank_coded(encoded: DataFrame, id_type: np.dtype, rank_of_id: np.ndarray, s
     return coded.select("shard", "doc_id", "coded.*")
 
 
-def _write_shards(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    file_system, path = _locate(folder)
+def _write_shards(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+    file_system, path = _locate(uri)
     for (shard,), runs in groupby(key_runs(batches, "shard"), key=lambda run: run[0]):
         draft, documents, tokens = f"{path}/_draft-{uuid4().hex}", 0, 0
         with file_system.open_output_stream(draft) as stream:
@@ -175,15 +180,15 @@ def _block(rows: pa.RecordBatch) -> bytes:
     return b"".join([_HEADER.pack(_MAGIC, len(rows), len(control), len(data)), *index, control, data])
 
 
-def _read_shard(folder: str, shard: int, start: int) -> Iterator[pa.RecordBatch]:
-    file_system, path = _locate(folder)
+def _read_shard(uri: str, shard: int, start: int) -> Iterator[pa.RecordBatch]:
+    file_system, path = _locate(uri)
     with file_system.open_input_stream(f"{path}/{_RANKS_FILE}") as stream:
         ids_by_rank = np.frombuffer(stream.read(), "<u4")
     with file_system.open_input_stream(_shard_path(path, shard)) as stream:
         while header := stream.read(_HEADER.size):
             magic, documents, control_bytes, data_bytes = _HEADER.unpack(header)
             if magic != _MAGIC:
-                raise ValueError(f"Shard {shard} of {folder} is damaged.")
+                raise ValueError(f"Shard {shard} of {uri} is damaged.")
             layout = ("<i8", documents), ("<u4", documents), ("?", documents), ("u1", control_bytes), ("u1", data_bytes)
             doc_ids, counts, is_null, control, data = (
                 np.frombuffer(stream.read(np.dtype(kind).itemsize * length), kind, length) for kind, length in layout
@@ -206,5 +211,6 @@ def _shard_path(path: str, shard: int) -> str:
     return f"{path}/shard-{shard:06d}.tok"
 
 
-def _locate(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    return pyarrow.fs.FileSystem.from_uri(folder)
+def _locate(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    # Arrow knows Hadoop's S3 connector under the plain name.
+    return pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
