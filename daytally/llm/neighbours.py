@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daytally.llm.batches import key_runs, merged, offsets_of
+from daytally.llm.batches import key_runs, merged, offsets_of, struct_array
 from daytally.llm.forest import grow_forest
 from daytally.llm.sampling import bounded_sample
 from daytally.llm.shipping import ship_library
@@ -101,14 +101,14 @@ def search(index: Index, queries: DataFrame, k: int, probes: int) -> DataFrame:
     """
     forest, first_cells, dimensions = index.forest, index.first_cells, index.dimensions
 
-    def home_cells(vectors: np.ndarray, salts: np.ndarray) -> Iterable[np.ndarray]:
+    def home_cells(vectors: np.ndarray, salts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         leaves = forest.value.leaves_of(vectors)
-        return first_cells[leaves] + salts[:, None] % np.diff(first_cells)[leaves]
+        cells = first_cells[leaves] + salts[:, None] % np.diff(first_cells)[leaves]
+        return cells, cells
 
-    def probed_cells(vectors: np.ndarray, _: np.ndarray) -> Iterable[list[int]]:
-        for vector in vectors:
-            leaves = islice(forest.value.search(vector), probes)
-            yield [cell for leaf in leaves for cell in range(first_cells[leaf], first_cells[leaf + 1])]
+    def probed_cells(vectors: np.ndarray, _: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        leaves = np.array([list(islice(forest.value.search(vector), probes)) for vector in vectors])
+        return first_cells[leaves], first_cells[leaves + 1] - 1
 
     def rank_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A cell's rows come first and are held. Its queries, however many, stream past them."""
@@ -135,14 +135,17 @@ def _usable(vectors: DataFrame, dimensions: int | None = None) -> DataFrame:
     return usable.where(F.size("embedding") == dimensions) if dimensions else usable
 
 
-def _in_cells(vectors: DataFrame, cells_of: Callable[[np.ndarray, np.ndarray], Iterable], dimensions: int) -> DataFrame:
-    @F.arrow_udf("array<bigint>")
-    def cells(embeddings: pa.Array, salts: pa.Array) -> pa.Array:
-        return pa.array(list(cells_of(_units(embeddings, dimensions), salts.to_numpy())), pa.list_(pa.int64()))
+def _in_cells(vectors: DataFrame, ranges_of: Callable, dimensions: int) -> DataFrame:
+    """Each row once per ``cell``. From unit vectors and salts, ``ranges_of`` gives first and last cells, row by row."""
 
-    listed = vectors.withColumn("cell", cells("embedding", F.xxhash64("vec_id")))
-    # An inner explode would have Spark test the lists for emptiness first, and run the search twice for that.
-    return listed.withColumn("cell", F.explode_outer("cell"))
+    @F.arrow_udf("array<struct<first bigint, last bigint>>")
+    def ranges(embeddings: pa.Array, salts: pa.Array) -> pa.Array:
+        first, last = ranges_of(_units(embeddings, dimensions), salts.to_numpy())
+        offsets = first.shape[1] * np.arange(len(first) + 1, dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, struct_array(first=first.ravel(), last=last.ravel()))
+
+    in_leaves = vectors.select("*", F.inline(ranges("embedding", F.xxhash64("vec_id"))))
+    return in_leaves.select(*vectors.columns, F.explode(F.sequence("first", "last")).alias("cell"))
 
 
 def _matrix(embeddings: pa.Array | pa.ChunkedArray, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
