@@ -17,12 +17,13 @@ from daytally.llm.sampling import bounded_sample
 
 ALLOW, BLOCK = "allow", "block"
 
-# Words that mark the hosts of gambling, pill, adult, piracy and tracking sites.
+# Words that mark the hosts of gambling, pill, adult, piracy, fraud and tracking sites.
 SEED_WORDS = (
     *("casino", "poker", "bets", "betting", "slots"),
     *("pills", "viagra"),
-    *("porn", "xxx", "escort"),
+    *("adult", "porn", "xxx", "escort"),
     *("warez", "torrent"),
+    *("spam", "scam", "phishing", "malware"),
     *("ads", "adserver", "tracker"),
 )
 
