@@ -66,7 +66,10 @@ def map_texts(function: Callable[[pa.Array], pa.Array], returns: str, text: str
 
     @F.arrow_udf(returns)
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(part) for part in slices(texts)])
+        results = pa.concat_arrays([function(part) for part in slices(texts)])
+        # A worker outlives its task, and Arrow would otherwise hold on to the most that any batch ever needed.
+        pa.default_memory_pool().release_unused()
+        return results
 
     return apply(whole_text(text))
 

@@ -1,5 +1,6 @@
 """SentencePiece encoding and decoding, with giant documents spread over many tasks by a max-plus scan."""
 
+import operator
 from pathlib import Path
 
 import numpy as np
@@ -7,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytally.llm.batches import SLICE_BYTES, bounded_ranges, bytes_of, map_texts, whole_text
+from daytally.llm.batches import SLICE_BYTES, bounded_ranges, bytes_of, map_texts, struct_array, whole_text, with_fields
 from daytally.llm.piece_lattice import Chunk, boundary_states, load_model
 from daytally.llm.shipping import ship_library
 from daytally.operators.skew import spread
@@ -23,23 +24,26 @@ class PieceCodec:
         self._model = spark.sparkContext.broadcast(Path(model_file).read_bytes())
 
     def encode(self, docs: DataFrame, chunk_chars: int = 16_384) -> DataFrame:
-        """``(doc_id, text_hash, ids)`` for every row of ``docs``, repeated rows and null ids included.
+        """``(doc_id, ids, round_trip)`` for every row of ``docs``, repeated rows and null ids included.
 
-        A null or empty text has no ids. ``text_hash`` is the ``xxhash64`` of the text. A document of at most
-        ``chunk_chars`` is one chunk whose boundary states are known, and is solved where it lies. A longer one is cut
-        up: its chunks compute their transfer matrices in any task, only these small matrices meet to fix the state
-        at each cut, and each chunk is then traced back on its own.
+        A null or empty text has no ids. ``round_trip`` says whether the ids decode to the text.
+
+        A document of at most ``chunk_chars`` is one chunk whose boundary states are known, and is solved where it lies.
+        A longer one is cut up: its chunks compute their transfer matrices in any task, only these small matrices meet
+        to fix the state at each cut, and each chunk is then traced back on its own.
         """
         model = self._model
 
         def solve(texts: pa.Array) -> pa.Array:
-            loaded = load_model(model.value)
-            return loaded.solve([loaded.processor.normalize(text) for text in texts.to_pylist()])
+            loaded, originals = load_model(model.value), texts.to_pylist()
+            ids = loaded.solve([loaded.processor.normalize(text) for text in originals])
+            return struct_array(ids=ids, round_trip=list(map(operator.eq, loaded.decode(ids), originals)))
 
-        texts = docs.select("doc_id", whole_text().alias("text")).withColumn("text_hash", F.xxhash64("text"))
-        is_giant = F.length("text") > chunk_chars
-        ordinary = texts.where(~is_giant).select("doc_id", "text_hash", map_texts(solve, "array<int>").alias("ids"))
-        return ordinary.union(self._scan(self._chunks(texts.where(is_giant), chunk_chars)))
+        texts, is_giant = docs.select("doc_id", whole_text().alias("text")), F.length("text") > chunk_chars
+        ordinary = with_fields(texts.where(~is_giant), map_texts(solve, "ids array<int>, round_trip boolean"))
+        giants = self._scan(self._chunks(texts.where(is_giant), chunk_chars))
+        comes_back = F.xxhash64(self.decode("ids")) == F.col("text_hash")
+        return ordinary.drop("text").union(giants.select("doc_id", "ids", comes_back))
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids; empty for none or null. U+2581, the mark for a space, comes back as one."""
@@ -61,7 +65,8 @@ class PieceCodec:
             return pa.array([loaded.cut(text, chunk_chars) for text in giants.to_pylist()], pa.list_(_CHUNK))
 
         cuts = map_texts(cut, "array<struct<text string, start int, stop int>>")
-        chunks = texts.select(F.struct("doc_id", "text_hash").alias("doc"), F.posexplode(cuts).alias("place", "chunk"))
+        doc = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+        chunks = texts.select(doc.alias("doc"), F.posexplode(cuts).alias("place", "chunk"))
         # Repeated rows are solved once.
         return spread(chunks, "doc", "place").groupBy("doc", "place", "chunk").agg(F.count("*").alias("n_rows"))
 

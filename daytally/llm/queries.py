@@ -130,6 +130,4 @@ def standard_mix(weighed: DataFrame) -> DataFrame:
 def encode_and_check(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``(doc_id, n_tokens, round_trip, ids)`` for every row."""
     codec = PieceCodec(docs.sparkSession, tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
-    round_trip = F.xxhash64(codec.decode("ids")) == F.col("text_hash")
-    n_tokens = F.size("ids").cast("bigint")
-    return codec.encode(docs).select("doc_id", n_tokens.alias("n_tokens"), round_trip.alias("round_trip"), "ids")
+    return codec.encode(docs).select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "round_trip", "ids")
