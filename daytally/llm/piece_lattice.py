@@ -7,6 +7,7 @@ concatenation. Exactly one path is then left, and it is the BPE encoding (Berglu
 
 import math
 from array import array
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from contextlib import suppress
 from functools import lru_cache
@@ -58,6 +59,9 @@ class PieceModel:
         self._is_bpe = not _ranks_alternatives(processor)
         self._words = WordCache(self._solve_words, _CACHED_WORDS)
         self._weight = lru_cache(2**16)(self._step_weight)
+        # A long run of one character has no settled stretch, but it has the same steps and chunks over and over.
+        self._weights = lru_cache(2**10)(self._step_weights)
+        self._matrix, self._path = lru_cache(64)(self._search_matrix), lru_cache(64)(self._search_path)
 
     def cut(self, text: str, chunk_chars: int) -> list[Chunk]:
         """Normalize a text and cut it at fixed places, be they inside a word."""
@@ -69,23 +73,15 @@ class PieceModel:
 
     def transfer_matrix(self, chunk: Chunk) -> list[list[float]]:
         """The best score from each state at the chunk's start to each at its end, up to a constant."""
-        exits, settled = self._states(chunk.text, chunk.stop), self._settled_stretch(chunk)
-        walks = (self._walk(chunk, entry, settled) for entry in self._states(chunk.text, chunk.start))
-        return [[reached.get(state, (-math.inf,))[0] for state in exits] for reached in walks]
+        return self._matrix(chunk)
 
     def backtrace(self, chunks: list[Chunk], entries: list[int], exits: list[int]) -> list[np.ndarray]:
         """The ids on each chunk's best path between two of its states, given as its matrix's row and column."""
-        stretches = [self._settled_stretch(chunk) for chunk in chunks]
-        solved = self.solve([chunk.text[start:stop] for chunk, (start, stop) in zip(chunks, stretches)])
-        paths = []
-        for chunk, row, column, settled, inner in zip(chunks, entries, exits, stretches, solved):
-            entry, state = self._states(chunk.text, chunk.start)[row], self._states(chunk.text, chunk.stop)[column]
-            reached, parts = self._walk(chunk, entry, settled), [np.empty(0, np.int32)]
-            while state != entry:
-                parts.append(inner.values.to_numpy() if state == settled else self._ids(chunk.text[slice(*state)]))
-                state = reached[state][1]
-            paths.append(np.concatenate(parts[::-1], dtype=np.int32))
-        return paths
+        solved = self.solve([chunk.text[slice(*self._settled_stretch(chunk))] for chunk in chunks])
+        return [
+            np.concatenate([head, inner.values.to_numpy(), tail])
+            for (head, tail), inner in zip(map(self._path, chunks, entries, exits), solved)
+        ]
 
     def solve(self, stretches: list[str]) -> pa.ListArray:
         """The ids of normalized stretches that no piece reaches into or out of. Each distinct word is solved once."""
@@ -117,6 +113,9 @@ class PieceModel:
     def _ids(self, piece: str) -> list[int]:
         return [self.processor.piece_to_id(piece)] if piece in self._scores else self._bare.encode(piece)
 
+    def _step_weights(self, lasts: tuple[str, ...], pieces: tuple[str, ...]) -> np.ndarray:
+        return np.array([[self._weight(last, piece) for piece in pieces] for last in lasts])
+
     def _step_weight(self, last: str, piece: str) -> float:
         if self._is_bpe and self._bare.encode(last + piece) != self._ids(last) + self._ids(piece):
             return -math.inf
@@ -143,19 +142,46 @@ class PieceModel:
         first = next(filter(is_joint, places), None)
         return (-1, -1) if first is None else (first, next(filter(is_joint, reversed(places))))
 
-    def _walk(self, chunk: Chunk, entry: Span, settled: Span) -> dict[Span, tuple[float, Span]]:
-        """Viterbi's search from one state: the best score and predecessor of every state that can be reached."""
-        text, reached, arrivals = chunk.text, {entry: (0.0, entry)}, {entry[1]: [entry]}
+    def _walk(self, chunk: Chunk, entries: list[Span], settled: Span) -> Iterator[tuple[Span, np.ndarray, Span]]:
+        """Viterbi's search from several entries at once.
+
+        Yields every state that can be reached, with its best score from each entry and its predecessor from the first.
+        """
+        text, arrivals = chunk.text, defaultdict(dict)
+        for entry, scores in zip(entries, np.where(np.eye(len(entries)), 0, -math.inf)):
+            arrivals[entry[1]][entry] = scores
+            yield entry, scores, entry
         while arrivals and (place := min(arrivals)) < chunk.stop:
-            lasts = [(state, "" if state == settled else text[slice(*state)]) for state in arrivals.pop(place)]
-            leaps = place == settled[0] < settled[1]
-            for end in [settled[1]] if leaps else self._ends(text, place):
-                steps = ((0.0 if leaps else self._weight(last, text[place:end]), state) for state, last in lasts)
-                best = max((reached[state][0] + weight, state) for weight, state in steps)
-                if best[0] > -math.inf:
-                    reached[place, end] = best
-                    arrivals.setdefault(end, []).append((place, end))
-        return reached
+            lasts, scores = zip(*arrivals.pop(place).items())
+            if place == settled[0] < settled[1]:
+                ends, weights = [settled[1]], np.zeros((len(lasts), 1))
+            else:
+                ends = self._ends(text, place)
+                read = tuple("" if last == settled else text[slice(*last)] for last in lasts)
+                weights = self._weights(read, tuple(text[place:end] for end in ends))
+            totals = np.array(scores)[:, None] + weights[:, :, None]
+            best, through = totals.max(axis=0), totals[:, :, 0].argmax(axis=0)
+            for step in np.flatnonzero(best.max(axis=1) > -math.inf):
+                arrivals[ends[step]][place, ends[step]] = best[step]
+                yield (place, ends[step]), best[step], lasts[through[step]]
+
+    def _search_matrix(self, chunk: Chunk) -> list[list[float]]:
+        entries = self._states(chunk.text, chunk.start)
+        columns = dict.fromkeys(self._states(chunk.text, chunk.stop), np.full(len(entries), -math.inf))
+        walk = self._walk(chunk, entries, self._settled_stretch(chunk))
+        columns |= {state: scores for state, scores, _ in walk if state in columns}
+        return np.column_stack(list(columns.values())).tolist()
+
+    def _search_path(self, chunk: Chunk, row: int, column: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids before and after the settled stretch."""
+        entry, state = self._states(chunk.text, chunk.start)[row], self._states(chunk.text, chunk.stop)[column]
+        settled, head, tail = self._settled_stretch(chunk), [], []
+        before = {reached: last for reached, _, last in self._walk(chunk, [entry], settled)}
+        while state != entry:
+            if state != settled:
+                (head if state[0] < settled[0] else tail).extend(reversed(self._ids(chunk.text[slice(*state)])))
+            state = before[state]
+        return np.array(head[::-1], np.int32), np.array(tail[::-1], np.int32)
 
 
 @lru_cache(1)

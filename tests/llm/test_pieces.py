@@ -49,6 +49,10 @@ def test_the_state_is_carried_through_chunks_that_no_piece_boundary_settles(mode
         assert scanned(model, prefix + unit * 301, 23) == model.processor.encode(prefix + unit * 301)
 
 
+def test_a_giant_run_of_spaces_is_scanned_in_chunks_of_the_usual_size(model):
+    assert scanned(model, " " * 300_000, 16_384) == model.processor.encode(" " * 300_000)
+
+
 def test_a_unigram_model_gets_its_best_scoring_path():
     def entry(piece, score, kind):
         fields = b"\x0a%c%s\x15%s\x18%c" % (len(piece.encode()), piece.encode(), struct.pack("<f", score), kind)
@@ -85,12 +89,17 @@ def test_every_row_is_encoded_and_decoded_with_giants_spread_in_chunks(spark, mo
     rows = [*enumerate(ODD_TEXTS), (50, giant), (50, giant), (50, giant[::-1]), (None, giant), (None, "short")]
     codec = PieceCodec(spark, model_file)
     encoded = codec.encode(with_clashes(documents(spark, rows), "ids", "chunk", "doc"), chunk_chars=500)
-    found = encoded.select("doc_id", codec.decode("ids").alias("text"), "ids").collect()
+    found = encoded.select("doc_id", codec.decode("ids").alias("text"), "ids", "round_trip").collect()
     assert Counter(row[:2] for row in found) == Counter((doc_id, text or "") for doc_id, text in rows)
-    assert all(row.ids == model.processor.encode(row.text) for row in found)
+    assert all(row.round_trip and row.ids == model.processor.encode(row.text) for row in found)
     assert codec.encode(documents(spark, [])).isEmpty()
 
 
+def test_the_mark_for_a_space_does_not_come_back_and_that_is_reported(spark, model_file):
+    encoded = PieceCodec(spark, model_file).encode(documents(spark, [(1, "a▁b"), (2, "a▁b" * 9)]), chunk_chars=5)
+    assert [row.round_trip for row in encoded.collect()] == [False, False]
+
+
 def test_the_sample_corpus_matches_the_library_and_comes_back_whole(spark, small_dir, model):
     found = queries.document_pieces(spark, small_dir).join(queries.read_table(spark, small_dir, "documents"), "doc_id")
     assert [row.round_trip and row.ids == model.processor.encode(row.text) for row in found.collect()] == [True] * 200
