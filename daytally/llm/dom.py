@@ -138,8 +138,9 @@ class _PageReader:
         """Whether an inline element is clutter between blocks, such as an advert's slot, and not part of a sentence."""
         if closes or self._open_tags[tag]:
             return self._open_tags[tag] > 0
-        in_text = self._nodes.marks[self._open[-1][1]] & _HOLDS_TEXT or any(map(str.strip, reversed(self._parts)))
-        return not in_text and bool(_attribute_marks(attributes) & Mark.CLUTTER)
+        if self._nodes.marks[self._open[-1][1]] & _HOLDS_TEXT or not _attribute_marks(attributes) & Mark.CLUTTER:
+            return False
+        return not any(map(str.strip, reversed(self._parts)))
 
     def _text(self, raw: str) -> None:
         text = unescape(_ENDLESS_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw
