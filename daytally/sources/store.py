@@ -10,7 +10,6 @@ newest marker is read, so neither a read nor a write lists the table's past.
 """
 
 import json
-from bisect import bisect_left
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import date, timedelta
@@ -28,6 +27,7 @@ from daytally.functions.dates import (
     month_start,
 )
 from daytally.functions.exact import array_literal
+from daytally.operators.keys import stack
 from daytally.session import shuffle_tasks
 from daytally.sources import files
 from daytally.sources.tables import STORED_TABLES, Source, Table
@@ -198,13 +198,12 @@ class Store:
             for load in loads
             if is_wanted(load, period)
         ]
-        reader = self.spark.read.schema(f"{table.ddl}, load int")
-        if folders:
-            rows = reader.option("basePath", f"{self.root}/{table.name}").parquet(*folders).drop("period")
-        else:
-            rows = reader.parquet().where("false")
+        reader, parts = self.spark.read.schema(f"{table.ddl}, load int"), []
         if self.base and table in STORED_TABLES and marker.has_base and is_wanted(0, _NO_PERIOD):
-            rows = self.base.read(table).selectExpr("*", "0 AS load").unionByName(rows)
+            parts.append(self.base.read(table).selectExpr("*", "0 AS load"))
+        if folders:
+            parts.append(reader.option("basePath", f"{self.root}/{table.name}").parquet(*folders).drop("period"))
+        rows = stack(parts or [reader.parquet().where("false")])
         return rows.where(F.col("load") >= _first_valid_load(marker.rewritten)) if marker.rewritten else rows
 
     def _write(

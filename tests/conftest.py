@@ -49,6 +49,9 @@ def spark(tmp_path_factory):
             # Neither UTC nor a whole number of hours from it, so any reliance on the zone shows.
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.ui.showConsoleProgress": "false",
+            # The tables are tiny, so time goes into compiling code, and into a process that Hadoop starts per file.
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=vfork",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -74,7 +77,7 @@ def settings(spark):
 @pytest.fixture(scope="session")
 def sample_tables():
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -8,6 +8,7 @@ from daytally import inventory
 from daytally.cli import DATABASE_VARIABLE, main
 from daytally.jobs import dashboard
 from daytally.jobs.full_refresh import check_integrity
+from daytally.jobs.outputs import NEW_LOCATION_IDS
 from daytally.operators.reconcile import pairs_of
 from daytally.sources.database import Database
 from daytally.sources.folder import Folder
@@ -78,7 +79,8 @@ def test_every_kind_of_load_keeps_the_constraints(spark, awkward_dir, tmp_path):
     main(["train", *store, "--date", "2026-08-01"])
 
     assert check_integrity(Store(spark, root)).where("offending_rows > 0").isEmpty()
-    assert rows_of(pairs_of(Store(spark, root)).where("date = '2026-09-01'"), "location_id") == [(1,)]
+    sender = rows_of(Store(spark, root).read(NEW_LOCATION_IDS).where("location_id = 1"), "new_location_id")
+    assert rows_of(pairs_of(Store(spark, root)).where("date = '2026-09-01'"), "location_id") == sender == [(2,)]
     assert {table.name for table in inventory.tables_in(Store(spark, root))} == {
         folder.name for folder in Path(root).iterdir() if not folder.name.startswith("_")
     }
