@@ -12,25 +12,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.functions.dates import calendar_date
-from daytally.operators.keys import distinct_dates
 from daytally.sources.store import Store
 from daytally.sources.tables import Table
 
 # The filter of a batch's keys has at most this many words of 64 bits, however large the batch.
 FILTER_WORDS = 2**21
+# Within that bound, the busiest date gets a word for this many rows. The others get as many words, for fewer rows.
+ROWS_PER_WORD = 16
 
 
 @dataclass(frozen=True)
 class Footprint:
-    """A batch's ``rows`` and the ``dates`` that they are about."""
+    """A batch's ``rows``, the ``dates`` that they are about, and the most rows about one of those."""
 
     rows: DataFrame
     dates: Sequence[date | None]
+    busiest: int
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Footprint":
-        """Look up a batch's dates."""
-        return cls(rows, distinct_dates(rows))
+        """Count a batch's rows per date. The calendar bounds their number, since None stands for all other dates."""
+        counts = dict(rows.groupBy(calendar_date("date")).count().collect())
+        return cls(rows, list(counts), max(counts.values(), default=0))
 
     def stored_rows(self, store: Store, table: Table) -> DataFrame:
         """A part of a daily table that is sure to hold every stored row with one of the batch's keys.
@@ -38,7 +41,7 @@ class Footprint:
         Stored rows are tested against a Bloom filter of the keys where they are scanned. Each date has words of
         its own, so a busy date that fills all of them doesn't blunt the filter for a date with few late rows.
         """
-        words_per_date = max(FILTER_WORDS // max(len(self.dates), 1), 1)
+        words_per_date = max(min(self.busiest // ROWS_PER_WORD, FILTER_WORDS // max(len(self.dates), 1)), 1)
         day = F.coalesce(F.unix_date(calendar_date("date")), F.lit(-(2**31))).cast("bigint")
         key = "xxhash64(date, location_id)"
         word = day * words_per_date + F.expr(f"shiftrightunsigned({key}, 18) % {words_per_date}")

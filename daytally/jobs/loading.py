@@ -47,8 +47,8 @@ def insert_if_absent(
 
     If ``dates`` lists every date in the rows, no other date of the table is read.
     """
-    store = store.for_job()
-    return store.append(table, new_rows(rows, store.read(table, dates), keys))
+    store, arranged = store.for_job(), dates is not None and store.leaves_few_files(dates)
+    return store.append(table, new_rows(rows, store.read(table, dates), keys), arranged)
 
 
 def append_with_ids(store: Store, table: Table, rows: DataFrame, dates: Dates) -> int:
@@ -67,18 +67,21 @@ def load_daily_rows(store: Store, side: Side, messages: DataFrame, only_date: da
     store = store.for_job()
     messages = messages if only_date is None else for_date(messages, only_date)
     booked = with_stored_ids(store, messages)
-    footprint = Footprint.of(booked) if only_date is None else Footprint(booked, [only_date])
+    # A date that is being closed brings all its keys, so filtering its stored rows would spare nothing.
+    footprint, last_id, rejected = run_together(
+        store.spark,
+        lambda: None if only_date else Footprint.of(booked),
+        partial(store.last_id, side.table),
+        lambda: rejected_rows(messages, side.table, senders(store)),
+    )
+    dates = footprint.dates if footprint else [only_date]
 
     def store_new_keys() -> int:
-        # A date that is being closed brings all its keys, so filtering its stored rows would spare nothing.
-        stored = footprint.stored_rows(store, side.table) if only_date is None else store.read(side.table, [only_date])
+        stored = footprint.stored_rows(store, side.table) if footprint else store.read(side.table, dates)
         unstored = unstored_messages(booked, side, stored, store.read(LOCATIONS))
-        return append_with_ids(store, side.table, unstored, footprint.dates)
-
-    def keep_rejects() -> None:
-        set_aside(store, side.feed, rejected_rows(messages, side.table, senders(store)), footprint.dates)
+        return store.append(side.table, assign_unique_ids(unstored, DATE_ORDER, last_id), store.leaves_few_files(dates))
 
-    return run_together(store.spark, store_new_keys, keep_rejects)[0]
+    return run_together(store.spark, store_new_keys, partial(set_aside, store, side.feed, rejected, dates))[0]
 
 
 def readmit_rejects(store: Store, side: Side) -> int:

@@ -48,29 +48,28 @@ def number_in_buckets(
 
     The caller chooses whole numbers that bound the rows of a bucket. Each is sorted on its own and counts on from
     those before it, so unlike :func:`number_rows` this needs no copy of the rows. No column may hold a null.
+    The group's number of rows is added as ``NAME_count``.
     """
     # With no column to prune and no null to filter, the sizes read the very shuffle that the rows do, and it runs once.
     ranges = {f"_bucket_{place}": F.coalesce(bucket, F.lit(0)) for place, bucket in enumerate(buckets)}
     key = [*within, *ranges]
     dealt = rows.withColumns(ranges).repartition(*key)
     size = F.call_function("count", *rows.columns)
-    before = F.sum(size).over(Window.partitionBy(*within).orderBy(*ranges)) - size
+    group = Window.partitionBy(*within)
+    before, whole = F.sum(size).over(group.orderBy(*ranges)) - size, F.sum(size).over(group)
     placed = dealt.withColumn("_place", F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
-    starts = dealt.groupBy(*key).agg(before.alias("_before")).repartition(*key)
-    return placed.join(starts, key).select(*rows.columns, (F.col("_before") + F.col("_place")).alias(name))
+    starts = dealt.groupBy(*key).agg(before.alias("_before"), whole.alias(f"{name}_count")).repartition(*key)
+    return placed.join(starts, key).select(*rows.columns, F.expr(f"_before + _place AS {name}"), f"{name}_count")
 
 
 def number_days(rows: DataFrame, name: str) -> DataFrame:
     """Add a column that counts rows, of which a location has one per date, from 1 by date and location."""
-    return number_in_buckets(rows, [], [F.unix_date("date"), _location_range()], ["location_id"], name)
+    numbered = number_in_buckets(rows, [], [F.unix_date("date"), location_range()], ["location_id"], name)
+    return numbered.drop(f"{name}_count")
 
 
-def number_per_date(rows: DataFrame, name: str) -> DataFrame:
-    """Add a column that counts each date's rows from 1 in order of location, however many a date has."""
-    return number_in_buckets(rows, ["date"], [_location_range()], ["location_id"], name)
-
-
-def _location_range() -> Column:
+def location_range() -> Column:
+    """A bucket for rows of which a location has one: a range of location ids."""
     return F.shiftright("location_id", _BLOCK_BITS)
 
 

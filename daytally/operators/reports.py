@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from daytally.functions.exact import total
 from daytally.functions.labels import anomaly_label, money_label, percent_label
 from daytally.functions.variance import THRESHOLD, Threshold, is_anomaly
-from daytally.operators.numbering import number_per_date, number_rows
+from daytally.operators.numbering import location_range, number_in_buckets, number_rows
 from daytally.operators.reconcile import flag, for_location, newest_first
 
 # The fixed texts of the dashboard and of the anomaly report.
@@ -104,14 +104,18 @@ def anomaly_log(flagged: DataFrame, calendar: DataFrame) -> DataFrame:
     Line 0 gives the number of anomalies or says that there are none. One line per anomaly follows in
     order of location, carrying the anomaly's figures beside its ``message``.
     """
-    lines = number_per_date(flagged.select(ANOMALY_COLUMNS), "line_no")
-    label = anomaly_label(F.col("location_name"), F.col("revenue_variance_pct"), F.col("anomaly_type"))
-    details = lines.withColumn("message", F.concat(F.lit(REPORT_BULLET), label))
-    # Counting every column lets the headings share the lines' shuffle. The calendar's own rows count as none.
-    counts = lines.unionByName(calendar, allowMissingColumns=True).groupBy("date")
-    anomalies, day = F.call_function("count", *lines.columns), F.col("date").cast("string")
-    heading = F.when(anomalies == 0, F.format_string(REPORT_EMPTY, day)).otherwise(
-        F.format_string(REPORT_HEADING, anomalies, day)
+    # Each date's heading is numbered with its anomalies, ahead of them all, and so learns how many there are.
+    headings = calendar.select("date", F.lit(-(2**63)).alias("range"))
+    anomalies = flagged.select(*ANOMALY_COLUMNS, location_range().alias("range"))
+    entries = headings.unionByName(anomalies, allowMissingColumns=True)
+    entries = entries.select("date", "range", F.struct(*ANOMALY_COLUMNS[1:]).alias("anomaly"))
+    lines = number_in_buckets(entries, ["date"], [F.col("range")], ["anomaly.location_id"], "place")
+
+    count, day = F.col("place_count") - 1, F.col("date").cast("string")
+    label = anomaly_label(*(F.col(f"anomaly.{name}") for name in ANOMALY_COLUMNS[2:]))
+    message = (
+        F.when(F.col("place") > 1, F.concat(F.lit(REPORT_BULLET), label))
+        .when(count > 0, F.format_string(REPORT_HEADING, count, day))
+        .otherwise(F.format_string(REPORT_EMPTY, day))
     )
-    headings = counts.agg(F.lit(0).cast("bigint").alias("line_no"), heading.alias("message"))
-    return headings.unionByName(details, allowMissingColumns=True)
+    return lines.select("date", F.expr("place - 1 AS line_no"), message.alias("message"), "anomaly.*")

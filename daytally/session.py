@@ -14,6 +14,8 @@ from pyspark.sql import SparkSession
 # For a session that the library starts itself.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Spark describes a plan for that page after every stage, even if the page is off. The short form costs least.
+    "spark.sql.ui.explainMode": "simple",
     # A job plans many similar queries. Keep their compiled code, share it with streams and trace no call sites.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -34,6 +34,8 @@ from daytally.sources.tables import STORED_TABLES, Source, Table
 
 # What Spark calls the period of rows whose date is null or off the calendar.
 _NO_PERIOD = "__HIVE_DEFAULT_PARTITION__"
+# The marker says that a load is complete, so Spark need not.
+_UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 # A write may leave this many more files than it has tasks before it is worth a shuffle to merge them.
 MAX_EXTRA_FILES = 1_000
 
@@ -217,10 +219,10 @@ class Store:
             # A rebalance merges small dates into one task and splits a large date over many.
             rows, day = rows if arranged else rows.hint("rebalance", "date"), calendar_date("date")
             rows = rows.withColumn("period", day if self.daily_folders else month_start(day))
-            rows.sortWithinPartitions("period", "date").write.mode("append").partitionBy("period").parquet(folder)
+            rows.sortWithinPartitions("period", "date").write.options(**_UNMARKED).parquet(folder, "append", "period")
             periods = files.names_in(self.spark, folder, "period=")
         else:
-            (rows if arranged else rows.hint("rebalance")).write.mode("append").parquet(folder)
+            (rows if arranged else rows.hint("rebalance")).write.options(**_UNMARKED).parquet(folder, "append")
             periods = [_NO_PERIOD]
         last_id = kept.last_id
         if "id" in table.columns and periods and not dates:

@@ -1,6 +1,7 @@
 """Distributed numbering gives what one big sort would, with the rows spread over many tasks."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -29,7 +30,9 @@ def test_ids_are_consecutive_in_the_given_order(scores):
 def test_numbers_restart_on_each_date(scores):
     days = scores.selectExpr("key AS location_id", "score", "date_from_unix_date(score) AS date")
     expected = [(key, score, sum(s == score and k <= key for k, s in ROWS)) for key, score in ROWS]
-    assert sorted_rows(numbering.number_per_date(days, "number").drop("date")) == expected
+    numbered = numbering.number_in_buckets(days, ["date"], [numbering.location_range()], ["location_id"], "number")
+    assert sorted_rows(numbered, "location_id", "score", "number") == expected
+    assert dict(rows_of(numbered, "score", "number_count")) == Counter(score for _, score in ROWS)
 
 
 def test_days_are_numbered_by_date_and_location(scores):
