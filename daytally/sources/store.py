@@ -219,10 +219,11 @@ class Store:
             # A rebalance merges small dates into one task and splits a large date over many.
             rows, day = rows if arranged else rows.hint("rebalance", "date"), calendar_date("date")
             rows = rows.withColumn("period", day if self.daily_folders else month_start(day))
-            rows.sortWithinPartitions("period", "date").write.options(**_UNMARKED).parquet(folder, "append", "period")
+            writer = rows.sortWithinPartitions("period", "date").write.partitionBy("period")
+            writer.mode("append").options(**_UNMARKED).parquet(folder)
             periods = files.names_in(self.spark, folder, "period=")
         else:
-            (rows if arranged else rows.hint("rebalance")).write.options(**_UNMARKED).parquet(folder, "append")
+            (rows if arranged else rows.hint("rebalance")).write.mode("append").options(**_UNMARKED).parquet(folder)
             periods = [_NO_PERIOD]
         last_id = kept.last_id
         if "id" in table.columns and periods and not dates:
