@@ -20,14 +20,23 @@ def with_group_totals(rows: DataFrame, key: str, member: str, *totals: Column, h
     return salted.join(per_salt, [key, "salt"]).drop("salt")
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, member: str) -> DataFrame:
-    """Left-join rows to a narrow, stored table with one row per key: by broadcast, or else salted by ``member``."""
-    if table.count() <= skew.MAX_BROADCAST_ROWS:
+def look_up(rows: DataFrame, table: DataFrame, key: str, member: str, most_keys: int | None = None) -> DataFrame:
+    """Left-join rows to a narrow table with one row per key: by broadcast, or else salted by ``member``.
+
+    The table is counted, and so had better be stored, unless the caller knows that it has ``most_keys`` at most.
+    """
+    if (table.count() if most_keys is None else most_keys) <= skew.MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), key, "left")
-    salted = _salted(rows, member)
-    per_salt = spread(salted.select(key, "salt").distinct().join(table, key), key, "salt")
-    return salted.join(per_salt, [key, "salt"], "left").drop("salt")
+    salt = unused_name(rows, "salt")
+    salted = _salted(rows, member, salt)
+    per_salt = spread(salted.select(key, salt).distinct().join(table, key), key, salt)
+    return salted.join(per_salt, [key, salt], "left").drop(salt)
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the rows' own has."""
+    return unused_name(rows, f"_{name}") if name in map(str.lower, rows.columns) else name
 
 
-def _salted(rows: DataFrame, member: str) -> DataFrame:
-    return rows.withColumn("salt", F.pmod(F.hash(member), F.lit(4 * shuffle_tasks(rows.sparkSession))))
+def _salted(rows: DataFrame, member: str, salt: str = "salt") -> DataFrame:
+    return rows.withColumn(salt, F.pmod(F.hash(member), F.lit(4 * shuffle_tasks(rows.sparkSession))))

@@ -2,93 +2,84 @@
 
 A source is first taken whole as often as its target allows. For the rest, each document draws an exponential key,
 divided by its quality weight, and documents are taken in order of key until their words add up to the target. The
-plan is one cutoff key per source, so applying it moves no text.
+plan is a table of one cutoff key per source. There may be any number of sources, such as one per host; as long as
+the plan is small enough to broadcast, applying it moves no text.
 """
 
-import math
 import string
-from collections.abc import Mapping
-from fractions import Fraction
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daytally.llm.batches import bytes_of, map_texts, struct_array, with_fields
+from daytally.llm.joins import look_up, unused_name
 from daytally.llm.sampling import uniform
 from daytally.llm.words import WHITE_SPACE, byte_table
+from daytally.operators.numbering import number_rows
+from daytally.sources.scratch import materialize
 
-# A plan has one row per source and is broadcast.
-MAX_SOURCES = 200_000
 MIN_WEIGHT = 0.01
 
 _IS_SPACE = byte_table(WHITE_SPACE)
 _IS_NOISE = byte_table((string.punctuation + string.digits).encode())
 
-Source = str | None
-
-
-class Stock(NamedTuple):
-    """What a source has to offer."""
-
-    documents: int
-    size: int
-
 
 def weigh(docs: DataFrame) -> DataFrame:
     """Add each ``text``'s ``size`` in words, 0 if null, and a quality ``weight`` that falls with digits and symbols."""
     return with_fields(docs, map_texts(_sizes_and_weights, "size bigint, weight double"))
 
 
-def take_stock(weighed: DataFrame) -> dict[Source, Stock]:
-    """Every ``source`` in order of code points, null last. Fails beyond ``MAX_SOURCES``."""
-    totals = weighed.groupBy("source").agg(F.count("*"), F.sum("size")).take(MAX_SOURCES + 1)
-    if len(totals) > MAX_SOURCES:
-        raise ValueError(f"There are more than {MAX_SOURCES} sources. Group them first.")
-    in_order = sorted(totals, key=lambda row: (row.source is None, row.source))
-    return {source: Stock(documents, size or 0) for source, documents, size in in_order}
+def take_stock(weighed: DataFrame) -> DataFrame:
+    """A stored table ``(source, documents, source_size, place)``. Places count from 0 by code points, null last."""
+    totals = weighed.groupBy("source").agg(
+        F.count("*").alias("documents"), F.coalesce(F.sum("size"), F.lit(0)).alias("source_size")
+    )
+    return number_rows(totals, [F.asc_nulls_last("source")], "place", start=0)
 
 
-def share_out(
-    stocks: Mapping[Source, Stock], weights: Mapping[Source, float], budget: float, max_epochs: float
-) -> dict[Source, Fraction]:
-    """Each source's target: the budget shared by weight, with all that exceeds ``max_epochs`` shared out again.
+def share_out(stocks: DataFrame, weight: Column, budget: float, max_epochs: float) -> DataFrame:
+    """Add each source's ``target``: ``budget`` times all words by weight, with what exceeds ``max_epochs`` reshared.
 
-    A source without a positive weight gets nothing. What no source has room for is left over.
+    A source without a positive weight gets nothing. What no source has room for is left over. Each resharing is one
+    aggregate over the sources, and fills all that the last one pushed over their limit.
     """
-    room = {source: Fraction(max_epochs) * stock.size for source, stock in stocks.items()}
-    shares = {source: Fraction(weights[source]) for source in stocks if weights.get(source, 0) > 0}
-    targets, left, open_shares = dict.fromkeys(stocks, Fraction(0)), Fraction(budget), sum(shares.values())
-    for source in sorted(shares, key=lambda source: room[source] / shares[source]):
-        targets[source] = min(room[source], left * shares[source] / open_shares)
-        left, open_shares = left - targets[source], open_shares - shares[source]
-    return targets
-
-
-def plan_mix(
-    weighed: DataFrame, stocks: Mapping[Source, Stock], targets: Mapping[Source, Fraction], seed: int = 0
-) -> DataFrame:
-    """One row ``(source, source_size, target, epochs, cutoff, seed)`` per source.
+    share = F.greatest(F.nanvl(weight.cast("double"), F.lit(0.0)), F.lit(0.0))
+    room = F.when(share > 0, F.col("source_size") * float(max_epochs)).otherwise(0.0)
+    target, full = F.lit(0.0), -1
+    while True:
+        is_full, was_full = target >= room, full
+        words, full, given, open_shares = stocks.agg(
+            F.sum("source_size"), F.count_if(is_full), F.sum(F.when(is_full, room)), F.sum(F.when(~is_full, share))
+        ).first()
+        if full <= was_full or not open_shares:
+            return stocks.withColumn("target", target)
+        target = F.least(room, (budget * words - (given or 0)) * share / open_shares)
+
+
+def plan_mix(weighed: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
+    """A stored table ``(source, source_size, target, epochs, cutoff, seed)``, from stocks with their ``target``.
 
     The cutoff ends the run of keys whose words come nearest to what the whole ``epochs`` leave of the target. It is
     null if they leave nothing. No task sorts a source: keys fall into bins of about the square root of its documents,
     the bins' totals are summed up in order, and only the bin in which the target falls is looked at key by key.
     """
-    quotas = _quotas(weighed.sparkSession, stocks, targets)
-    keyed = weighed.select(F.struct("source").alias("of"), "size", _key(F.lit(seed)).alias("key")).where("size > 0")
+    quotas, sources = _quotas(targets), targets.count()
+    keyed = weighed.select(_of().alias("of"), "size", _key(F.lit(seed)).alias("key")).where("size > 0")
+    open_quotas = quotas.where("rest > 0").select("of", "rest", "documents")
     # Whatever the weights, the logarithm of an exponential key has a density of at most 1/e.
-    binned = keyed.join(F.broadcast(quotas.where("rest > 0")), "of").selectExpr(
-        "of", "rest", "size", "key", "floor(ln(key) * bins_per_unit) AS bin"
+    binned = look_up(keyed, open_quotas, "of", "key", sources).where("rest > 0").selectExpr(
+        "of", "rest", "size", "key", "floor(ln(key) * sqrt(documents)) AS bin"
     )
     bins = _running_totals(binned, "bin").where("before < rest AND rest <= before + size")
-    last_bins = F.broadcast(bins.selectExpr("of", "bin", "rest - before AS rest"))
-    keys = _running_totals(binned.drop("rest").join(last_bins, ["of", "bin"]), "key")
+    last_bins = bins.selectExpr("of", "bin AS last_bin", "rest - before AS rest")
+    in_last_bins = look_up(binned.drop("rest"), last_bins, "of", "key", sources).where("bin = last_bin")
+    keys = _running_totals(in_last_bins, "key")
     # A key is taken if at least half of its words fit. If not even the bin's first is, the cutoff lies just below it.
     cutoff = F.expr("coalesce(max(key) FILTER (WHERE before + size / 2 <= rest), min(key) * (1 - 1e-15)) AS cutoff")
-    planned = quotas.join(keys.groupBy("of").agg(cutoff), "of", "left")
-    return planned.select("of.source", "source_size", "target", "epochs", "cutoff", F.lit(seed).alias("seed"))
+    planned = quotas.join(keys.groupBy("of").agg(cutoff), "of", "left").withColumn("seed", F.lit(seed))
+    return materialize(planned.select("source", "source_size", "target", "epochs", "cutoff", "seed"), "mix-plan")
 
 
 def apply_mix(weighed: DataFrame, plan: DataFrame) -> DataFrame:
@@ -98,8 +89,9 @@ def apply_mix(weighed: DataFrame, plan: DataFrame) -> DataFrame:
     other. A text without a word is never taken. Rows with the same id, size and weight tie and share their fate. A
     missing or smaller weight counts as ``MIN_WEIGHT``. The result doesn't depend on the order or partitions of rows.
     """
-    quota = F.broadcast(plan.select(F.struct("*").alias("target")))
-    joined = weighed.drop("target").join(quota, F.col("source").eqNullSafe(F.col("target.source")), "left")
+    of = unused_name(weighed, "of")
+    quotas = plan.select(_of().alias(of), F.struct(*plan.drop("source").columns).alias("target"))
+    joined = look_up(weighed.drop("target").withColumn(of, _of()), quotas, of, "doc_id").drop(of)
     is_drawn = F.coalesce(_key(F.col("target.seed")) <= F.col("target.cutoff"), F.lit(False))
     copies = F.coalesce(F.when(F.col("size") > 0, F.col("target.epochs") + is_drawn.cast("int")), F.lit(0))
     return joined.withColumns(
@@ -122,17 +114,15 @@ def _key(seed: Column) -> Column:
     return -F.ln(uniform(seed, "doc_id", "size")) / weight
 
 
-def _quotas(spark: SparkSession, stocks: Mapping[Source, Stock], targets: Mapping[Source, Fraction]) -> DataFrame:
-    splits = [divmod(targets[source], stock.size or 1) for source, stock in stocks.items()]
-    columns = {
-        "source": pa.array(list(stocks), pa.string()),
-        "source_size": pa.array([stock.size for stock in stocks.values()], pa.int64()),
-        "target": pa.array([float(targets[source]) for source in stocks], pa.float64()),
-        "epochs": pa.array([int(epochs) for epochs, _ in splits], pa.int32()),
-        "rest": pa.array([float(rest) for _, rest in splits], pa.float64()),
-        "bins_per_unit": pa.array([math.sqrt(stock.documents) for stock in stocks.values()], pa.float64()),
-    }
-    return spark.createDataFrame(pa.table(columns)).withColumn("of", F.struct("source")).drop("source")
+def _of() -> Column:
+    """The source as a join key under which null equals null."""
+    return F.struct("source")
+
+
+def _quotas(targets: DataFrame) -> DataFrame:
+    """Each target as whole ``epochs`` and the ``rest``."""
+    epochs = F.expr("int(floor(target / greatest(source_size, 1)))")
+    return targets.withColumns({"of": _of(), "epochs": epochs, "rest": F.col("target") - epochs * F.col("source_size")})
 
 
 def _running_totals(rows: DataFrame, order: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Each corpus operator applied to a whole table, as a function of a session and a folder of ``NAME.parquet``."""
 
 import os
-from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,10 +120,8 @@ def stored_weights(docs: DataFrame) -> DataFrame:
 
 def standard_mix(weighed: DataFrame) -> DataFrame:
     """The plan in which the sources, in order, take turns at ``SOURCE_WEIGHTS``."""
-    stocks = mixing.take_stock(weighed)
-    budget = MIX_BUDGET * sum(stock.size for stock in stocks.values())
-    targets = mixing.share_out(stocks, dict(zip(stocks, cycle(SOURCE_WEIGHTS))), budget, MAX_EPOCHS)
-    return mixing.plan_mix(weighed, stocks, targets)
+    weight = F.lit(list(SOURCE_WEIGHTS))[F.col("place") % len(SOURCE_WEIGHTS)]
+    return mixing.plan_mix(weighed, mixing.share_out(mixing.take_stock(weighed), weight, MIX_BUDGET, MAX_EPOCHS))
 
 
 def encode_and_check(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

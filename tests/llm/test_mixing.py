@@ -8,20 +8,50 @@ import pytest
 from pyspark.sql import functions as F
 
 from daytally.llm import mixing, queries
-from daytally.llm.mixing import Stock
+from daytally.operators import skew
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes
 
 
+def per_source(values):
+    return F.coalesce(*(F.when(F.col("source").eqNullSafe(name), float(n)) for name, n in values.items()), F.lit(0.0))
+
+
 def mixed(weighed, targets, seed=0):
-    return mixing.apply_mix(weighed, mixing.plan_mix(weighed, mixing.take_stock(weighed), targets, seed))
+    stocks = mixing.take_stock(weighed).withColumn("target", per_source(targets))
+    return mixing.apply_mix(weighed, mixing.plan_mix(weighed, stocks, seed))
+
+
+def test_what_exceeds_a_sources_epochs_is_shared_out_until_none_does(spark):
+    sizes = spark.sql("VALUES ('a', 10), ('b', 700), ('c', 290), (NULL, 0) AS sizes(source, size)")
+    stocks, weights = mixing.take_stock(sizes), {"a": 3, "b": 1, "c": 2, None: 3}
+
+    def targets(weights, budget):
+        return dict(mixing.share_out(stocks, per_source(weights), budget, 2).select("source", "target").collect())
 
+    assert targets(weights, 1.5) == {"a": 20, "b": 900, "c": 580, None: 0}
+    assert targets(weights, 0.12) == {"a": 20, "b": 100 / 3, "c": 200 / 3, None: 0}
+    assert targets(weights, 3) == {"a": 20, "b": 1_400, "c": 580, None: 0}
+    assert targets({"a": 1, "b": -1}, 1.5) == {"a": 20, "b": 0, "c": 0, None: 0}
+
+
+def test_more_sources_than_can_be_broadcast_give_the_same_mix(spark, monkeypatch):
+    weighed = spark.range(6_000).selectExpr(
+        "id AS doc_id",
+        "CASE WHEN id % 3 > 0 THEN concat('host', int(sqrt(id * 40))) END AS source",
+        "1 + id % 37 AS size",
+        "1D AS weight",
+    )
+    weighed = with_clashes(weighed, "salt", "OF")
+    broadcast = by_id(mixing.apply_mix(weighed, queries.standard_mix(weighed)))
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 10)
+    assert by_id(mixing.apply_mix(weighed, queries.standard_mix(weighed))) == broadcast
 
-def test_what_exceeds_a_sources_epochs_is_shared_out_until_none_does():
-    stocks = {"a": Stock(1, 10), "b": Stock(1, 700), "c": Stock(1, 290), None: Stock(1, 0)}
-    weights = {"a": 3, "b": 1, "c": 2, None: 3}
-    assert mixing.share_out(stocks, weights, 1_500, 2) == {"a": 20, "b": 900, "c": 580, None: 0}
-    assert mixing.share_out(stocks, weights, 120, 2) == {"a": 20, "b": Fraction(100, 3), "c": Fraction(200, 3), None: 0}
-    assert mixing.share_out(stocks, {"a": 1, "b": 0}, 1_500, 2) == {"a": 20, "b": 0, "c": 0, None: 0}
+    by_source = {row.source: row for row in broadcast.values()}
+    in_order = [by_source[source] for source in [*sorted(by_source.keys() - {None}), None]]
+    level = max(row.target / (3, 1, 2)[place % 3] for place, row in enumerate(in_order))
+    expected = [min(2 * row.source_size, level * (3, 1, 2)[place % 3]) for place, row in enumerate(in_order)]
+    assert [row.target for row in in_order] == pytest.approx(expected)
+    assert sum(expected) == pytest.approx(1.5 * sum(row.size for row in broadcast.values()))
 
 
 def test_whole_epochs_and_then_the_least_keys_up_to_the_target_whatever_the_partitions(spark):
@@ -31,7 +61,7 @@ def test_whole_epochs_and_then_the_least_keys_up_to_the_target_whatever_the_part
         "1 + id % 37 AS size",
         "1D / (1 + id % 7) AS weight",
     )
-    sizes = {source: stock.size for source, stock in mixing.take_stock(weighed).items()}
+    sizes = dict(mixing.take_stock(weighed).orderBy("place").select("source", "source_size").collect())
     epochs = {"a": Fraction(13, 10), "b": Fraction(2), "c": Fraction(1, 10**6), None: Fraction(1, 3)}
     targets = {source: epochs[source] * size for source, size in sizes.items()}
     rows = sorted(mixed(weighed, targets).withColumn("key", mixing._key(F.lit(0))).collect(), key=lambda row: row.key)
