@@ -68,8 +68,10 @@ def keep_one_per_class(docs: DataFrame, settings: JoinSettings = JoinSettings())
     kept = docs.join(broadcast_if_small(touched.select("doc_id")), "doc_id", "left_anti")
     repeated = touched.where("class_id = doc_id").select("doc_id")
     if not repeated.isEmpty():
-        kept = kept.union(docs.join(broadcast_if_small(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-    return kept.to(docs.schema)
+        rows = docs.join(broadcast_if_small(repeated), "doc_id", "left_semi")
+        compared = F.min_by(F.struct("*"), F.xxhash64(whole_text())).alias("row")
+        kept = kept.unionByName(rows.groupBy("doc_id").agg(compared).select("row.*"))
+    return kept.to(docs.schema.toNullable())
 
 
 def _search(docs: DataFrame, settings: JoinSettings) -> _Search:

@@ -5,6 +5,7 @@ from itertools import combinations
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from daytally.llm import chosen_path, near_duplicates, queries
 from daytally.llm.chosen_path import JoinSettings
@@ -97,3 +98,10 @@ def test_components_of_a_long_chain_and_of_a_star_around_its_greatest_node(spark
 def test_the_sample_corpus_loses_no_link(spark, small_dir):
     texts = dict(queries.read_table(spark, small_dir, "documents").select("doc_id", "text").collect())
     assert sorted(map(tuple, queries.similar_documents(spark, small_dir).collect())) == classes_by_hand(texts)
+
+
+def test_of_rows_with_one_id_the_text_that_was_compared_stays_whatever_their_order(spark):
+    docs = documents(spark, [(n % 4, prose(n, 30)) for n in range(24)])
+    compared = docs.groupBy("doc_id").agg(F.min_by("text", F.xxhash64("text")))
+    kept = near_duplicates.keep_one_per_class(docs).select("doc_id", "text")
+    assert sorted(kept.collect()) == sorted(compared.collect())
