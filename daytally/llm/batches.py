@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from daytally.llm.shipping import ship_library
 
@@ -74,6 +75,30 @@ def map_texts(function: Callable[[pa.Array], pa.Array], returns: str, text: str
     return apply(whole_text(text))
 
 
+def map_column(
+    rows: DataFrame,
+    name: str,
+    function: Callable[[pa.Array], pa.Array],
+    returns: str,
+    sizes: Callable[[pa.Array], pa.Array] = pc.binary_length,
+) -> DataFrame:
+    """Replace a column without nulls by values of type ``returns`` that are about as large, given its ``sizes``.
+
+    A UDF has to answer a whole batch at once. Here each slice's result leaves the worker before the next is made.
+    """
+    ship_library()
+    schema = rows.withColumn(name, F.lit(None).cast(returns)).schema
+    place, result_type = rows.columns.index(name), to_arrow_type(schema[name].dataType)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, stop in bounded_ranges(sizes(batch[name]).to_numpy(), SLICE_BYTES // 2):
+                yield batch[start:stop].set_column(place, name, function(batch[name][start:stop]).cast(result_type))
+                pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(apply, schema)
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add a struct's fields as columns. It is held under the name of its first, so no other column is disturbed."""
     names = rows.select(struct).schema[0].dataType.names

@@ -27,7 +27,7 @@ SPACE = "▁"
 _NO_NORMALIZER = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 # What a character outside the vocabulary scores below the worst piece.
 _UNKNOWN_PENALTY = 10
-_CACHED_WORDS = 200_000
+_CACHED_WORDS = 300_000
 _WORDS_PER_CALL = 1_500
 
 Span = tuple[int, int]

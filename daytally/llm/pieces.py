@@ -5,10 +5,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytally.llm.batches import SLICE_BYTES, bounded_ranges, bytes_of, map_texts, struct_array, whole_text, with_fields
+from daytally.llm.batches import SLICE_BYTES, bounded_ranges, map_column, struct_array, whole_text
 from daytally.llm.piece_lattice import Chunk, boundary_states, load_model
 from daytally.llm.shipping import ship_library
 from daytally.operators.skew import spread
@@ -40,10 +41,10 @@ class PieceCodec:
             return struct_array(ids=ids, round_trip=list(map(operator.eq, loaded.decode(ids), originals)))
 
         texts, is_giant = docs.select("doc_id", whole_text().alias("text")), F.length("text") > chunk_chars
-        ordinary = with_fields(texts.where(~is_giant), map_texts(solve, "ids array<int>, round_trip boolean"))
+        ordinary = map_column(texts.where(~is_giant), "text", solve, "struct<ids array<int>, round_trip boolean>")
         giants = self._scan(self._chunks(texts.where(is_giant), chunk_chars))
         comes_back = F.xxhash64(self.decode("ids")) == F.col("text_hash")
-        return ordinary.drop("text").union(giants.select("doc_id", "ids", comes_back))
+        return ordinary.select("doc_id", "text.*").union(giants.select("doc_id", "ids", comes_back))
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids; empty for none or null. U+2581, the mark for a space, comes back as one."""
@@ -64,9 +65,9 @@ class PieceCodec:
             loaded = load_model(model.value)
             return pa.array([loaded.cut(text, chunk_chars) for text in giants.to_pylist()], pa.list_(_CHUNK))
 
-        cuts = map_texts(cut, "array<struct<text string, start int, stop int>>")
-        doc = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-        chunks = texts.select(doc.alias("doc"), F.posexplode(cuts).alias("place", "chunk"))
+        doc = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc")
+        cuts = map_column(texts.select(doc, "text"), "text", cut, "array<struct<text string, start int, stop int>>")
+        chunks = cuts.select("doc", F.posexplode("text").alias("place", "chunk"))
         # Repeated rows are solved once.
         return spread(chunks, "doc", "place").groupBy("doc", "place", "chunk").agg(F.count("*").alias("n_rows"))
 
@@ -82,12 +83,9 @@ class PieceCodec:
             states = [boundary_states([np.array(matrix) for matrix in matrices.as_py()]) for matrices in documents]
             return pa.array(states, pa.list_(pa.int32()))
 
-        @F.arrow_udf("array<int>")
-        def trace(rows: pa.Array, entries: pa.Array, exits: pa.Array) -> pa.Array:
-            paths = []
-            for start, stop in bounded_ranges(np.diff(bytes_of(rows.field("text"))[1]), SLICE_BYTES):
-                part, *states = (column[start:stop].to_pylist() for column in (rows, entries, exits))
-                paths += load_model(model.value).backtrace([Chunk(**row) for row in part], *states)
+        def trace(legs: pa.Array) -> pa.Array:
+            rows, entries, exits = (field.to_pylist() for field in legs.flatten())
+            paths = load_model(model.value).backtrace([Chunk(**row) for row in rows], entries, exits)
             return pa.array(paths, pa.list_(pa.int32()))
 
         matrices = chunks.select("doc", "place", transfer("chunk").alias("matrix"))
@@ -95,11 +93,18 @@ class PieceCodec:
         ends = states.selectExpr("doc", "states", "explode(sequence(0, size(states) - 2)) AS place").selectExpr(
             "doc", "place", "states[place] AS entry", "states[place + 1] AS exit"
         )
-        traced = chunks.join(ends.hint("merge"), ["doc", "place"]).withColumn("ids", trace("chunk", "entry", "exit"))
+        legs = chunks.join(ends.hint("merge"), ["doc", "place"]).selectExpr(
+            "doc", "n_rows", "place", "struct(chunk, entry, exit) AS ids"
+        )
+        traced = map_column(legs, "ids", trace, "array<int>", _leg_sizes)
         joined = traced.groupBy("doc", "n_rows").agg(F.flatten(_in_order("ids")).alias("ids"))
         return joined.withColumn("row", F.explode(F.sequence(F.lit(1), "n_rows"))).select("doc.*", "ids")
 
 
+def _leg_sizes(legs: pa.Array) -> pa.Array:
+    return pc.binary_length(pc.struct_field(legs, ["chunk", "text"]))
+
+
 def _in_order(name: str) -> Column:
     """One document's values in the order of its chunks. They are bounded by the document, which was one row."""
     return F.sort_array(F.collect_list(F.struct("place", name)))[name]

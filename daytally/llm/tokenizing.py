@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from daytally.llm.batches import binary_array, bytes_of
 from daytally.llm.words import WordCache, Words, split_words
 
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 600_000
 
 # The steps of a word-level BPE tokenizer before its model. None looks across white space or minds capitals.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"

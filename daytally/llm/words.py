@@ -74,25 +74,26 @@ def cut_words(texts: pa.Array, cuts_between: Callable[[np.ndarray, np.ndarray],
 
 
 class WordCache:
-    """Remembers the bytes that a slow function made of recent words, for two generations of ``capacity`` words."""
+    """Remembers the bytes that a slow function made of the ``capacity`` words that were met last.
+
+    They are held in two Arrow arrays, which take a quarter of a dictionary's memory.
+    """
 
     def __init__(self, compute: Callable[[list[bytes]], Iterable[bytes]], capacity: int):
         self._compute, self._capacity = compute, capacity
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
+        self._known = pa.record_batch(dict.fromkeys(("word", "result"), pa.array([], pa.binary())))
 
     def translate(self, words: Words, longest: int = 64) -> pa.Array:
         """For each text, the results of its words joined. Words of over ``longest`` bytes aren't remembered."""
-        if len(self._recent) >= self._capacity:
-            self._older, self._recent = self._recent, {}
-        distinct = words.distinct.cast(pa.large_binary())
-        keys = distinct.to_numpy(zero_copy_only=False)
-        results = np.fromiter(map(self._recent.get, keys), object, len(keys))
-        absent = np.flatnonzero(np.equal(results, None))
-        results[absent] = np.fromiter(map(self._older.get, keys[absent]), object, len(absent))
-        unknown = absent[np.equal(results[absent], None)]
-        if len(unknown):
-            results[unknown] = np.fromiter(self._compute(keys[unknown].tolist()), object, len(unknown))
-        short = absent[pc.binary_length(distinct).to_numpy()[absent] <= longest]
-        self._recent.update(zip(keys[short], results[short]))
-        return words.replaced(pa.array(results, pa.large_binary()))
+        distinct = words.distinct.cast(pa.binary())
+        places = pc.index_in(self._known["word"], value_set=distinct)
+        known = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(distinct)), known)
+        computed = pa.array(self._compute(distinct.take(unknown).to_numpy(zero_copy_only=False).tolist()), pa.binary())
+        results = pa.concat_arrays([self._known["result"].filter(places.is_valid()), computed])
+        results = results.take(np.argsort(np.concatenate([known, unknown])))
+        is_short = pc.less_equal(pc.binary_length(distinct), longest)
+        met = pa.record_batch({"word": distinct, "result": results}).filter(is_short)
+        self._known = self._known.filter(places.is_null())
+        self._known = pa.concat_batches([met, self._known])[: self._capacity]
+        return words.replaced(results.cast(pa.large_binary()))

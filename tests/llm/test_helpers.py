@@ -1,14 +1,16 @@
-"""Samples keep their bounds, and joins stay even under a hot key."""
+"""Samples, slices and caches keep their bounds, and joins stay even under a hot key."""
 
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from daytally.llm import sampling
-from daytally.llm.batches import bounded_ranges
+from daytally.llm.batches import SLICE_BYTES, bounded_ranges, map_column
 from daytally.llm.joins import with_group_totals
+from daytally.llm.words import WordCache, split_words
 from tests.plans import largest_task_share
 
 
@@ -32,3 +34,23 @@ def test_a_group_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, settin
     totalled = with_group_totals(rows, "key", "id", F.count("*").alias("size"))
     assert Counter(row.size for row in totalled.collect()) == {3_000: 3_000, 1: 6_000}
     assert largest_task_share(totalled) < 0.15
+
+
+def test_a_large_batch_is_mapped_in_bounded_slices_and_keeps_its_other_columns(spark):
+    rows = spark.range(12, numPartitions=1).selectExpr(f"repeat('x', {SLICE_BYTES // 8}) AS text", "struct(id) AS doc")
+    mapped = map_column(rows, "text", lambda texts: pa.array([len(texts)] * len(texts)), "int")
+    assert [(row.text, row.doc.id) for row in mapped.collect()] == [(4, n) for n in range(12)]
+
+
+def test_the_word_cache_forgets_what_was_met_longest_ago_and_never_holds_a_long_word():
+    asked = []
+
+    def capitals(words):
+        asked.append(b" ".join(words).decode())
+        return map(bytes.upper, words)
+
+    cache = WordCache(capitals, capacity=3)
+    for text in ("a b c a", "", "d a long", "long c b a"):
+        joined = cache.translate(split_words(pa.array([text, ""])), longest=3)
+        assert joined.to_pylist() == [text.upper().replace(" ", "").encode(), b""]
+    assert asked == ["a b c", "", "d long", "long c"]
