@@ -12,7 +12,7 @@ from daytally.functions.exact import DERIVED
 from daytally.operators.constraints import well_formed
 from daytally.operators.keys import at_known_locations, first_per_key, latest_per_key, location_ids, new_rows
 from daytally.operators.reconcile import flag, with_variances
-from daytally.operators.skew import lookup_join
+from daytally.operators.skew import lookup_join, reduce_per_key, tasks_for
 from daytally.sources.tables import ACTUALS, ARRIVAL_ORDER, DATE_ORDER, DAY_KEY, PLAN, Side
 
 # Actuals are on time if they arrive no more than this many calendar days after their date.
@@ -47,18 +47,12 @@ def unstored_messages(messages: DataFrame, side: Side, stored: DataFrame, locati
 def duplicate_keys(messages: DataFrame, side: Side, stored: DataFrame) -> DataFrame:
     """The keys that a plain append would store twice: sent repeatedly, or sent although stored."""
     keyed = side.stackable(messages).dropna(subset=DAY_KEY)
-    # Deliveries of one message are equal, so each message belongs to exactly one version of the figures.
-    deliveries = keyed.groupBy(*DAY_KEY, "revenue", "attendance", "feed_id").count()
-    versions = deliveries.groupBy(*DAY_KEY, "revenue", "attendance").agg(
-        F.sum("count").alias("feed_rows"), F.count("*").alias("messages")
-    )
-    keys = versions.groupBy(DAY_KEY).agg(
-        F.sum("feed_rows").alias("feed_rows"),
-        F.sum("messages").alias("messages"),
-        F.count("*").alias("versions"),
-    )
+    tasks = tasks_for(messages, stored)
+    held = stored.select(DAY_KEY).repartition(tasks, *DAY_KEY).withColumn("is_stored", F.lit(True))
     return (
-        keys.join(stored.select(*DAY_KEY, F.lit(True).alias("is_stored")), DAY_KEY, "left")
+        reduce_per_key(keyed, DAY_KEY, _delivery_counts, tasks)
+        # Stored keys compress so well that Spark would otherwise broadcast millions of them.
+        .join(held.hint("merge"), DAY_KEY, "left")
         .fillna(False, ["is_stored"])
         .where((F.col("feed_rows") > 1) | F.col("is_stored"))
         .withColumn("table_name", F.lit(side.feed.name))
@@ -132,3 +126,16 @@ def heavy_senders(messages: DataFrame, min_percent: int = 2) -> DataFrame:
         .select(F.inline("tally"), "total_rows")
         .where(F.isnotnull("location_id") & (F.col("row_estimate") * 100 >= F.col("total_rows") * min_percent))
     )
+
+
+def _delivery_counts(keyed: DataFrame) -> DataFrame:
+    # Deliveries of one message are equal, so each message belongs to exactly one version of the figures.
+    deliveries = keyed.groupBy(*DAY_KEY, "revenue", "attendance", "feed_id").count()
+    versions = deliveries.groupBy(*DAY_KEY, "revenue", "attendance").agg(
+        F.sum("count").alias("feed_rows"), F.count("*").alias("messages")
+    )
+    return versions.groupBy(DAY_KEY).agg(
+        F.sum("feed_rows").alias("feed_rows"),
+        F.sum("messages").alias("messages"),
+        F.count("*").alias("versions"),
+    )

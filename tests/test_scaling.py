@@ -83,6 +83,53 @@ def test_a_flood_of_resends_is_reduced_before_the_shuffle(spark):
     assert "partial_min" in below and "Window" not in above
 
 
+@pytest.mark.parametrize("keys", [2_000, 8_000])
+def test_more_duplicate_keys_take_more_tasks_not_larger_ones(spark, settings, monkeypatch, keys):
+    settings({"spark.sql.shuffle.partitions": "2", "spark.sql.autoBroadcastJoinThreshold": "10m"})
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 500)
+    sent = spark.range(keys).selectExpr(
+        "id AS feed_id",
+        "date_add(DATE'2026-07-20', int(id % 10)) AS date",
+        "id DIV 10 AS location_id",
+        "id % 7 AS actual_revenue",
+        "id % 3 AS actual_attendance",
+    )
+    found = feeds.duplicate_keys(sent, ACTUALS, sent.withColumnRenamed("feed_id", "id"))
+    assert found.count() == keys
+    assert largest_task_share(found) * keys < 600
+    assert executed_plan_of(found).count("Exchange hashpartitioning") == 2
+
+
+@pytest.mark.parametrize(
+    ("feed_id", "revenue", "messages", "versions"),
+    [("-1", "5", 1, 1), ("id", "5", 5_000, 1), ("id", "id", 5_000, 5_000)],
+)
+def test_a_flooded_duplicate_key_is_counted_in_full(spark, monkeypatch, feed_id, revenue, messages, versions):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 500)
+    sent = spark.range(6_000, numPartitions=8).selectExpr(
+        f"if(id < 1000, id, {feed_id}) AS feed_id",
+        "DATE'2026-07-20' AS date",
+        "least(id DIV 2, 500) AS location_id",
+        f"if(id < 1000, NULL, {revenue}) AS actual_revenue",
+        "1 AS actual_attendance",
+    )
+    stored = frame(spark, DAILY_ACTUALS, [(n, "2026-07-20", n, 1, 1) for n in (7, 500, 501)])
+    found = feeds.duplicate_keys(sent, ACTUALS, stored).drop("table_name", "date")
+    others = [(n, 2, 2, 1, n == 7) for n in range(500)]
+    assert sorted(rows_of(found)) == [*others, (500, 5_000, messages, versions, True)]
+
+
+def test_a_flooded_key_is_not_dealt_to_one_task_before_it_is_reduced(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 1_000)
+
+    def count_per_task(rows):
+        return rows.withColumn("task", F.spark_partition_id()).groupBy("location_id", "task").count()
+
+    counts = skew.reduce_per_key(flooded_feed(spark, 0), ["location_id"], count_per_task, tasks=30)
+    total, largest = counts.agg(F.sum("count"), F.max("count")).first()
+    assert total == 30_000 and largest < 1_000
+
+
 @pytest.mark.parametrize("sender", ["0", "-1", "NULL"])
 def test_the_location_lookup_of_a_flood_of_copies_is_split(spark, monkeypatch, sender):
     messages, locations = flooded_feed(spark, sender), spark.range(2_990)
